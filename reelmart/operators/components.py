@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.sources.scratch import materialize
 
 
@@ -21,11 +21,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that are left between different leaders."""
-    moved = edges
-    for end, other in (("a", "b"), ("b", "a")):
-        renamed = leaders.toDF(end, f"leader_{end}")
-        moved = lookup(moved, renamed, end, spread_by=other, keys_like=edges)
-    between = moved.where("leader_a != leader_b")
+    between = lookup_ends(edges, leaders, "node").where("leader_a != leader_b")
     return between.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
 
 
