@@ -1,6 +1,6 @@
 """Reading the members of JSON and form request bodies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ _STRING_OR_NUMBER = (
 )
 
 
+def _applied(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with the value computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def _members_type(members: Sequence[str]) -> str:
     return "struct<{}>".format(", ".join(f"`{member}`: string" for member in members))
 
@@ -27,8 +32,12 @@ def json_members(body: Column, members: Sequence[str]) -> Column:
     quoted = F.regexp_replace(body, _STRING_OR_NUMBER, '"$1$2"')
     sealed = F.concat(F.lit("["), quoted, F.lit(',{"digest":"'), digest, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<{_members_type([*members, 'digest'])}>", _STRICT_JSON)
-    whole = F.filter(F.array(parsed), lambda both: (F.size(both) == 2) & (F.get(both, 1)["digest"] == digest))
-    return F.get(F.get(whole, 0), 0).dropFields("digest")
+
+    def sole_object(values: Column) -> Column:
+        is_sealed = (F.size(values) == 2) & (F.get(values, 1)["digest"] == digest)
+        return F.when(is_sealed, F.get(values, 0).dropFields("digest"))
+
+    return _applied(sole_object, parsed)
 
 
 def form_members(body: Column, members: Sequence[str]) -> Column:
@@ -43,4 +52,4 @@ def form_members(body: Column, members: Sequence[str]) -> Column:
         places = {member: F.array_position(pairs["name"], member).cast("int") for member in members}
         return F.struct(*(F.get(pairs["value"], place - 1).alias(member) for member, place in places.items()))
 
-    return F.transform(F.array(F.transform(F.split(body, "&"), decoded)), picked)[0]
+    return _applied(picked, F.transform(F.split(body, "&"), decoded))

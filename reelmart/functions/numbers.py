@@ -20,18 +20,27 @@ _VANISHING = r"\A[+-]?+[0.]++[eE]|[eE]-0*+[0-9]{4}"
 _LONG_FRACTION = r"(\.[0-9]{19})0*+([1-9])[0-9]*+\z"
 
 
-def number(text: Column | str) -> Column:
-    """Decimal text such as '04', ' 4.', '.5' or '4e0' as a decimal; NULL for anything else."""
+def _unusual_number(text: Column) -> Column:
     literal = trim(text)
     shortened = F.regexp_replace(literal, _LONG_FRACTION, "$1$2")
     readable = F.when(literal.rlike(_VANISHING), "0").otherwise(shortened)
     return F.when(literal.rlike(_NUMBER), readable).try_cast(NUMBER_TYPE)
 
 
+def _number_as(text: Column | str, kind: str) -> Column:
+    """Nearly all values are plain digits, and skip the slower general reading."""
+    text = as_column(text)
+    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast(kind)).otherwise(_unusual_number(text).cast(kind))
+
+
+def number(text: Column | str) -> Column:
+    """Decimal text such as '04', ' 4.', '.5' or '4e0' as a decimal; NULL for anything else."""
+    return _number_as(text, NUMBER_TYPE)
+
+
 def cut(text: Column | str) -> Column:
     """A number without its fraction, toward zero, as BIGINT; NULL if the text is not a number."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("long")).otherwise(number(text).cast("long"))
+    return _number_as(text, "long")
 
 
 def fill_zero(text: Column | str) -> Column:

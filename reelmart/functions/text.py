@@ -73,7 +73,7 @@ def normalize_names(names: Column | str) -> Column:
 
     @F.arrow_udf("array<string>")
     def normalized(headers: pa.Array) -> pa.Array:
-        fields = pc.utf8_normalize(pc.utf8_trim(headers.values, STRIPPED), "NFKD")
+        fields = pc.utf8_normalize(pc.utf8_trim(headers.values.fill_null(""), STRIPPED), "NFKD")
         fields = pc.replace_substring_regex(fields, r"[^\x00-\x7f]", "")
         fields = pc.ascii_lower(pc.replace_substring_regex(fields, "[ -]", "_"))
         return pa.ListArray.from_arrays(headers.offsets, fields)

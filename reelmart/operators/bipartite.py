@@ -6,14 +6,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
 
 from reelmart.operators.joins import SALT, HotKeys
-from reelmart.session import for_each, shuffle_partitions
+from reelmart.operators.sizing import partitions_for
+from reelmart.session import for_each, overridden
 from reelmart.sources.scratch import materialize
 
 USER, MOVIE = "user_id", "movie_id"
 OPPOSITE = {USER: MOVIE, MOVIE: USER}
 
 # Values are stored after this many iterations, which bounds the plan and the work lost with an executor.
-STORE_EVERY = 3
+STORE_EVERY = 5
 
 Update = Callable[[GroupedData], DataFrame]
 
@@ -27,12 +28,12 @@ class RatingGraph:
 
     def __init__(self, edges: DataFrame):
         self.edges = materialize(edges)
+        self._partitions = partitions_for(self.edges)
         self._sides = for_each(edges.sparkSession, OPPOSITE, self._partition_by)
 
     def _partition_by(self, side: str) -> tuple[HotKeys, DataFrame]:
-        hot = HotKeys.of(self.edges, [side])
-        partitions = shuffle_partitions(self.edges.sparkSession)
-        cached = hot.scatter(self.edges, OPPOSITE[side]).repartition(partitions, side, SALT)
+        hot = HotKeys.of(self.edges, [side], self._partitions)
+        cached = hot.scatter(self.edges, OPPOSITE[side]).repartition(self._partitions, side, SALT)
         # The planner relies on a cache's partitioning only once the cache is filled.
         cached.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
         return hot, cached
@@ -62,9 +63,16 @@ class RatingGraph:
         of this side and of the opposite one, both stored.
         """
         opposite = OPPOSITE[side]
-        for remaining in reversed(range(iterations)):
-            others = there(self.carrying(values, side).groupBy(opposite))
-            if remaining % STORE_EVERY == 0:
-                others = materialize(others)
-            values = back(self.carrying(others, opposite).groupBy(side))
-        return materialize(values), others
+        # All steps have one known, balanced plan. Unadapted, they also share their generated code.
+        fixed_plan = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.shuffle.partitions": str(self._partitions),
+        }
+        with overridden(self.edges.sparkSession, fixed_plan):
+            for remaining in reversed(range(iterations)):
+                others = there(self.carrying(values, side).groupBy(opposite))
+                if remaining % STORE_EVERY == 0:
+                    others = materialize(others)
+                values = back(self.carrying(others, opposite).groupBy(side))
+            return materialize(values), others

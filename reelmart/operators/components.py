@@ -1,22 +1,38 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.sources.scratch import materialize
 
+# A task connects this many Arrow batches of edges at a time, about a million edges.
+BATCHES_AT_ONCE = 100
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with its `leader`: the one with the lowest hash among the node and its neighbours."""
-    a, b = F.col("a"), F.col("b")
-    hash_a, hash_b = F.xxhash64(F.lit(seed), a), F.xxhash64(F.lit(seed), b)
-    ends = edges.select(
-        F.explode(F.array(a, b)).alias("node"),
-        F.when(hash_a < hash_b, a).otherwise(b).alias("leader"),
-        F.least(hash_a, hash_b).alias("priority"),
-    )
-    return ends.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
+    """Each node with its `leader`: the node with the lowest hash that some task found connected to it."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while portion := list(islice(batches, BATCHES_AT_ONCE)):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(portion).columns)
+            hashes, first, ends = np.unique(np.append(hash_a, hash_b), return_index=True, return_inverse=True)
+            nodes, ends, roots = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(hashes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pa.record_batch({"node": nodes, "leader": nodes[roots], "priority": hashes[roots]})
+
+    hashed = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    found = hashed.mapInArrow(connect, "node BIGINT, leader BIGINT, priority BIGINT")
+    return found.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -28,9 +44,9 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the edges (a, b) with a `component`, which is one of that component's nodes.
 
-    Each pass merges nodes into their leaders. That removes a constant share of the nodes on average,
-    so even a long chain takes only a logarithmic number of ever smaller passes. The neighbours of a
-    node are only ever aggregated, so a node may have any number of them.
+    Each pass merges nodes into their leaders. However the edges are partitioned, that removes a constant
+    share of the nodes on average, so even a long chain takes a logarithmic number of ever smaller passes.
+    The neighbours of a node are never gathered, so a node may have any number of them.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = []
@@ -39,6 +55,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contracted(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
-        traced = lookup(earlier, materialize(labels.toDF("leader", "final")), "leader", "left", spread_by="node")
-        labels = traced.select("node", F.coalesce("final", "leader"))
+        traced = lookup(earlier, labels.toDF("leader", "final"), "leader", "left", spread_by="node")
+        labels = materialize(traced.selectExpr("node", "coalesce(final, leader) AS leader"))
     return labels.toDF("node", "component")

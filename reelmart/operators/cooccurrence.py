@@ -1,109 +1,142 @@
 """Exact counts of the groups that two items share, such as the users who rated both of two movies.
 
 This is the sparse product of the membership matrix with itself, computed in stripes (Lin and Dyer,
-"Data-Intensive Text Processing with MapReduce"). No row for a pair within a group is ever shuffled or
-stored: a membership travels once, with an array of partners, to the task that counts for its item, and
-only totals that reach the threshold leave that task. Nothing is capped or sampled. Instead:
+"Data-Intensive Text Processing with MapReduce"). The pairs within a group never become rows. Each
+membership travels, with an array of partners, to the block of the product that its item belongs to. A block
+is summed with Arrow, and only totals that reach the threshold leave it. Nothing is capped or sampled:
 
 * items in too few groups to reach the threshold are dropped first;
-* the very largest groups form no pairs at all, and are added to the pairs that the others produce;
+* the very largest groups are not multiplied out at all, but added to the pairs that the others yield;
 * other large groups are cut into chunks, which are combined in separate tasks;
-* the counting for an item in very many groups is split into shards.
+* the stripes of an item in very many groups are shared among several blocks.
 """
 
+from collections.abc import Mapping
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import summed
 from reelmart.operators.frames import stack
 from reelmart.operators.joins import lookup, lookup_ends
+from reelmart.operators.sizing import partitions_for
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 CHUNK_SIZE = 512
-GROUPS_PER_SHARD = 200_000
+GROUPS_PER_SHARD = 20_000
+PRODUCTS_PER_BLOCK = 250_000
 MAX_GIANTS = 64
 
+# The sums that a correlation needs, as powers of the values of a and of b.
+MOMENTS = {"sum_a": (1, 0), "sum_b": (0, 1), "sum_aa": (2, 0), "sum_bb": (0, 2), "sum_ab": (1, 1)}
+
+Moments = Mapping[str, tuple[int, int]]
+
+
+def _listed(members: DataFrame, *keys: str) -> DataFrame:
+    """The members under each key in the order of their hashes. Of two items, the earlier owns their pair."""
+    entry = F.struct(F.xxhash64("item").alias("order"), *members.drop(*keys).columns)
+    gathered = members.repartition(partitions_for(members), *keys)
+    return gathered.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("owners"))
 
-def _terms(left: Column, right: Column, with_values: bool) -> dict[str, Column]:
-    """What one shared group adds to a pair: its count, and the sums that a correlation needs."""
-    terms = {"common": F.lit(1).cast("long")}
-    if with_values:
-        x, y = left["value"].cast("double"), right["value"].cast("double")
-        terms |= {"sum_a": x, "sum_b": y, "sum_aa": x * x, "sum_bb": y * y, "sum_ab": x * y}
-    return terms
-
-
-def _tiles(members: DataFrame, large: DataFrame, partner: Column) -> DataFrame:
-    """(group, owners, partners): each chunk of a group beside each chunk of the same group."""
-    chunks = F.coalesce(F.ceil(F.col("size") / CHUNK_SIZE), F.lit(1))
-    sized = lookup(members, large, "group", "left", spread_by="item")
-    chunked = sized.groupBy("group", chunks.alias("chunks"), F.pmod(F.xxhash64("item"), chunks).alias("chunk")).agg(
-        F.collect_list(F.struct(partner.alias("owner"), "shards")).alias("owners")
-    )
-    chunked = chunked.withColumn("partners", F.col("owners.owner"))
-    whole = chunked.where("chunks = 1").select("group", "owners", "partners")
-    if large.isEmpty():
-        return whole
-    parts = materialize(chunked.where("chunks > 1")).withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
-    rows = parts.selectExpr("group", "chunk AS row", "other AS column", "owners")
-    columns = parts.selectExpr("group", "other AS row", "chunk AS column", "partners")
+
+def _whole_groups(members: DataFrame) -> DataFrame:
+    return _listed(members, "group").selectExpr("group", "owners", "owners AS partners", "true AS same")
+
+
+def _chunked_groups(members: DataFrame) -> DataFrame:
+    """Each chunk of a large group beside itself and beside each later chunk. A chunk is a range of hashes."""
+    chunks = F.ceil(F.col("size") / CHUNK_SIZE)
+    chunk = F.shiftright((F.shiftright(F.xxhash64("item"), 32) + (1 << 31)) * chunks, 32)
+    cut = members.withColumns({"chunks": chunks, "chunk": chunk}).drop("size")
+    parts = materialize(_listed(cut, "group", "chunks", "chunk"))
+    owners = parts.selectExpr("group", "chunk AS row", "explode(sequence(chunk, chunks - 1)) AS column", "owners")
+    partners = parts.selectExpr("group", "explode(sequence(0, chunk)) AS row", "chunk AS column", "owners AS partners")
     tile = ["group", "row", "column"]
-    split = rows.repartition(shuffle_partitions(members.sparkSession), *tile).join(columns, tile)
-    return stack([whole, split.select(*whole.columns)])
-
-
-def _count_stripes(tiles: DataFrame, at_least: int, with_values: bool) -> DataFrame:
-    """Totals for the pairs a < b with at least this many groups. Item a owns the pair."""
-    owned = tiles.select("group", "partners", F.inline("owners"))
-    stripes = owned.select(
-        F.col("owner.item").alias("a"),
-        F.pmod(F.xxhash64("group"), F.col("shards")).alias("shard"),
-        "shards",
-        "owner",
-        F.filter("partners", lambda partner: partner["item"] > F.col("owner.item")).alias("partners"),
-    )
-    gathered = stripes.repartition(shuffle_partitions(tiles.sparkSession), "a", "shard")
-    terms = _terms(F.col("owner"), F.col("partner"), with_values)
-    counted = gathered.withColumn("partner", F.explode("partners"))
-    counted = counted.groupBy("a", "shard", "shards", F.col("partner.item").alias("b"))
-    counted = counted.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    reaches = F.col("common") >= at_least
-    return counted.where(reaches | (F.col("shards") > 1)).groupBy("a", "b").agg(*summed(*terms)).where(reaches)
-
-
-def _add_giants(pairs: DataFrame, giant_members: DataFrame, partner: Column, with_values: bool) -> DataFrame:
+    tiles = owners.repartition(shuffle_partitions(members.sparkSession), *tile).join(partners.hint("merge"), tile)
+    return tiles.selectExpr("group", "owners", "partners", "row = column AS same")
+
+
+def _stripes(tiles: DataFrame, with_values: bool) -> DataFrame:
+    """Each owner of a tile with the `items` and `values` of the partners after it."""
+    arrays = {"items": F.col("partners.item")} | ({"values": F.col("partners.value")} if with_values else {})
+    owned = tiles.withColumns(arrays).select("group", "same", *arrays, F.posexplode("owners").alias("index", "owner"))
+    first = F.when(F.col("same"), F.col("index") + 2).otherwise(1)
+    later = (F.slice(name, first, F.size(name)).alias(name) for name in arrays)
+    return owned.select("group", "owner.*", *later).drop("order")
+
+
+def _product(stripes: DataFrame, blocks: int, at_least: int, moments: Moments) -> DataFrame:
+    """The cells of the product that reach the threshold. Those of a sharded item are judged once merged."""
+    sums = list(moments)
+
+    def sum_block(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        owners = pc.list_parent_indices(block["items"])
+        cells = {"a": block["item"].take(owners), "b": pc.list_flatten(block["items"])}
+        cells["sharded"] = pc.greater(block["shards"], 1).take(owners)
+        if moments:
+            x, y = block["value"].take(owners).to_numpy(), pc.list_flatten(block["values"]).to_numpy()
+            cells |= {name: x**i * y**j for name, (i, j) in moments.items()}
+        grouped = pa.table(cells).group_by(["a", "b", "sharded"], use_threads=False)
+        totals = grouped.aggregate([([], "count_all"), *((name, "sum") for name in sums)])
+        kept = totals.filter(pc.or_(totals["sharded"], pc.greater_equal(totals["count_all"], at_least)))
+        return kept.drop_columns("sharded").rename_columns(["a", "b", "common", *sums])
+
+    shard = F.pmod(F.xxhash64("group"), F.col("shards"))
+    blocked = stripes.withColumn("block", F.pmod(F.xxhash64("item", shard), F.lit(blocks))).drop("group")
+    blocked = blocked.repartition(min(blocks, shuffle_partitions(stripes.sparkSession)), "block")
+    schema = ", ".join(["a BIGINT, b BIGINT, common BIGINT", *(f"{name} DOUBLE" for name in sums)])
+    cells = blocked.groupBy("block").applyInArrow(sum_block, schema)
+    return cells.groupBy("a", "b").agg(*summed("common", *sums)).where(F.col("common") >= at_least)
+
+
+def _add_giants(pairs: DataFrame, giant_members: DataFrame, moments: Moments) -> DataFrame:
     """Add to each pair the giant groups that hold both of its items."""
-    giants_of = giant_members.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("group", partner))))
-    matched = lookup_ends(materialize(pairs), materialize(giants_of.toDF("item", "giants")), "item", "left")
+    entry = F.struct("group", F.col("value") if moments else F.lit(1.0))
+    giants_of = giant_members.groupBy("item").agg(F.map_from_entries(F.collect_list(entry)).alias("giants"))
+    matched = lookup_ends(materialize(pairs), materialize(giants_of), "item", "left")
     shared = F.coalesce(F.array_intersect(F.map_keys("giants_a"), F.map_keys("giants_b")), F.array())
 
     def with_giants(name: str) -> Column:
         def add(total: Column, giant: Column) -> Column:
-            return total + _terms(F.col("giants_a")[giant], F.col("giants_b")[giant], with_values)[name]
+            return total + F.col("giants_a")[giant] ** moments[name][0] * F.col("giants_b")[giant] ** moments[name][1]
 
         return F.aggregate(shared, F.col(name), add).alias(name)
 
-    return matched.select("a", "b", *map(with_giants, pairs.drop("a", "b").columns))
+    return matched.select("a", "b", (F.col("common") + F.size(shared)).alias("common"), *map(with_giants, moments))
 
 
 def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int, value: str | None = None) -> DataFrame:
-    """(a, b, common) for all items a < b that share `at_least` groups. Memberships must be distinct.
+    """(a, b, common) once, in either order, for all items that share `at_least` groups.
 
-    With a `value` column, each pair also gets sum_a, sum_b, sum_aa, sum_bb and sum_ab over those groups.
+    Memberships must be distinct. With a `value` column, each pair also gets the `MOMENTS` over its groups.
     """
-    values = [F.col(value).alias("value")] if value else []
+    moments = MOMENTS if value else {}
+    values = [F.col(value).cast("double").alias("value")] if value else []
     members = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"), *values)
-    partner = F.struct(*members.drop("group").columns)
     items = members.groupBy("item").count().where(F.col("count") >= at_least)
     items = items.select("item", F.ceil(F.col("count") / GROUPS_PER_SHARD).alias("shards"))
     members = materialize(lookup(members, items, "item", spread_by="group"))
-    large = materialize(members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_SIZE))
-    # Fewer than `at_least` groups cannot make a pair by themselves, so that many can be left out at first.
-    giants = [row.group for row in large.orderBy(F.desc("size")).take(min(at_least - 1, MAX_GIANTS))]
-    is_giant = F.col("group").isin(giants)
-    tiles = _tiles(members.where(~is_giant), large.where(~is_giant), partner)
-    pairs = _count_stripes(tiles, at_least - len(giants), bool(value))
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > CHUNK_SIZE
+    products, large_count = sizes.agg(F.sum(F.col("size") ** 2 / 2), F.count_if(is_large)).first()
+    giants, tiles = {}, [_whole_groups(members)]
+    if large_count:
+        large = materialize(sizes.where(is_large))
+        # Fewer than `at_least` groups cannot make a pair by themselves, so that many can wait until the end.
+        giants = dict(large.orderBy(F.desc("size")).take(min(at_least - 1, MAX_GIANTS)))
+        tiles = [_whole_groups(lookup(members, large, "group", "left_anti", spread_by="item"))]
+        if large_count > len(giants):
+            others = large.where(~F.col("group").isin(*giants))
+            tiles.append(_chunked_groups(lookup(members, others, "group", spread_by="item")))
+
+    blocks = int(max(0, (products or 0) - sum(size**2 / 2 for size in giants.values())) // PRODUCTS_PER_BLOCK) + 1
+    pairs = _product(_stripes(stack(tiles), bool(value)), blocks, at_least - len(giants), moments)
     if not giants:
         return pairs
-    return _add_giants(pairs, members.where(is_giant), partner, bool(value)).where(F.col("common") >= at_least)
+    return _add_giants(pairs, members.where(F.col("group").isin(*giants)), moments).where(F.col("common") >= at_least)

@@ -1,51 +1,50 @@
 """Joining many rows to a keyed table when a few keys hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.sizing import fits_broadcast
 from reelmart.session import shuffle_partitions
 
 SALT = "_salt"
 SAMPLED_SHARE = 0.01
-MAX_SALTS = 2048
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+MAX_HOT_KEYS = 4096
+# A hot key is cut into pieces of at most this share of an even partition, so that pieces may collide.
+PIECE_SIZE = 1 / 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The commonest values of a join key, each of which is spread over `salts` partitions."""
+    """The commonest values of a join key. `salt_count` is SQL for the number of pieces a key is cut into."""
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    salt_count: str
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Find them in a sample. The sample affects only where rows go, never the result of a join."""
-        salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        sample = rows.select(F.xxhash64(*columns).alias("key")).sample(SAMPLED_SHARE, seed=0)
-        commonest = sample.groupBy("key").count().orderBy(F.desc("count")).take(salts)
-        return cls(tuple(columns), tuple(row.key for row in commonest), salts)
-
-    def _salt_count(self) -> str:
-        hashes = ", ".join(f"{value}L" for value in self.hashes) or "NULL"
-        return f"IF(xxhash64({', '.join(self.columns)}) IN ({hashes}), {self.salts}, 1)"
+    def of(cls, rows: DataFrame, columns: Sequence[str], partitions: int) -> "HotKeys":
+        """Find them in a sample, which affects only where rows go and never the result of a join."""
+        key = f"xxhash64({', '.join(columns)})"
+        counts = rows.selectExpr(f"{key} AS key").sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+        piece = commonest.pop(None, 0) / partitions * PIECE_SIZE
+        keys_by_salts = defaultdict(list)
+        for hashed, count in commonest.items():
+            if count > max(piece, 1):
+                keys_by_salts[2 ** math.ceil(math.log2(count / piece))].append(f"{hashed}L")
+        cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {salts}" for salts, keys in keys_by_salts.items())
+        return cls(f"CASE {cases} ELSE 1 END" if cases else "1")
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row one salt. It follows from the row, so a retried task gives the same one."""
-        return rows.withColumn(SALT, F.expr(f"pmod(hash({spread_by}), {self._salt_count()})"))
+        return rows.withColumn(SALT, F.expr(f"pmod(hash({spread_by}), {self.salt_count})"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of a hot key under every salt."""
-        return table.withColumn(SALT, F.expr(f"explode(sequence(0, {self._salt_count()} - 1))"))
+        return table.withColumn(SALT, F.expr(f"explode(sequence(0, {self.salt_count} - 1))"))
 
 
 def lookup(
@@ -66,7 +65,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
+    hot = HotKeys.of(rows if keys_like is None else keys_like, keys, shuffle_partitions(rows.sparkSession))
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 

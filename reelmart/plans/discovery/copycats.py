@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import shared_groups
 from reelmart.operators.joins import lookup, lookup_ends
+from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs
-from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 MIN_MOVIES = 10
@@ -99,7 +99,7 @@ def copycat_raters(ratings: DataFrame) -> DataFrame:
     copied = sets.where("user_id = original AND copies > 1").select("original", "original", "size", F.lit(1.0))
     matches = similar_sets(pairs, sets).union(copied)
     first = lookup(sets.selectExpr("original AS a", "user_id AS one"), matches, "a", spread_by="one")
-    first = first.repartition(shuffle_partitions(ratings.sparkSession), "one")
+    first = first.repartition(partitions_for(pairs), "one")
     both = lookup(first, sets.selectExpr("original AS b", "user_id AS other"), "b", spread_by="one")
     return both.where("a != b OR one < other").selectExpr(
         "least(one, other) AS user_a", "greatest(one, other) AS user_b", "common_movies", "similarity"

@@ -6,7 +6,7 @@ Three signals, each from 0 to 1:
 * `copying`: how closely an account's set of movies matches another account's.
 * `lockstep`: how nearly a movie has the same audience as some other movie, as the movies of a closed ring do.
 
-A signal found for accounts is averaged over a movie's raters, and the other way round.
+A signal found for accounts is averaged over a movie's raters, and one found for movies over an account's movies.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,8 +7,8 @@ from reelmart.functions.ratings import LIKED_FROM
 from reelmart.operators.cooccurrence import shared_groups
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup, lookup_ends
+from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs, latest_votes
-from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 SIMILAR_MOVIES = 10
@@ -54,8 +54,8 @@ def movie_score_correlation(ratings: DataFrame, at_least: int = MIN_COMMON_VOTER
     spread = F.sqrt(scaled_covariance("a", "a") * scaled_covariance("b", "b"))
     sums = shared_groups(materialize(latest_votes(ratings)), "user_id", "movie_id", at_least, value="score")
     return sums.select(
-        F.col("a").alias("movie_a"),
-        F.col("b").alias("movie_b"),
+        F.least("a", "b").alias("movie_a"),
+        F.greatest("a", "b").alias("movie_b"),
         F.col("common").alias("common_raters"),
         F.try_divide(scaled_covariance("a", "b"), spread).alias("correlation"),
     )
@@ -72,7 +72,7 @@ def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_fans: int) -> Data
     followers = materialize(followers)
     paired = pairs.select(F.explode(F.array("a", "b")).alias("movie_id")).distinct()
     baskets = lookup(likes, paired, "movie_id", "left_semi", spread_by="user_id")
-    baskets = baskets.repartition(shuffle_partitions(likes.sparkSession), "user_id")
+    baskets = baskets.repartition(partitions_for(likes), "user_id")
     sets = baskets.groupBy("user_id").agg(F.collect_list("movie_id").alias("open"))
     for member in ("a", "b"):
         chosen = sets.withColumn("movie_id", F.explode("open"))

@@ -13,6 +13,7 @@ from reelmart.session import for_each
 from reelmart.sources.database import Database
 from reelmart.sources.dataset import (
     empty_warehouse,
+    lake_table,
     lake_tables,
     read_table,
     warehouse_tables,
@@ -52,7 +53,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_one_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
-    refresh.load_table(table, read_table(spark, data_dir, f"lake_{table}"), warehouse)
+    refresh.load_table(table, lake_table(spark, data_dir, table), warehouse)
     return warehouse.table(table)
 
 
@@ -108,13 +109,13 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's cleaned movies into the stored ones, and say what happened to each id."""
-    movies = cleaning.clean_movies(read_table(spark, data_dir, "lake_movies"))
+    movies = cleaning.clean_movies(lake_table(spark, data_dir, "movies"))
     return incremental.upsert("movies", movies, working_warehouse(spark, data_dir, "movies"))
 
 
 def merge_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the lake's cleaned users as new versions, so that earlier values stay on record."""
-    users = cleaning.clean_users(read_table(spark, data_dir, "lake_users"))
+    users = cleaning.clean_users(lake_table(spark, data_dir, "users"))
     return incremental.merge_user_history(users, working_warehouse(spark, data_dir, "users"))
 
 
@@ -128,7 +129,7 @@ def update_genre_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the lake's ratings and adjust a stored per-genre mart by the difference alone."""
     warehouse = working_warehouse(spark, data_dir, "movies", "ratings")
     incremental.build_genre_mart(warehouse)
-    ratings = cleaning.clean_ratings(read_table(spark, data_dir, "lake_ratings"))
+    ratings = cleaning.clean_ratings(lake_table(spark, data_dir, "ratings"))
     return incremental.update_genre_mart(ratings, warehouse)
 
 

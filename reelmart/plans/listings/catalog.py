@@ -3,7 +3,9 @@
 Nothing is deduplicated or range-checked, and ids match as text, so the figures differ from the marts'.
 """
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import NUMBER_TYPE, floor_quotient, number
@@ -27,30 +29,36 @@ def trim_record(raw: DataFrame) -> DataFrame:
     return raw.select(*values).toDF(*(name.strip(TRIMMED) for name in raw.columns))
 
 
+def lenient_score(text: str) -> Column:
+    """A raw score as the catalog reads it: 0 if it is empty, and NULL if it is any other non-number."""
+    return F.when(trim(text) == "", F.lit(0).cast(NUMBER_TYPE)).otherwise(number(text))
+
+
 def raw_score_totals(raw_ratings: DataFrame) -> DataFrame:
-    """Additive totals for each `movie_id` text, of a batch or of a stream.
+    """Totals for each `movie_id` text, of a batch or of a stream.
 
-    An empty score counts as 0, and other text that is no number is left out of the mean. Raw scores
-    can be huge, so whole parts and fractions are summed apart, which is exact and cannot overflow.
+    Nearly all scores are a single digit and are summed as integers. The others may be huge, so their
+    whole parts and their fractions are summed apart, which is exact and cannot overflow.
     """
-    if raw_ratings.isStreaming:
-        spellings = raw_ratings.select("movie_id", "score", F.lit(1).alias("count"))
-    else:
-        spellings = raw_ratings.groupBy("movie_id", "score").count()
-    lenient_score = F.when(trim("score") == "", F.lit(0).cast(NUMBER_TYPE)).otherwise(number("score"))
-    scores = with_computed(spellings, movie_id=trim("movie_id"), score=lenient_score)
-    count = F.col("count").cast("decimal(16,0)")
+    is_digit = F.col("score").isin(*string.digits)
+    scores = with_computed(
+        raw_ratings,
+        movie_id=trim("movie_id"),
+        digit=F.when(is_digit, F.col("score").try_cast("long")),
+        other=F.when(is_digit, None).otherwise(lenient_score("score")),
+    )
     return scores.groupBy("movie_id").agg(
-        F.sum("count").alias("ratings_count"),
-        F.sum(F.when(F.col("score").isNotNull(), F.col("count"))).alias("usable"),
-        F.sum(F.floor("score") * count).alias("wholes"),
-        F.sum(F.pmod("score", F.lit(1).cast("decimal(1,0)")) * count).alias("fractions"),
+        F.count("*").alias("ratings_count"),
+        (F.count("digit") + F.count("other")).alias("usable"),
+        F.sum("digit").alias("digits"),
+        F.expr("sum(CAST(floor(other) AS DECIMAL(28, 0))) FILTER (WHERE other IS NOT NULL) AS wholes"),
+        F.expr("sum(CAST(pmod(other, 1) AS DECIMAL(28, 20))) FILTER (WHERE other IS NOT NULL) AS fractions"),
     )
 
 
 def movies_with_stats(raw_movies: DataFrame, totals: DataFrame) -> DataFrame:
     """Every movie row, with any extra columns, its mean rounded down and its number of ratings."""
-    mean = floor_quotient(F.col("wholes") + F.floor("fractions"), F.col("usable"))
+    mean = floor_quotient(F.expr("coalesce(digits, 0) + coalesce(wholes + floor(fractions), 0)"), F.nullif("usable", F.lit(0)))
     stats = totals.select(F.col("movie_id").alias("id"), mean.cast("string").alias("avg_rating"), "ratings_count")
     movies = trim_record(raw_movies).replace("", NO_YEAR, ["year"])
     return lookup(movies, stats, "id", "left", spread_by="line_no").select(

@@ -7,9 +7,9 @@ from reelmart.operators.frames import stack
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import in_order
+from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs
 from reelmart.plans.discovery.similarity import audience_overlaps
-from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -40,7 +40,7 @@ def _popular_candidates(pairs: DataFrame, length: int) -> DataFrame:
     popular = in_order(pairs.groupBy("movie_id").count(), F.desc("count"), "movie_id")
     depths = pairs.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
     blocks = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_BLOCK})) AS first")
-    blocks = blocks.repartition(shuffle_partitions(pairs.sparkSession), "user_id", "first")
+    blocks = blocks.repartition(partitions_for(pairs), "user_id", "first")
     ranks = blocks.selectExpr("user_id", f"explode(sequence(first, least(depth, first + {_RANKS_PER_BLOCK} - 1))) AS rank")
     return lookup(ranks, popular.selectExpr("position AS rank", "movie_id"), "rank", spread_by="user_id")
 

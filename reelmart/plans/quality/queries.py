@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.quality import lake_checks, warehouse_checks
-from reelmart.sources.dataset import lake_tables, read_table, warehouse_tables
+from reelmart.sources.dataset import lake_table, lake_tables, read_table, warehouse_tables
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake ratings with a score below 1 or above 5."""
-    return lake_checks.check_score_range(read_table(spark, data_dir, "lake_ratings"))
+    return lake_checks.check_score_range(lake_table(spark, data_dir, "ratings"))
 
 
 def profile_lake_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.functions.csv_text import is_blank
 from reelmart.functions.text import normalize_name
-from reelmart.operators.frames import stack
+from reelmart.operators.frames import quoted, stack
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import in_order, with_running_sum
 from reelmart.sources.files import FileInfo, Folder, writer
@@ -100,14 +100,14 @@ def read_delivered(
         check_header(paths[0], names)
         if names:
             rows = _scan(folder.spark, paths, [*names, "_surplus"])
-            rows = rows.where(~_is_blank_record(rows, len(names)))
+            rows = rows.where(~_is_blank_record(names))
             scans.append((rows.where(_no_surplus()) if strict else rows).drop("_surplus"))
     return _with_record_numbers(stack(scans), "line_no", 2) if scans else None
 
 
-def _is_blank_record(rows: DataFrame, width: int) -> Column:
-    others = F.coalesce(*(rows[index] for index in range(1, width + 1)))
-    return rows[0].isNotNull() & is_blank(rows[0]) & others.isNull()
+def _is_blank_record(names: Sequence[str]) -> Column:
+    first, *others = map(quoted, [*names, "_surplus"])
+    return first.isNotNull() & is_blank(first) & F.coalesce(*others).isNull()
 
 
 def _no_surplus() -> Column:

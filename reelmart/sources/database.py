@@ -39,11 +39,15 @@ class Database:
         self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database that `spark.reelmart.jdbc.url` names, or else an embedded one."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): v for key, v in settings if key.startswith(SETTINGS_PREFIX)}
-        return cls(spark, options.pop("url"), options) if "url" in options else cls.embedded(spark)
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database at `url`, else the one that `spark.reelmart.jdbc.url` names, else an embedded one."""
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        configured = options.pop("url", None)
+        return cls(spark, url or configured, options) if url or configured else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":

@@ -5,6 +5,7 @@ A dataset is never written to. Jobs that change a lake or a warehouse get a work
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.operators.sizing import spread
 from reelmart.schemas import DATASET, TABLES
 from reelmart.sources.lake import Lake
 from reelmart.sources.scratch import new_folder
@@ -19,9 +20,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def lake_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Uncleaned movies, users or ratings, in enough partitions to parse them on all cores."""
+    return spread(read_table(spark, data_dir, f"lake_{table}"), "line_no")
+
+
 def lake_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Uncleaned movies, users and ratings by table name; all three unless some are named."""
-    return {table: read_table(spark, data_dir, f"lake_{table}") for table in tables or TABLES}
+    return {table: lake_table(spark, data_dir, table) for table in tables or TABLES}
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

@@ -82,11 +82,16 @@ class Folder:
 
     def write_note(self, content: Any, *names: str) -> None:
         """Write a new one-line JSON file that readers see whole or not at all."""
-        draft = self._resolve(*names[:-1], f".{uuid.uuid4().hex}.draft")
-        with closing(self._system.create(draft)) as stream:
+        draft = "/".join([*names[:-1], f".{uuid.uuid4().hex}.draft"])
+        with closing(self._system.create(self._resolve(draft))) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
-        if self.exists(*names) or not self._system.rename(draft, self._resolve(*names)):
-            raise FileExistsError(f"another writer has already created {self.path(*names)}")
+        self.move(draft, "/".join(names))
+
+    def move(self, source: str, target: str) -> None:
+        """Put a finished file or folder in its place, which must be free."""
+        self._system.mkdirs(self._resolve(target).getParent())
+        if self.exists(target) or not self._system.rename(self._resolve(source), self._resolve(target)):
+            raise FileExistsError(f"another writer has already created {self.path(target)}")
 
     def create(self, *names: str) -> None:
         self._system.mkdirs(self._resolve(*names))

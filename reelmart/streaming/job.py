@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.session import overridden
+from reelmart.session import for_each, overridden
 from reelmart.sources.files import Folder
 from reelmart.streaming.tables import Merge, StreamTable, keeping_all
 
@@ -46,6 +46,11 @@ class StreamJob(ABC):
         with overridden(self.spark, self._defaults()):
             return query.option("checkpointLocation", self.folder.path("progress")).trigger(**trigger).start()
 
+    def run(self, *streams: DataFrame) -> None:
+        """Handle what has arrived, and return once that is stored."""
+        with overridden(self.spark, self._defaults()):
+            self.start(*streams).awaitTermination()
+
     def _defaults(self) -> dict[str, str]:
         """State stores and file listings are not sized adaptively; unless set, they follow the cluster's size."""
         cores = str(self.spark.sparkContext.defaultParallelism)
@@ -66,11 +71,13 @@ def catch_up(job: StreamJob, *histories: Sequence[DataFrame]) -> DataFrame:
     Each delivery lands in the watched folder by itself. The job is started, handles it, and stops, so
     every delivery after the first is a restart from saved progress.
     """
-    landings = [job.folder.path("landing", str(index)) for index in range(len(histories))]
-    for arrivals in zip(*histories, strict=True):
+    parts = {(str(feed), str(turn)): rows for feed, history in enumerate(histories) for turn, rows in enumerate(history)}
+    for_each(job.spark, parts, lambda part: parts[part].write.parquet(job.folder.path("pending", *part)))
+    for turn, arrivals in enumerate(zip(*histories, strict=True)):
         streams = []
-        for landing, rows in zip(landings, arrivals):
-            rows.write.mode("append").parquet(landing)
-            streams.append(job.spark.readStream.schema(rows.schema).parquet(landing))
-        job.start(*streams).awaitTermination()
+        for feed, rows in enumerate(arrivals):
+            job.folder.move(f"pending/{feed}/{turn}", f"landing/{feed}/{turn}")
+            watcher = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+            streams.append(watcher.parquet(job.folder.path(f"landing/{feed}")))
+        job.run(*streams)
     return job.result()

@@ -38,7 +38,7 @@ def stream_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job.folder.create("landing")
     for drops in _history(spark, data_dir, "csv_drops"):
         write_drops(drops.where("entity = 'ratings'"), landing)
-        job.start(job.watch(landing)).awaitTermination()
+        job.run(job.watch(landing))
     return job.result()
 
 

@@ -1,25 +1,29 @@
 """Building small datasets, and comparing results whatever their row order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmart.schemas import DATASET
 
 
+def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.fieldNames(), row)) for row in rows], to_arrow_schema(schema))
+
+
 def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write rows as a dataset folder. Tables that are not given are empty, and short rows end in NULLs."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in DATASET.items():
-        records = [dict(zip(schema.fieldNames(), row)) for row in tables.pop(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(schema, tables.pop(name, [])), folder / f"{name}.parquet")
     assert not tables, f"unknown tables: {list(tables)}"
     return str(folder)
 
@@ -74,3 +78,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"got {left!r}, expected {right!r}"
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
+
+
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """A column function's result for each value."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows_of(rows.select(function(rows["value"])))]
