@@ -12,7 +12,6 @@ from reelmart.operators.constraints import ConstraintViolation, require_none, vi
 from reelmart.plans.etl import bulk, cleaning, external, incremental
 from reelmart.plans.etl.refresh import LoadRefused, refresh_warehouse
 from reelmart.plans.ingest import jobs
-from reelmart.plans.ingest.decode import decode_request_bodies
 from reelmart.plans.listings.catalog import export_catalog, export_users
 from reelmart.plans.marts import views
 from reelmart.plans.marts.report import SECTIONS, Report
@@ -20,10 +19,8 @@ from reelmart.registry import all_queries
 from reelmart.schemas import DATASET, TABLES
 from reelmart.session import build_session
 from reelmart.sources.database import Database
-from reelmart.sources.dataset import request_tables
 from reelmart.sources.drops import read_drops
 from reelmart.sources.lake import Lake
-from reelmart.sources.scratch import new_folder
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.loading import RatingIntake
 
@@ -122,10 +119,8 @@ def list_users(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Decode a Parquet table of request bodies, append the accepted requests to the lake, and answer each."""
-    decoded = new_folder(spark, "requests")
     bodies = spark.read.schema(DATASET["request_bodies"]).parquet(options.bodies)
-    decode_request_bodies(bodies, decoded).groupBy("status").count().show()
-    _deliver(jobs.replay_requests(request_tables(spark, decoded), _lake(spark, options)), options)
+    _deliver(jobs.ingest_request_bodies(bodies, _lake(spark, options)), options)
 
 
 def watch_ratings(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Namespace], None], *shared: argparse.ArgumentParser) -> Callable:
-        added = commands.add_parser(run.__name__.replace("_", "-"), parents=shared, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added.add_argument
 

@@ -15,8 +15,8 @@ _PLAIN_DIGITS = r"\A[0-9]{1,18}+\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 # Zero times any power of ten, or an exponent of -1000 or less: the cast would fail or take minutes.
 _VANISHING = r"\A[+-]?+[0.]++[eE]|[eE]-0*+[0-9]{4}"
-# Digits beyond the nineteenth place shrink to one that is not zero, so that the cast has nothing
-# to round and 5.000...01 stays above 5 while 0.999...9 stays below 1.
+# Digits beyond the nineteenth place shrink to one that is not zero, so that the cast is exact:
+# 5.000...01 stays above 5, and 0.999...9 stays below 1.
 _LONG_FRACTION = r"(\.[0-9]{19})0*+([1-9])[0-9]*+\z"
 
 

@@ -35,17 +35,22 @@ def check_score_range(ratings: DataFrame) -> DataFrame:
     return ratings.where(~in_score_range("score"))
 
 
-def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every broken constraint of a set of movies, users and ratings, as (table_name, rule, id)."""
+def checks(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """The offending rows among a set of movies, users and ratings, by table and rule."""
     found = {(table, "primary_key"): check_primary_key(rows) for table, rows in tables.items()}
     for table, column in REQUIRED_TEXT.items():
         found[table, f"{column}_not_null"] = check_not_null(tables[table], column)
     for column, parent in FOREIGN_KEYS.items():
         found["ratings", f"{column}_exists"] = check_foreign_key(tables["ratings"], column, tables[parent])
     found["ratings", "score_in_range"] = check_score_range(tables["ratings"])
+    return found
+
+
+def violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The results of all `checks` as (table_name, rule, id)."""
     return stack(
         rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "id")
-        for (table, rule), rows in found.items()
+        for (table, rule), rows in checks(tables).items()
     )
 
 

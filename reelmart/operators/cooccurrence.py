@@ -11,7 +11,7 @@ is summed with Arrow, and only totals that reach the threshold leave it. Nothing
 * the stripes of an item in very many groups are shared among several blocks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +28,7 @@ from reelmart.sources.scratch import materialize
 CHUNK_SIZE = 512
 GROUPS_PER_SHARD = 20_000
 PRODUCTS_PER_BLOCK = 250_000
-MAX_GIANTS = 64
+MAX_GIANTS = 32
 
 # The sums that a correlation needs, as powers of the values of a and of b.
 MOMENTS = {"sum_a": (1, 0), "sum_b": (0, 1), "sum_aa": (2, 0), "sum_bb": (0, 2), "sum_ab": (1, 1)}
@@ -94,20 +94,20 @@ def _product(stripes: DataFrame, blocks: int, at_least: int, moments: Moments) -
     return cells.groupBy("a", "b").agg(*summed("common", *sums)).where(F.col("common") >= at_least)
 
 
-def _add_giants(pairs: DataFrame, giant_members: DataFrame, moments: Moments) -> DataFrame:
+def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], moments: Moments) -> DataFrame:
     """Add to each pair the giant groups that hold both of its items."""
-    entry = F.struct("group", F.col("value") if moments else F.lit(1.0))
-    giants_of = giant_members.groupBy("item").agg(F.map_from_entries(F.collect_list(entry)).alias("giants"))
-    matched = lookup_ends(materialize(pairs), materialize(giants_of), "item", "left")
-    shared = F.coalesce(F.array_intersect(F.map_keys("giants_a"), F.map_keys("giants_b")), F.array())
+    value = F.col("value") if moments else F.lit(1.0)
+    in_giants = F.array(*(F.max(F.when(F.col("group") == giant, value)) for giant in giants))
+    values = members.where(F.col("group").isin(*giants)).groupBy("item").agg(in_giants.alias("giants"))
 
-    def with_giants(name: str) -> Column:
-        def add(total: Column, giant: Column) -> Column:
-            return total + F.col("giants_a")[giant] ** moments[name][0] * F.col("giants_b")[giant] ** moments[name][1]
+    def added(i: int, j: int) -> Column:
+        terms = (f"coalesce(pow(giants_a[{n}], {i}) * pow(giants_b[{n}], {j}), 0)" for n in range(len(giants)))
+        return F.expr(" + ".join(terms))
 
-        return F.aggregate(shared, F.col(name), add).alias(name)
-
-    return matched.select("a", "b", (F.col("common") + F.size(shared)).alias("common"), *map(with_giants, moments))
+    totals = {"common": F.col("common") + added(0, 0).cast("long")}
+    totals |= {name: F.col(name) + added(*powers) for name, powers in moments.items()}
+    matched = lookup_ends(pairs, materialize(values), "item", "left", keys_like=members)
+    return matched.withColumns(totals).select(*pairs.columns)
 
 
 def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int, value: str | None = None) -> DataFrame:
@@ -139,4 +139,4 @@ def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int,
     pairs = _product(_stripes(stack(tiles), bool(value)), blocks, at_least - len(giants), moments)
     if not giants:
         return pairs
-    return _add_giants(pairs, members.where(F.col("group").isin(*giants)), moments).where(F.col("common") >= at_least)
+    return _add_giants(pairs, members, list(giants), moments).where(F.col("common") >= at_least)

@@ -69,10 +69,13 @@ def lookup(
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
-def lookup_ends(pairs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Look up both ends of stored pairs (a, b). Each column of the table comes back with _a and with _b."""
+def lookup_ends(
+    pairs: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Look up both ends of pairs (a, b). Each column of the table comes back with _a and with _b."""
     matched = pairs
     for end, other in (("a", "b"), ("b", "a")):
         renamed = table.toDF(*(end if name == key else f"{name}_{end}" for name in table.columns))
-        matched = lookup(matched, renamed, end, how, spread_by=other, keys_like=pairs)
+        ends = pairs if keys_like is None else keys_like.select(F.col(key).alias(end))
+        matched = lookup(matched, renamed, end, how, spread_by=other, keys_like=ends)
     return matched

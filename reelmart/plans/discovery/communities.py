@@ -16,21 +16,27 @@ MAX_MERGES = 6
 MIN_GAIN = 0.005
 
 
-def rating_graph_components(ratings: DataFrame) -> DataFrame:
-    """The size of each connected component, named by its smallest movie.
+def movie_components(links: DataFrame) -> DataFrame:
+    """(movie_id, component, user_count, ratings) from rows of (user_id, movie_id, total_ratings).
 
-    Every user is first merged into one of their movies, which leaves a much smaller graph of movies only.
+    Every user is first merged into one of their movies and counted there, which leaves a much smaller
+    graph of movies only.
     """
-    links = linking(ratings)
     homes = materialize(links.groupBy(USER).agg(F.min(MOVIE).alias("home")))
-    edges = materialize(lookup(links, homes, USER, spread_by="id").groupBy("home", MOVIE).count())
-    rated = edges.groupBy(F.col(MOVIE).alias("node")).agg(F.sum("count").alias("ratings"))
-    housed = homes.groupBy(F.col("home").alias("node")).agg(F.count("*").alias("user_count"))
-    movies = connected_components(edges.select("home", MOVIE)).join(rated, "node").join(housed, "node", "left")
-    sizes = movies.groupBy(F.col("component").alias("label")).agg(
-        F.min("node").alias("component"), *summed("user_count"), F.count("*").alias("movie_count"), *summed("ratings")
-    )
-    return sizes.drop("label")
+    edges = lookup(links, homes, USER, spread_by=MOVIE).groupBy("home", MOVIE).agg(*summed("total_ratings"))
+    edges = materialize(edges)
+    rated = edges.groupBy(MOVIE).agg(F.sum("total_ratings").alias("ratings"))
+    housed = homes.groupBy(F.col("home").alias(MOVIE)).agg(F.count("*").alias("user_count"))
+    components = connected_components(edges.select("home", MOVIE)).withColumnRenamed("node", MOVIE)
+    return components.join(housed, MOVIE, "left").join(rated, MOVIE)
+
+
+def rating_graph_components(ratings: DataFrame) -> DataFrame:
+    """The size of each connected component, named by its smallest movie."""
+    links = materialize(linking(ratings).groupBy(USER, MOVIE).agg(F.count("*").alias("total_ratings")))
+    sizes = [*summed("user_count"), F.count("*").alias("movie_count"), *summed("ratings")]
+    components = movie_components(links).groupBy(F.col("component").alias("label"))
+    return components.agg(F.min(MOVIE).alias("component"), *sizes).drop("label")
 
 
 def _volumes(nodes: DataFrame, name: str) -> DataFrame:

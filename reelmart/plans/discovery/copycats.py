@@ -35,7 +35,8 @@ def equal_sets(pairs: DataFrame) -> DataFrame:
     sets = materialize(sets.where(F.col("size") >= MIN_MOVIES))
     content = sets.drop("user_id").columns
     originals = sets.groupBy(*content).agg(F.min("user_id").alias("original"), F.count("*").alias("copies"))
-    return materialize(lookup(sets, originals, content, spread_by="user_id").select("user_id", "size", "original", "copies"))
+    matched = lookup(sets, originals, content, spread_by="user_id")
+    return materialize(matched.select("user_id", "size", "original", "copies"))
 
 
 def _with_possible_match(sizes: DataFrame) -> DataFrame:

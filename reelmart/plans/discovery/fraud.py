@@ -1,12 +1,14 @@
 """Scoring accounts and movies for manipulated ratings. Every rating counts in the marts, so it pays.
 
-Three signals, each from 0 to 1:
+Four signals, each from 0 to 1:
 
-* `stuffing`: the share of ratings that repeat one account's vote on one movie more often than rewatching explains.
+* `stuffing`: the share of an account's ratings that repeat a vote more often than rewatching explains.
 * `copying`: how closely an account's set of movies matches another account's.
-* `lockstep`: how nearly a movie has the same audience as some other movie, as the movies of a closed ring do.
+* `lockstep`: how nearly a movie has the same audience as some other movie, as the movies of a ring do
+  even when its accounts rate other things for cover.
+* `isolation`: whether a movie is rated by a group of accounts that has no link to the public.
 
-A signal found for accounts is averaged over a movie's raters, and one found for movies over an account's movies.
+An account's signals are averaged over a movie's ratings, and a movie's over an account's ratings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +18,18 @@ from reelmart.functions.ratings import TOTALS, avg_score, score_totals, summed
 from reelmart.operators.frames import labelled
 from reelmart.operators.joins import lookup
 from reelmart.operators.star import linking
+from reelmart.plans.discovery.communities import movie_components
 from reelmart.plans.discovery.copycats import equal_sets, similar_sets
 from reelmart.plans.discovery.similarity import audience_overlaps
+from reelmart.session import for_each
 from reelmart.sources.scratch import materialize
 
 # An account may rate a movie this often without suspicion.
 HONEST_REPEATS = 3
+# A component is an island if it has less than this share of the largest one's accounts.
+ISLAND_SHARE = 0.1
 # A signal counts for nothing up to its first level, which honest raters reach too, and fully at its second.
-SIGNAL_LEVELS = {"stuffing": (0.2, 0.8), "copying": (0.3, 1.0), "lockstep": (0.2, 0.7)}
+SIGNAL_LEVELS = {"stuffing": (0.15, 0.6), "copying": (0.3, 1.0), "lockstep": (0.3, 0.7), "isolation": (0.0, 1.0)}
 SUSPICIOUS_FROM = 0.5
 
 
@@ -36,11 +42,20 @@ def _copying(pairs: DataFrame) -> DataFrame:
 
 
 def _lockstep(pairs: DataFrame) -> DataFrame:
-    """The Jaccard similarity with one more rater in the union, so that two raters prove less than twenty."""
-    overlap = F.col("common") / (F.col("audience_a") + F.col("audience_b") - F.col("common") + 1)
+    """The Jaccard similarity with two more raters in the union, so that two raters prove less than twenty."""
+    overlap = F.col("common") / (F.col("audience_a") + F.col("audience_b") - F.col("common") + 2)
     return audience_overlaps(pairs).groupBy(F.col("a").alias("movie_id")).agg(F.max(overlap).alias("lockstep"))
 
 
+def _isolation(pairs: DataFrame) -> DataFrame:
+    """Nothing for one account by itself, and more for each further account on the same island."""
+    movies = materialize(movie_components(pairs))
+    sizes = materialize(movies.groupBy("component").agg(F.sum("user_count").alias("accounts")))
+    islands = sizes.where(F.col("accounts") < ISLAND_SHARE * (sizes.agg(F.max("accounts")).first()[0] or 0))
+    stranded = lookup(movies, islands, "component", spread_by="movie_id")
+    return stranded.selectExpr("movie_id", "1 - 1 / accounts AS isolation")
+
+
 def _risk() -> Column:
     """The chance that at least one signal is real, if each were an independent piece of evidence."""
     innocent = F.lit(1.0)
@@ -49,9 +64,34 @@ def _risk() -> Column:
     return 1 - innocent
 
 
-def _stuffing() -> Column:
+def _over_ratings(*signals: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name} * total_ratings), 0) / sum(total_ratings) AS {name}") for name in signals]
+
+
+def _account_scores(pairs: DataFrame, copying: DataFrame, of_movies: DataFrame) -> DataFrame:
     surplus = F.greatest(F.col("total_ratings") - HONEST_REPEATS, F.lit(0))
-    return (F.sum(surplus) / F.sum("total_ratings")).alias("stuffing")
+    stuffing = (F.sum(surplus) / F.sum("total_ratings")).alias("stuffing")
+    return (
+        lookup(pairs, of_movies, "movie_id", "left", spread_by="user_id")
+        .groupBy("user_id")
+        .agg(*summed(*TOTALS), stuffing, *_over_ratings("lockstep", "isolation"))
+        .join(copying, "user_id", "left")
+        .fillna(0, ["copying"])
+        .withColumn("risk", _risk())
+    )
+
+
+def _movie_scores(pairs: DataFrame, accounts: DataFrame, of_movies: DataFrame) -> DataFrame:
+    trust = F.when(F.col("scored") > 0, 1 - F.col("risk"))
+    trusted_score = F.try_divide(F.sum(trust * F.try_divide("score_sum", "scored")), F.sum(trust))
+    return (
+        lookup(pairs, accounts.select("user_id", "stuffing", "copying", "risk"), "user_id", spread_by="movie_id")
+        .groupBy("movie_id")
+        .agg(*summed(*TOTALS), *_over_ratings("stuffing", "copying"), trusted_score.alias("trusted_score"))
+        .join(of_movies, "movie_id", "left")
+        .fillna(0, ["lockstep", "isolation"])
+        .withColumn("risk", _risk())
+    )
 
 
 def detect_rating_fraud(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -60,28 +100,17 @@ def detect_rating_fraud(movies: DataFrame, users: DataFrame, ratings: DataFrame)
     A movie also gets a `trusted_score`: one vote for each account, weighted by how little risk it has.
     """
     pairs = materialize(linking(ratings).groupBy("user_id", "movie_id").agg(*score_totals()))
-    lockstep = materialize(_lockstep(pairs))
+    signals = for_each(pairs.sparkSession, [_copying, _lockstep, _isolation], lambda find: materialize(find(pairs)))
+    of_movies = materialize(signals[_lockstep].join(signals[_isolation], "movie_id", "full"))
+    accounts = materialize(_account_scores(pairs, signals[_copying], of_movies))
 
-    by_account = lookup(pairs, lockstep, "movie_id", "left", spread_by="user_id").fillna(0, ["lockstep"])
-    accounts = by_account.groupBy("user_id").agg(*summed(*TOTALS), _stuffing(), F.avg("lockstep").alias("lockstep"))
-    accounts = accounts.join(_copying(pairs), "user_id", "left").fillna(0, ["copying"])
-    accounts = materialize(accounts.withColumn("risk", _risk()))
+    def named(scores: DataFrame, key: str, names: DataFrame) -> DataFrame:
+        return scores.withColumnRenamed(key, "id").join(names.toDF("id", "label"), "id", "left")
 
-    trust = F.when(F.col("scored") > 0, 1 - F.col("risk"))
-    trusted_score = F.try_divide(F.sum(trust * F.try_divide("score_sum", "scored")), F.sum(trust))
-    by_movie = lookup(pairs, accounts.select("user_id", "copying", "risk"), "user_id", spread_by="movie_id")
-    titles = by_movie.groupBy("movie_id").agg(
-        *summed(*TOTALS), _stuffing(), F.avg("copying").alias("copying"), trusted_score.alias("trusted_score")
-    )
-    titles = titles.join(lockstep, "movie_id", "left").fillna(0, ["lockstep"]).withColumn("risk", _risk())
-
-    scored = labelled(
-        "kind",
-        {
-            "user": accounts.withColumnRenamed("user_id", "id").join(users.selectExpr("id", "name AS label"), "id", "left"),
-            "movie": titles.withColumnRenamed("movie_id", "id").join(movies.selectExpr("id", "title AS label"), "id", "left"),
-        },
-    )
+    kinds = {
+        "user": named(accounts, "user_id", users.select("id", "name")),
+        "movie": named(_movie_scores(pairs, accounts, of_movies), "movie_id", movies.select("id", "title")),
+    }
     figures = [F.round(name, 4).alias(name) for name in ("trusted_score", *SIGNAL_LEVELS, "risk")]
-    listed = scored.select("kind", "id", "label", "total_ratings", avg_score(), *figures)
+    listed = labelled("kind", kinds).select("kind", "id", "label", "total_ratings", avg_score(), *figures)
     return listed.withColumn("suspicious", F.col("risk") >= SUSPICIOUS_FROM)

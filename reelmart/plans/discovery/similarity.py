@@ -22,12 +22,12 @@ ONE_FAN_IN = 1000
 def audience_overlaps(pairs: DataFrame, at_least: int = MIN_COMMON_RATERS) -> DataFrame:
     """(a, b, common, audience_a, audience_b) in both directions, from stored distinct user and movie pairs."""
     audiences = materialize(pairs.groupBy("movie_id").agg(F.count("*").alias("audience")))
-    shared = materialize(shared_groups(pairs, "user_id", "movie_id", at_least))
+    shared = shared_groups(pairs, "user_id", "movie_id", at_least)
 
     def seen_from(one: str, other: str) -> Column:
         return F.expr(f"({one} AS a, {other} AS b, audience_{one} AS audience_a, audience_{other} AS audience_b)")
 
-    sized = lookup_ends(shared, audiences, "movie_id")
+    sized = lookup_ends(shared, audiences, "movie_id", keys_like=pairs)
     return sized.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "common")
 
 
@@ -100,7 +100,8 @@ def liked_together_rules(ratings: DataFrame, min_fans: int = MIN_FANS) -> DataFr
     rules = materialize(rules.withColumn("condition", F.array_except("movies", F.array("then_movie"))))
     conditions = as_sets(singles, "movie_id").union(as_sets(pairs, "a", "b")).toDF("condition", "condition_fans")
     weighed = lookup(rules, conditions, "condition", spread_by="then_movie")
-    weighed = lookup(weighed, singles.toDF("then_movie", "then_fans"), "then_movie", spread_by="movies", keys_like=rules)
+    outcomes = singles.toDF("then_movie", "then_fans")
+    weighed = lookup(weighed, outcomes, "then_movie", spread_by="movies", keys_like=rules)
     confidence = F.col("fans") / F.col("condition_fans")
     return weighed.select(
         F.get("condition", 0).alias("if_movie_1"),

@@ -75,7 +75,8 @@ def hot_keys(raw_ratings: DataFrame) -> DataFrame:
     merged = shards.groupBy("column_name").agg(
         F.expr(f"approx_top_k_combine(sketch, {HOT_COUNTERS}) AS sketch"), *summed("rows")
     )
-    commonest = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {int(2 / HOT_SHARE)})) AS (value, ratings)")
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {int(2 / HOT_SHARE)})")
+    commonest = merged.select("*", F.inline(estimates).alias("value", "ratings"))
     return commonest.where(F.col("ratings") >= F.col("rows") * HOT_SHARE).select("column_name", "value", "ratings")
 
 

@@ -124,12 +124,13 @@ class Refresh:
         """Make the written tables current, publish the marts and run the report."""
         warehouse = self._load.warehouse
         self._load.publish([*TABLES, *map(quarantine_of, TABLES)])
-        register_marts(warehouse)
-        return RefreshResult(
-            faults=self.faults(),
-            counts=_store_counts(self._load, TABLES),
-            report=Report.run(**warehouse.tables()).deliver(self._load.report_location("analytics")),
-        )
+        steps = {
+            "marts": lambda: register_marts(warehouse),
+            "counts": lambda: _store_counts(self._load, TABLES),
+            "report": lambda: Report.run(**warehouse.tables()).store(self._load.report_location("analytics")),
+        }
+        done = for_each(self._spark, steps, lambda step: steps[step]())
+        return RefreshResult(self.faults(), done["counts"], done["report"])
 
 
 def refresh_warehouse(lake: Lake, warehouse: Warehouse, strict: bool = False) -> RefreshResult:

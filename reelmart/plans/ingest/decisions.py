@@ -45,7 +45,8 @@ def allot_user_ids(newcomers: DataFrame, top_id: int, *order: str) -> DataFrame:
     raised = with_running_max(counted, "base", supplied - automatic, top_id)
     allotted = raised.withColumn("id", F.coalesce(supplied, F.col("base") + automatic))
     collides = supplied.isNotNull() & (F.count("*").over(Window.partitionBy("id")) > 1)
-    return materialize(allotted.select(*newcomers.columns, "position", "id").withColumn("reason", F.when(collides, ID_EXISTS)))
+    decided = allotted.select(*newcomers.columns, "position", "id")
+    return materialize(decided.withColumn("reason", F.when(collides, ID_EXISTS)))
 
 
 def decide_users(requests: DataFrame, lake_users: DataFrame, top_id: int) -> DataFrame:

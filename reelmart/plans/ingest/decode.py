@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.bodies import form_members, json_members
 from reelmart.operators.frames import with_computed
+from reelmart.schemas import REQUEST_TABLES
 from reelmart.session import for_each
 from reelmart.sources.exports import export_parquet
 from reelmart.sources.scratch import materialize
@@ -12,12 +13,14 @@ from reelmart.sources.scratch import materialize
 JSON = "application/json"
 FORM = "application/x-www-form-urlencoded"
 
-# The service's routes, each with its request table and the body member behind each column.
+# The service's routes, each with the table it writes to and the body member behind each request column.
 ROUTES = {
-    "/api/movies": ("movie_requests", {"title": "title", "genre": "genre", "year": "year"}),
-    "/api/users": ("user_requests", {"id": "id", "name": "name", "age": "age", "country": "country"}),
-    "/api/ratings": ("rating_requests", {"movie_id": "movieId", "user_name": "user", "score": "score"}),
+    "/api/movies": ("movies", {"title": "title", "genre": "genre", "year": "year"}),
+    "/api/users": ("users", {"id": "id", "name": "name", "age": "age", "country": "country"}),
+    "/api/ratings": ("ratings", {"movie_id": "movieId", "user_name": "user", "score": "score"}),
 }
+# Why a body cannot be decoded, with the HTTP status that answers it.
+UNDECODABLE = {"unknown_route": 404, "unsupported": 400, "malformed": 400}
 QUARANTINE = "undecodable_bodies"
 
 
@@ -34,7 +37,8 @@ def decode(bodies: DataFrame) -> DataFrame:
     """Add a `status` and, where it is 'ok', the fields of the body's route. Nothing is validated."""
     names = [member for _, members in ROUTES.values() for member in members.values()]
     body, content_type = F.col("body"), F.col("content_type")
-    members = F.when(content_type == JSON, json_members(body, names)).when(content_type == FORM, form_members(body, names))
+    members = F.when(content_type == JSON, json_members(body, names))
+    members = members.when(content_type == FORM, form_members(body, names))
     status = (
         F.when(F.col("route").isNull() | ~F.col("route").isin(*ROUTES), "unknown_route")
         .when(content_type.isNull() | ~content_type.isin(JSON, FORM), "unsupported")
@@ -44,14 +48,18 @@ def decode(bodies: DataFrame) -> DataFrame:
     return with_computed(bodies, members=members).withColumn("status", status).withColumns(_fields()).drop("members")
 
 
-def decode_request_bodies(bodies: DataFrame, location: str) -> DataFrame:
-    """Write one request table for each route, and the other bodies unchanged, as a dataset folder."""
-    decoded = materialize(decode(bodies))
+def requests_by_table(decoded: DataFrame) -> dict[str, DataFrame]:
     readable = decoded.where("status = 'ok'")
-    tables = {
+    return {
         table: readable.where(F.col("route") == route).select("seq", "sent_at", *members)
         for route, (table, members) in ROUTES.items()
     }
+
+
+def decode_request_bodies(bodies: DataFrame, location: str) -> DataFrame:
+    """Write one request table for each route, and the other bodies unchanged, as a dataset folder."""
+    decoded = materialize(decode(bodies))
+    tables = {REQUEST_TABLES[table]: rows for table, rows in requests_by_table(decoded).items()}
     tables[QUARANTINE] = decoded.where("status != 'ok'").select(*bodies.columns, "status")
     for_each(bodies.sparkSession, tables, lambda table: export_parquet(tables[table], f"{location}/{table}.parquet"))
     return decoded.select("seq", "status", *_fields())

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import number_text
 from reelmart.functions.text import or_empty, trim
-from reelmart.operators.frames import labelled
-from reelmart.plans.ingest import decisions
+from reelmart.operators.frames import labelled, stack
+from reelmart.plans.ingest import decisions, decode
 from reelmart.plans.ingest.replay import decide_together
 from reelmart.plans.ingest.validation import accepted, status
 from reelmart.schemas import COLUMNS, TABLES
 from reelmart.session import for_each
 from reelmart.sources.lake import Lake, Marks
+from reelmart.sources.scratch import materialize
 
 
 def _append(lake: Lake, table: str, decided: DataFrame, after: Marks, token: str | None = None) -> None:
     """Append the accepted rows. Users that were created from a name alone get empty other fields."""
-    rows = decided.where(accepted()).withColumns({name: F.lit("") for name in COLUMNS[table] if name not in decided.columns})
+    absent = [name for name in COLUMNS[table] if name not in decided.columns]
+    rows = decided.where(accepted()).withColumns(dict.fromkeys(absent, F.lit("")))
     lake.append(table, rows.withColumn("score", number_text("score")) if table == "ratings" else rows, after, token)
 
 
@@ -93,3 +95,12 @@ def replay_requests(requests: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
             "rating": _answers(decided["ratings"], "user_id"),
         },
     )
+
+
+def ingest_request_bodies(bodies: DataFrame, lake: Lake) -> DataFrame:
+    """Decode raw bodies and replay them. One that cannot be decoded is answered too, without a `kind`."""
+    decoded = materialize(decode.decode(bodies))
+    codes = F.create_map(*(F.lit(part) for entry in decode.UNDECODABLE.items() for part in entry))
+    undecodable = decoded.where("status != 'ok'").select("seq", F.col("status").alias("reason"))
+    answers = replay_requests(decode.requests_by_table(decoded), lake)
+    return stack([answers, undecodable.withColumn("status", codes[F.col("reason")])])

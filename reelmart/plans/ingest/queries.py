@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.ingest import decode, jobs
-from reelmart.sources.dataset import read_table, request_tables, working_lake
+from reelmart.sources.dataset import read_for_parsing, read_table, request_tables, working_lake
 from reelmart.sources.scratch import new_folder
 
 
 def decode_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode JSON and form bodies into request tables, and say which ones could not be read."""
-    return decode.decode_request_bodies(read_table(spark, data_dir, "request_bodies"), new_folder(spark, "requests"))
+    bodies = read_for_parsing(spark, data_dir, "request_bodies")
+    return decode.decode_request_bodies(bodies, new_folder(spark, "requests"))
 
 
 def add_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,9 @@ def add_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer movie, user and rating requests as one queue, in which later requests see earlier ones."""
     return jobs.replay_requests(request_tables(spark, data_dir), working_lake(spark, data_dir))
+
+
+def ingest_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole write path: decode raw bodies, append what is accepted, and answer every one of them."""
+    bodies = read_for_parsing(spark, data_dir, "request_bodies")
+    return jobs.ingest_request_bodies(bodies, working_lake(spark, data_dir))

@@ -58,7 +58,8 @@ def decide_together(
     signups = materialize(judge_users(requests["users"], lake_users)).withColumn("by_rating", F.lit(False))
     newcomers = _decide_newcomers(signups.where(accepted()), names.where("known_id IS NULL"), top_ids["users"])
 
-    holders = newcomers.where(accepted()).groupBy(trim("name").alias("name")).agg(F.min_by("id", "position").alias("id"))
+    namesakes = newcomers.where(accepted()).groupBy(trim("name").alias("name"))
+    holders = namesakes.agg(F.min_by("id", "position").alias("id"))
     user_id = F.coalesce("known_id", F.col("id").cast("string")).alias("user_id")
     user_ids = materialize(names.join(holders, "name", "left").select("name", user_id))
     return {

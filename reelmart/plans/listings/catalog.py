@@ -58,7 +58,8 @@ def raw_score_totals(raw_ratings: DataFrame) -> DataFrame:
 
 def movies_with_stats(raw_movies: DataFrame, totals: DataFrame) -> DataFrame:
     """Every movie row, with any extra columns, its mean rounded down and its number of ratings."""
-    mean = floor_quotient(F.expr("coalesce(digits, 0) + coalesce(wholes + floor(fractions), 0)"), F.nullif("usable", F.lit(0)))
+    points = F.expr("coalesce(digits, 0) + coalesce(wholes + floor(fractions), 0)")
+    mean = floor_quotient(points, F.nullif("usable", F.lit(0)))
     stats = totals.select(F.col("movie_id").alias("id"), mean.cast("string").alias("avg_rating"), "ratings_count")
     movies = trim_record(raw_movies).replace("", NO_YEAR, ["year"])
     return lookup(movies, stats, "id", "left", spread_by="line_no").select(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.listings import catalog
 from reelmart.schemas import COLUMNS
 from reelmart.sources import drops
-from reelmart.sources.dataset import read_table, working_lake
+from reelmart.sources.dataset import read_for_parsing, read_table, working_lake
 from reelmart.sources.lake import Lake
 from reelmart.sources.scratch import new_folder
 
@@ -31,19 +31,19 @@ def overwrite_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the records of all delivered files in one table, however their headers are spelt and ordered."""
-    return drops.scan_csv(read_table(spark, data_dir, "csv_drops"))
+    return drops.scan_csv(read_for_parsing(spark, data_dir, "csv_drops"))
 
 
 def scan_csv_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every cell of the delivered files as trimmed text under its own header field."""
-    return drops.scan_csv_raw(read_table(spark, data_dir, "csv_drops"))
+    return drops.scan_csv_raw(read_for_parsing(spark, data_dir, "csv_drops"))
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which column each header field of the delivered files stands for, and which are ignored."""
-    return drops.normalize_columns(read_table(spark, data_dir, "csv_drops"))
+    return drops.normalize_columns(read_for_parsing(spark, data_dir, "csv_drops"))
 
 
 def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each delivered file whether it came, has records, is ragged, or repeats an earlier one."""
-    return drops.file_inventory(read_table(spark, data_dir, "csv_drops"))
+    return drops.file_inventory(read_for_parsing(spark, data_dir, "csv_drops"))

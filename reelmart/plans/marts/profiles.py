@@ -59,7 +59,8 @@ def user_rating_profiles(movies: DataFrame, users: DataFrame, ratings: DataFrame
     """Each user's activity, totalled by movie, then by genre, then by user, so no distinct count is needed."""
     per_movie = linking(ratings).groupBy("user_id", "movie_id").agg(*score_totals(), F.max("id").alias("last_id"))
     genres = keyed(movies, "movie_id", "genre")
-    per_genre = lookup(per_movie, genres, "movie_id", spread_by="user_id", keys_like=ratings).groupBy("user_id", "genre").agg(
+    described = lookup(per_movie, genres, "movie_id", spread_by="user_id", keys_like=ratings)
+    per_genre = described.groupBy("user_id", "genre").agg(
         *summed(*TOTALS),
         F.count("*").alias("movies"),
         F.max("last_id").alias("last_id"),

@@ -49,8 +49,15 @@ class Report:
         """One section in its order, under its own column names."""
         return self.rows.where(F.col("section") == _NUMBERS[name]).orderBy("position").selectExpr(*SECTIONS[name])
 
+    def store(self, location: str) -> "Report":
+        return Report(export_json(self.rows, location))
+
     def deliver(self, location: str) -> "Report":
         """Write the whole report and each of its sections as JSON records, and return the stored report."""
-        stored = Report(export_json(self.rows, f"{location}/all"))
-        for_each(self.rows.sparkSession, SECTIONS, lambda name: export_json(stored.section(name), f"{location}/{name}"))
+        stored = self.store(f"{location}/all")
+
+        def write_section(name: str) -> None:
+            export_json(stored.section(name), f"{location}/{name}")
+
+        for_each(self.rows.sparkSession, SECTIONS, write_section)
         return stored

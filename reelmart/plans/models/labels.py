@@ -41,7 +41,7 @@ def naive_bayes(clues: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFr
 
 def _clues(rows: DataFrame, key: str, kind: str, weight: Column | float = 1.0) -> DataFrame:
     """The values of the column `kind` as clues about `key`."""
-    return rows.select(F.col(key).alias("id"), F.xxhash64(F.lit(kind), kind).alias("clue"), F.lit(weight).alias("weight"))
+    return rows.select(key, F.xxhash64(F.lit(kind), kind), F.lit(weight)).toDF("id", "clue", "weight")
 
 
 def predict_genres(movies: DataFrame, ratings: DataFrame, known: DataFrame, wanted: DataFrame) -> DataFrame:

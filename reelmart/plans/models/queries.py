@@ -44,7 +44,8 @@ def predict_cold_start_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each held-out rating is a like, knowing only genre, year, age and country."""
     movies, users, ratings = warehouse_tables(spark, data_dir).values()
     rows = likes.described(movies, users, ratings.where(in_score_range("score")))
-    return likes.predict_likes(rows.where(~_held_out()), rows.where(_held_out())).select("id", "liked", "like_probability")
+    predicted = likes.predict_likes(rows.where(~_held_out()), rows.where(_held_out()))
+    return predicted.select("id", "liked", "like_probability")
 
 
 def predict_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def _popular_candidates(pairs: DataFrame, length: int) -> DataFrame:
     depths = pairs.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
     blocks = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_BLOCK})) AS first")
     blocks = blocks.repartition(partitions_for(pairs), "user_id", "first")
-    ranks = blocks.selectExpr("user_id", f"explode(sequence(first, least(depth, first + {_RANKS_PER_BLOCK} - 1))) AS rank")
+    last = F.least("depth", F.col("first") + (_RANKS_PER_BLOCK - 1))
+    ranks = blocks.select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
     return lookup(ranks, popular.selectExpr("position AS rank", "movie_id"), "rank", spread_by="user_id")
 
 
@@ -51,9 +52,11 @@ def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame
     The candidates of a user grow with their own ratings, not with the size of the catalog.
     """
     pairs = materialize(audience_pairs(ratings))
-    candidates = stack([_neighbour_votes(pairs), _popular_candidates(pairs, length), pairs.withColumn("rated", F.lit(True))])
+    rated = pairs.withColumn("rated", F.lit(True))
+    candidates = stack([_neighbour_votes(pairs), _popular_candidates(pairs, length), rated])
     merged = candidates.groupBy("user_id", "movie_id").agg(
         F.sum("affinity").alias("affinity"), F.min("rank").alias("rank"), F.max("rated").alias("rated")
     )
     order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("rank"), "movie_id"]
-    return top_per_group(merged.where("rated IS NULL"), ["user_id"], order, length).select("user_id", "position", "movie_id")
+    lists = top_per_group(merged.where("rated IS NULL"), ["user_id"], order, length)
+    return lists.select("user_id", "position", "movie_id")

@@ -19,7 +19,7 @@ from reelmart.plans.discovery.reputation import mean_score, score_edges
 from reelmart.schemas import MAX_SCORE, MIN_SCORE
 
 FACTORS = 4
-ITERATIONS = 6
+ITERATIONS = 4
 BIAS_PENALTY = 3.0
 # The penalty on each factor: a constant, and a share for each rating of the node.
 FACTOR_PENALTY, FACTOR_PENALTY_PER_RATING = 2.0, 0.06

@@ -18,8 +18,9 @@ TOLERANCE = 2e-3
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib vector, built without leaving the JVM by way of its JSON form."""
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def genre_profiles(movies: DataFrame, ratings: DataFrame) -> DataFrame:

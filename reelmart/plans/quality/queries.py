@@ -59,3 +59,18 @@ def unrated_movies_and_idle_users(spark: SparkSession, data_dir: str) -> DataFra
 def repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who rated the same movie again, with how often their score changed."""
     return warehouse_checks.repeat_ratings(read_table(spark, data_dir, "dw_ratings"))
+
+
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tables break each constraint, since Parquet itself would accept anything."""
+    return warehouse_checks.audit_constraints(warehouse_tables(spark, data_dir))
+
+
+def avg_rating_by_unified_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country mart as it would be if every country were spelt in its usual way."""
+    return warehouse_checks.avg_rating_by_unified_country(**warehouse_tables(spark, data_dir, "users", "ratings"))
+
+
+def merged_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's mean score with the ratings of its duplicate entries taken together."""
+    return warehouse_checks.merged_movie_scores(**warehouse_tables(spark, data_dir, "movies", "ratings"))

@@ -91,3 +91,19 @@ WITH runs AS (
 SELECT user_id, movie_id, sum(length)::BIGINT AS ratings, arg_min(score, first_id) AS first_score,
        arg_max(score, first_id) AS last_score, count(*) - 1 AS score_changes, max(length) AS longest_run
 FROM runs GROUP BY user_id, movie_id HAVING sum(length) > 1"""
+
+_OFFENDING = {
+    **{(table, "primary_key"): "GROUP BY id HAVING count(*) > 1 OR id IS NULL" for table in TABLES},
+    ("movies", "title_not_null"): "WHERE title IS NULL",
+    ("users", "name_not_null"): "WHERE name IS NULL",
+    ("ratings", "user_id_exists"): "WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM dw_users)",
+    ("ratings", "movie_id_exists"): "WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM dw_movies)",
+    ("ratings", "score_in_range"): "WHERE score NOT BETWEEN 1 AND 5",
+}
+
+AUDIT_WAREHOUSE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violations, min(id) AS first_id
+    FROM (SELECT id FROM dw_{table} {clause})"""
+    for (table, rule), clause in _OFFENDING.items()
+)

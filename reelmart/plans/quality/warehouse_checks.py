@@ -1,19 +1,33 @@
-"""Warehouse content that breaks no constraint but still distorts the marts."""
+"""Warehouse content that breaks a constraint, or that keeps them all and still distorts the marts."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.ratings import TOTALS, avg_score, summed
 from reelmart.functions.text import fold
 from reelmart.operators.components import connected_components
-from reelmart.operators.frames import by_table
+from reelmart.operators.constraints import checks
+from reelmart.operators.frames import by_table, stack
 from reelmart.operators.joins import lookup
+from reelmart.operators.sizing import partitions_for
 from reelmart.operators.spelling import EDIT_KEY, with_edit_keys
-from reelmart.operators.star import linking
+from reelmart.operators.star import keyed, linking, totals_with
 from reelmart.sources.scratch import materialize
 
 _PAIR = ["user_id", "movie_id"]
 
 
+def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each constraint of the star schema: its number of `violations` and the lowest id among them."""
+    summary = [F.count("*").alias("violations"), F.min("id").alias("first_id")]
+    return stack(
+        rows.agg(*summary).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "*")
+        for (table, rule), rows in checks(tables).items()
+    )
+
+
 def unrated_movies_and_idle_users(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
     def unused(dimension: DataFrame, key: str, label: str) -> DataFrame:
         used = ratings.select(F.col(key).alias("id")).distinct()
@@ -36,6 +50,21 @@ def country_spelling_variants(users: DataFrame) -> DataFrame:
     )
 
 
+def avg_rating_by_unified_country(users: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The country mart with each spelling counted under the usual one, and how many `spellings` that merged."""
+    by_spelling = totals_with(users, "user_id", ratings).groupBy("country").agg(*summed(*TOTALS))
+    unified = by_spelling.join(country_spelling_variants(users), "country", "left")
+    totals = unified.groupBy(F.col("suggested").alias("country")).agg(*summed(*TOTALS), F.count("*").alias("spellings"))
+    return totals.select("country", "spellings", avg_score(), "total_ratings")
+
+
+def _close_titles(titles: DataFrame) -> DataFrame:
+    """Edges from each node to the smallest node of its year under each of its edit keys."""
+    keys = with_edit_keys(titles.repartition(partitions_for(titles), "node"), "title")
+    smallest = F.first("node").over(Window.partitionBy(*EDIT_KEY, "year").orderBy("node"))
+    return keys.select("node", smallest.alias("smallest")).where("node != smallest")
+
+
 def duplicate_movie_clusters(movies: DataFrame) -> DataFrame:
     """Cluster movies of one year whose folded titles are connected by steps of at most one edit.
 
@@ -46,12 +75,12 @@ def duplicate_movie_clusters(movies: DataFrame) -> DataFrame:
     entries = materialize(movies.select("id", year.alias("year"), fold("title").alias("title")))
     titles = entries.where("year IS NOT NULL AND title != ''").groupBy("year", "title")
     titles = materialize(titles.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    # Distinct titles under one key differ in a single character, so the alphabet bounds each list.
-    close = with_edit_keys(titles.drop("copies"), "title").groupBy("year", *EDIT_KEY)
-    close = close.agg(F.collect_list("node").alias("nodes")).where(F.size("nodes") > 1)
-    components = connected_components(close.select(F.array_min("nodes"), F.explode("nodes")))
-    members = materialize(titles.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.sum("copies").alias("cluster_size"))
+    components = connected_components(_close_titles(titles.drop("copies")))
+    members = titles.join(components, "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    clusters = members.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.sum("copies").alias("cluster_size")
+    )
     clustered = lookup(members, clusters, "component", spread_by="node")
     return lookup(entries, clustered, ["year", "title"], "left", spread_by="id").select(
         F.col("id").alias("movie_id"),
@@ -60,6 +89,16 @@ def duplicate_movie_clusters(movies: DataFrame) -> DataFrame:
     )
 
 
+def merged_movie_scores(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Mean and count for each rated film over all of its `entries`, under its first entry's id and title."""
+    clusters = duplicate_movie_clusters(movies).withColumnRenamed("movie_id", "id")
+    films = totals_with(clusters, "movie_id", ratings).groupBy(
+        F.col("cluster_id").alias("movie_id"), F.col("cluster_size").alias("entries")
+    )
+    titled = films.agg(*summed(*TOTALS)).join(keyed(movies, "movie_id", "title"), "movie_id")
+    return titled.select("movie_id", "title", "entries", avg_score(), "total_ratings")
+
+
 def _score_stretches(ratings: DataFrame) -> DataFrame:
     """Summaries of consecutive stretches of one user's ratings of one movie.
 

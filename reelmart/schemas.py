@@ -37,6 +37,7 @@ TABLES = tuple(WAREHOUSE)
 COLUMNS = {table: schema.fieldNames() for table, schema in WAREHOUSE.items()}
 REQUIRED_TEXT = {"movies": "title", "users": "name"}
 FOREIGN_KEYS = {"user_id": "users", "movie_id": "movies"}
+REQUEST_TABLES = {"movies": "movie_requests", "users": "user_requests", "ratings": "rating_requests"}
 
 # The Parquet tables of a dataset folder.
 DATASET = {

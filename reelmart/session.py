@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -61,5 +66,5 @@ def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], R
     """Run `job` for a few items at once, so that a small table never holds up a large one."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}

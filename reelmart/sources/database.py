@@ -1,7 +1,7 @@
 """A copy of the warehouse in an external relational database, reached through JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.schemas import MAX_SCORE, MIN_SCORE, TABLES, WAREHOUSE
+from reelmart.schemas import FOREIGN_KEYS, MAX_SCORE, MIN_SCORE, TABLES, WAREHOUSE
 from reelmart.session import is_local
 from reelmart.sources.scratch import materialize
 
@@ -28,6 +28,12 @@ TABLE_DEFINITIONS = {
     ),
 }
 
+# An embedded database keeps no log file, and caches more than the default four megabytes of pages.
+_EMBEDDED_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "8000",
+}
+
 
 class Database:
     """The movies, users and ratings tables of a PostgreSQL or Derby database."""
@@ -54,7 +60,8 @@ class Database:
         """A new in-memory Derby database. Only this process sees it, so the session must be local."""
         if not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for key, value in _EMBEDDED_PROPERTIES.items():
+            spark._jvm.System.setProperty(key, value)
         return cls(spark, f"jdbc:derby:memory:reelmart_{uuid.uuid4().hex};create=true")
 
     @contextmanager
@@ -73,26 +80,35 @@ class Database:
     def _stored_name(self, name: str) -> str:
         return name.upper() if self._is_derby else name
 
-    def create(self) -> None:
-        """Create the three tables with their constraints where they are absent."""
-        words = {"text": "CLOB" if self._is_derby else "TEXT", "year": f'"{self._stored_name("year")}"'}
-        with self._transaction() as connection:
-            for table, definition in TABLE_DEFINITIONS.items():
-                found = connection.getMetaData().getTables(None, connection.getSchema(), self._stored_name(table), None)
-                if not found.next():
-                    connection.createStatement().execute(f"CREATE TABLE {table} ({definition.format(**words)})")
-
-    def empty(self) -> None:
-        """Remove all rows of the three tables in one transaction."""
-        children_first = TABLES[::-1]
-        if self._is_derby:
-            statements = [f"DELETE FROM {table}" for table in children_first]
-        else:
-            statements = [f"TRUNCATE TABLE {', '.join(children_first)}"]
+    def _execute(self, statements: Iterable[str]) -> None:
         with self._transaction() as connection:
             for statement in statements:
                 connection.createStatement().execute(statement)
 
+    def _describe(self, question: str, table: str, column: str, *more: object) -> list[str]:
+        """One column of what a method of JDBC's DatabaseMetaData says about a table."""
+        with self._transaction() as connection:
+            ask = getattr(connection.getMetaData(), question)
+            answer = ask(None, connection.getSchema(), self._stored_name(table), *more)
+            return [answer.getString(column) for _ in iter(answer.next, False)]
+
+    def create(self) -> None:
+        """Create the three tables with their constraints where they are absent."""
+        words = {"text": "CLOB" if self._is_derby else "TEXT", "year": f'"{self._stored_name("year")}"'}
+        absent = [table for table in TABLES if not self._describe("getTables", table, "TABLE_NAME", None)]
+        self._execute(f"CREATE TABLE {table} ({TABLE_DEFINITIONS[table].format(**words)})" for table in absent)
+
+    @contextmanager
+    def _foreign_keys_deferred(self) -> Iterator[None]:
+        """Have the database check the ratings' keys once after a load, instead of locking a hot parent row by row."""
+        names = self._describe("getImportedKeys", "ratings", "FK_NAME")
+        self._execute(f'ALTER TABLE ratings DROP CONSTRAINT "{name}"' for name in names)
+        try:
+            yield
+        finally:
+            keys = FOREIGN_KEYS.items()
+            self._execute(f"ALTER TABLE ratings ADD FOREIGN KEY ({key}) REFERENCES {table} (id)" for key, table in keys)
+
     def query(self, statement: str) -> DataFrame:
         """Let the database answer a query."""
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.options)
@@ -126,6 +142,7 @@ class Database:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Empty the three tables and load them again, parents first."""
         self.create()
-        self.empty()
-        for table in TABLES:
-            self.fill(table, tables[table])
+        with self._foreign_keys_deferred():
+            self._execute(f"TRUNCATE TABLE {table}" for table in reversed(TABLES))
+            for table in TABLES:
+                self.fill(table, tables[table])

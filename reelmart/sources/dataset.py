@@ -6,7 +6,7 @@ A dataset is never written to. Jobs that change a lake or a warehouse get a work
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.sizing import spread
-from reelmart.schemas import DATASET, TABLES
+from reelmart.schemas import DATASET, REQUEST_TABLES, TABLES
 from reelmart.sources.lake import Lake
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.warehouse import Warehouse
@@ -20,9 +20,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text, in enough partitions to parse it on all cores."""
+    return spread(read_table(spark, data_dir, name), DATASET[name].fieldNames()[0])
+
+
 def lake_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Uncleaned movies, users or ratings, in enough partitions to parse them on all cores."""
-    return spread(read_table(spark, data_dir, f"lake_{table}"), "line_no")
+    return read_for_parsing(spark, data_dir, f"lake_{table}")
 
 
 def lake_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -37,7 +41,7 @@ def warehouse_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[s
 
 def request_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Pending write requests by the table that they are for."""
-    return dict(zip(TABLES, read_tables(spark, data_dir, "movie_requests", "user_requests", "rating_requests")))
+    return {table: read_table(spark, data_dir, name) for table, name in REQUEST_TABLES.items()}
 
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:

@@ -3,7 +3,8 @@
 import json
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote, urlparse
@@ -96,9 +97,22 @@ class Folder:
     def create(self, *names: str) -> None:
         self._system.mkdirs(self._resolve(*names))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder under a fresh name, which is removed again when the application ends."""
+    def _create_fresh(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.create(name)
+        return name
+
+    def create_until_exit(self, prefix: str) -> str:
+        """Create a subfolder under a fresh name, which is removed again when the application ends."""
+        name = self._create_fresh(prefix)
         self._system.deleteOnExit(self._resolve(name))
         return self.path(name)
+
+    @contextmanager
+    def create_for_block(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a fresh name, which is removed again when the block ends."""
+        name = self._create_fresh(prefix)
+        try:
+            yield self.path(name)
+        finally:
+            self._system.delete(self._resolve(name), True)

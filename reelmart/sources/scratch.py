@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from reelmart.sources.files import Folder
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,21 +29,36 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            _application_folders[application] = Folder(spark, shared_folder(spark)).create_temporary("reelmart")
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex[:12]}"
+            _application_folders[application] = Folder(spark, shared_folder(spark)).create_until_exit("reelmart")
+    return _application_folders[application]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused location that lasts until the application ends, or the enclosing `scratch_scope`."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. Results must be written or read inside it."""
+    with Folder(spark, _application_folder(spark)).create_for_block("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a table without lineage.
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and return them as a table without lineage, in their own session or another.
 
     Unlike a checkpoint, a Parquet table has a known size for join planning and can be read by column.
     """
-    spark = rows.sparkSession
+    spark = into or rows.sparkSession
     location = new_folder(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -37,7 +37,7 @@ def _with_history(new: DataFrame, history: StreamTable, batch_id: int, key: str,
 
     Each row says whether it `is_new`, and gives the time of its key's `last_new` event.
     """
-    new = materialize(new)
+    new = materialize(new, into=history.spark)
     history.write(batch_id, new)
     first, last = new.agg(F.min("at") - reach, F.max("at") + reach).first()
     earlier = history.read(before=batch_id, where=F.col("at").between(first, last))
@@ -53,7 +53,8 @@ class Resubmissions(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._history = self.table("requests", "seq BIGINT, at BIGINT, content STRING")
-        self._flagged = self.table("flagged", "seq BIGINT, previous_seq BIGINT, gap_micros BIGINT", keeping_latest("seq"))
+        schema = "seq BIGINT, previous_seq BIGINT, gap_micros BIGINT"
+        self._flagged = self.table("flagged", schema, keeping_latest("seq"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         content = F.to_json(F.array("user_name", "movie_id", "score")).alias("content")
@@ -97,14 +98,16 @@ class SignupActivation(StreamJob):
         events = _with_history(batch, self._history, batch_id, "name", ACTIVATION_PERIOD)
         opens, rates, closes = 0, 1, 2
         steps = F.when(F.col("is_signup"), F.lit([opens, closes])).otherwise(F.lit([rates]))
-        points = events.where("NOT is_signup OR at <= last_new").select("name", "at", "seq", F.explode(steps).alias("step"))
+        affected = events.where("NOT is_signup OR at <= last_new")
+        points = affected.select("name", "at", "seq", F.explode(steps).alias("step"))
         points = points.withColumn("at", F.col("at") + F.when(F.col("step") == closes, ACTIVATION_PERIOD).otherwise(0))
         is_rating = F.col("step") == rates
         counted = with_running_sum(in_order(points, "name", "at", "step", "seq"), "seen", is_rating.cast("long"))
         hours = counted.where(~is_rating).groupBy(F.col("seq").alias("signup_seq"))
         hours = hours.agg((F.max("seen") - F.min("seen")).alias("ratings"), (F.min("seen") + 1).alias("seen"))
         matched = lookup(hours, counted.where(is_rating).select("seen", "seq"), "seen", "left", spread_by="signup_seq")
-        self._signups.write(batch_id, matched.withColumn("first_rating_seq", F.when(F.col("ratings") > 0, F.col("seq"))))
+        first_rating = F.when(F.col("ratings") > 0, F.col("seq"))
+        self._signups.write(batch_id, matched.withColumn("first_rating_seq", first_rating))
 
     def result(self) -> DataFrame:
         return self._signups.read()
@@ -124,7 +127,11 @@ def _sessions_of(spells: DataFrame) -> DataFrame:
     return (
         lookup(spells, starts, ["name", "slot"], spread_by="movie_id")
         .groupBy("name", F.col("start").alias("at"))
-        .agg(F.max("until").alias("until"), F.sum("requests").alias("requests"), F.count_distinct("movie_id").alias("movies"))
+        .agg(
+            F.max("until").alias("until"),
+            F.sum("requests").alias("requests"),
+            F.count_distinct("movie_id").alias("movies"),
+        )
     )
 
 
@@ -147,7 +154,7 @@ class RatingSessions(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         period = [F.min("at").alias("at"), F.max("at").alias("until"), F.count("*").alias("requests")]
-        new = materialize(batch.groupBy("name", "slot", "movie_id").agg(*period))
+        new = materialize(batch.groupBy("name", "slot", "movie_id").agg(*period), into=self.spark)
         self._spells.write(batch_id, new)
         reopened = materialize(self._since(self._sessions, batch_id, new, SESSION_GAP).where("requests > 0"))
         spells = materialize(stack([self._since(self._spells, batch_id, reopened, 0), new]))

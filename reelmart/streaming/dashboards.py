@@ -38,7 +38,7 @@ class LiveCatalog(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """The first batch stores every movie, and later ones only those whose totals have changed."""
-        listed = movies_with_stats(self._movies, materialize(batch))
+        listed = movies_with_stats(self._movies, materialize(batch, into=self.spark))
         self._catalog.write(batch_id, listed if batch_id == 0 else listed.where("ratings_count > 0"))
 
     def result(self) -> DataFrame:
@@ -51,11 +51,15 @@ class LiveMarts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, movies: DataFrame, users: DataFrame):
         super().__init__(spark, location)
         self._movies, self._users = movies, users
-        self._titles = self.table("titles", f"title STRING, genre STRING, {_TOTALS}", adding_up(["title", "genre"], TOTALS))
+        self._titles = self.table(
+            "titles", f"title STRING, genre STRING, {_TOTALS}", adding_up(["title", "genre"], TOTALS)
+        )
         self._audiences = self.table(
             "audiences", f"country STRING, age_group STRING, {_TOTALS}", adding_up(["country", "age_group"], TOTALS)
         )
-        self._marts = self.table("marts", "mart STRING, label STRING, genre STRING, avg_score DOUBLE, total_ratings BIGINT")
+        self._marts = self.table(
+            "marts", "mart STRING, label STRING, genre STRING, avg_score DOUBLE, total_ratings BIGINT"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         additions = {
@@ -122,7 +126,7 @@ class TrendingMovies(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a window's new leaders are among its old ones and the movies just counted."""
-        changed = materialize(batch)
+        changed = materialize(batch, into=self.spark)
         risen = lookup(changed, self._movies, "movie_id", "left_semi", spread_by="window_start")
         standing = self._leaders.read(before=batch_id).join(changed.select("window_start").distinct(), "window_start")
         contenders = stack([standing, risen]).groupBy("window_start", "movie_id").agg(

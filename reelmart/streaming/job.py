@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.session import for_each, overridden
 from reelmart.sources.files import Folder
+from reelmart.sources.scratch import scratch_scope
 from reelmart.streaming.tables import Merge, StreamTable, keeping_all
 
 DELIVERIES = 3
@@ -39,10 +40,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last micro-batch."""
 
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, batch_id)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Handle what has arrived and stop, or with `every` (such as '5 minutes') keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        query = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
+        query = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         with overridden(self.spark, self._defaults()):
             return query.option("checkpointLocation", self.folder.path("progress")).trigger(**trigger).start()
 
@@ -71,8 +76,8 @@ def catch_up(job: StreamJob, *histories: Sequence[DataFrame]) -> DataFrame:
     Each delivery lands in the watched folder by itself. The job is started, handles it, and stops, so
     every delivery after the first is a restart from saved progress.
     """
-    parts = {(str(feed), str(turn)): rows for feed, history in enumerate(histories) for turn, rows in enumerate(history)}
-    for_each(job.spark, parts, lambda part: parts[part].write.parquet(job.folder.path("pending", *part)))
+    parts = {f"{feed}/{turn}": rows for feed, history in enumerate(histories) for turn, rows in enumerate(history)}
+    for_each(job.spark, parts, lambda part: parts[part].write.parquet(job.folder.path("pending", part)))
     for turn, arrivals in enumerate(zip(*histories, strict=True)):
         streams = []
         for feed, rows in enumerate(arrivals):

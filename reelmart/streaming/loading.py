@@ -60,7 +60,8 @@ class CleanRatings(StreamJob):
         """`parents` holds the cleaned `movies` and `users`."""
         super().__init__(spark, location)
         self._parents = for_each(spark, parents, lambda table: materialize(parents[table].select("id")))
-        self._firsts = self.table("ratings", f"{_RATING}, line_no BIGINT, reason STRING", keeping_first("id", "line_no"))
+        schema = f"{_RATING}, line_no BIGINT, reason STRING"
+        self._firsts = self.table("ratings", schema, keeping_first("id", "line_no"))
         self._quarantine = self.table("quarantine", f"line_no BIGINT, {_RAW_RATING}")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,8 @@ def stream_add_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stream of lake ratings into the same table that a full refresh would load."""
     movies, users = read_tables(spark, data_dir, "lake_movies", "lake_users")
-    job = CleanRatings(spark, new_folder(spark, "cleaning"), {"movies": clean_movies(movies), "users": clean_users(users)})
+    parents = {"movies": clean_movies(movies), "users": clean_users(users)}
+    job = CleanRatings(spark, new_folder(spark, "cleaning"), parents)
     return catch_up(job, _history(spark, data_dir, "lake_ratings"))
 
 

@@ -46,12 +46,13 @@ def keeping_first(key: str, order: str) -> Merge:
 class StreamTable:
     def __init__(self, spark: SparkSession, location: str, schema: str, merge: Merge = keeping_all):
         """`merge` combines the rows of several batches. The rows of one batch must already be merged."""
+        self.spark = spark
         self._folder = Folder(spark, location)
         self._schema = StructType.fromDDL(f"{schema}, {_BATCH} BIGINT")
         self._merge = merge
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        rows = self._folder.spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
+        rows = self.spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
         return rows if names else rows.limit(0)
 
     def _covering(self, first: int, before: float) -> list[str]:

@@ -61,7 +61,8 @@ class _Maker:
             "ratings": ["id", "user_id", "movie_id", "score"],
         }
         table = self.pick([*headers, "ratings"])
-        header = [self.pick([name, name, name.upper(), f" {name.replace('_', '-')}\t", "ｉd"]) for name in headers[table]]
+        spellings = ([name, name, name.upper(), f" {name.replace('_', '-')}\t", "ｉd"] for name in headers[table])
+        header = [self.pick(choices) for choices in spellings]
         records = [header + self.pick([[], [], ["Observação  (2)"], [""]])]
         sound = self.chance(0.5)
         for _ in range(self.pick([0, 1, 2, 5])):
@@ -85,11 +86,14 @@ class _Maker:
             rows.append((seq * 2**26, sent_at, *values))
         return rows
 
+    def supplied_id(self) -> str | None:
+        return self.pick([None, "", *[self.number(self.random.randrange(60))] * 3])
+
     def name(self) -> str | None:
         return self.pick([self.text(), f"new {self.random.randrange(25)}", f" new {self.random.randrange(25)}"])
 
     def body(self) -> tuple:
-        names = ["title", "genre", "year", "id", "name", "age", "country", "movieId", "user", "score", "TITLE", "digest"]
+        names = "title genre year id name age country movieId user score TITLE digest".split()
         members = {name: self.pick([self.text(), 4, 4.5, True]) for name in self.random.sample(names, 7)}
         text = json.dumps(members, ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
         text = text.replace("4.5", self.pick(["4.50", "-0", "1E+2"]))
@@ -126,7 +130,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "movie_requests": make.requests(40, lambda: (make.text(), make.text(), make.number(1999))),
         "user_requests": make.requests(
-            100, lambda: (make.pick([None, "", *[make.number(make.random.randrange(60))] * 3]), make.name(), make.text(), None)
+            100, lambda: (make.supplied_id(), make.name(), make.text(), None)
         ),
         "rating_requests": make.requests(
             200, lambda: (make.number(make.hot(list(range(1, 45)))), make.name(), make.number(make.hot([4, 1, 5])))

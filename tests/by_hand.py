@@ -5,7 +5,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import parse_qsl
 
 from tests.support import table_rows
@@ -34,6 +34,11 @@ def cut(text: str | None) -> int | None:
     return None if number(text) is None else int(number(text))
 
 
+def rounded_mean(scores: list[int | None]) -> float | None:
+    given = [score for score in scores if score is not None]
+    return float((Decimal(sum(given)) / len(given)).quantize(Decimal("0.01"), ROUND_HALF_UP)) if given else None
+
+
 def fold(text: str) -> str:
     bare = "".join(c for c in unicodedata.normalize("NFKD", text) if unicodedata.category(c)[0] != "M")
     return re.sub(f"[{SPACE}]+", " ", bare.lower().replace("ς", "σ")).strip()
@@ -96,7 +101,11 @@ def staged_records(data_dir: str) -> list[tuple]:
 
 def decoded_body(route: str | None, content_type: str | None, body: str | None) -> tuple[str, dict]:
     """The status of a request body, and the members that its route takes."""
-    wanted = {"/api/movies": "title genre year", "/api/users": "id name age country", "/api/ratings": "movieId user score"}
+    wanted = {
+        "/api/movies": "title genre year",
+        "/api/users": "id name age country",
+        "/api/ratings": "movieId user score",
+    }
     if route not in wanted:
         return "unknown_route", {}
     if content_type not in ("application/json", "application/x-www-form-urlencoded"):

@@ -43,7 +43,8 @@ def _records(folder):
 
 def test_refresh_then_report_and_sql(run, ask, capsys):
     assert run("refresh LAKE HOUSE --strict") == run("check HOUSE") == run("report HOUSE") == run("sql HOUSE") == 0
-    assert ask("FROM top_movies") == [("Tide", "Comedy", 5.0, 1), ("Tide", "Drama", 4.33, 3), ("Salt, Stone", "Drama", 1.0, 1)]
+    best = [("Tide", "Comedy", 5.0, 1), ("Tide", "Drama", 4.33, 3), ("Salt, Stone", "Drama", 1.0, 1)]
+    assert ask("FROM top_movies") == best
     assert ask("FROM avg_rating_by_country") == [("Peru", 4.33, 3), ("Unknown", 3.0, 2)]
     assert ask("FROM avg_rating_by_age_group") == [("30s", 4.5, 2), ("under 20", 4.0, 1), ("20s", 3.0, 2)]
     assert ask("FROM best_genre") == [("Comedy", 5.0, 1)]
@@ -81,7 +82,8 @@ def test_merge_then_drops_then_database(spark, run, ask, tmp_path):
 
 def test_listings_show_the_uncleaned_lake_in_file_order(run, tmp_path):
     assert run("list-movies LAKE --exports {}") == run("list-users LAKE --exports {}") == 0
-    figures = [(movie["year"], movie["avgRating"], movie["ratingsCount"]) for movie in _records(tmp_path / "movies.json")]
+    movies = _records(tmp_path / "movies.json")
+    figures = [(movie["year"], movie["avgRating"], movie["ratingsCount"]) for movie in movies]
     assert figures == [("2010", "4", 3), ("s/ano", "5", 1), ("0", "256", 2), ("1999", "—", 0)]
     assert _records(tmp_path / "users.json")[1] == {"line_no": 3, "id": "2", "name": "Bo", "age": "", "country": "Peru"}
 

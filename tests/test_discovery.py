@@ -23,7 +23,8 @@ def test_rating_graph_components(spark, larger_dataset):
     expected = []
     for nodes in components((("user", user), ("movie", movie)) for user, movie in links):
         movies = {key for kind, key in nodes if kind == "movie"}
-        expected.append((min(movies), len(nodes) - len(movies), len(movies), sum(movie in movies for _, movie in links)))
+        ratings = sum(movie in movies for _, movie in links)
+        expected.append((min(movies), len(nodes) - len(movies), len(movies), ratings))
     assert_same_rows(queries.rating_graph_components(spark, larger_dataset), expected)
 
 

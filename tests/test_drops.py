@@ -21,7 +21,8 @@ def test_scan_csv(spark, dataset):
     result = queries.scan_csv(spark, dataset)
     names = ["id", "title", "genre", "year", "name", "age", "country", "user_id", "movie_id", "score"]
     assert result.columns == ["file_id", "record_no", "entity", *names, "surplus"]
-    assert_same_rows(result, [(*place, *map(values.get, names), surplus) for *place, values, surplus in by_hand.staged_records(dataset)])
+    staged = by_hand.staged_records(dataset)
+    assert_same_rows(result, [(*place, *map(values.get, names), surplus) for *place, values, surplus in staged])
 
 
 def test_scan_csv_raw(spark, dataset):

@@ -30,7 +30,10 @@ def test_add_users(spark, dataset):
     lake = working_lake(spark, dataset, "users")
     result = jobs.add_users(read_table(spark, dataset, "user_requests"), lake)
     fields = {row[0]: [value or "" for value in row[3:]] for row in table_rows(dataset, "user_requests")}
-    expected = [(seq, status, reason, key, *([None] * 3 if reason else fields[seq])) for _, seq, status, reason, key, _ in answers]
+    expected = [
+        (seq, status, reason, key, *([None] * 3 if reason else fields[seq]))
+        for _, seq, status, reason, key, _ in answers
+    ]
     assert_same_rows(result, expected)
     _assert_appended(lake, dataset, appended, "users")
 
@@ -63,7 +66,8 @@ def test_splitting_the_queue_into_batches_changes_nothing(spark, awkward):
     lake, requests = working_lake(spark, awkward), request_tables(spark, awkward)
     early = F.col("seq") < answers[len(answers) // 2][1]
     first, second = (
-        jobs.replay_requests({table: rows.where(half) for table, rows in requests.items()}, lake) for half in (early, ~early)
+        jobs.replay_requests({table: rows.where(half) for table, rows in requests.items()}, lake)
+        for half in (early, ~early)
     )
     assert_same_rows(first.union(second), answers)
     _assert_appended(lake, awkward, appended, *COLUMNS)
@@ -92,4 +96,17 @@ def test_decode_request_bodies(spark, dataset, tmp_path):
     assert_same_rows(result, [(seq, status, *map(values.get, members)) for seq, (status, values) in decoded.items()])
     quarantined = spark.read.parquet(str(tmp_path / f"{decode.QUARANTINE}.parquet")).drop("status")
     assert_same_rows(quarantined, [row for row in bodies if decoded[row[0]][0] != "ok"])
-    assert sum(rows.count() for rows in request_tables(spark, str(tmp_path)).values()) == len(bodies) - quarantined.count()
+    stored = sum(rows.count() for rows in request_tables(spark, str(tmp_path)).values())
+    assert stored + quarantined.count() == len(bodies)
+
+
+def test_ingest_request_bodies(spark, dataset):
+    handler, expected = OneByOne(dataset), []
+    for seq, _, route, content_type, body in table_rows(dataset, "request_bodies"):
+        status, members = decoded_body(route, content_type, body)
+        if status == "ok":
+            kind = route.removeprefix("/api/").removesuffix("s")
+            expected.append((kind, seq, *getattr(handler, kind)(*members.values())))
+        else:
+            expected.append((None, seq, 404 if status == "unknown_route" else 400, status, None, None))
+    assert_same_rows(queries.ingest_request_bodies(spark, dataset), expected)

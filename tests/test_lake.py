@@ -20,14 +20,16 @@ def _lake(spark, root: Path, **files: str) -> Lake:
 
 
 def _new_movie(spark, key: int):
-    return frame(spark, "position long, id long, title string, genre string, year string", [(1, key, "New", "Drama", "")])
+    schema = "position long, id long, title string, genre string, year string"
+    return frame(spark, schema, [(1, key, "New", "Drama", "")])
 
 
 def test_a_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     text = '\ufeff ID ,Year,Títle,GENRE,Note.1,id\r\n1,1999,"a, ""b""\nc",Drama,x,9\r\n\r\n \r\n2,2000\r\n'
     movies = _lake(spark, tmp_path, movies=text).read("movies")
     assert movies.columns == ["line_no", "id", "title", "genre", "year", "note.1", "id_6"]
-    assert_same_rows(movies, [(2, "1", 'a, "b"\nc', "Drama", "1999", "x", "9"), (3, "2", None, None, "2000", None, None)])
+    expected = [(2, "1", 'a, "b"\nc', "Drama", "1999", "x", "9"), (3, "2", None, None, "2000", None, None)]
+    assert_same_rows(movies, expected)
     assert rows_of(clean_movies(movies)) == [(1, 'a, "b"\nc', "Drama", 1999)]
 
 
@@ -68,7 +70,8 @@ def test_what_a_load_refuses_to_read(spark, tmp_path):
 
 
 def test_every_character_survives_being_written(spark, tmp_path):
-    texts = [*TEXTS, None, '"', '""', '\0"', "\r\n", "#", "x" * 100_000, *(f"{chr(code)}a{chr(code)}" for code in range(256))]
+    texts = [*TEXTS, None, '"', '""', '\0"', "\r\n", "#", "x" * 100_000]
+    texts += [f"{chr(code)}a{chr(code)}" for code in range(256)]
     rows = [(line, text, text, text, text) for line, text in enumerate(texts)]
     lake = Lake.holding(spark, str(tmp_path), {"movies": frame(spark, DATASET["lake_movies"], rows)})
     assert_same_rows(lake.read("movies"), [(line, *[text or None] * 4) for line, text in enumerate(texts)])

@@ -42,13 +42,14 @@ ANSWERED = {
 def test_every_row_that_is_asked_about_gets_a_valid_answer(spark, dataset, query):
     asked, valid = ANSWERED[query]
     result = query(spark, dataset)
-    assert_same_rows(result.selectExpr(*result.columns[:-1], valid), [(*row, True) for row in duckdb_rows(asked, dataset)])
+    expected = [(*row, True) for row in duckdb_rows(asked, dataset)]
+    assert_same_rows(result.selectExpr(*result.columns[:-1], valid), expected)
 
 
 def test_predicted_scores_beat_the_movies_own_means(spark, medium):
     means = dict(duckdb_rows(f"SELECT movie_id, avg(score) FROM {_SCORED} AND id % 5 != 0 GROUP BY ROLLUP (1)", medium))
     rows = rows_of(queries.predict_scores(spark, medium))
-    errors = np.array([(predicted - score, means.get(movie, means[None]) - score) for *_, movie, score, predicted in rows])
+    errors = np.array([(guess - score, means.get(movie, means[None]) - score) for *_, movie, score, guess in rows])
     model, baseline = np.sqrt((errors**2).mean(axis=0))
     assert model < 0.82 * baseline
 
@@ -60,7 +61,11 @@ def test_like_probabilities_rank_likes_above_dislikes(spark, medium):
     assert area_under_curve > 0.68
 
 
-@pytest.mark.parametrize(("query", "labels"), [(queries.predict_movie_genres, _GENRES), (queries.predict_age_groups, _AGES)], ids=["genres", "ages"])
+@pytest.mark.parametrize(
+    ("query", "labels"),
+    [(queries.predict_movie_genres, _GENRES), (queries.predict_age_groups, _AGES)],
+    ids=["genres", "ages"],
+)
 def test_predicted_labels_beat_the_commonest_label(spark, medium, query, labels):
     [(commonest,)] = duckdb_rows(f"SELECT mode(label) FROM ({labels}) WHERE id % 5 != 0", medium)
     held_out = [row[1:] for row in rows_of(query(spark, medium)) if row[1] is not None]
@@ -68,18 +73,21 @@ def test_predicted_labels_beat_the_commonest_label(spark, medium, query, labels)
 
 
 def test_segments_are_compact_and_settled(spark, medium):
-    rated = "SELECT user_id, hash(genre) FROM dw_ratings JOIN dw_movies ON dw_movies.id = movie_id WHERE user_id NOTNULL"
+    rated = "SELECT user_id, hash(genre) FROM dw_ratings JOIN dw_movies m ON m.id = movie_id WHERE user_id NOTNULL"
     profiles = pd.crosstab(*map(np.array, zip(*duckdb_rows(rated, medium))), normalize="index")
-    segment = pd.Series({user: segment for user, _, segment in rows_of(queries.taste_segments(spark, medium))})[profiles.index]
+    assigned = {user: segment for user, _, segment in rows_of(queries.taste_segments(spark, medium))}
+    segment = pd.Series(assigned)[profiles.index]
     centres = profiles.groupby(segment).mean()
     assert list(centres.index) == list(range(8))
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() > 0.97
-    assert distances[np.arange(len(segment)), segment].sum() < 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    unsegmented = ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(segment)), segment].sum() < 0.8 * unsegmented
 
 
 def _movies_by_user(dataset, condition):
-    return {user: set(movies) for user, movies in duckdb_rows(f"SELECT user_id, list(movie_id) FROM {_LINKING} AND {condition} GROUP BY 1", dataset)}
+    statement = f"SELECT user_id, list(movie_id) FROM {_LINKING} AND {condition} GROUP BY 1"
+    return {user: set(movies) for user, movies in duckdb_rows(statement, dataset)}
 
 
 def _lists(spark, dataset):
@@ -102,11 +110,16 @@ def test_recommendations_hit_more_often_and_range_wider_than_the_most_popular_mo
     rated, later = _movies_by_user(medium, "id % 5 != 0"), _movies_by_user(medium, "id % 5 = 0")
     popular = [movie for movie, _ in Counter(movie for movies in rated.values() for movie in movies).most_common()]
     baseline = {user: [movie for movie in popular if movie not in movies][:10] for user, movies in rated.items()}
-    (hits, breadth), (usual_hits, usual_breadth) = (
-        (sum(len(later.get(user, set()).intersection(movies)) for user, movies in lists.items()), len(set().union(*lists.values())))
-        for lists in (_lists(spark, medium), baseline)
-    )
-    assert hits > 1.1 * usual_hits and breadth > 4 * usual_breadth
+
+    def hits(lists):
+        return sum(movie in later.get(user, ()) for user, movies in lists.items() for movie in movies)
+
+    def breadth(lists):
+        return len(set().union(*lists.values()))
+
+    recommended = _lists(spark, medium)
+    assert hits(recommended) > 1.1 * hits(baseline)
+    assert breadth(recommended) > 4 * breadth(baseline)
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,8 @@ def test_running_values_carry_over_slices_and_blocks(spark, as_if_large, monkeyp
     values = Random(0).choices(range(-50, 50), k=100)
     ordered = ordering.in_order(frame(spark, "key long, value long", enumerate(values)).repartition(4), "key")
     assert ordered.select(ordering.SLICE).distinct().count() > 1
-    running = ordering.with_running_max(ordering.with_running_sum(ordered, "sum", F.col("value")), "max", F.col("value"), 0)
+    running = ordering.with_running_sum(ordered, "sum", F.col("value"))
+    running = ordering.with_running_max(running, "max", F.col("value"), start=0)
     result = ordering.with_previous(running, "value").select("key", "position", "sum", "max", "previous.value")
     largest = list(accumulate(values, max, initial=0))[1:]
     assert_same_rows(result, zip(range(100), range(1, 101), accumulate(values), largest, [None, *values]))
@@ -73,14 +74,16 @@ def test_shared_groups_stay_exact_with_giants_chunks_and_shards(spark, as_if_lar
     random = Random(at_least)
     sizes = [30, 25, 20, *[4] * 40]
     groups = [{item: random.randint(1, 5) for item in [0, *random.sample(range(30), size)]} for size in sizes]
-    rows = frame(spark, "g long, i long, v int", [(g, *entry) for g, group in enumerate(groups) for entry in group.items()])
+    memberships = [(index, *entry) for index, group in enumerate(groups) for entry in group.items()]
+    rows = frame(spark, "g long, i long, v int", memberships)
     found = rows_of(cooccurrence.shared_groups(rows, "g", "i", at_least, value="v"))
 
     def sums(a, b):
         values = [(group[a], group[b]) for group in groups if a in group and b in group]
         return [sum(terms) for terms in zip(*((1, x, y, x * x, y * y, x * y) for x, y in values))] or [0]
 
-    assert sorted(sorted(row[:2]) for row in found) == [[a, b] for a, b in combinations(range(30), 2) if sums(a, b)[0] >= at_least]
+    expected = [[a, b] for a, b in combinations(range(30), 2) if sums(a, b)[0] >= at_least]
+    assert sorted(sorted(row[:2]) for row in found) == expected
     assert all(totals == sums(a, b) for a, b, *totals in found)
 
 

@@ -1,10 +1,10 @@
 """The spelling checks, against a comparison of all pairs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from reelmart.plans.quality import queries
-from tests.by_hand import components, fold, within_one_edit
+from tests.by_hand import components, fold, rounded_mean, within_one_edit
 from tests.support import assert_same_rows, table_rows
 
 
@@ -34,3 +34,28 @@ def test_country_spelling_variants(spark, larger_dataset):
 
 def test_duplicate_movie_clusters(spark, larger_dataset):
     assert_same_rows(queries.duplicate_movie_clusters(spark, larger_dataset), _clusters(larger_dataset))
+
+
+def _figures(dataset, column, group_of):
+    """(avg_score, total_ratings) for each group of the users or movies in a column of the ratings."""
+    scores = defaultdict(list)
+    for rating in table_rows(dataset, "dw_ratings"):
+        if rating[column] in group_of:
+            scores[group_of[rating[column]]].append(rating[3])
+    return {group: (rounded_mean(values), len(values)) for group, values in scores.items()}
+
+
+def test_avg_rating_by_unified_country(spark, larger_dataset):
+    usual = {country: suggested for country, _, suggested, _ in _suggestions(larger_dataset)}
+    spelt = {key: country for key, _, _, country in table_rows(larger_dataset, "dw_users")}
+    spellings = Counter(map(usual.get, _figures(larger_dataset, 1, spelt)))
+    figures = _figures(larger_dataset, 1, {key: usual.get(country) for key, country in spelt.items()})
+    expected = [(country, spellings[country], *figures[country]) for country in figures]
+    assert_same_rows(queries.avg_rating_by_unified_country(spark, larger_dataset), expected)
+
+
+def test_merged_movie_scores(spark, larger_dataset):
+    titles = {key: title for key, title, *_ in table_rows(larger_dataset, "dw_movies")}
+    films = {key: (first, titles[first], size) for key, first, size in _clusters(larger_dataset)}
+    expected = [(*film, *figures) for film, figures in _figures(larger_dataset, 2, films).items()]
+    assert_same_rows(queries.merged_movie_scores(spark, larger_dataset), expected)

@@ -92,5 +92,6 @@ def test_a_stream_table_reads_few_folders_and_can_be_read_as_of_any_batch(spark,
     assert table.read().isEmpty()
     for batch_id in range(13):
         table.write(batch_id, frame(spark, "key STRING, total BIGINT", [(None, 2**batch_id)]))
-    assert [rows_of(table.read(before=count)) for count in range(1, 14)] == [[(None, 2**count - 1)] for count in range(1, 14)]
+    for count in range(1, 14):
+        assert rows_of(table.read(before=count)) == [(None, 2**count - 1)]
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3

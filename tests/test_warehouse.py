@@ -49,7 +49,8 @@ def test_a_refused_refresh_changes_no_table_and_keeps_the_offending_row(spark, s
         refresh_warehouse(lake, warehouse, strict=True)
     assert _content(warehouse) == OLD
     assert ("ratings", 1, 7) in rows_of(refusal.value.faults)
-    assert rows_of(warehouse.table(quarantine_of("ratings")).select("reason", "raw.comment")) == [("unknown_user", "anonymous")]
+    quarantined = warehouse.table(quarantine_of("ratings"))
+    assert rows_of(quarantined.select("reason", "raw.comment")) == [("unknown_user", "anonymous")]
 
 
 @pytest.mark.parametrize("written", [[], ["movies"], ["movies", "users"], list(TABLES)])
@@ -111,7 +112,8 @@ def test_a_script_is_split_only_at_bare_semicolons(stores):
 
 def test_merging_the_same_lake_again_changes_nothing(spark, awkward):
     warehouse = working_warehouse(spark, awkward)
-    cleaned = {table: cleaning.Cleaning.of(table, raw).stored().loaded() for table, raw in lake_tables(spark, awkward).items()}
+    raw = lake_tables(spark, awkward)
+    cleaned = {table: cleaning.Cleaning.of(table, raw[table]).stored().loaded() for table in TABLES}
     states = []
     for _ in range(2):
         incremental.upsert("movies", cleaned["movies"], warehouse)
