@@ -18,7 +18,7 @@ from reelmart.plans.marts.report import SECTIONS, Report
 from reelmart.registry import all_queries
 from reelmart.schemas import DATASET, TABLES
 from reelmart.session import build_session
-from reelmart.sources.database import Database
+from reelmart.sources.database import configured_database
 from reelmart.sources.drops import read_drops
 from reelmart.sources.lake import Lake
 from reelmart.sources.warehouse import Warehouse
@@ -102,8 +102,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def export_database(spark: SparkSession, options: Namespace) -> None:
     """Replace the tables of a JDBC database with the warehouse's, and show its control totals."""
-    database = Database.from_settings(spark, options.url)
-    external.load_external_database(_warehouse(spark, options).tables(), database).show()
+    with configured_database(spark, options.url) as database:
+        external.load_external_database(_warehouse(spark, options).tables(), database).show()
 
 
 def list_movies(spark: SparkSession, options: Namespace) -> None:

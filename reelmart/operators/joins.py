@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sizing import fits_broadcast
@@ -38,6 +38,9 @@ class HotKeys:
         cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {salts}" for salts, keys in keys_by_salts.items())
         return cls(f"CASE {cases} ELSE 1 END" if cases else "1")
 
+    def is_hot(self) -> Column:
+        return F.expr(self.salt_count) > 1
+
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row one salt. It follows from the row, so a retried task gives the same one."""
         return rows.withColumn(SALT, F.expr(f"pmod(hash({spread_by}), {self.salt_count})"))
@@ -69,6 +72,12 @@ def lookup(
     return hot.scatter(rows, spread_by).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """At least the rows whose key is in the batch. For a small batch, this spares a large table its shuffle."""
+    keys = batch.select(on)
+    return rows.join(F.broadcast(keys), on, "left_semi") if fits_broadcast(keys) and not fits_broadcast(rows) else rows
+
+
 def lookup_ends(
     pairs: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField
 from reelmart.functions.ratings import in_score_range, or_zero
 from reelmart.operators.constraints import is_orphan, with_parents_known
 from reelmart.operators.frames import stack
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, narrowed
 from reelmart.schemas import COLUMNS, REQUIRED_TEXT, TABLES, WAREHOUSE
 from reelmart.session import for_each
 from reelmart.sources.csv_files import read_by_position
@@ -42,7 +42,8 @@ def _read_records(table: str, records: DataFrame) -> DataFrame:
 
 def _refuse_taken_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
     """An id is taken by the stored table and by any earlier record, even one of a failed file."""
-    claims = stack([records.select("id", "place"), stored.select("id", F.lit(True).alias("stored"))])
+    stored_ids = narrowed(stored.select("id"), records, "id").withColumn("stored", F.lit(True))
+    claims = stack([records.select("id", "place"), stored_ids])
     holders = claims.groupBy("id").agg(
         F.min("place").alias("first_place"), F.max("stored").alias("stored"), F.count("id").alias("claims")
     )

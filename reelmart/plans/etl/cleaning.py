@@ -17,7 +17,7 @@ from reelmart.operators.constraints import with_parents_known
 from reelmart.operators.frames import quoted, with_computed
 from reelmart.operators.groups import keep_first
 from reelmart.operators.joins import lookup
-from reelmart.schemas import COLUMNS, REQUIRED_TEXT
+from reelmart.schemas import COLUMNS, FOREIGN_KEYS, REQUIRED_TEXT
 from reelmart.sources.csv_files import column_names
 from reelmart.sources.scratch import materialize
 
@@ -91,9 +91,9 @@ class Cleaning:
         lacks_text = F.col(REQUIRED_TEXT[table]).isNull() if table in REQUIRED_TEXT else F.lit(False)
         return cls(table, lines, firsts.withColumn("reason", F.when(lacks_text, MISSING_TEXT)))
 
-    def referring_to(self, parents: Mapping[str, DataFrame]) -> "Cleaning":
+    def referring_to(self, parents: Mapping[str, DataFrame], keys_like: DataFrame | None = None) -> "Cleaning":
         """Also refuse ratings whose user or movie is not among the loaded `users` and `movies`."""
-        flagged = with_parents_known(self.firsts, parents, keys_like=self.lines)
+        flagged = with_parents_known(self.firsts, parents, keys_like=self.lines if keys_like is None else keys_like)
         return replace(self, firsts=flagged.withColumn("reason", unknown_parent()).select(*self.firsts.columns))
 
     def stored(self) -> "Cleaning":
@@ -140,4 +140,5 @@ def clean_lake(raw: Mapping[str, DataFrame], store_lines: bool = False) -> dict[
     """Clean all three tables as a refresh does, with ratings checked against the other two."""
     cleaned = {table: Cleaning.of(table, raw[table]) for table in REQUIRED_TEXT}
     parents = {table: cleaning.loaded() for table, cleaning in cleaned.items()}
-    return cleaned | {"ratings": Cleaning.of("ratings", raw["ratings"], store_lines).referring_to(parents)}
+    keys = rename_columns(raw["ratings"]).select(*(cut(column).alias(column) for column in FOREIGN_KEYS))
+    return cleaned | {"ratings": Cleaning.of("ratings", raw["ratings"], store_lines).referring_to(parents, keys)}

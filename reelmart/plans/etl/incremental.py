@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.ratings import TOTALS, avg_score, summed
 from reelmart.operators.constraints import check_primary_key, require_none, with_parents_known
 from reelmart.operators.frames import by_table, stack
+from reelmart.operators.joins import narrowed
 from reelmart.operators.star import ratings_with_movies, totals_with
 from reelmart.plans.etl.cleaning import unknown_parent
 from reelmart.plans.marts.core import before_and_after
@@ -84,16 +85,18 @@ def append_new_ratings(cleaned: Mapping[str, DataFrame], warehouse: Warehouse) -
 
     for_each(warehouse.spark, REQUIRED_TEXT, append_new_ids)
     stored = warehouse.tables()
-    sides = _side_by_side("ratings", cleaned["ratings"], stored["ratings"], "left").select("*", "new.*")
+    incoming = materialize(cleaned["ratings"])
+    rivals = narrowed(stored["ratings"], incoming, "id")
+    sides = _side_by_side("ratings", incoming, rivals, "left").select("*", "new.*")
     outcome = (
         F.when(F.col("new") == F.col("old"), "already_loaded")
         .when(F.col("old").isNotNull(), "id_conflict")
         .otherwise(F.coalesce(unknown_parent(), F.lit("appended")))
     )
-    flagged = with_parents_known(sides, stored, keys_like=cleaned["ratings"])
+    flagged = with_parents_known(sides, stored, keys_like=incoming)
     outcomes = materialize(flagged.select(*COLUMNS["ratings"], outcome.alias("outcome")))
     new = outcomes.where("outcome = 'appended'")
-    require_none(check_primary_key(stack([stored["ratings"], new])), "the append would repeat rating ids")
+    require_none(check_primary_key(stack([rivals, new])), "the append would repeat rating ids")
     warehouse.append("ratings", new)
     warehouse.replace({REFUSED_RATINGS: outcomes.where("outcome NOT IN ('appended', 'already_loaded')")})
     return outcomes

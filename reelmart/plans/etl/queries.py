@@ -10,7 +10,7 @@ from reelmart.plans.ingest import jobs as ingest
 from reelmart.plans.marts.core import before_and_after
 from reelmart.schemas import COLUMNS, TABLES
 from reelmart.session import for_each
-from reelmart.sources.database import Database
+from reelmart.sources.database import configured_database
 from reelmart.sources.dataset import (
     empty_warehouse,
     lake_table,
@@ -91,7 +91,8 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the warehouse to the configured JDBC database, and total what is read back from it."""
-    return external.load_external_database(warehouse_tables(spark, data_dir), Database.from_settings(spark))
+    with configured_database(spark) as database:
+        return external.load_external_database(warehouse_tables(spark, data_dir), database)
 
 
 def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import or_empty, trim
 from reelmart.operators.frames import stack
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, narrowed
 from reelmart.operators.ordering import in_order, with_running_max, with_running_sum
 from reelmart.plans.ingest.validation import (
     ID_EXISTS,
@@ -61,7 +61,8 @@ def lookup_user_by_name(requests: DataFrame, lake_users: DataFrame) -> DataFrame
     sends a third of them is one row in the join.
     """
     names = requests.where("name != ''").groupBy("name").agg(F.min("seq").alias("seq"))
-    known = lake_users.groupBy(trim("name").alias("name")).agg(F.min_by(trim("id"), "line_no").alias("known_id"))
+    holders = narrowed(lake_users.withColumn("name", trim("name")), names, "name")
+    known = holders.groupBy("name").agg(F.min_by(trim("id"), "line_no").alias("known_id"))
     return names.join(known, "name", "left")
 
 

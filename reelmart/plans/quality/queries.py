@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.quality import lake_checks, warehouse_checks
+from reelmart.plans.quality import lake_checks, repeats, warehouse_checks
 from reelmart.sources.dataset import lake_table, lake_tables, read_table, warehouse_tables
 
 
@@ -58,7 +58,7 @@ def unrated_movies_and_idle_users(spark: SparkSession, data_dir: str) -> DataFra
 
 def repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who rated the same movie again, with how often their score changed."""
-    return warehouse_checks.repeat_ratings(read_table(spark, data_dir, "dw_ratings"))
+    return repeats.repeat_ratings(read_table(spark, data_dir, "dw_ratings"))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

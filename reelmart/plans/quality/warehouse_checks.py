@@ -13,11 +13,9 @@ from reelmart.operators.frames import by_table, stack
 from reelmart.operators.joins import lookup
 from reelmart.operators.sizing import partitions_for
 from reelmart.operators.spelling import EDIT_KEY, with_edit_keys
-from reelmart.operators.star import keyed, linking, totals_with
+from reelmart.operators.star import keyed, totals_with
 from reelmart.sources.scratch import materialize
 
-_PAIR = ["user_id", "movie_id"]
-
 
 def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each constraint of the star schema: its number of `violations` and the lowest id among them."""
@@ -97,47 +95,3 @@ def merged_movie_scores(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     titled = films.agg(*summed(*TOTALS)).join(keyed(movies, "movie_id", "title"), "movie_id")
     return titled.select("movie_id", "title", "entries", avg_score(), "total_ratings")
-
-
-def _score_stretches(ratings: DataFrame) -> DataFrame:
-    """Summaries of consecutive stretches of one user's ratings of one movie.
-
-    Ratings are cut into ranges of equal size, and a pair has one stretch for each range that it touches.
-    A `run` is a series of equal scores; the first and last run of a stretch may go on in its neighbours.
-    """
-    ranges = ratings.repartitionByRange(*_PAIR, "id").withColumn("stretch", F.spark_partition_id())
-    by_id = Window.partitionBy(*_PAIR, "stretch").orderBy("id")
-    changed = F.coalesce(F.col("score") != F.lag("score").over(by_id), F.lit(False))
-    steps = ranges.withColumns({"step": F.row_number().over(by_id).cast("long"), "changed": changed})
-    run_start = F.max(F.when(F.col("changed"), F.col("step")).otherwise(1)).over(by_id)
-    steps = steps.withColumn("run", F.col("step") - run_start + 1)
-    return steps.groupBy(*_PAIR, "stretch").agg(
-        F.count("*").alias("ratings"),
-        F.min_by("score", "id").alias("first_score"),
-        F.max_by("score", "id").alias("last_score"),
-        F.count_if("changed").alias("changes"),
-        F.count_if(F.col("run") == F.col("step")).alias("first_run"),
-        F.max_by("run", "id").alias("last_run"),
-        F.max("run").alias("longest_run"),
-    )
-
-
-def repeat_ratings(ratings: DataFrame) -> DataFrame:
-    """Users who rated a movie more than once, and how their score moved from rating to rating."""
-    stretches = _score_stretches(linking(ratings).where("score IS NOT NULL"))
-    in_turn = Window.partitionBy(*_PAIR).orderBy("stretch")
-    breaks = F.coalesce(F.col("first_score") != F.lag("last_score").over(in_turn), F.lit(False))
-    joined = stretches.withColumns({"breaks": breaks, "before": F.sum("ratings").over(in_turn) - F.col("ratings")})
-    # The number of ratings before the run that is still open when a stretch begins.
-    opens_run = F.col("breaks") | (F.col("changes") > 0)
-    before_last_run = F.when(opens_run, F.col("before") + F.col("ratings") - F.col("last_run"))
-    before_open_run = F.max(before_last_run).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    carried_run = F.when(~F.col("breaks"), F.col("before") - F.coalesce(before_open_run, F.lit(0)) + F.col("first_run"))
-    pairs = joined.withColumn("carried_run", carried_run).groupBy(*_PAIR).agg(
-        F.sum("ratings").alias("ratings"),
-        F.min_by("first_score", "stretch").alias("first_score"),
-        F.max_by("last_score", "stretch").alias("last_score"),
-        (F.sum("changes") + F.count_if("breaks")).alias("score_changes"),
-        F.max(F.greatest("longest_run", "carried_run")).alias("longest_run"),
-    )
-    return pairs.where("ratings > 1")

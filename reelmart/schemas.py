@@ -35,14 +35,15 @@ WAREHOUSE = {
 }
 TABLES = tuple(WAREHOUSE)
 COLUMNS = {table: schema.fieldNames() for table, schema in WAREHOUSE.items()}
+LAKE = {table: _lake(*columns) for table, columns in COLUMNS.items()}
 REQUIRED_TEXT = {"movies": "title", "users": "name"}
 FOREIGN_KEYS = {"user_id": "users", "movie_id": "movies"}
 REQUEST_TABLES = {"movies": "movie_requests", "users": "user_requests", "ratings": "rating_requests"}
 
 # The Parquet tables of a dataset folder.
 DATASET = {
-    "lake_movies": _lake(*COLUMNS["movies"]),
-    "lake_users": _lake(*COLUMNS["users"]),
+    "lake_movies": LAKE["movies"],
+    "lake_users": LAKE["users"],
     "lake_ratings": _lake(*COLUMNS["ratings"], "comment"),
     "csv_drops": _schema(file_id=BIGINT, entity=TEXT, csv_text=TEXT),
     "dw_movies": WAREHOUSE["movies"],

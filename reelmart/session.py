@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOBS_AT_ONCE = 16
+
 # Results do not depend on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,7 +66,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Run `job` for a few items at once, so that a small table never holds up a large one."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
+        running = {item: pool.submit(copy_context().run, in_session(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}

@@ -13,6 +13,7 @@ from reelmart.functions.text import normalize_name
 from reelmart.operators.frames import quoted, stack
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import in_order, with_running_sum
+from reelmart.session import for_each
 from reelmart.sources.files import FileInfo, Folder, writer
 from reelmart.sources.scratch import materialize
 
@@ -92,8 +93,8 @@ def read_delivered(
     padded. Surplus fields fail a strict read and are dropped otherwise.
     """
     paths_by_header = defaultdict(list)
-    for file in files:
-        paths_by_header[header_of(folder, file)].append(file.path)
+    for file, header in for_each(folder.spark, files, lambda file: header_of(folder, file)).items():
+        paths_by_header[header].append(file.path)
     scans = []
     for header, paths in paths_by_header.items():
         names = column_names(header)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -44,26 +44,6 @@ class Database:
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
         self._is_derby = url.startswith("jdbc:derby:")
 
-    @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """The database at `url`, else the one that `spark.reelmart.jdbc.url` names, else an embedded one."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        configured = options.pop("url", None)
-        return cls(spark, url or configured, options) if url or configured else cls.embedded(spark)
-
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database. Only this process sees it, so the session must be local."""
-        if not is_local(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        for key, value in _EMBEDDED_PROPERTIES.items():
-            spark._jvm.System.setProperty(key, value)
-        return cls(spark, f"jdbc:derby:memory:reelmart_{uuid.uuid4().hex};create=true")
-
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
         properties = self.spark._jvm.java.util.Properties()
@@ -146,3 +126,30 @@ class Database:
             self._execute(f"TRUNCATE TABLE {table}" for table in reversed(TABLES))
             for table in TABLES:
                 self.fill(table, tables[table])
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A new in-memory Derby database for one block. Only this process sees it, so the session must be local."""
+    if not is_local(spark):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+    for key, value in _EMBEDDED_PROPERTIES.items():
+        spark._jvm.System.setProperty(key, value)
+    url = f"jdbc:derby:memory:reelmart_{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def configured_database(spark: SparkSession, url: str | None = None) -> AbstractContextManager[Database]:
+    """The database at `url`, else the one that `spark.reelmart.jdbc.url` names, else an embedded one."""
+    options = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+    configured = options.pop("url", None)
+    return nullcontext(Database(spark, url or configured, options)) if url or configured else embedded_database(spark)

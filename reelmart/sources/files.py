@@ -35,11 +35,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+        self._settings = spark._jsc.hadoopConfiguration()
         given = self._hadoop_path(str(location))
-        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = given.getFileSystem(self._settings)
         self.location = self._system.makeQualified(given).toString().rstrip("/")
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     def path(self, *names: str) -> str:
         return "/".join([self.location, *names])
 
@@ -55,15 +59,12 @@ class Folder:
         found = self._system.globStatus(self._hadoop_path(f"{parent}/*/{marker}")) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
-    def data_files(self, *names: str) -> list[FileInfo]:
-        """A file itself, or the files directly inside a folder, leaving out hidden ones."""
-        if not self.exists(*names):
-            return []
-        return sorted(
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in self._system.listStatus(self._resolve(*names))
-            if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-        )
+    def data_files(self, *names: str) -> Iterator[FileInfo]:
+        """A file itself, or the files directly inside a folder, in no order and without hidden ones."""
+        for status in self._system.listStatus(self._resolve(*names)) if self.exists(*names) else ():
+            path = status.getPath().toString()
+            if status.isFile() and not path.rpartition("/")[2].startswith(("_", ".")):
+                yield FileInfo(path, status.getLen(), status.getModificationTime())
 
     def feeds(self, rows: DataFrame, *names: str) -> bool:
         """Whether the rows are read from files below a subfolder."""
@@ -71,10 +72,12 @@ class Folder:
         return any(unquote(urlparse(file).path).startswith(inside) for file in rows.inputFiles())
 
     def first_line(self, path: str) -> str:
-        """The first line of a file that is not blank, or '' if there is none."""
-        java_io = self.spark._jvm.java.io
-        stream = self._system.open(self._hadoop_path(path))
-        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
+        """The first line that is not blank of a plain or compressed file, or '' if there is none."""
+        file = self._hadoop_path(path)
+        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(file)
+        stream = self._system.open(file) if codec is None else codec.createInputStream(self._system.open(file))
+        text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), "")
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import cut
-from reelmart.operators.frames import quoted, stack
-from reelmart.schemas import COLUMNS, TABLES
+from reelmart.operators.frames import no_rows, quoted, stack
+from reelmart.schemas import COLUMNS, LAKE, TABLES
 from reelmart.session import for_each
 from reelmart.sources import csv_files
 from reelmart.sources.files import SUCCESS, FileInfo, Folder
@@ -38,7 +38,7 @@ class Marks:
     @classmethod
     def of(cls, raw: DataFrame) -> "Marks":
         last_line, top_id = raw.agg(F.max("line_no"), F.max(cut("id"))).first()
-        return cls(last_line or 0, top_id or 0)
+        return cls(max(last_line or 0, 0), top_id or 0)
 
 
 class Lake:
@@ -60,17 +60,18 @@ class Lake:
         return self.folder.path(self._file_names[table])
 
     def _delivered_files(self, table: str) -> list[FileInfo]:
-        return self.folder.data_files(self._file_names[table])
+        return sorted(self.folder.data_files(self._file_names[table]))
 
-    def _rewritten_files(self, table: str) -> list[FileInfo]:
-        return self.folder.data_files(table) if self.folder.exists(table, SUCCESS) else []
+    def _rewritten_file(self, table: str) -> FileInfo | None:
+        """One file of the rewritten copy. They all have the same header, and the id of their job in the name."""
+        return next(self.folder.data_files(table), None) if self.folder.exists(table, SUCCESS) else None
 
     def _batches(self, table: str) -> list[str]:
         return self.folder.marked(_MARKS, table)
 
     def fingerprint(self) -> str:
         """A value that changes whenever a file of the lake does."""
-        files = [(self._rewritten_files(t) or self._delivered_files(t), self._batches(t)) for t in TABLES]
+        files = [(self._rewritten_file(t) or self._delivered_files(t), self._batches(t)) for t in TABLES]
         return hashlib.sha256(repr((self.folder.location, files)).encode()).hexdigest()
 
     def read(self, table: str) -> DataFrame:
@@ -92,21 +93,17 @@ class Lake:
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no lake at {self.folder.location}")
         parts = []
-        if rewritten := self._rewritten_files(table):
-            header = csv_files.header_of(self.folder, rewritten[0])
-            check_header(rewritten[0].path, csv_files.column_names(header))
+        if rewritten := self._rewritten_file(table):
+            header = csv_files.header_of(self.folder, rewritten)
+            check_header(rewritten.path, csv_files.column_names(header))
             parts.append(csv_files.read_written(self.spark, [self.folder.path(table)], header))
         elif delivered := self._delivered_files(table):
             parts.append(csv_files.read_delivered(self.folder, delivered, strict, check_header))
         if batches := [self.folder.path(table, batch) for batch in self._batches(table)]:
-            parts.append(csv_files.read_written(self.spark, batches, ["line_no", *COLUMNS[table]]))
+            parts.append(csv_files.read_written(self.spark, batches, LAKE[table].fieldNames()))
         if strict and not parts:
             raise FileNotFoundError(f"the lake has no {self.delivered_path(table)}")
-        return stack([self._no_rows(table), *(part for part in parts if part is not None)])
-
-    def _no_rows(self, table: str) -> DataFrame:
-        text = (f"CAST(NULL AS STRING) AS {column}" for column in COLUMNS[table])
-        return self.spark.range(0).selectExpr("id AS line_no", *text).limit(0)
+        return stack([no_rows(self.spark, LAKE[table]), *(part for part in parts if part is not None)])
 
     def marks(self, table: str) -> Marks:
         batches = self._batches(table)

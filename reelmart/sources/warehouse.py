@@ -42,7 +42,7 @@ class Warehouse:
 
     def release(self) -> tuple[int, dict[str, str]]:
         """The number of the current release, and for each table the load that wrote it."""
-        notes = self.folder.data_files(_RELEASES)
+        notes = sorted(self.folder.data_files(_RELEASES))
         if not notes:
             return 0, {}
         latest = notes[-1].path.rpartition("/")[2]

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-None of them drops a late row, so none has a watermark. Each can be stopped or fail at any point, and
+None of them drops a late row unless it is asked to. Each can be stopped or fail at any point, and
 goes on from its saved progress with nothing lost or counted twice.
 """

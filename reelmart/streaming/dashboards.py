@@ -58,7 +58,7 @@ class LiveMarts(StreamJob):
             "audiences", f"country STRING, age_group STRING, {_TOTALS}", adding_up(["country", "age_group"], TOTALS)
         )
         self._marts = self.table(
-            "marts", "mart STRING, label STRING, genre STRING, avg_score DOUBLE, total_ratings BIGINT"
+            "marts", "mart STRING, label STRING, genre STRING, avg_score DOUBLE, total_ratings BIGINT", merge=None
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,14 +67,14 @@ class LiveMarts(StreamJob):
             self._audiences: core.audience_totals(self._users, batch),
         }
         for_each(self.spark, additions, lambda table: table.write(batch_id, additions[table]))
-        titles, audiences = self._titles.read(), self._audiences.read()
+        titles, audiences = (table.read(before=batch_id + 1) for table in additions)
         marts = {
             "top_movies": core.top_movies(titles),
             "avg_rating_by_country": core.avg_score_by(audiences, "country"),
             "avg_rating_by_age_group": core.avg_score_by(audiences, "age_group"),
             "best_genre": core.best_genre(titles),
         }
-        self._marts.replace(batch_id, labelled("mart", {name: core.as_listing(mart) for name, mart in marts.items()}))
+        self._marts.write(batch_id, labelled("mart", {name: core.as_listing(mart) for name, mart in marts.items()}))
 
     def result(self) -> DataFrame:
         return self._marts.read()
@@ -107,18 +107,24 @@ class RequestOutcomes(StreamJob):
 
 
 class TrendingMovies(StreamJob):
-    """The most rated movies of each sliding day. Spark keeps the counts for each window and movie."""
+    """The most rated movies of each sliding day. Spark keeps the counts for each window and movie.
+
+    That state grows for ever, unless `max_lateness` (such as '7 days') allows later rows to be dropped.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, lake_movies: DataFrame):
+    def __init__(self, spark: SparkSession, location: str, lake_movies: DataFrame, max_lateness: str | None = None):
         super().__init__(spark, location)
+        self._max_lateness = max_lateness
         self._movies = materialize(rateable_movies(lake_movies))
         schema = "window_start TIMESTAMP, position INT, movie_id STRING, ratings BIGINT, avg_score DOUBLE"
         self._leaders = self.table("leaders", schema, keeping_latest("window_start", "position"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = check_rating_fields(stream).where(accepted())
+        if self._max_lateness:
+            valid = valid.withWatermark("sent_at", self._max_lateness)
         counted = valid.groupBy(F.window("sent_at", TRENDING_WINDOW, TRENDING_STEP), "movie_id").agg(
             F.count("*").alias("ratings"), rounded_ratio(F.sum("score"), F.count("*")).alias("avg_score")
         )

@@ -25,7 +25,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = Folder(spark, location)
 
-    def table(self, name: str, schema: str, merge: Merge = keeping_all) -> StreamTable:
+    def table(self, name: str, schema: str, merge: Merge | None = keeping_all) -> StreamTable:
         return StreamTable(self.spark, self.folder.path(name), schema, merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

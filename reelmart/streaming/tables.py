@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.functions.ratings import summed
+from reelmart.operators.frames import no_rows
 from reelmart.operators.groups import keep_first
 from reelmart.sources.files import SUCCESS, Folder, writer
 
 # Every eighth batch merges the last eight, every 64th the last 64, and so on. So both the folders
 # to read and the number of times that a row is rewritten grow with the logarithm of the batch count.
+# Stored tables depend on this number.
 MERGE_EVERY = 8
 
 _BATCH = "_batch"
@@ -44,51 +46,48 @@ def keeping_first(key: str, order: str) -> Merge:
 
 
 class StreamTable:
-    def __init__(self, spark: SparkSession, location: str, schema: str, merge: Merge = keeping_all):
-        """`merge` combines the rows of several batches. The rows of one batch must already be merged."""
+    """Every micro-batch must write to the table, even if it has no rows for it."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, merge: Merge | None = keeping_all):
+        """`merge` combines the rows of several batches; with None, each batch replaces the whole table."""
         self.spark = spark
         self._folder = Folder(spark, location)
         self._schema = StructType.fromDDL(f"{schema}, {_BATCH} BIGINT")
         self._merge = merge
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(*map(self._folder.path, names))
-        return rows if names else rows.limit(0)
-
-    def _covering(self, first: int, before: float) -> list[str]:
-        """The fewest folders `<first>-<last>` that hold the batches from `first` up to but not `before`."""
-        names = []
-        for name in sorted(self._folder.marked(SUCCESS), key=lambda name: name.partition("-")[2], reverse=True):
-            low, high = map(int, name.split("-"))
-            if first <= low and high < before:
-                names.append(name)
-                before = low
-        return names
-
-    def _store(self, first: int, batch_id: int, rows: DataFrame) -> None:
-        location = self._folder.path(f"{first:010d}-{batch_id:010d}")
-        writer(rows.to(self._schema)).parquet(location)
+    def _location(self, batch_id: int) -> str:
+        return self._folder.path(f"{batch_id:010d}")
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the changes of one micro-batch."""
+    def _first_in(self, batch_id: int) -> int:
+        """The earliest batch whose rows are in the folder of this one."""
         span = 1
         while (batch_id + 1) % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
-        first = batch_id + 1 - span
-        rows = rows.withColumn(_BATCH, F.lit(batch_id)).to(self._schema)
-        if span > 1:
-            rows = self._merge(rows.union(self._scan(self._covering(first, batch_id))))
-        self._store(first, batch_id, rows)
+        return batch_id + 1 - span if self._merge else 0
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the whole table as of one micro-batch."""
-        self._store(0, batch_id, rows.withColumn(_BATCH, F.lit(batch_id)))
+    def _covering(self, first: int, before: int) -> list[int]:
+        """The folders that hold the batches from `first` up to but not including `before`."""
+        return [before - 1, *self._covering(first, self._first_in(before - 1))] if before > first else []
+
+    def _scan(self, folders: Sequence[int]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*map(self._location, folders))
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the changes of one micro-batch, which must already be merged among themselves."""
+        rows = rows.withColumn(_BATCH, F.lit(batch_id)).to(self._schema)
+        if self._merge and (earlier := self._covering(self._first_in(batch_id), batch_id)):
+            rows = self._merge(rows.union(self._scan(earlier))).to(self._schema)
+        writer(rows).parquet(self._location(batch_id))
 
-    def read(self, before: float = float("inf"), where: Column | None = None) -> DataFrame:
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as the batches before a given one left it; by default as it is now.
 
         `where` is applied before merging, so that Parquet statistics can skip old folders.
         """
-        names = self._covering(0, before)
-        rows = self._scan(names) if where is None else self._scan(names).where(where)
-        return (self._merge(rows) if len(names) > 1 else rows).select(*self._schema.fieldNames()).drop(_BATCH)
+        if before is None:
+            before = max(map(int, self._folder.marked(SUCCESS)), default=-1) + 1
+        folders = self._covering(0, before)
+        rows = self._scan(folders) if where is None else self._scan(folders).where(where)
+        return (self._merge(rows) if len(folders) > 1 else rows).select(*self._schema.fieldNames()).drop(_BATCH)

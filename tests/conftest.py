@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelmart.session import build_session, overridden
+from reelmart.sources.database import Database, embedded_database
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
@@ -44,6 +45,12 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         yield
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

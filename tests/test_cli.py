@@ -1,11 +1,12 @@
 """The commands end to end, on a made-up lake small enough to work the answers out by hand."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from reelmart import cli
-from reelmart.sources.database import Database
+from reelmart.registry import all_queries
 from reelmart.sources.lake import Lake
 from reelmart.sources.warehouse import Warehouse
 from tests.support import rows_of, write_dataset
@@ -71,10 +72,9 @@ def test_bulk_load_refuses_a_short_record(run, ask, tmp_path):
     assert ask("FROM users") == []
 
 
-def test_merge_then_drops_then_database(spark, run, ask, tmp_path):
+def test_merge_then_drops_then_database(run, ask, database, tmp_path):
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops" / "ratings-1.csv").write_text("any header\n9,,4,2\n")
-    database = Database.embedded(spark)
     assert run("merge LAKE HOUSE") == run("load-drops HOUSE --drops {}/drops") == 0
     assert run(f"export-database HOUSE --url {database.url}") == 0
     assert ask("SELECT count(*) FROM ratings") == rows_of(database.query("SELECT COUNT(*) AS n FROM ratings")) == [(6,)]
@@ -106,3 +106,8 @@ def test_ingested_and_streamed_requests_end_up_in_the_lake(spark, run, tmp_path)
 def test_a_named_query_is_written_as_parquet(spark, run, small, tmp_path):
     assert run(f"query top_movies --data {small} --output {{}}/top") == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_every_named_query_is_documented():
+    listed = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

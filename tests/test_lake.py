@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,12 @@ def test_a_folder_of_delivered_files_is_one_table_in_name_order(spark, tmp_path)
     assert_same_rows(movies.select("line_no", "id", "title"), [(2, "1", "A"), (3, "1", "B"), (4, "2", "C")])
 
 
+def test_a_compressed_file_is_read_like_a_plain_one(spark, tmp_path):
+    (tmp_path / "movies.csv.gz").write_bytes(gzip.compress(b"title,id,year,genre\nA,1,1999,Drama\n"))
+    movies = Lake(spark, str(tmp_path), {"movies": "movies.csv.gz"}).read("movies")
+    assert rows_of(movies) == [(2, "1", "A", "Drama", "1999")]
+
+
 @pytest.mark.parametrize("files", [{}, {"movies": ""}, {"movies": "id,title,genre,year\n"}])
 def test_absent_empty_and_header_only_files_are_empty_tables(spark, tmp_path, files):
     lake = _lake(spark, tmp_path, **files)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.operators import components, cooccurrence, ordering
 from reelmart.operators.constraints import ConstraintViolation, require_none, violations
 from reelmart.operators.groups import keep_first
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, narrowed
 from reelmart.operators.spelling import with_edit_keys
 from reelmart.schemas import WAREHOUSE
 from reelmart.session import overridden
@@ -29,6 +29,12 @@ def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark, as_if_large):
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1200
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_only(spark):
+    large = spark.range(10_000_000)
+    assert narrowed(large, spark.range(5), "id").count() == 5
+    assert narrowed(large, spark.range(5_000_000), "id") is large
+
+
 def test_keep_first_keeps_a_whole_row_including_its_nulls(spark):
     rows = frame(spark, "id long, line long, value string", [(1, 9, "late"), (1, 2, None), (2, 5, "only")])
     assert_same_rows(keep_first(rows, "id", "line"), [(1, 2, None, 2), (2, 5, "only", 1)])

@@ -1,10 +1,13 @@
 """Arrival order, batch boundaries and failures must not change what a streaming job ends with."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmart.plans.etl.cleaning import clean_movies, clean_users
+from reelmart.schemas import DATASET
 from reelmart.sources.dataset import read_table, working_lake
 from reelmart.streaming import activity, dashboards, loading, sql, tables
 from reelmart.streaming.job import StreamJob, catch_up, deliveries
@@ -86,6 +89,16 @@ def test_a_landed_file_is_staged_once_and_its_bad_records_are_quarantined(spark,
     assert_same_rows(reasons, [(2, "out_of_range"), (3, "bad_number"), (4, "surplus_fields")])
 
 
+@pytest.mark.parametrize(("max_lateness", "windows"), [(None, 8), ("7 days", 4)])
+def test_a_very_late_row_is_dropped_only_on_request(spark, tmp_path, max_lateness, windows):
+    def sent_on(day):
+        return frame(spark, DATASET["rating_requests"], [(day, datetime(2025, 3, day, tzinfo=UTC), "1", "Ana", "5")])
+
+    movies = frame(spark, DATASET["lake_movies"], [(2, "1")])
+    job = dashboards.TrendingMovies(spark, str(tmp_path), movies, max_lateness)
+    assert catch_up(job, [sent_on(30), sent_on(1)]).count() == windows
+
+
 def test_a_stream_table_reads_few_folders_and_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_EVERY", 3)
     table = tables.StreamTable(spark, str(tmp_path), "key STRING, total BIGINT", tables.adding_up(["key"], ["total"]))

@@ -1,13 +1,13 @@
 """What loads promise beyond their rows: they are atomic, can be repeated, and can be resumed."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from reelmart.operators.constraints import violations
 from reelmart.plans.etl import cleaning, external, incremental
 from reelmart.plans.etl.refresh import LoadRefused, Refresh, quarantine_of, refresh_warehouse
 from reelmart.plans.marts import views
 from reelmart.schemas import DATASET, TABLES, WAREHOUSE
-from reelmart.sources.database import Database
 from reelmart.sources.dataset import lake_tables, warehouse_tables, working_lake, working_warehouse
 from reelmart.sources.warehouse import Load, Warehouse
 from tests.support import assert_same_rows, frame, rows_of, write_dataset
@@ -143,8 +143,8 @@ def test_the_adjusted_genre_mart_equals_a_rebuilt_one(spark, awkward):
     assert_same_rows(adjusted, warehouse.table(incremental.GENRE_MART))
 
 
-def test_the_database_holds_the_same_values_after_every_load(spark, awkward):
-    tables, database = warehouse_tables(spark, awkward), Database.embedded(spark)
+def test_the_database_holds_the_same_values_after_every_load(spark, awkward, database):
+    tables = warehouse_tables(spark, awkward)
     tables["movies"] = tables["movies"].union(frame(spark, WAREHOUSE["movies"], [(2**62, "é" * 50_000, "", None)]))
     first, second = (external.load_external_database(tables, database) for _ in range(2))
     assert_same_rows(first, second)
@@ -152,9 +152,15 @@ def test_the_database_holds_the_same_values_after_every_load(spark, awkward):
         assert_same_rows(database.table(table), rows)
 
 
-def test_a_database_load_is_completed_after_part_of_it_was_committed(spark, awkward):
-    users, database = warehouse_tables(spark, awkward)["users"], Database.embedded(spark)
+def test_a_database_load_is_completed_after_part_of_it_was_committed(spark, awkward, database):
+    users = warehouse_tables(spark, awkward)["users"]
     database.create()
     database.fill("users", users.where("id < 10"))
     database.fill("users", users)
     assert_same_rows(database.table("users"), users)
+
+
+def test_the_database_enforces_its_foreign_keys_after_a_load(spark, database):
+    database.replace({table: frame(spark, WAREHOUSE[table], rows) for table, rows in NEW.items()})
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.fill("ratings", frame(spark, WAREHOUSE["ratings"], OLD["ratings"]))
