@@ -20,7 +20,7 @@ def split_records(text: Column | str) -> Column:
 
 
 def is_blank(record: Column | str) -> Column:
-    return F.ltrim(record, F.lit(WHITE_SPACE)) == ""
+    return F.btrim(record, F.lit(WHITE_SPACE)) == ""
 
 
 def _unquote(field: Column) -> Column:

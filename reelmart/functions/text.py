@@ -32,7 +32,7 @@ def as_column(value: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove the padding that a warehouse load removes. NULL stays NULL."""
-    return F.trim(text, F.lit(STRIPPED))
+    return F.btrim(text, F.lit(STRIPPED))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -41,7 +41,7 @@ def or_empty(text: Column | str) -> Column:
 
 def trim(text: Column | str) -> Column:
     """A value as listings and request handling see it: without padding, and '' for NULL."""
-    return or_empty(F.trim(text, F.lit(TRIMMED)))
+    return or_empty(F.btrim(text, F.lit(TRIMMED)))
 
 
 def is_empty(text: Column | str) -> Column:

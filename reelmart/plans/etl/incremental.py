@@ -32,31 +32,38 @@ def _side_by_side(table: str, new: DataFrame, old: DataFrame, how: str) -> DataF
     return new.select("id", _values(table).alias("new")).join(old.select("id", _values(table).alias("old")), "id", how)
 
 
-def upsert(table: str, cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge movies or users into their table by id. Returns the merged rows, each with its `action`."""
+def _merged(table: str, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "kept")
         .when(F.col("new") == F.col("old"), "unchanged")
         .otherwise("updated")
     )
-    sides = _side_by_side(table, cleaned, warehouse.table(table), "full")
-    merged = sides.select("id", F.coalesce("new", "old").alias("values"), action.alias("action"))
-    merged = materialize(merged.select("id", "values.*", "action"))
+    sides = _side_by_side(table, cleaned, stored, "full")
+    chosen = sides.select("id", F.coalesce("new", "old").alias("values"), action.alias("action"))
+    return chosen.select("id", "values.*", "action")
+
+
+def upsert(table: str, cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merge movies or users into their table by id. Returns the merged rows, each with its `action`."""
+    merged = materialize(_merged(table, cleaned, warehouse.table(table)))
     require_none(check_primary_key(merged), f"the merge would repeat ids in {table}")
     warehouse.replace({table: merged})
     return merged
 
 
-def merge_user_history(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give changed users a new version and keep the earlier ones. Returns the whole history.
+def _history_so_far(warehouse: Warehouse) -> DataFrame:
+    """The stored history, with a first version for every stored user who has none yet."""
+    firsts = warehouse.table("users").withColumns({"version": F.lit(1), "is_current": F.lit(True)})
+    if USER_HISTORY not in warehouse.table_names():
+        return firsts
+    history = warehouse.table(USER_HISTORY)
+    return history.unionByName(firsts.join(history, "id", "left_anti"))
 
-    The first merge starts the history from the stored users; `users` then holds the current versions.
-    """
-    if USER_HISTORY in warehouse.table_names():
-        history = warehouse.table(USER_HISTORY)
-    else:
-        history = warehouse.table("users").withColumns({"version": F.lit(1), "is_current": F.lit(True)})
+
+def merge_user_history(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Upsert users, give changed ones a new version and keep the earlier ones. Returns the whole history."""
+    cleaned, history = materialize(cleaned), _history_so_far(warehouse)
     current = history.where("is_current").select("id", "version", _values("users").alias("old"))
     sides = cleaned.select("id", _values("users").alias("new")).join(current, "id", "full")
     changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
@@ -69,8 +76,12 @@ def merge_user_history(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
         F.when(changed, version("new", F.coalesce("version", F.lit(0)) + 1, changed)),
     )
     latest = sides.select("id", F.inline(F.array_compact(versions))).select("id", "version", "values.*", "is_current")
-    merged = materialize(latest.unionByName(history.where("NOT is_current")))
-    warehouse.replace({USER_HISTORY: merged, "users": merged.where("is_current")})
+    warehouse.replace(
+        {
+            USER_HISTORY: latest.unionByName(history.where("NOT is_current")),
+            "users": _merged("users", cleaned, warehouse.table("users")),
+        }
+    )
     return warehouse.table(USER_HISTORY)
 
 

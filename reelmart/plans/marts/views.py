@@ -18,8 +18,8 @@ def _mart(labels: str, dimension: str, key: str, ending: str) -> str:
                CAST(round(try_divide(CAST(sum(score_sum) AS DECIMAL(19, 0)), sum(scored)), 2) AS DOUBLE) AS avg_score,
                sum(rating_count) AS total_ratings
         FROM (SELECT {key} AS id, sum(score) AS score_sum, count(score) AS scored, count(*) AS rating_count
-              FROM ratings GROUP BY {key})
-        JOIN {dimension} USING (id)
+              FROM {{database}}.ratings GROUP BY {key})
+        JOIN {{database}}.{dimension} USING (id)
         GROUP BY ALL
         ORDER BY avg_score DESC NULLS FIRST, {ending}"""
 
@@ -42,7 +42,7 @@ def register_marts(warehouse: Warehouse) -> None:
     """Create or replace the four views. They follow the tables through later appends and loads."""
     warehouse.create()
     for name, query in MART_VIEWS.items():
-        warehouse.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        warehouse.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(database=warehouse.database)}")
 
 
 def analysts_script() -> str:

@@ -101,7 +101,8 @@ class Warehouse:
 
     def register(self) -> None:
         """Point the catalog's tables at the current release."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self.folder.location!r}")
+        # The database has a folder of its own, because dropping a database removes its folder.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self.folder.path('managed')!r}")
         for table, load in self.release()[1].items():
             name, location = f"{self.database}.{table}", self.folder.path(table, load)
             if self.spark.catalog.tableExists(name):

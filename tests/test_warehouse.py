@@ -132,6 +132,16 @@ def test_history_keeps_every_version(spark, stores):
     assert_same_rows(history.select("version", "age", "is_current"), [(1, None, False), (2, 20, False), (3, 21, True)])
 
 
+def test_a_history_merge_keeps_users_that_another_job_added(spark, stores):
+    _, warehouse = stores
+    nobody = frame(spark, WAREHOUSE["users"], [])
+    incremental.merge_user_history(nobody, warehouse)
+    warehouse.append("users", frame(spark, WAREHOUSE["users"], NEW["users"]))
+    history = incremental.merge_user_history(nobody, warehouse)
+    assert_same_rows(warehouse.table("users"), OLD["users"] + NEW["users"])
+    assert_same_rows(history.select("id", "version", "is_current"), [(1, 1, True), (9, 1, True)])
+
+
 def test_the_adjusted_genre_mart_equals_a_rebuilt_one(spark, awkward):
     warehouse = working_warehouse(spark, awkward)
     incremental.build_genre_mart(warehouse)
