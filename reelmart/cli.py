@@ -109,12 +109,12 @@ def export_database(spark: SparkSession, options: Namespace) -> None:
 def list_movies(spark: SparkSession, options: Namespace) -> None:
     """Export the movie catalog of the lake as JSON records."""
     lake = _lake(spark, options)
-    export_catalog(lake.read_or_empty("movies"), lake.read_or_empty("ratings"), f"{options.exports}/movies.json")
+    export_catalog(lake.read_or_empty("movies"), lake.read_or_empty("ratings"), options.json)
 
 
 def list_users(spark: SparkSession, options: Namespace) -> None:
     """Export the users of the lake as JSON records."""
-    export_users(_lake(spark, options).read_or_empty("users"), f"{options.exports}/users.json")
+    export_users(_lake(spark, options).read_or_empty("users"), options.json)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     command(sql, warehouse)("--script", help="local file of statements separated by semicolons")
     command(export_database, warehouse)("--url", required=True, help="JDBC address")
     for listing in (list_movies, list_users):
-        command(listing, lake)("--exports", required=True, help="folder that holds the listings")
+        command(listing, lake)("--json", required=True, help="new folder for the records")
     command(ingest, lake, output)("--bodies", required=True, help="table of seq, sent_at, route, content_type, body")
     argument = command(watch_ratings, lake)
     argument("--landing", required=True, help="folder to watch")

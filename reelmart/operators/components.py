@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes on average, so even a long chain takes a logarithmic number of ever smaller passes.
     The neighbours of a node are never gathered, so a node may have any number of them.
     """
-    edges = materialize(edges.toDF("a", "b"))
+    edges = materialize(edges.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     merges = []
     while not (merges and edges.isEmpty()):
         merges.append(materialize(_leaders(edges, seed=len(merges))))

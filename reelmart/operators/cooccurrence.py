@@ -117,7 +117,7 @@ def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int,
     """
     moments = MOMENTS if value else {}
     values = [F.col(value).cast("double").alias("value")] if value else []
-    members = memberships.select(F.col(group).alias("group"), F.col(item).alias("item"), *values)
+    members = memberships.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"), *values)
     items = members.groupBy("item").count().where(F.col("count") >= at_least)
     items = items.select("item", F.ceil(F.col("count") / GROUPS_PER_SHARD).alias("shards"))
     members = materialize(lookup(members, items, "item", spread_by="group"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.operators.sizing import fits_broadcast
 from reelmart.session import shuffle_partitions
@@ -27,7 +28,10 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], partitions: int) -> "HotKeys":
         """Find them in a sample, which affects only where rows go and never the result of a join."""
-        key = f"xxhash64({', '.join(columns)})"
+        # Equal integers must hash alike on both sides of a join, whatever their widths.
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        widened = (f"bigint({name})" if name in integers else name for name in columns)
+        key = f"xxhash64({', '.join(widened)})"
         counts = rows.selectExpr(f"{key} AS key").sample(SAMPLED_SHARE, seed=0).rollup("key").count()
         commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
         piece = commonest.pop(None, 0) / partitions * PIECE_SIZE

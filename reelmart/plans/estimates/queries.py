@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.estimates import sketches
-from reelmart.sources.dataset import read_table, warehouse_tables
-from reelmart.sources.exports import export_parquet
-from reelmart.sources.scratch import new_folder
+from reelmart.sources.dataset import empty_warehouse, read_table, warehouse_tables
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the raters of each genre and country, and estimate all coarser counts from those."""
-    stored = export_parquet(sketches.rater_sketches(**warehouse_tables(spark, data_dir)), new_folder(spark, "sketches"))
-    return sketches.distinct_raters(stored)
+    by_audience = sketches.rater_sketches(**warehouse_tables(spark, data_dir))
+    return sketches.distinct_raters(empty_warehouse(spark).store("rater_sketches", by_audience))
 
 
 def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

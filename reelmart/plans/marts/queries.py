@@ -8,8 +8,7 @@ from reelmart.operators.frames import labelled
 from reelmart.operators.star import totals_with
 from reelmart.plans.marts import breakdowns, core, profiles, views
 from reelmart.plans.marts.report import Report
-from reelmart.sources.dataset import read_table, read_tables, warehouse_tables, working_warehouse
-from reelmart.sources.exports import export_parquet
+from reelmart.sources.dataset import empty_warehouse, read_table, read_tables, warehouse_tables, working_warehouse
 from reelmart.sources.scratch import new_folder
 
 
@@ -90,8 +89,7 @@ def adhoc_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ratings with their movie and user attributes as one flat table for reporting tools."""
-    wide = breakdowns.ratings_wide(**warehouse_tables(spark, data_dir))
-    return export_parquet(wide, new_folder(spark, "ratings-wide"))
+    return empty_warehouse(spark).store("ratings_wide", breakdowns.ratings_wide(**warehouse_tables(spark, data_dir)))
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +109,7 @@ def best_genre_per_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every subtotal over genre, country and age band, with exact numbers of raters."""
-    cube = breakdowns.rating_cube(**warehouse_tables(spark, data_dir))
-    return export_parquet(cube, new_folder(spark, "rating-cube"))
+    return empty_warehouse(spark).store("rating_cube", breakdowns.rating_cube(**warehouse_tables(spark, data_dir)))
 
 
 def genre_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +37,6 @@ def write_csv(rows: DataFrame, location: str) -> None:
     writer(rows).options(**options).csv(location)
 
 
-def header_of(folder: Folder, file: FileInfo) -> tuple[str, ...]:
-    """The header fields of a file; none if it is empty."""
-    return tuple(next(csv.reader([folder.first_line(file.path)]), ()))
-
-
 def column_names(header: Sequence[str]) -> list[str]:
     """Normalised header names. Of equal names the first wins; later ones get their position added."""
     names = [normalize_name(field) for field in header]
@@ -51,14 +46,22 @@ def column_names(header: Sequence[str]) -> list[str]:
     ]
 
 
+def columns_of(folder: Folder, file: FileInfo, required: Sequence[str]) -> tuple[str, ...]:
+    """The column names in a file's header, which must include the required ones; none for an empty file."""
+    names = column_names(next(csv.reader([folder.first_line(file.path)]), []))
+    if absent := [column for column in required if column not in names]:
+        raise ValueError(f"{file.path} lacks the columns {absent}")
+    return tuple(names)
+
+
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_written(spark: SparkSession, locations: Sequence[str], header: Sequence[str]) -> DataFrame:
+def read_written(spark: SparkSession, locations: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Read what `write_csv` wrote: text columns and the `line_no` that was stored with them."""
     reader = spark.read.options(**DIALECT, multiLine="true", lineSep="\n")
-    rows = reader.schema(_text_schema(column_names(header))).csv(list(locations))
+    rows = reader.schema(_text_schema(names)).csv(list(locations))
     return rows.withColumn("line_no", F.col("line_no").cast("long"))
 
 
@@ -85,25 +88,22 @@ def _with_record_numbers(scanned: DataFrame, name: str, first: int) -> DataFrame
 
 
 def read_delivered(
-    folder: Folder, files: Sequence[FileInfo], strict: bool, check_header: Callable[[str, list[str]], None]
-) -> DataFrame | None:
-    """Read files from elsewhere, each by its own header, as one table; None if all of them are empty.
+    folder: Folder, files: Sequence[FileInfo], required: Sequence[str], refuse_surplus: bool
+) -> list[DataFrame]:
+    """Read files from elsewhere, each by its own header, as one table; no table if all are empty.
 
     `line_no` counts records from 2, as in a file whose first line is the header. Short records are
-    padded. Surplus fields fail a strict read and are dropped otherwise.
+    padded, and surplus fields are dropped unless they are refused.
     """
-    paths_by_header = defaultdict(list)
-    for file, header in for_each(folder.spark, files, lambda file: header_of(folder, file)).items():
-        paths_by_header[header].append(file.path)
-    scans = []
-    for header, paths in paths_by_header.items():
-        names = column_names(header)
-        check_header(paths[0], names)
+    paths_by_columns = defaultdict(list)
+    for file, names in for_each(folder.spark, files, lambda file: columns_of(folder, file, required)).items():
         if names:
-            rows = _scan(folder.spark, paths, [*names, "_surplus"])
-            rows = rows.where(~_is_blank_record(names))
-            scans.append((rows.where(_no_surplus()) if strict else rows).drop("_surplus"))
-    return _with_record_numbers(stack(scans), "line_no", 2) if scans else None
+            paths_by_columns[names].append(file.path)
+    scans = []
+    for names, paths in paths_by_columns.items():
+        rows = _scan(folder.spark, paths, [*names, "_surplus"]).where(~_is_blank_record(names))
+        scans.append((rows.where(_no_surplus()) if refuse_surplus else rows).drop("_surplus", "line_no"))
+    return [_with_record_numbers(stack(scans), "line_no", 2)] if scans else []
 
 
 def _is_blank_record(names: Sequence[str]) -> Column:

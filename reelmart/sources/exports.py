@@ -1,4 +1,4 @@
-"""Files for other tools. Each export replaces the previous one and returns what it now holds."""
+"""Files for other tools. Each export goes to a new folder and returns what that folder then holds."""
 
 from pyspark.sql import DataFrame
 

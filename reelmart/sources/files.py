@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -15,12 +14,16 @@ SUCCESS = "_SUCCESS"
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target and marks it complete, whatever the cluster's defaults are."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    """A writer for a new folder that marks it complete, whatever the cluster's default is.
+
+    Nothing in this library writes over a folder. A table is replaced by writing a newer one beside it.
+    """
+    return rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def fresh_name(prefix: str) -> str:
+    """A name for one attempt to write something, which no other attempt shares."""
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
 @dataclass(frozen=True, order=True)
@@ -53,11 +56,11 @@ class Folder:
     def exists(self, *names: str) -> bool:
         return self._system.exists(self._resolve(*names))
 
-    def marked(self, marker: str, *names: str) -> list[str]:
-        """Sorted names of the subfolders that hold a file called `marker`."""
+    def marked(self, marker: str, *names: str, depth: int = 1) -> list[str]:
+        """The subfolders at a given depth that hold a file called `marker`, as sorted relative paths."""
         parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path(*names))
-        found = self._system.globStatus(self._hadoop_path(f"{parent}/*/{marker}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+        found = self._system.globStatus(self._hadoop_path(f"{parent}/{'*/' * depth}{marker}")) or []
+        return sorted("/".join(status.getPath().toString().split("/")[-depth - 1 : -1]) for status in found)
 
     def data_files(self, *names: str) -> Iterator[FileInfo]:
         """A file itself, or the files directly inside a folder, in no order and without hidden ones."""
@@ -66,11 +69,6 @@ class Folder:
             if status.isFile() and not path.rpartition("/")[2].startswith(("_", ".")):
                 yield FileInfo(path, status.getLen(), status.getModificationTime())
 
-    def feeds(self, rows: DataFrame, *names: str) -> bool:
-        """Whether the rows are read from files below a subfolder."""
-        inside = self._resolve(*names).toUri().getPath() + "/"
-        return any(unquote(urlparse(file).path).startswith(inside) for file in rows.inputFiles())
-
     def first_line(self, path: str) -> str:
         """The first line that is not blank of a plain or compressed file, or '' if there is none."""
         file = self._hadoop_path(path)
@@ -86,7 +84,7 @@ class Folder:
 
     def write_note(self, content: Any, *names: str) -> None:
         """Write a new one-line JSON file that readers see whole or not at all."""
-        draft = "/".join([*names[:-1], f".{uuid.uuid4().hex}.draft"])
+        draft = "/".join([*names[:-1], fresh_name(".draft")])
         with closing(self._system.create(self._resolve(draft))) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
         self.move(draft, "/".join(names))
@@ -101,7 +99,7 @@ class Folder:
         self._system.mkdirs(self._resolve(*names))
 
     def _create_fresh(self, prefix: str) -> str:
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = fresh_name(prefix)
         self.create(name)
         return name
 

@@ -1,16 +1,17 @@
 """The CSV lake: uncleaned movies, users and ratings in arrival order.
 
-    <root>/movies.csv                  a delivered file, or a folder of delivered files
-    <root>/movies/part-*.csv           a rewritten copy, which takes the place of the delivered file
-    <root>/movies/after-<line>/*.csv   appended batches
-
-Files written here carry a `line_no` column, because the order of part files means nothing. A batch
-counts once its `_marks` file exists. That file also says where the table then ends, so the next
-append need not scan the table. One writer at a time is assumed; a second one is refused.
+    <root>/movies.csv                            a delivered file, or a folder of delivered files
+    <root>/movies/delivered/after-<line>-<id>/   batches appended to it
+    <root>/movies/copy-<n>-<id>/                 a rewritten table; the latest replaces all that came before
+    <root>/movies/copy-<n>-<id>/after-.../       batches appended to that
+
+Files written here carry a `line_no` column, because the order of part files means nothing. Every write
+goes to a new folder and counts only once it is marked complete, so a failed write changes nothing. The
+mark of a batch also says where the table then ends, so the next append need not scan the table.
+One writer at a time is assumed; one whose view of a table is out of date is refused.
 """
 
 import hashlib
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -22,10 +23,10 @@ from reelmart.operators.frames import no_rows, quoted, stack
 from reelmart.schemas import COLUMNS, LAKE, TABLES
 from reelmart.session import for_each
 from reelmart.sources import csv_files
-from reelmart.sources.files import SUCCESS, FileInfo, Folder
-from reelmart.sources.scratch import materialize
+from reelmart.sources.files import SUCCESS, FileInfo, Folder, fresh_name
 
 _MARKS = "_marks"
+_DELIVERED = "delivered"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,6 @@ class Lake:
     def holding(cls, spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> "Lake":
         """Lay raw tables out as a lake."""
         lake = cls(spark, root)
-        lake.folder.create()
         for_each(spark, tables, lambda table: lake.overwrite(table, tables[table]))
         return lake
 
@@ -62,53 +62,48 @@ class Lake:
     def _delivered_files(self, table: str) -> list[FileInfo]:
         return sorted(self.folder.data_files(self._file_names[table]))
 
-    def _rewritten_file(self, table: str) -> FileInfo | None:
-        """One file of the rewritten copy. They all have the same header, and the id of their job in the name."""
-        return next(self.folder.data_files(table), None) if self.folder.exists(table, SUCCESS) else None
+    def _base(self, table: str) -> str:
+        """The name of the latest complete copy, or of the folder that stands for the delivered file."""
+        return max(self.folder.marked(SUCCESS, table), default=_DELIVERED)
 
     def _batches(self, table: str) -> list[str]:
-        return self.folder.marked(_MARKS, table)
+        """The complete batches, in order, as paths within the lake."""
+        base = self._base(table)
+        return [f"{table}/{base}/{batch}" for batch in self.folder.marked(_MARKS, table, base)]
 
     def fingerprint(self) -> str:
-        """A value that changes whenever a file of the lake does."""
-        files = [(self._rewritten_file(t) or self._delivered_files(t), self._batches(t)) for t in TABLES]
+        """A value that changes whenever the content of the lake may have."""
+        files = [(self._delivered_files(table), self._base(table), self._batches(table)) for table in TABLES]
         return hashlib.sha256(repr((self.folder.location, files)).encode()).hexdigest()
 
     def read(self, table: str) -> DataFrame:
         """A table as a load needs it: an absent file, an absent column or a surplus field is an error."""
-        return self._read(table, strict=True)
+        parts = self._parts(table, strict=True)
+        if not parts:
+            raise FileNotFoundError(f"the lake has no {self.delivered_path(table)}")
+        return stack([no_rows(self.spark, LAKE[table]), *parts])
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A table as listings and appends see it: whatever is there. Only an absent lake is an error."""
-        return self._read(table, strict=False)
-
-    def _read(self, table: str, strict: bool) -> DataFrame:
-        """`line_no`, the table's four columns and any others, as text under normalised names."""
-
-        def check_header(path: str, names: list[str]) -> None:
-            absent = [column for column in COLUMNS[table] if column not in names]
-            if strict and absent:
-                raise ValueError(f"{path} lacks the columns {absent}")
+        return stack([no_rows(self.spark, LAKE[table]), *self._parts(table, strict=False)])
 
+    def _parts(self, table: str, strict: bool) -> list[DataFrame]:
+        """Each part has `line_no`, and its other columns as text under normalised names."""
         if not self.folder.exists():
             raise FileNotFoundError(f"there is no lake at {self.folder.location}")
-        parts = []
-        if rewritten := self._rewritten_file(table):
-            header = csv_files.header_of(self.folder, rewritten)
-            check_header(rewritten.path, csv_files.column_names(header))
-            parts.append(csv_files.read_written(self.spark, [self.folder.path(table)], header))
-        elif delivered := self._delivered_files(table):
-            parts.append(csv_files.read_delivered(self.folder, delivered, strict, check_header))
-        if batches := [self.folder.path(table, batch) for batch in self._batches(table)]:
+        required, base = COLUMNS[table] if strict else [], self._base(table)
+        if base == _DELIVERED:
+            parts = csv_files.read_delivered(self.folder, self._delivered_files(table), required, strict)
+        else:
+            names = csv_files.columns_of(self.folder, next(self.folder.data_files(table, base)), required)
+            parts = [csv_files.read_written(self.spark, [self.folder.path(table, base)], names)]
+        if batches := [self.folder.path(batch) for batch in self._batches(table)]:
             parts.append(csv_files.read_written(self.spark, batches, LAKE[table].fieldNames()))
-        if strict and not parts:
-            raise FileNotFoundError(f"the lake has no {self.delivered_path(table)}")
-        return stack([no_rows(self.spark, LAKE[table]), *(part for part in parts if part is not None)])
+        return parts
 
     def marks(self, table: str) -> Marks:
-        batches = self._batches(table)
-        if batches:
-            return Marks(**self.folder.read_note(table, batches[-1], _MARKS)["marks"])
+        if batches := self._batches(table):
+            return Marks(**self.folder.read_note(batches[-1], _MARKS)["marks"])
         return Marks.of(self.read_or_empty(table))
 
     def append(self, table: str, rows: DataFrame, after: Marks, token: str | None = None) -> None:
@@ -116,18 +111,17 @@ class Lake:
 
         Repeating an append under the same `token` does nothing, which makes retries safe.
         """
-        token = token or uuid.uuid4().hex
-        batch = f"after-{after.last_line:019d}"
-        if self.folder.exists(table, batch, _MARKS):
-            if self.folder.read_note(table, batch, _MARKS)["token"] != token:
+        place = f"{table}/{self._base(table)}/after-{after.last_line:019d}"
+        if later := [batch for batch in self._batches(table) if batch > place]:
+            if token is None or self.folder.read_note(later[0], _MARKS)["token"] != token:
                 raise FileExistsError(f"another writer has appended to {table} since line {after.last_line}")
             return
         lines = rows.select((F.col("position") + after.last_line).alias("line_no"), *COLUMNS[table])
         last_line, top_id = lines.agg(F.max("line_no"), F.max("id")).first()
         if last_line is not None:
-            csv_files.write_csv(lines, self.folder.path(table, batch))
-            marks = Marks(last_line, max(top_id, after.top_id))
-            self.folder.write_note({"marks": asdict(marks), "token": token}, table, batch, _MARKS)
+            batch, marks = fresh_name(place), Marks(last_line, max(top_id, after.top_id))
+            csv_files.write_csv(lines, self.folder.path(batch))
+            self.folder.write_note({"marks": asdict(marks), "token": token}, batch, _MARKS)
 
     def overwrite(self, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Replace a table with rows that have a `line_no`, in the given column order.
@@ -137,6 +131,6 @@ class Lake:
         rows = rows.select(*map(quoted, columns or rows.columns))
         if "line_no" not in csv_files.column_names(rows.columns):
             raise ValueError("a lake table needs a line_no column to keep its rows in order")
-        if self.folder.feeds(rows, table):
-            rows = materialize(rows)
-        csv_files.write_csv(rows, self.folder.path(table))
+        base = self._base(table)
+        number = 1 if base == _DELIVERED else int(base.split("-")[1]) + 1
+        csv_files.write_csv(rows, self.folder.path(table, fresh_name(f"copy-{number:06d}")))

@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import is_local
-from reelmart.sources.files import Folder
+from reelmart.sources.files import Folder, fresh_name
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -39,7 +38,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location that lasts until the application ends, or the enclosing `scratch_scope`."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or _application_folder(spark)}/{fresh_name(label)}"
 
 
 @contextmanager

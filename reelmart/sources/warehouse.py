@@ -15,9 +15,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.schemas import WAREHOUSE
+from reelmart.schemas import TABLES, WAREHOUSE
 from reelmart.session import for_each
-from reelmart.sources.files import Folder, writer
+from reelmart.sources.files import Folder, fresh_name, writer
 
 _RELEASES = "_releases"
 _SCHEMA = "_schema.json"
@@ -41,7 +41,7 @@ class Warehouse:
         return warehouse
 
     def release(self) -> tuple[int, dict[str, str]]:
-        """The number of the current release, and for each table the load that wrote it."""
+        """The number of the current release, and the folder of each table within the warehouse."""
         notes = sorted(self.folder.data_files(_RELEASES))
         if not notes:
             return 0, {}
@@ -51,33 +51,37 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return list(self.release()[1])
 
-    def create(self) -> None:
-        """Create the typed movies, users and ratings tables, empty, where they are absent."""
-        absent = [table for table in WAREHOUSE if table not in self.table_names()]
-        if absent:
-            load = Load(self)
-            for table in absent:
-                load.declare(table, WAREHOUSE[table])
-            load.publish(absent)
+    def _current(self, *tables: str) -> list[str]:
+        folders = self.release()[1]
+        if absent := [table for table in tables if table not in folders]:
+            raise FileNotFoundError(f"the warehouse at {self.folder.location} lacks the tables {absent}")
+        return [folders[table] for table in tables]
+
+    def versions(self) -> list[str]:
+        """The complete folders of all tables, published or not."""
+        return self.folder.marked(_SCHEMA, depth=2)
+
+    def _schema_of(self, version: str) -> StructType:
+        return StructType.fromJson(self.folder.read_note(version, _SCHEMA))
 
-    def schema_of(self, table: str, load: str) -> StructType:
-        return StructType.fromJson(self.folder.read_note(table, load, _SCHEMA))
+    def read_version(self, version: str) -> DataFrame:
+        return self.spark.read.schema(self._schema_of(version)).parquet(self.folder.path(version))
 
-    def table(self, table: str, load: str | None = None) -> DataFrame:
+    def table(self, table: str) -> DataFrame:
         """A table as it is now. Later appends and loads do not change the returned rows."""
-        load = load or self._current_load(table)
-        return self.spark.read.schema(self.schema_of(table, load)).parquet(self.folder.path(table, load))
+        return self.read_version(*self._current(table))
 
     def tables(self) -> dict[str, DataFrame]:
         """Movies, users and ratings of one release."""
-        loads = self.release()[1]
-        return {table: self.table(table, loads.get(table)) for table in WAREHOUSE}
+        return dict(zip(TABLES, map(self.read_version, self._current(*TABLES))))
 
-    def _current_load(self, table: str) -> str:
-        loads = self.release()[1]
-        if table not in loads:
-            raise FileNotFoundError(f"the warehouse at {self.folder.location} has no table {table}")
-        return loads[table]
+    def create(self) -> None:
+        """Create the typed movies, users and ratings tables, empty, where they are absent."""
+        if absent := WAREHOUSE.keys() - self.table_names():
+            load = Load(self)
+            for table in absent:
+                load.write_empty(table)
+            load.publish(absent)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> "Load":
         """Replace or add tables in one release. The new rows may be computed from the old ones."""
@@ -86,29 +90,32 @@ class Warehouse:
         load.publish(tables)
         return load
 
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace or add one table, and read it back."""
+        return self.replace({table: rows}).read(table)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
-        load = self._current_load(table)
-        rows.to(self.schema_of(table, load)).write.mode("append").parquet(self.folder.path(table, load))
+        (version,) = self._current(table)
+        rows.to(self._schema_of(version)).write.mode("append").parquet(self.folder.path(version))
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     def superseded(self) -> list[str]:
         """Table folders that the current release does not use."""
-        loads = self.release()[1]
-        stored = ((table, load) for table in loads for load in self.folder.marked(_SCHEMA, table))
-        return [self.folder.path(table, load) for table, load in stored if load != loads[table]]
+        current = self.release()[1].values()
+        return [self.folder.path(version) for version in self.versions() if version not in current]
 
     def register(self) -> None:
         """Point the catalog's tables at the current release."""
         # The database has a folder of its own, because dropping a database removes its folder.
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self.folder.path('managed')!r}")
-        for table, load in self.release()[1].items():
-            name, location = f"{self.database}.{table}", self.folder.path(table, load)
+        for table, version in self.release()[1].items():
+            name, location = f"{self.database}.{table}", self.folder.path(version)
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location!r}")
             else:
-                self.spark.catalog.createTable(name, location, "parquet", self.schema_of(table, load))
+                self.spark.catalog.createTable(name, location, "parquet", self._schema_of(version))
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement in which the warehouse's tables and views go by their plain names."""
@@ -126,7 +133,7 @@ class Warehouse:
 class Load:
     """Tables on their way into the next release of a warehouse.
 
-    Loads of the same `source` share their folders until one of them is published, so a load that is
+    Loads of the same `source` have the same name until one of them is published, so a load that is
     started again finds the tables that its predecessor finished.
     """
 
@@ -134,29 +141,36 @@ class Load:
         self.warehouse = warehouse
         number, self._current = warehouse.release()
         self._release = f"{number + 1:09d}"
-        self.name = f"{self._release}-{_digest(source or uuid.uuid4().hex)}"
+        self._name = f"{self._release}-{_digest(source or uuid.uuid4().hex)}"
+        earlier = [version for version in warehouse.versions() if self._name in version] if source else []
+        self._finished = {version.partition("/")[0]: version for version in earlier}
 
     def has(self, table: str) -> bool:
-        return self.warehouse.folder.exists(table, self.name, _SCHEMA)
+        return table in self._finished
 
     def read(self, table: str) -> DataFrame:
-        return self.warehouse.table(table, self.name)
+        return self.warehouse.read_version(self._finished[table])
 
     def report_location(self, report: str) -> str:
-        return self.warehouse.folder.path("reports", self.name, report)
+        return self.warehouse.folder.path("reports", self._release, report)
 
     def write(self, table: str, rows: DataFrame) -> None:
         typed = rows.to(WAREHOUSE[table]) if table in WAREHOUSE else rows
-        writer(typed).parquet(self.warehouse.folder.path(table, self.name))
-        self.declare(table, typed.schema)
+        version = fresh_name(f"{table}/{self._name}")
+        writer(typed).parquet(self.warehouse.folder.path(version))
+        self._finish(table, version, typed.schema)
+
+    def write_empty(self, table: str) -> None:
+        self._finish(table, fresh_name(f"{table}/{self._name}"), WAREHOUSE[table])
 
-    def declare(self, table: str, schema: StructType) -> None:
-        """Record a table's schema, which also marks its folder as finished."""
-        self.warehouse.folder.write_note(schema.toNullable().jsonValue(), table, self.name, _SCHEMA)
+    def _finish(self, table: str, version: str, schema: StructType) -> None:
+        """Record a table's schema, which also marks its folder as complete."""
+        self.warehouse.folder.write_note(schema.toNullable().jsonValue(), version, _SCHEMA)
+        self._finished[table] = version
 
     def publish(self, tables: Iterable[str]) -> None:
         """Make the named tables current. Fails if another load was published since this one began."""
-        loads = self._current | dict.fromkeys(tables, self.name)
-        self.warehouse.folder.write_note(loads, _RELEASES, f"{self._release}.json")
+        versions = self._current | {table: self._finished[table] for table in tables}
+        self.warehouse.folder.write_note(versions, _RELEASES, f"{self._release}.json")
         if self.warehouse.spark.catalog.databaseExists(self.warehouse.database):
             self.warehouse.register()

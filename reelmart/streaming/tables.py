@@ -1,7 +1,7 @@
 """Parquet tables that a stream writes one micro-batch at a time.
 
-A micro-batch writes only what it changes, into a folder named after its id. Repeating the batch after
-a failure replaces that folder, which is what makes the jobs exactly-once. Reading merges the folders.
+A micro-batch writes only what it changes, into a folder named after its id. A batch that is repeated
+after a failure is not written again, which is what makes the jobs exactly-once. Reading merges the folders.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelmart.functions.ratings import summed
 from reelmart.operators.frames import no_rows
 from reelmart.operators.groups import keep_first
-from reelmart.sources.files import SUCCESS, Folder, writer
+from reelmart.sources.files import SUCCESS, Folder, fresh_name, writer
 
 # Every eighth batch merges the last eight, every 64th the last 64, and so on. So both the folders
 # to read and the number of times that a row is rewritten grow with the logarithm of the batch count.
@@ -55,8 +55,10 @@ class StreamTable:
         self._schema = StructType.fromDDL(f"{schema}, {_BATCH} BIGINT")
         self._merge = merge
 
-    def _location(self, batch_id: int) -> str:
-        return self._folder.path(f"{batch_id:010d}")
+    def _location(self, batch_id: int) -> str | None:
+        """The attempt to write a batch that succeeded, if any did."""
+        attempts = self._folder.marked(SUCCESS, str(batch_id))
+        return self._folder.path(str(batch_id), attempts[0]) if attempts else None
 
     def _first_in(self, batch_id: int) -> int:
         """The earliest batch whose rows are in the folder of this one."""
@@ -76,10 +78,12 @@ class StreamTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the changes of one micro-batch, which must already be merged among themselves."""
+        if self._location(batch_id):
+            return
         rows = rows.withColumn(_BATCH, F.lit(batch_id)).to(self._schema)
         if self._merge and (earlier := self._covering(self._first_in(batch_id), batch_id)):
             rows = self._merge(rows.union(self._scan(earlier))).to(self._schema)
-        writer(rows).parquet(self._location(batch_id))
+        writer(rows).parquet(self._folder.path(str(batch_id), fresh_name("attempt")))
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as the batches before a given one left it; by default as it is now.
@@ -87,7 +91,8 @@ class StreamTable:
         `where` is applied before merging, so that Parquet statistics can skip old folders.
         """
         if before is None:
-            before = max(map(int, self._folder.marked(SUCCESS)), default=-1) + 1
+            written = (int(attempt.partition("/")[0]) for attempt in self._folder.marked(SUCCESS, depth=2))
+            before = max(written, default=-1) + 1
         folders = self._covering(0, before)
         rows = self._scan(folders) if where is None else self._scan(folders).where(where)
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self._schema.fieldNames()).drop(_BATCH)

@@ -81,7 +81,7 @@ def test_merge_then_drops_then_database(run, ask, database, tmp_path):
 
 
 def test_listings_show_the_uncleaned_lake_in_file_order(run, tmp_path):
-    assert run("list-movies LAKE --exports {}") == run("list-users LAKE --exports {}") == 0
+    assert run("list-movies LAKE --json {}/movies.json") == run("list-users LAKE --json {}/users.json") == 0
     movies = _records(tmp_path / "movies.json")
     figures = [(movie["year"], movie["avgRating"], movie["ratingsCount"]) for movie in movies]
     assert figures == [("2010", "4", 3), ("s/ano", "5", 1), ("0", "256", 2), ("1999", "—", 0)]

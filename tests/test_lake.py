@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelmart.plans.etl.cleaning import clean_movies
 from reelmart.plans.listings.catalog import movie_catalog
@@ -106,3 +107,14 @@ def test_overwriting_leaves_nothing_of_the_old_table_even_when_it_is_the_source(
         assert_same_rows(lake.read("movies"), content)
     lake.overwrite("movies", frame(spark, DATASET["lake_movies"], []))
     assert lake.read("movies").isEmpty()
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    lake = Lake.holding(spark, str(tmp_path), {"movies": frame(spark, DATASET["lake_movies"], [(2, "1", "Old")])})
+    failing = _new_movie(spark, 2).repartition(2).withColumn("title", F.raise_error("disk full").cast("string"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        lake.overwrite("movies", failing.withColumnRenamed("position", "line_no"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        lake.append("movies", failing, lake.marks("movies"))
+    lake.append("movies", _new_movie(spark, 2), lake.marks("movies"))
+    assert_same_rows(lake.read("movies").select("line_no", "title"), [(2, "Old"), (3, "New")])

@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, frame, rows_of
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 40 END AS key")
-    table = spark.range(30).selectExpr("id AS key", "id * 2 AS value")
+    table = spark.range(30).selectExpr("int(id) AS key", "id * 2 AS value")
     assert_same_rows(lookup(rows, table, "key", how, spread_by="id"), rows.join(table, "key", how))
 
 
