@@ -6,12 +6,13 @@ membership travels, with an array of partners, to the block of the product that
 is summed with Arrow, and only totals that reach the threshold leave it. Nothing is capped or sampled:
 
 * items in too few groups to reach the threshold are dropped first;
-* the very largest groups are not multiplied out at all, but added to the pairs that the others yield;
+* groups that dwarf all others are not multiplied out at all, but added to the pairs that the others yield;
 * other large groups are cut into chunks, which are combined in separate tasks;
 * the stripes of an item in very many groups are shared among several blocks.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,9 +27,12 @@ from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 CHUNK_SIZE = 512
-GROUPS_PER_SHARD = 20_000
 PRODUCTS_PER_BLOCK = 250_000
+PRODUCTS_PER_SHARD = 1_000_000
 MAX_GIANTS = 32
+# Holding a group back lowers the threshold for all others. That pays only for a group with more than
+# this many times the products of the ordinary groups together.
+GIANT_WEIGHT = 1.0
 
 # The sums that a correlation needs, as powers of the values of a and of b.
 MOMENTS = {"sum_a": (1, 0), "sum_b": (0, 1), "sum_aa": (2, 0), "sum_bb": (0, 2), "sum_ab": (1, 1)}
@@ -69,7 +73,7 @@ def _stripes(tiles: DataFrame, with_values: bool) -> DataFrame:
     return owned.select("group", "owner.*", *later).drop("order")
 
 
-def _product(stripes: DataFrame, blocks: int, at_least: int, moments: Moments) -> DataFrame:
+def _summed_cells(stripes: DataFrame, blocks: int, at_least: int, moments: Moments) -> DataFrame:
     """The cells of the product that reach the threshold. Those of a sharded item are judged once merged."""
     sums = list(moments)
 
@@ -110,6 +114,26 @@ def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], mom
     return matched.withColumns(totals).select(*pairs.columns)
 
 
+def _products(sizes: Iterable[int]) -> float:
+    return sum(size**2 / 2 for size in sizes)
+
+
+def _giants(large: DataFrame, products: float, at_least: int) -> dict[int, int]:
+    """Groups to hold back, with their sizes. Being fewer than `at_least`, they make no pair by themselves."""
+    largest = dict(large.orderBy(F.desc("size")).take(min(at_least - 1, MAX_GIANTS)))
+    ordinary = products - _products(largest.values())
+    return {group: size for group, size in largest.items() if _products([size]) > GIANT_WEIGHT * ordinary}
+
+
+def _tiles(members: DataFrame, large: DataFrame, giants: Sequence[int]) -> DataFrame:
+    """Ordinary groups whole, large ones in chunks, and giants not at all."""
+    whole = _whole_groups(lookup(members, large, "group", "left_anti", spread_by="item"))
+    others = large.where(~F.col("group").isin(giants))
+    if others.isEmpty():
+        return whole
+    return stack([whole, _chunked_groups(lookup(members, others, "group", spread_by="item"))])
+
+
 def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int, value: str | None = None) -> DataFrame:
     """(a, b, common) once, in either order, for all items that share `at_least` groups.
 
@@ -119,24 +143,18 @@ def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int,
     values = [F.col(value).cast("double").alias("value")] if value else []
     members = memberships.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"), *values)
     items = members.groupBy("item").count().where(F.col("count") >= at_least)
-    items = items.select("item", F.ceil(F.col("count") / GROUPS_PER_SHARD).alias("shards"))
     members = materialize(lookup(members, items, "item", spread_by="group"))
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    is_large = F.col("size") > CHUNK_SIZE
-    products, large_count = sizes.agg(F.sum(F.col("size") ** 2 / 2), F.count_if(is_large)).first()
-    giants, tiles = {}, [_whole_groups(members)]
-    if large_count:
-        large = materialize(sizes.where(is_large))
-        # Fewer than `at_least` groups cannot make a pair by themselves, so that many can wait until the end.
-        giants = dict(large.orderBy(F.desc("size")).take(min(at_least - 1, MAX_GIANTS)))
-        tiles = [_whole_groups(lookup(members, large, "group", "left_anti", spread_by="item"))]
-        if large_count > len(giants):
-            others = large.where(~F.col("group").isin(*giants))
-            tiles.append(_chunked_groups(lookup(members, others, "group", spread_by="item")))
-
-    blocks = int(max(0, (products or 0) - sum(size**2 / 2 for size in giants.values())) // PRODUCTS_PER_BLOCK) + 1
-    pairs = _product(_stripes(stack(tiles), bool(value)), blocks, at_least - len(giants), moments)
-    if not giants:
-        return pairs
-    return _add_giants(pairs, members, list(giants), moments).where(F.col("common") >= at_least)
+    work = sizes.agg(F.sum(F.col("size") ** 2 / 2), F.sum("size"), F.max("size")).first()
+    products, stripes, largest = (figure or 1 for figure in work)
+    large = materialize(sizes.where(F.col("size") > CHUNK_SIZE)) if largest > CHUNK_SIZE else None
+    giants = {} if large is None else _giants(large, products, at_least)
+    products = max(1, products - _products(giants.values()))
+
+    shards = F.ceil(F.col("count") * (products / stripes / PRODUCTS_PER_SHARD))
+    members = members.withColumn("shards", shards).drop("count")
+    tiles = _whole_groups(members) if large is None else _tiles(members, large, list(giants))
+    blocks = math.ceil(products / PRODUCTS_PER_BLOCK)
+    pairs = _summed_cells(_stripes(tiles, bool(value)), blocks, at_least - len(giants), moments)
+    return _add_giants(pairs, members, list(giants), moments).where(F.col("common") >= at_least) if giants else pairs

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.session import for_each, overridden
+from reelmart.session import for_each, is_local, overridden
 from reelmart.sources.files import Folder
 from reelmart.sources.scratch import scratch_scope
 from reelmart.streaming.tables import Merge, StreamTable, keeping_all
@@ -57,10 +57,10 @@ class StreamJob(ABC):
             self.start(*streams).awaitTermination()
 
     def _defaults(self) -> dict[str, str]:
-        """State stores and file listings are not sized adaptively; unless set, they follow the cluster's size."""
+        """State stores and file listings are not sized adaptively, and Spark's defaults suit only a cluster."""
         cores = str(self.spark.sparkContext.defaultParallelism)
         sized = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-        return {key: self.spark.conf.get(key, cores) for key in sized}
+        return {key: self.spark.conf.get(key, cores) for key in sized} if is_local(self.spark) else {}
 
 
 def deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:

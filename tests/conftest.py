@@ -8,16 +8,7 @@ from pyspark.sql import SparkSession
 from reelmart.session import build_session, overridden
 from reelmart.sources.database import Database, embedded_database
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
-
-DATASETS = ("small", "awkward", "empty")
-
-# Makes small tables take the paths of large ones: salted joins, and orders cut into several slices.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-}
+from tests.support import AS_IF_LARGE, DATASETS, write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,7 @@ import pyarrow as pa
 import pytest
 
 from reelmart.registry import Query, all_queries
-from tests.conftest import AS_IF_LARGE, DATASETS
-from tests.support import arrow_rows, assert_same_rows, duckdb_rows
+from tests.support import AS_IF_LARGE, DATASETS, arrow_rows, assert_same_rows, duckdb_rows
 
 
 def _statement(query: Query) -> str | None:

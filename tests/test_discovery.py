@@ -31,12 +31,21 @@ def test_rating_graph_components(spark, larger_dataset):
 @pytest.mark.parametrize("name", ["similar_movies", "movie_score_correlation", "liked_together_rules"])
 def test_very_active_users_count_in_full(spark, small, monkeypatch, name):
     monkeypatch.setattr(cooccurrence, "CHUNK_SIZE", 5)
-    monkeypatch.setattr(cooccurrence, "GROUPS_PER_SHARD", 30)
+    monkeypatch.setattr(cooccurrence, "GIANT_WEIGHT", 0)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHARD", 100)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 500)
     expected = duckdb_rows(getattr(sql, name.upper()), small)
     assert expected
     assert_same_rows(getattr(queries, name)(spark, small), expected)
 
 
+def test_a_user_who_rated_a_whole_large_catalog_is_not_multiplied_out(spark, tmp_path):
+    """Twenty billion pairs for this one user would never finish."""
+    ratings = [(0, movie, 3) for movie in range(200_000)] + [(1, 7, 3), (1, 8, 3), (2, 8, 3)]
+    similar = queries.similar_movies(spark, _with_ratings(tmp_path, ratings))
+    assert_same_rows(similar, [(7, 1, 8, 2, 2 / 3), (8, 1, 7, 2, 2 / 3)])
+
+
 def _similar_accounts(dataset):
     sets = defaultdict(set)
     for user, movie in _links(dataset):

@@ -75,7 +75,8 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark, as_if_lar
 @pytest.mark.parametrize("at_least", [1, 2, 5])
 def test_shared_groups_stay_exact_with_giants_chunks_and_shards(spark, as_if_large, monkeypatch, at_least):
     monkeypatch.setattr(cooccurrence, "CHUNK_SIZE", 6)
-    monkeypatch.setattr(cooccurrence, "GROUPS_PER_SHARD", 8)
+    monkeypatch.setattr(cooccurrence, "GIANT_WEIGHT", 0)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHARD", 30)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 200)
     random = Random(at_least)
     sizes = [30, 25, 20, *[4] * 40]
