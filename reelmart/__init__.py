@@ -1,3 +1,10 @@
 """Movie-rating analytics on Spark: a CSV lake, a checked warehouse, marts, streams and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run inside tasks travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

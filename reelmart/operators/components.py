@@ -15,6 +15,17 @@ from reelmart.sources.scratch import materialize
 BATCHES_AT_ONCE = 100
 
 
+def join_trees(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Union-find over arrays: each node's lowest connected node, once the edges in the (2, n) `ends` are added."""
+    ends = roots[ends]
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with its `leader`: the node with the lowest hash that some task found connected to it."""
 
@@ -22,12 +33,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         while portion := list(islice(batches, BATCHES_AT_ONCE)):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(portion).columns)
             hashes, first, ends = np.unique(np.append(hash_a, hash_b), return_index=True, return_inverse=True)
-            nodes, ends, roots = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(hashes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-                ends = roots[ends]
+            nodes, roots = np.append(a, b)[first], join_trees(np.arange(len(hashes)), ends.reshape(2, -1))
             yield pa.record_batch({"node": nodes, "leader": nodes[roots], "priority": hashes[roots]})
 
     hashed = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))

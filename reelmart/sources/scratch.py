@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.session import is_local
 from reelmart.sources.files import Folder, fresh_name
@@ -61,3 +62,8 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     location = new_folder(spark, "table")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def with_row_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Tell rows apart, even equal ones, by a unique integer column. They are stored, so a key never changes."""
+    return materialize(rows.withColumn(key, F.monotonically_increasing_id()))
