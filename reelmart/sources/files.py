@@ -3,9 +3,11 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -89,6 +91,20 @@ class Folder:
             stream.write(bytearray(json.dumps(content).encode()))
         self.move(draft, "/".join(names))
 
+    def write_numbered_note(self, content: Any, number: int, *names: str) -> None:
+        """Add an entry to a log. Of two writers with the same number, one fails."""
+        self.write_note(content, *names, f"{number:09d}.json")
+
+    def latest_note(self, *names: str) -> tuple[int, Any]:
+        """The number and the content of a log's last entry, or 0 and None. Numbers count from 1 without gaps."""
+
+        def absent(number: int) -> bool:
+            return not self.exists(*names, f"{number:09d}.json")
+
+        beyond = next(filter(absent, (1 << power for power in count())))
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
+        return number, self.read_note(*names, f"{number:09d}.json") if number else None
+
     def move(self, source: str, target: str) -> None:
         """Put a finished file or folder in its place, which must be free."""
         self._system.mkdirs(self._resolve(target).getParent())
