@@ -6,11 +6,10 @@ and `benchmark` (item_id, text), each as `<name>.parquet`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.llm.crf import Tagger
 from reelmart.llm.labels import binary_labels, in_fold
 from reelmart.llm.quality_classifier import Discriminant, fit_discriminant
 from reelmart.llm.span_labels import spans_from_labels
-from reelmart.llm.toxicity import fit_toxicity
+from reelmart.llm.toxicity import ToxicityModel, fit_toxicity
 from reelmart.operators.sizing import spread
 
 # The number of folds, and the one that each model never learns from.
@@ -29,7 +28,7 @@ def training_labels(spark: SparkSession, data_dir: str, column: str, holdout: tu
     return binary_labels(read_table(spark, data_dir, "labels").where(~in_fold(*holdout)), column)
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> Tagger:
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     labels = training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT)
     return fit_toxicity(spans_from_labels(read_documents(spark, data_dir), labels))
 

@@ -12,6 +12,7 @@ from reelmart.llm.batches import list_runs, owners, struct_of
 from reelmart.llm.chains import Chain
 from reelmart.llm.words import Characters, Kind, mixed
 
+SPANS = "array<struct<start:bigint,end:bigint>>"
 # The beginnings of a word are features too, so that inflected forms share their evidence.
 STEM_LENGTHS = (4, 5, 6, 7)
 L2_PENALTY = 0.05
@@ -100,7 +101,7 @@ def _without_boundaries(values: np.ndarray, words: Words) -> np.ndarray:
     return values[np.arange(len(words.text_of)) + words.text_of]
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """The minimum of a strictly convex, positive function by L-BFGS with backtracking."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
@@ -145,4 +146,4 @@ def fit_tagger(words: Words, tags: np.ndarray, l2_penalty: float = L2_PENALTY) -
         loss = chain.log_scales().sum() - observed @ parameters + l2_penalty * (parameters @ parameters) / 2
         return loss, expected - observed + l2_penalty * parameters
 
-    return tagger(_minimise(objective, np.zeros(len(observed))))
+    return tagger(minimise(objective, np.zeros(len(observed))))

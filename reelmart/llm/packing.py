@@ -72,7 +72,7 @@ def best_two_fit(histogram: dict[int, int], capacity: int) -> Iterator[tuple[Cou
     A bin is filled greedily. If it holds several pieces, its smallest is then put back in exchange for the two
     unpacked ones that fill the widened gap best, provided that they fill it better.
     """
-    if not all(0 < length <= capacity for length in histogram):
+    if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"pieces must have lengths from 1 to {capacity}")
     unpacked = np.zeros(capacity + 1, np.int64)
     unpacked[list(histogram)] = list(histogram.values())

@@ -17,7 +17,7 @@ from reelmart.sources.files import writer
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
-SHOUTED_WORD = r"\p{Lu}{2,}+(?!\p{L})"
+SHOUTED_WORD = r"\p{Lu}\p{Lu}(?!\p{L})"
 REPEAT_WINDOW = 8
 
 
@@ -97,7 +97,8 @@ def measure(documents: DataFrame) -> DataFrame:
 
     n_words: runs between ASCII white space; word_chars: their code points; n_symbols: characters of `SYMBOL`;
     n_lines: lines with a word; n_dup_lines: those equal to an earlier one; n_repeat_words: words in an 8-word window
-    that occurs twice or more; n_shouted_words: runs of capitals that end a word; n_stutters: words equal to the last.
+    that occurs twice or more; n_shouted_words: runs of letters that end in two capitals; n_stutters: words equal
+    to the one before.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parsed = with_computed(

@@ -38,7 +38,7 @@ def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and offending offsets. A fifth of the labels is held out."""
-    scored = score_toxicity(read_documents(spark, data_dir), corpus.toxicity_tagger(spark, data_dir))
+    scored = score_toxicity(read_documents(spark, data_dir), corpus.toxicity_model(spark, data_dir))
     return scored.select(*_verdict(corpus.TOXICITY_HOLDOUT), "n_words", "expected_toxic_words", "spans")
 
 

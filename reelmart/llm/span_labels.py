@@ -1,6 +1,6 @@
 """Labelled spans from labelled documents, for corpora in which nobody marked the offending words.
 
-A cue is a word or stem that occurs almost only in flagged documents, and in too many of them to be chance.
+A cue is a word or stem that occurs almost only in flagged documents, and too often to be chance.
 In a flagged document the words with a cue are labelled; all other words are not. No word list is built in.
 """
 
@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.ratings import summed
 from reelmart.llm.batches import doc_id, per_portion, portions, whole_text
-from reelmart.llm.crf import Words
+from reelmart.llm.crf import SPANS, Words
 from reelmart.llm.words import phrase_hashes
 from reelmart.operators.frames import stack
 from reelmart.operators.joins import lookup
@@ -21,11 +22,14 @@ from reelmart.sources.scratch import materialize, with_row_keys
 # At most this many labelled ids are used, of unflagged and of flagged documents, chosen by a hash of the id.
 MAX_LABELS = (20_000, 4_000)
 MAX_CUES = 50_000
-MIN_PRECISION = 0.9
+# A cue is in this many flagged documents at least, and in fewer unflagged ones, and has this share of its uses there.
+MIN_FLAGGED, MIN_PRECISION = 3, 0.85
 # A log-likelihood ratio that chance reaches less than once in 20,000 words.
 MIN_EVIDENCE = 10.0
 
 _PHRASE_WORDS, _SKETCH_SIZE, _MIN_NEW_SHARE = 3, 16, 0.7
+# A use of a cue is one of the different words that have it, in one document.
+_COUNTS = ("uses", "flagged_uses", "documents", "flagged_documents")
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_labels: tuple[int, int]) -> DataFrame:
@@ -39,52 +43,59 @@ def _sample(documents: DataFrame, labels: DataFrame, max_labels: tuple[int, int]
 def _sketches(texts: pa.Array) -> pa.Array:
     """The smallest hashes of each text's phrases, or of its words if it has no phrase."""
     words = Words(texts)
-    phrases, text_of = phrase_hashes(words.hashes, words.text_of, _PHRASE_WORDS)
-    by_text = zip(np.split(phrases, np.searchsorted(text_of, np.arange(1, len(texts)))), np.split(words.hashes, words.offsets[1:-1]))
-    smallest = [np.unique(own if len(own) else single)[:_SKETCH_SIZE].view(np.int64) for own, single in by_text]
-    return pa.array(smallest, pa.list_(pa.int64()))
+    hashes, text_of = phrase_hashes(words.hashes, words.text_of, _PHRASE_WORDS)
+    phrases = np.split(hashes, np.searchsorted(text_of, np.arange(1, len(texts))))
+    content = (own if len(own) else single for own, single in zip(phrases, np.split(words.hashes, words.offsets[1:])))
+    return pa.array([np.unique(part)[:_SKETCH_SIZE].view(np.int64) for part in content], pa.list_(pa.int64()))
 
 
 def _originals(sample: DataFrame) -> DataFrame:
     """The examples that are mostly new within their class. Else every rare word of a much-copied text is a cue."""
-    sketched = sample.select("label", "doc_id", "row", per_portion(_sketches, F.col("text"), "array<bigint>").alias("sketch"))
-    phrases = sketched.select("label", F.struct("doc_id", "row", F.size("sketch").alias("size")).alias("owner"), F.explode("sketch"))
-    firsts = phrases.groupBy("label", "col").agg(F.min("owner").alias("owner")).groupBy("owner").count()
+    sketched = sample.withColumn("sketch", per_portion(_sketches, F.col("text"), "array<bigint>"))
+    phrases = sketched.selectExpr("label", "explode(sketch) AS phrase", "(doc_id, row, size(sketch) AS size) AS owner")
+    firsts = phrases.groupBy("label", "phrase").agg(F.min("owner").alias("owner")).groupBy("owner").count()
     mostly_new = firsts.where(F.col("count") >= _MIN_NEW_SHARE * F.col("owner.size")).select("owner.row")
-    return lookup(sample, materialize(mostly_new.hint("rebalance")), "row", "left_semi", spread_by="row")
+    return lookup(sample, materialize(mostly_new), "row", "left_semi", spread_by="row")
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"]):
-            words, labels = Words(batch["text"][part]), batch["label"][part]
+            words = Words(batch["text"][part])
+            _, uses = np.unique(words.hashes + words.text_of.astype(np.uint64), return_index=True)
+            text_of = words.text_of[uses]
+            flagged = batch["label"][part].to_numpy()[text_of] == 1
             for hashes in words.lexical_features():
-                present = pa.table({"cue": hashes.view(np.int64), "text": words.text_of, "label": labels.take(words.text_of)})
-                distinct = present.group_by(present.column_names, use_threads=False).aggregate([])
-                counts = distinct.group_by("cue", use_threads=False).aggregate([("label", "sum"), ("label", "count")])
-                yield from counts.rename_columns({"label_sum": "flagged", "label_count": "documents"}).to_batches()
+                cues, cue_of = np.unique(hashes[uses], return_inverse=True)
+                _, once = np.unique(text_of * len(cues) + cue_of, return_index=True)
+                counted = (cue_of, cue_of[flagged], cue_of[once], cue_of[once][flagged[once]])
+                counts = (np.bincount(chosen, minlength=len(cues)) for chosen in counted)
+                yield pa.record_batch([cues.view(np.int64), *counts], ["cue", *_COUNTS])
 
 
 def _cues(examples: DataFrame) -> np.ndarray:
-    """The hashes of the cues, by a G-test against the share of flagged documents among those of an average word."""
-    partial = examples.select("text", "label").mapInArrow(_document_counts, "cue BIGINT, flagged BIGINT, documents BIGINT")
-    counts = materialize(partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("flagged", "documents"))))
-    (chance,) = counts.agg(F.try_divide(F.sum("flagged"), F.sum("documents"))).first()
+    """The hashes of the cues, by a G-test of their flagged uses against the share that all words have."""
+    schema = ", ".join(f"{name} BIGINT" for name in ("cue", *_COUNTS))
+    partial = examples.select("text", "label").mapInArrow(_count_uses, schema)
+    counts = materialize(partial.groupBy("cue").agg(*summed(*_COUNTS)))
+    uses, flagged_uses, documents, flagged_documents = map(F.col, _COUNTS)
+    (chance,) = counts.agg(F.try_divide(F.sum(flagged_uses), F.sum(uses))).first()
     if chance in (None, 0, 1):
         return np.empty(0, np.uint64)
-    flagged, documents = F.col("flagged"), F.col("documents")
     evidence = sum(
-        F.when(observed > 0, observed * F.log(observed / (documents * share))).otherwise(0)
-        for observed, share in ((flagged, chance), (documents - flagged, 1 - chance))
+        F.when(observed > 0, observed * F.log(observed / (uses * share))).otherwise(0)
+        for observed, share in ((flagged_uses, chance), (uses - flagged_uses, 1 - chance))
     )
-    cues = counts.where((flagged >= max(MIN_PRECISION, chance) * documents) & (evidence >= MIN_EVIDENCE))
+    widespread = (flagged_documents >= MIN_FLAGGED) & (2 * flagged_documents > documents)
+    cues = counts.where(widespread & (flagged_uses >= max(chance, MIN_PRECISION) * uses) & (evidence >= MIN_EVIDENCE))
     return cues.orderBy(evidence.desc(), "cue").limit(MAX_CUES).toArrow()["cue"].to_numpy().view(np.uint64)
 
 
 def spans_from_labels(documents: DataFrame, labels: DataFrame, max_labels: tuple[int, int] = MAX_LABELS) -> DataFrame:
     """Training examples (text, spans) from a sample of at most `max_labels` of the (doc_id, label) of each class.
 
-    Near copies count once. Without examples of both classes there are no cues, and so no spans.
+    Near copies count once, and a flagged document without any cue is left out, as nobody knows what offends in it.
+    Without examples of both classes there are no cues.
     """
     examples = _originals(_sample(documents, labels, max_labels))
     cues = _cues(examples)
@@ -93,5 +104,5 @@ def spans_from_labels(documents: DataFrame, labels: DataFrame, max_labels: tuple
         words = Words(texts)
         return words.spans(np.isin(words.lexical_features(), cues).any(axis=0))
 
-    flagged_text = F.when(F.col("label") == 1, F.col("text")).otherwise("")
-    return examples.select("text", per_portion(cued_spans, flagged_text, "array<struct<start:bigint,end:bigint>>").alias("spans"))
+    marked = examples.withColumn("spans", per_portion(cued_spans, F.expr("IF(label = 1, text, '')"), SPANS))
+    return materialize(marked).where("label = 0 OR size(spans) > 0").select("text", "spans")

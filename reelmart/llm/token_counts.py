@@ -71,34 +71,33 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._folder = spark, Folder(spark, location)
 
-    def _log(self) -> list[tuple[str, str]]:
-        """The name of each commit's file and its batch id, oldest first."""
-        names = sorted(file.path.rpartition("/")[2] for file in self._folder.data_files("log"))
-        return [(name, bytes.fromhex(name.partition("-")[2]).decode()) for name in names]
+    def _latest(self) -> tuple[list[str], str | None]:
+        """The ids of all committed batches, and the folder of the totals after them."""
+        return self._folder.latest_note("log")[1] or ([], None)
 
-    def batches(self) -> list[str]:
-        return [batch_id for _, batch_id in self._log()]
-
-    def _read(self, table: str) -> DataFrame:
+    def _read(self, table: str | None) -> DataFrame:
+        if table is None:
+            return no_rows(self._spark, TOTALS)
         return self._spark.read.schema(TOTALS).parquet(self._folder.path(table))
 
-    def _totals_after(self, log: list[tuple[str, str]]) -> DataFrame:
-        return self._read(self._folder.read_note("log", log[-1][0])) if log else no_rows(self._spark, TOTALS)
+    def batches(self) -> list[str]:
+        """The ids of the committed batches, oldest first."""
+        return self._latest()[0]
 
     def totals(self) -> DataFrame:
         """One row for each source, language and tokenizer version that has documents; NULL is a value of its own."""
-        return self._totals_after(self._log())
+        return self._read(self._latest()[1])
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Add a batch of changes whole or not at all. If this id was committed before, do nothing and return False."""
-        log = self._log()
-        if any(batch_id == known for _, known in log):
+        batches, before = self._latest()
+        if batch_id in batches:
             return False
-        table = fresh_name("totals")
-        writer(_summed(self._totals_after(log).unionByName(changes))).parquet(self._folder.path(table))
-        if impossible := self._read(table).where("n_documents <= 0 OR n_tokens < 0 OR n_bytes < 0").first():
+        after = fresh_name("totals")
+        writer(_summed(self._read(before).unionByName(changes))).parquet(self._folder.path(after))
+        if impossible := self._read(after).where("n_documents <= 0 OR n_tokens < 0 OR n_bytes < 0").first():
             raise InconsistentBatch(f"batch {batch_id!r} would leave {impossible.asDict()}")
-        self._folder.write_note(table, "log", f"{len(log):012d}-{batch_id.encode().hex()}")
+        self._folder.write_numbered_note(([*batches, batch_id], after), len(batches) + 1, "log")
         return True
 
     def subtotals(self) -> DataFrame:

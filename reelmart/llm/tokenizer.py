@@ -65,6 +65,10 @@ class Tokenizer:
         self.size = tokenizers.Tokenizer.from_str(self._definition).get_vocab_size()
         self.version = f"{path.stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
 
+    def __getstate__(self) -> dict:
+        """Each process builds its own encoders."""
+        return {name: value for name, value in vars(self).items() if name not in ("_general", "_encode_word")}
+
     @cached_property
     def _general(self) -> tokenizers.Tokenizer:
         tokenizer = tokenizers.Tokenizer.from_str(self._definition)

@@ -1,27 +1,39 @@
 """Toxic spans and toxicity scores of whole documents by a linear-chain conditional random field.
 
-The tagger learns from texts with marked spans. Where only whole documents are labelled, `span_labels` derives them.
+The model learns from texts with marked spans. Where only whole documents are labelled, `span_labels` derives them.
+A document's score comes from the few highest marginal probabilities of its words, so a long text neither dilutes
+an insult nor adds up to one. How much a lone toxic word weighs against several is learnt from the same examples.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id, list_runs, per_portion, portions, share, struct_of, whole_text
-from reelmart.llm.crf import Tagger, Words, fit_tagger
+from reelmart.llm.batches import doc_id, list_runs, per_portion, portions, share, struct_of, sum_over, whole_text
+from reelmart.llm.crf import SPANS, Tagger, Words, fit_tagger, minimise
 from reelmart.sources.scratch import materialize
 
 PASSAGE_WORDS = 32
 # The tagger is fitted on about this much text with a span, and as much without.
 MAX_TRAINING_BYTES = 2 << 20
+# The bias of a document's log odds and the weights of its highest marginals, until examples say otherwise:
+# a document is toxic if one of its words more likely is than not.
+PRIOR_WEIGHTS = (-4.0, 8.0, 0.0, 0.0)
 
-_FINDINGS = "struct<score:double,n_words:bigint,expected_toxic_words:double,spans:array<struct<start:bigint,end:bigint>>>"
+_PEAKS, _LEVELS = len(PRIOR_WEIGHTS) - 1, 21
 _DRAWS = 1 << 40
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    tagger: Tagger
+    document_weights: np.ndarray
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Examples cut into passages of a few words, each with the tags of its words."""
     for batch in batches:
@@ -34,46 +46,87 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"text": passages, "tags": list_runs(words.within(batch["spans"][part]), cuts)})
 
 
-def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYTES) -> Tagger:
+def _fit_on_passages(examples: DataFrame, max_bytes: int) -> Tagger:
+    passages = materialize(examples.mapInArrow(_passages, "text STRING, tags ARRAY<BOOLEAN>"))
+    has_span = F.array_contains("tags", True)
+    sizes = dict(passages.groupBy(has_span).agg(F.sum(F.octet_length("text"))).collect())
+    rate = max_bytes / F.when(has_span, sizes.get(True, 1)).otherwise(sizes.get(False, 1))
+    drawn = passages.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < rate * _DRAWS).distinct()
+    texts, tags = (column.combine_chunks() for column in drawn.toArrow().sort_by("text").columns)
+    return fit_tagger(Words(texts), tags.flatten().to_numpy(zero_copy_only=False))
+
+
+def _highest(marginals: np.ndarray, words: Words) -> np.ndarray:
+    """A (peaks, texts) array of each text's highest marginals, with 0 where it has too few words."""
+    peaks, left = np.zeros((_PEAKS, len(words.offsets) - 1)), marginals.clip(0, 1)
+    for peak in peaks:
+        np.maximum.at(peak, words.text_of, left)
+        tied = np.flatnonzero(left == peak[words.text_of])
+        left[tied[np.diff(words.text_of[tied], prepend=-1) > 0]] = 0
+    return peaks
+
+
+def _fit_document_weights(examples: DataFrame, tagger: Tagger) -> np.ndarray:
+    """Logistic regression of having a span on the highest marginals, from a histogram of fixed size."""
+    shared, shape = share(examples.sparkSession, tagger), (2, *[_LEVELS] * _PEAKS)
+
+    def histogram(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(shape)
+        for part in portions(batch["text"]):
+            words, has_span = Words(batch["text"][part]), batch["spans"][part].value_lengths().to_numpy().clip(0, 1)
+            levels = np.rint(_highest(shared.value.marginals(words), words) * (_LEVELS - 1)).astype(int)
+            np.add.at(counts, (has_span, *levels), 1)
+        return counts.ravel()
+
+    counts = sum_over(examples, histogram, np.prod(shape))
+    label, *levels = np.indices(shape).reshape(len(shape), -1)
+    signed = np.vstack([np.ones(len(label)), np.array(levels) / (_LEVELS - 1)]) * (2 * label - 1)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        losses, moved = np.logaddexp(0, -weights @ signed), weights - PRIOR_WEIGHTS
+        return counts @ losses + moved @ moved / 2, signed @ (counts * np.expm1(-losses)) + moved
+
+    return minimise(objective, np.array(PRIOR_WEIGHTS))
+
+
+def fit_toxicity(examples: DataFrame, max_training_bytes: int = MAX_TRAINING_BYTES) -> ToxicityModel:
     """Fit on examples (text, spans), whose spans are half-open (start, end) offsets in characters.
 
-    Passages are drawn by a hash of their text, at the rate that gives `max_training_bytes` of those with a span
-    and of those without. NULL spans mark nothing, and a tagger that saw no span finds none.
+    The tagger's passages are drawn by a hash of their text, at the rate that gives `max_training_bytes` of those
+    with a span and of those without. NULL spans mark nothing, and a model that saw no span finds none.
     """
-    spans = F.filter("spans", lambda span: span["start"] < span["end"]).alias("spans")
-    passages = materialize(examples.select(whole_text(), spans).mapInArrow(_passages, "text STRING, tags ARRAY<BOOLEAN>"))
-    has_span = F.array_contains("tags", True)
-    sizes = dict(passages.groupBy(has_span).agg(F.sum(F.octet_length("text"))).collect())
-    rate = max_training_bytes / F.when(has_span, sizes.get(True, 1)).otherwise(sizes.get(False, 1))
-    drawn = passages.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < rate * _DRAWS).distinct().toArrow().sort_by("text")
-    tags = drawn["tags"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return fit_tagger(Words(drawn["text"].combine_chunks()), tags)
+    spans = F.filter(F.coalesce("spans", F.array()), lambda span: span["start"] < span["end"])
+    examples = examples.select(whole_text(), spans.alias("spans"))
+    tagger = _fit_on_passages(examples, max_training_bytes)
+    return ToxicityModel(tagger, _fit_document_weights(examples, tagger))
 
 
-def _findings(documents: DataFrame, tagger: Tagger) -> Column:
-    shared = share(documents.sparkSession, tagger)
+def _findings(documents: DataFrame, model: ToxicityModel) -> Column:
+    shared, (bias, *weights) = share(documents.sparkSession, model.tagger), model.document_weights
 
     def tag(texts: pa.Array) -> pa.Array:
-        words, score = Words(texts), np.zeros(len(texts))
+        words = Words(texts)
         marginals = shared.value.marginals(words)
-        np.maximum.at(score, words.text_of, marginals.clip(0, 1))
-        expected = np.bincount(words.text_of, marginals, len(texts)).astype(float)
-        spans = words.spans(marginals >= 0.5)
-        return struct_of(score=score, n_words=np.diff(words.offsets), expected_toxic_words=expected, spans=spans)
+        return struct_of(
+            score=np.exp(-np.logaddexp(0, -bias - weights @ _highest(marginals, words))),
+            n_words=np.diff(words.offsets),
+            expected_toxic_words=np.bincount(words.text_of, marginals, len(texts)).astype(float),
+            spans=words.spans(marginals >= 0.5),
+        )
 
-    return per_portion(tag, whole_text(), _FINDINGS)
+    fields = f"struct<score:double,n_words:bigint,expected_toxic_words:double,spans:{SPANS}>"
+    return per_portion(tag, whole_text(), fields)
 
 
-def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: doc_id, `score`, `n_words`, `expected_toxic_words` and `spans`, in one scan without a shuffle.
 
-    The score is the highest marginal probability of any word, so a long text neither dilutes an insult nor adds
-    up to one. Spans are the (start, end) character offsets of the runs of words that are more likely toxic than
-    not. A text without words, or NULL, scores 0.
+    Spans are the (start, end) character offsets of the runs of words that are more likely toxic than not.
+    A text without words, or NULL, has no span and the score of a wholly harmless text.
     """
-    return documents.select(doc_id(), _findings(documents, tagger).alias("found")).select("doc_id", "found.*")
+    return documents.select(doc_id(), _findings(documents, model).alias("found")).select("doc_id", "found.*")
 
 
-def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold."""
-    return documents.where(_findings(documents, tagger)["score"] < threshold)
+    return documents.where(_findings(documents, model)["score"] < threshold)
