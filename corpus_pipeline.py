@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import quality_discriminant, read_documents, read_table, toxicity_tagger
+from reelmart.llm.corpus import quality_discriminant, read_documents, read_table, toxicity_model
 from reelmart.llm.decontamination import benchmark_windows, drop_contaminated
 from reelmart.llm.packing import pack_documents
 from reelmart.llm.quality_classifier import drop_low_quality, measure_documents
@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which the tagger finds no toxic span."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
