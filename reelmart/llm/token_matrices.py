@@ -19,6 +19,12 @@ from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.sources.files import writer
 
 POOL_TOKENS = 1 << 24
+# A row is large and unique. Small row groups bound the memory of the writer and of every reader.
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.enable.dictionary": False,
+}
 
 MATRIX = pa.schema(
     {
@@ -153,5 +159,5 @@ def token_matrices(
 def write_token_matrices(matrices: DataFrame, location: str) -> DataFrame:
     """Write matrices to a new Parquet folder, each under a unique `matrix_id`, and return the stored table."""
     numbered = matrices.select(F.monotonically_increasing_id().alias("matrix_id"), "*")
-    writer(numbered).option("parquet.enable.dictionary", "false").parquet(location)
+    writer(numbered).options(**_PARQUET_OPTIONS).parquet(location)
     return matrices.sparkSession.read.schema(numbered.schema).parquet(location)

@@ -5,7 +5,7 @@ import json
 import os
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +17,10 @@ import tokenizers
 from reelmart.llm.batches import binary_runs, flat_bytes, offsets_of, owners, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1 << 18
+# A process remembers the ids of this many bytes of the words that it saw last.
+REMEMBERED_BYTES = 3 << 20
 # Texts are encoded in portions of this size. The larger a portion, the more of its words are repeats.
-TOKENIZED_BYTES = 6 << 20
+TOKENIZED_BYTES = 4 << 20
 # Merging by rank takes quadratic time in the length of a word, so longer words go to `tokenizers`.
 LONG_WORD = 1024
 # How byte-level BPE tokenizers split a text before merging.
@@ -28,6 +29,13 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _MAY_START_WHITE_SPACE = np.isin(range(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end, whether it is a space that is certainly not followed by more white space."""
+    starts, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]]]] = True
+    return starts
+
+
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The ids by their bytes, if this is a plain byte-level BPE whose ids follow the order of its merges."""
     model, split = definition["model"], definition.get("pre_tokenizer") or {}
@@ -50,11 +58,53 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
 
 
+class _WordEncoder:
+    """Byte-level BPE by distinct words. No token crosses the space before a word, so texts may be cut there."""
+
+    def __init__(self, ranks: dict[bytes, int], encode_text: Callable[[str], bytes]):
+        self._by_rank = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encode_text = encode_text
+        self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Short words that start at a cut are encoded as one text, and told apart by the lengths of their tokens."""
+        data, offsets = flat_bytes(words)
+        joinable = _word_starts(data)[offsets[:-1]] & np.isin(np.diff(offsets), range(2, LONG_WORD))
+        joined, edges = flat_bytes(words.filter(joinable))
+        ids = self._by_rank.encode_to_numpy(str(joined, "utf-8"), disallowed_special=())
+        together = binary_runs(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
+        singly = [self._encode_text(word.decode()) for word in words.filter(~joinable).to_pylist()]
+        order = np.where(joinable, np.cumsum(joinable), len(together) + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([together, pa.array(singly, pa.binary())]).take(order)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of these words, followed by those of the other remembered words from the latest on."""
+        merged = pc.dictionary_encode(pa.concat_arrays([words, self._known_words]))
+        source = np.full(len(merged.dictionary), -1)
+        source[merged.indices[len(words) :].to_numpy()] = np.arange(len(self._known_words))
+        new = np.flatnonzero(source < 0)
+        source[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(words.take(new))]).take(source)
+        latest = np.searchsorted(flat_bytes(merged.dictionary)[1][1:], REMEMBERED_BYTES)
+        self._known_words, self._known_ids = merged.dictionary[:latest], ids[:latest]
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The ids of each word as one binary value, and each text's offset among the words."""
+        data, offsets = flat_bytes(texts)
+        cut_here = _word_starts(data)
+        cut_here[offsets] = True
+        cuts = np.flatnonzero(cut_here)
+        words = pc.dictionary_encode(binary_runs(data, cuts))
+        return self._encode_distinct(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets)
+
+
 class Tokenizer:
     """Gives the ids that the `tokenizers` library gives for a JSON file, without special tokens.
 
-    The spelling of a special token inside a text is ordinary text. No token of a byte-level BPE crosses the
-    space before a word, so with those each distinct word is encoded once, which is about ten times as fast.
+    The spelling of a special token inside a text is ordinary text. With a byte-level BPE, each distinct word
+    is encoded once, which is over ten times as fast.
     The file is read where the job is submitted; it defaults to `byte_bpe_50k.json` in `$TOKENIZER_DIR`.
     """
 
@@ -67,7 +117,7 @@ class Tokenizer:
 
     def __getstate__(self) -> dict:
         """Each process builds its own encoders."""
-        return {name: value for name, value in vars(self).items() if name not in ("_general", "_encode_word")}
+        return {name: value for name, value in vars(self).items() if name not in ("_general", "_by_words")}
 
     @cached_property
     def _general(self) -> tokenizers.Tokenizer:
@@ -81,31 +131,13 @@ class Tokenizer:
         return array("I", self._general.encode(text, add_special_tokens=False).ids).tobytes()
 
     @cached_property
-    def _encode_word(self) -> Callable[[bytes], bytes]:
-        by_rank = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-
-        @lru_cache(CACHED_WORDS)
-        def encode_word(word: bytes) -> bytes:
-            if len(word) > LONG_WORD:
-                return self._encode_text(word.decode())
-            return array("I", by_rank.encode_ordinary(word.decode())).tobytes()
-
-        return encode_word
-
-    def _encoded_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, offsets = flat_bytes(texts)
-        cut_here = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cut_here[spaces[~_MAY_START_WHITE_SPACE[data[spaces + 1]]]] = cut_here[offsets] = True
-        cuts = np.flatnonzero(cut_here)
-        words = pc.dictionary_encode(binary_runs(data, cuts))
-        distinct = list(map(self._encode_word, words.dictionary.to_numpy(zero_copy_only=False)))
-        return pa.array(distinct, pa.large_binary()).take(words.indices), np.searchsorted(cuts, offsets)
+    def _by_words(self) -> _WordEncoder:
+        return _WordEncoder(self._ranks, self._encode_text)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and each text's offset in it."""
         if self._ranks:
-            parts, first_parts = self._encoded_words(texts)
+            parts, first_parts = self._by_words.encode(texts)
         else:
             parts = pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.large_binary())
             first_parts = np.arange(len(texts) + 1)
