@@ -13,18 +13,21 @@ NUMBER_TYPE = "decimal(38,20)"
 
 _PLAIN_DIGITS = r"\A[0-9]{1,18}+\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-# Zero times any power of ten, or an exponent of -1000 or less: the cast would fail or take minutes.
-_VANISHING = r"\A[+-]?+[0.]++[eE]|[eE]-0*+[0-9]{4}"
-# Digits beyond the nineteenth place shrink to one that is not zero, so that the cast is exact:
-# 5.000...01 stays above 5, and 0.999...9 stays below 1.
-_LONG_FRACTION = r"(\.[0-9]{19})0*+([1-9])[0-9]*+\z"
+_ALL_BUT_SIGNIFICANT_DIGITS = r"(?s)\A[^1-9eE]++|[eE].*+|[^0-9]"
+# Of the digits beyond the nineteenth place only one that is not zero stays. The cast is then exact, and the value
+# lies on the same side of every shorter number: 5.000...01 stays above 5, 0.999...9 below 1, and -1e-30 below 0.
+_KEPT_DIGITS = r"\A([0-9]{38})0*+([1-9]?)[0-9]*+"
 
 
 def _unusual_number(text: Column) -> Column:
-    literal = trim(text)
-    shortened = F.regexp_replace(literal, _LONG_FRACTION, "$1$2")
-    readable = F.when(literal.rlike(_VANISHING), "0").otherwise(shortened)
-    return F.when(literal.rlike(_NUMBER), readable).try_cast(NUMBER_TYPE)
+    """Line the significant digits up with nineteen places before the point, whatever the exponent is."""
+    digits = F.regexp_replace(text, _ALL_BUT_SIGNIFICANT_DIGITS, "")
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*+)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE]([-+0-9]++)", 1).try_cast("double"))
+    zeros = F.least(F.greatest(19 + decimals - F.length(digits) - exponent, F.lit(0)), F.lit(38)).cast("int")
+    aligned = F.regexp_replace(F.concat(F.repeat(F.lit("0"), zeros), digits), _KEPT_DIGITS, "$1$2")
+    spelt = F.concat(F.when(text.rlike(r"\A[^eE-]*+-"), "-0.").otherwise("0."), aligned, F.lit("e19"))
+    return F.when(trim(text).rlike(_NUMBER), spelt).try_cast(NUMBER_TYPE)
 
 
 def _number_as(text: Column | str, kind: str) -> Column:
