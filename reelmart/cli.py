@@ -7,37 +7,53 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import ConstraintViolation, require_none, violations
 from reelmart.plans.etl import bulk, cleaning, external, incremental
+from reelmart.plans.etl.recovery import recover_rejected_ratings
 from reelmart.plans.etl.refresh import LoadRefused, refresh_warehouse
 from reelmart.plans.ingest import jobs
 from reelmart.plans.listings.catalog import export_catalog, export_users
 from reelmart.plans.marts import views
+from reelmart.plans.marts.external import publish_marts
 from reelmart.plans.marts.report import SECTIONS, Report
 from reelmart.registry import all_queries
 from reelmart.schemas import DATASET, TABLES
-from reelmart.session import build_session
+from reelmart.session import build_session, for_each
 from reelmart.sources.database import configured_database
 from reelmart.sources.drops import read_drops
-from reelmart.sources.lake import Lake
+from reelmart.sources.exports import ResultExport
+from reelmart.sources.files import Folder
+from reelmart.sources.lake import DeliveryChanged, Lake
+from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.loading import RatingIntake
+from reelmart.streaming.loading import Intake, RatingIntake, UserIntake
 
-SHOWN_ROWS = 20
+
+def _print_records(rows: DataFrame) -> None:
+    """Every row as one line of JSON with its whole values. The rows arrive one partition at a time."""
+    for (record,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(record)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(SHOWN_ROWS, truncate=60)
+        _print_records(rows)
+
+
+def _require_free_output(spark: SparkSession, options: Namespace) -> None:
+    """Fail before a job changes anything, or its answers would be lost."""
+    if options.output and Folder(spark, options.output).exists():
+        raise FileExistsError(f"{options.output} exists already")
 
 
 def _show_report(report: Report) -> None:
     for name in SECTIONS:
         print(name)
-        report.section(name).show(truncate=60)
+        report.section(name).show(truncate=False)
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
@@ -63,7 +79,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the cleaned lake into the warehouse: upsert movies, version users, append new ratings."""
     lake, warehouse = _lake(spark, options), _warehouse(spark, options)
     warehouse.create()
-    cleaned = {table: cleaning.Cleaning.of(table, lake.read(table)).stored().loaded() for table in TABLES}
+    cleaned = {table: materialize(cleaning.Cleaning.of(table, lake.read(table)).loaded()) for table in TABLES}
     incremental.upsert("movies", cleaned["movies"], warehouse)
     incremental.merge_user_history(cleaned["users"], warehouse)
     incremental.append_new_ratings(cleaned, warehouse).groupBy("outcome").count().show()
@@ -78,6 +94,7 @@ def bulk_load(spark: SparkSession, options: Namespace) -> None:
 
 def load_drops(spark: SparkSession, options: Namespace) -> None:
     """Append a folder of files named <table>-<number>.csv to the warehouse, each whole or not at all."""
+    _require_free_output(spark, options)
     _deliver(bulk.bulk_load(read_drops(spark, options.drops), _warehouse(spark, options)), options)
 
 
@@ -92,18 +109,36 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL script over the warehouse's tables and marts; by default the analysts' questions."""
+    """Run SQL over the warehouse's tables and marts, by default the analysts' questions, and deliver every row."""
     warehouse = _warehouse(spark, options)
-    views.register_marts(warehouse)
-    script = Path(options.script).read_text(encoding="utf-8") if options.script else views.analysts_script()
-    for answer in views.run_script(warehouse, script):
-        answer.show(SHOWN_ROWS, truncate=60)
+    session = views.session_over(warehouse.tables() | {name: warehouse.table(name) for name in warehouse.table_names()})
+    script = Path(options.script).read_text(encoding="utf-8") if options.script else options.statement
+    results = (answer for answer in views.run_script(session, script or views.stored_script()) if answer.columns)
+    for number, rows in enumerate(results, 1):
+        if options.output:
+            export = ResultExport(spark, options.output if options.statement else f"{options.output}/{number}")
+            export.write(rows)
+            print(export.path())
+        else:
+            _print_records(rows)
 
 
 def export_database(spark: SparkSession, options: Namespace) -> None:
-    """Replace the tables of a JDBC database with the warehouse's, and show its control totals."""
+    """Replace the tables of a JDBC database with the warehouse's, publish the marts there and show control totals."""
     with configured_database(spark, options.url) as database:
         external.load_external_database(_warehouse(spark, options).tables(), database).show()
+        publish_marts(database)
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Add the valid ratings that the last refresh set aside, with new ids and placeholder users and movies."""
+    _require_free_output(spark, options)
+    _deliver(recover_rejected_ratings(_warehouse(spark, options), _lake(spark, options).top_id("ratings")), options)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the delivered files and appended batches of lake tables into one copy each."""
+    for_each(spark, options.table or TABLES, _lake(spark, options).compact)
 
 
 def list_movies(spark: SparkSession, options: Namespace) -> None:
@@ -119,14 +154,24 @@ def list_users(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Decode a Parquet table of request bodies, append the accepted requests to the lake, and answer each."""
+    _require_free_output(spark, options)
     bodies = spark.read.schema(DATASET["request_bodies"]).parquet(options.bodies)
     _deliver(jobs.ingest_request_bodies(bodies, _lake(spark, options)), options)
 
 
+def _watch(spark: SparkSession, options: Namespace, intake: type[Intake], table: str) -> None:
+    requests = spark.readStream.schema(DATASET[table]).parquet(options.landing)
+    intake(spark, options.state, _lake(spark, options)).start(requests, every=options.every).awaitTermination()
+
+
 def watch_ratings(spark: SparkSession, options: Namespace) -> None:
     """Append the rating requests that land in a folder as Parquet files to the lake."""
-    requests = spark.readStream.schema(DATASET["rating_requests"]).parquet(options.landing)
-    RatingIntake(spark, options.state, _lake(spark, options)).start(requests, every=options.every).awaitTermination()
+    _watch(spark, options, RatingIntake, "rating_requests")
+
+
+def watch_users(spark: SparkSession, options: Namespace) -> None:
+    """Append the sign-ups that land in a folder as Parquet files to the lake."""
+    _watch(spark, options, UserIntake, "user_requests")
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -141,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         lake.add_argument(f"--{table}-file", default=f"{table}.csv", help="name within the lake (%(default)s)")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--database", help="catalog database for the warehouse's tables and views")
-    output.add_argument("--output", help="new folder for the result as Parquet, instead of showing its first rows")
+    output.add_argument("--output", help="new folder for the result as Parquet, instead of printing it as JSON lines")
 
     parser = argparse.ArgumentParser(prog="reelmart", description="Movie-rating analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -158,15 +203,21 @@ def _parser() -> argparse.ArgumentParser:
     command(load_drops, warehouse, output)("--drops", required=True, help="folder of delivered files")
     command(check, warehouse)
     command(report, warehouse)
-    command(sql, warehouse)("--script", help="local file of statements separated by semicolons")
+    command(recover, lake, warehouse, output)
+    command(compact, lake)("--table", choices=TABLES, action="append", help="only this table")
+    argument = command(sql, warehouse)
+    argument("statement", nargs="?", help="one query")
+    argument("--script", help="local file of statements separated by semicolons")
+    argument("--output", help="folder for the result, or a script's numbered results, replacing earlier ones")
     command(export_database, warehouse)("--url", required=True, help="JDBC address")
     for listing in (list_movies, list_users):
         command(listing, lake)("--json", required=True, help="new folder for the records")
     command(ingest, lake, output)("--bodies", required=True, help="table of seq, sent_at, route, content_type, body")
-    argument = command(watch_ratings, lake)
-    argument("--landing", required=True, help="folder to watch")
-    argument("--state", required=True, help="folder for the stream's progress and answers")
-    argument("--every", help="keep running at this interval, such as '5 minutes'")
+    for watch in (watch_ratings, watch_users):
+        argument = command(watch, lake)
+        argument("--landing", required=True, help="folder to watch")
+        argument("--state", required=True, help="folder for the stream's progress and answers")
+        argument("--every", help="keep running at this interval, such as '5 minutes'")
     argument = command(query, output)
     argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     argument("--data", required=True, help="dataset folder")
@@ -174,11 +225,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 1 if a load is refused or its input is absent."""
+    """Returns 1 if a load is refused, its input is absent or has changed, or its output is taken."""
     options = _parser().parse_args(arguments)
     try:
         options.run(build_session(), options)
-    except (LoadRefused, ConstraintViolation, FileNotFoundError) as problem:
+    except (LoadRefused, ConstraintViolation, DeliveryChanged, FileNotFoundError, FileExistsError) as problem:
         print(f"reelmart: {problem}", file=sys.stderr)
         return 1
     return 0

@@ -12,6 +12,12 @@ from reelmart.functions.text import WHITE_SPACE, as_column
 
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+_OPEN_FIELD = r'\A(?:(?:(?:"[^"]*+")++(?!")|(?!"))[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+
+
+def ends_in_quotes(line: Column | str) -> Column:
+    """Whether a quoted field is still open at the end of a line. A quote within an unquoted field opens nothing."""
+    return as_column(line).contains('"') & as_column(line).rlike(_OPEN_FIELD)
 
 
 def split_records(text: Column | str) -> Column:

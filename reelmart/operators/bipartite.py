@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
 
+from reelmart.operators.frames import in_session
 from reelmart.operators.joins import SALT, HotKeys
 from reelmart.operators.sizing import partitions_for
-from reelmart.session import for_each, overridden
+from reelmart.session import for_each, own_session
 from reelmart.sources.scratch import materialize
 
 USER, MOVIE = "user_id", "movie_id"
@@ -50,9 +51,10 @@ class RatingGraph:
         return self.edges.groupBy(side)
 
     def carrying(self, values: DataFrame, side: str) -> DataFrame:
-        """Each edge with the columns that `values` holds for its user or for its movie."""
+        """Each edge with the columns that `values` holds for its user or for its movie, in the session of `values`."""
         hot, cached = self._sides[side]
-        return cached.join(hot.replicate(values).hint("shuffle_hash"), [side, SALT])
+        edges = cached if values.sparkSession is cached.sparkSession else in_session(values.sparkSession, cached)
+        return edges.join(hot.replicate(values).hint("shuffle_hash"), [side, SALT])
 
     def alternate(
         self, values: DataFrame, side: str, there: Update, back: Update, iterations: int
@@ -69,10 +71,11 @@ class RatingGraph:
             "spark.sql.codegen.useIdInClassName": "false",
             "spark.sql.shuffle.partitions": str(self._partitions),
         }
-        with overridden(self.edges.sparkSession, fixed_plan):
-            for remaining in reversed(range(iterations)):
-                others = there(self.carrying(values, side).groupBy(opposite))
-                if remaining % STORE_EVERY == 0:
-                    others = materialize(others)
-                values = back(self.carrying(others, opposite).groupBy(side))
-            return materialize(values), others
+        spark = self.edges.sparkSession
+        values = in_session(own_session(spark, fixed_plan), values)
+        for remaining in reversed(range(iterations)):
+            others = there(self.carrying(values, side).groupBy(opposite))
+            if remaining % STORE_EVERY == 0:
+                others = materialize(others)
+            values = back(self.carrying(others, opposite).groupBy(side))
+        return materialize(values, into=spark), in_session(spark, others)

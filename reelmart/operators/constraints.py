@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import in_score_range
 from reelmart.operators.frames import stack
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import KeySample, lookup
 from reelmart.schemas import FOREIGN_KEYS, REQUIRED_TEXT
 
 
@@ -62,15 +62,14 @@ def require_none(offending: DataFrame, problem: str) -> None:
 
 
 def with_parents_known(
-    ratings: DataFrame, parents: Mapping[str, DataFrame], row_key: str = "id", keys_like: DataFrame | None = None
+    ratings: DataFrame, parents: Mapping[str, DataFrame], row_key: str = "id", sample: KeySample | None = None
 ) -> DataFrame:
     """Add `user_known` and `movie_known`, given `users` and `movies` tables with unique ids."""
-    keys_like = ratings if keys_like is None else keys_like
-    flagged = ratings
+    flagged, sample = ratings, sample or KeySample(ratings.select(*FOREIGN_KEYS))
     for column, parent in FOREIGN_KEYS.items():
         flag = column.replace("_id", "_known")
         ids = parents[parent].select(F.col("id").alias(column), F.lit(True).alias(flag))
-        flagged = lookup(flagged, ids, column, "left", spread_by=row_key, keys_like=keys_like)
+        flagged = lookup(flagged, ids, column, "left", spread_by=row_key, keys_like=sample)
         flagged = flagged.withColumn(flag, F.col(flag).isNotNull())
     return flagged
 

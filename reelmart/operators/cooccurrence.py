@@ -1,106 +1,126 @@
 """Exact counts of the groups that two items share, such as the users who rated both of two movies.
 
-This is the sparse product of the membership matrix with itself, computed in stripes (Lin and Dyer,
-"Data-Intensive Text Processing with MapReduce"). The pairs within a group never become rows. Each
-membership travels, with an array of partners, to the block of the product that its item belongs to. A block
-is summed with Arrow, and only totals that reach the threshold leave it. Nothing is capped or sampled:
+This is the sparse product of the membership matrix with itself. Its rows are dealt into blocks of equal work.
+A group's list of items travels once to each block that owns some of them, and is multiplied out only there, so
+that a row is complete in one task and only its wanted cells leave it. Nothing is capped or sampled:
 
 * items in too few groups to reach the threshold are dropped first;
-* groups that dwarf all others are not multiplied out at all, but added to the pairs that the others yield;
-* other large groups are cut into chunks, which are combined in separate tasks;
-* the stripes of an item in very many groups are shared among several blocks.
+* the largest groups are not multiplied out at all where that can be avoided (see the two public functions);
+* other large groups are cut into chunks, so no task holds one whole;
+* the row of an item in very many groups is shared among several blocks.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import summed
-from reelmart.operators.frames import stack
+from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup, lookup_ends
-from reelmart.operators.sizing import partitions_for
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
-CHUNK_SIZE = 512
-PRODUCTS_PER_BLOCK = 250_000
-PRODUCTS_PER_SHARD = 1_000_000
-MAX_GIANTS = 32
+CHUNK_SIZE = 2048
+PRODUCTS_PER_BLOCK = 2_000_000
+PRODUCTS_PER_SHARD = 2_000_000
+MAX_GIANTS = 62
 # Holding a group back lowers the threshold for all others. That pays only for a group with more than
 # this many times the products of the ordinary groups together.
 GIANT_WEIGHT = 1.0
+# Ranking by classes pays as long as the held-back groups divide the items into no more classes than this.
+MAX_CLASSES = 1024
 
 # The sums that a correlation needs, as powers of the values of a and of b.
 MOMENTS = {"sum_a": (1, 0), "sum_b": (0, 1), "sum_aa": (2, 0), "sum_bb": (0, 2), "sum_ab": (1, 1)}
 
-Moments = Mapping[str, tuple[int, int]]
-
-
-def _listed(members: DataFrame, *keys: str) -> DataFrame:
-    """The members under each key in the order of their hashes. Of two items, the earlier owns their pair."""
-    entry = F.struct(F.xxhash64("item").alias("order"), *members.drop(*keys).columns)
-    gathered = members.repartition(partitions_for(members), *keys)
-    return gathered.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("owners"))
-
-
-def _whole_groups(members: DataFrame) -> DataFrame:
-    return _listed(members, "group").selectExpr("group", "owners", "owners AS partners", "true AS same")
-
-
-def _chunked_groups(members: DataFrame) -> DataFrame:
-    """Each chunk of a large group beside itself and beside each later chunk. A chunk is a range of hashes."""
-    chunks = F.ceil(F.col("size") / CHUNK_SIZE)
-    chunk = F.shiftright((F.shiftright(F.xxhash64("item"), 32) + (1 << 31)) * chunks, 32)
-    cut = members.withColumns({"chunks": chunks, "chunk": chunk}).drop("size")
-    parts = materialize(_listed(cut, "group", "chunks", "chunk"))
-    owners = parts.selectExpr("group", "chunk AS row", "explode(sequence(chunk, chunks - 1)) AS column", "owners")
-    partners = parts.selectExpr("group", "explode(sequence(0, chunk)) AS row", "chunk AS column", "owners AS partners")
-    tile = ["group", "row", "column"]
-    tiles = owners.repartition(shuffle_partitions(members.sparkSession), *tile).join(partners.hint("merge"), tile)
-    return tiles.selectExpr("group", "owners", "partners", "row = column AS same")
-
-
-def _stripes(tiles: DataFrame, with_values: bool) -> DataFrame:
-    """Each owner of a tile with the `items` and `values` of the partners after it."""
-    arrays = {"items": F.col("partners.item")} | ({"values": F.col("partners.value")} if with_values else {})
-    owned = tiles.withColumns(arrays).select("group", "same", *arrays, F.posexplode("owners").alias("index", "owner"))
-    first = F.when(F.col("same"), F.col("index") + 2).otherwise(1)
-    later = (F.slice(name, first, F.size(name)).alias(name) for name in arrays)
-    return owned.select("group", "owner.*", *later).drop("order")
-
-
-def _summed_cells(stripes: DataFrame, blocks: int, at_least: int, moments: Moments) -> DataFrame:
-    """The cells of the product that reach the threshold. Those of a sharded item are judged once merged."""
-    sums = list(moments)
-
-    def sum_block(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        owners = pc.list_parent_indices(block["items"])
-        cells = {"a": block["item"].take(owners), "b": pc.list_flatten(block["items"])}
-        cells["sharded"] = pc.greater(block["shards"], 1).take(owners)
-        if moments:
-            x, y = block["value"].take(owners).to_numpy(), pc.list_flatten(block["values"]).to_numpy()
-            cells |= {name: x**i * y**j for name, (i, j) in moments.items()}
-        grouped = pa.table(cells).group_by(["a", "b", "sharded"], use_threads=False)
-        totals = grouped.aggregate([([], "count_all"), *((name, "sum") for name in sums)])
-        kept = totals.filter(pc.or_(totals["sharded"], pc.greater_equal(totals["count_all"], at_least)))
-        return kept.drop_columns("sharded").rename_columns(["a", "b", "common", *sums])
-
-    shard = F.pmod(F.xxhash64("group"), F.col("shards"))
-    blocked = stripes.withColumn("block", F.pmod(F.xxhash64("item", shard), F.lit(blocks))).drop("group")
-    blocked = blocked.repartition(min(blocks, shuffle_partitions(stripes.sparkSession)), "block")
-    schema = ", ".join(["a BIGINT, b BIGINT, common BIGINT", *(f"{name} DOUBLE" for name in sums)])
-    cells = blocked.groupBy("block").applyInArrow(sum_block, schema)
-    return cells.groupBy("a", "b").agg(*summed("common", *sums)).where(F.col("common") >= at_least)
-
-
-def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], moments: Moments) -> DataFrame:
+Fields = dict[str, np.ndarray]
+# Arithmetic on (common, size_a, size_b) that works for columns and for arrays alike.
+Closeness = Callable
+
+
+def _fields(lists: pa.Array) -> Fields:
+    entries = lists.flatten()
+    return {field.name: values.to_numpy() for field, values in zip(entries.type, entries.flatten())}
+
+
+class _Block:
+    """Some rows of the product. Each cell has its `common` count, and `a` and `b` as places in `rows` and `columns`."""
+
+    def __init__(self, tiles: pa.Table):
+        owners, partners = (tiles[name].combine_chunks() for name in ("owners", "partners"))
+        tile_of, lengths = pc.list_parent_indices(owners).to_numpy(), partners.value_lengths().to_numpy()
+        widths = lengths[tile_of]
+        self._owner = np.repeat(np.arange(len(widths)), widths)
+        self._partner = np.repeat(np.cumsum(lengths)[tile_of] - np.cumsum(widths), widths) + np.arange(widths.sum())
+        self._owners, self._partners = _fields(owners), _fields(partners)
+        (self.rows, row_of), (self.columns, column_of) = self._distinct(self._owners), self._distinct(self._partners)
+        self._cell = row_of[self._owner] * len(self.columns["item"]) + column_of[self._partner]
+        cells, self.common = np.unique(self._cell, return_counts=True)
+        self.a, self.b = np.divmod(cells, len(self.columns["item"]))
+
+    @staticmethod
+    def _distinct(entries: Fields) -> tuple[Fields, np.ndarray]:
+        _, first, place = np.unique(entries["item"], return_index=True, return_inverse=True)
+        return {name: values[first] for name, values in entries.items()}, place
+
+    def moments(self) -> Fields:
+        order = np.argsort(self._cell)
+        x, y = self._owners["value"][self._owner[order]], self._partners["value"][self._partner[order]]
+        firsts = np.cumsum(self.common) - self.common
+        return {name: np.add.reduceat(x**i * y**j, firsts) for name, (i, j) in MOMENTS.items()}
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """Stored `members` (group, item, size of the item) and the `groups` (group, members) that have several."""
+
+    members: DataFrame
+    groups: DataFrame
+
+    @classmethod
+    def of(cls, memberships: DataFrame, group: str, item: str, at_least: int, *values: Column) -> "_Matrix":
+        members = memberships.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"), *values)
+        items = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= at_least)
+        members = materialize(lookup(members, items, "item", spread_by="group"))
+        groups = members.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+        return cls(members, materialize(groups))
+
+    def largest(self, count: int) -> dict[int, int]:
+        """Up to `count` groups of more than one chunk with their sizes, the largest first."""
+        return dict(self.groups.where(F.col("members") > CHUNK_SIZE).orderBy(F.desc("members"), "group").take(count))
+
+    def work(self, without: Sequence[int]) -> tuple[float, int]:
+        """The number of products and of memberships in all other groups."""
+        others = self.groups.where(~F.col("group").isin(without))
+        products, memberships = others.agg(F.sum(F.col("members") ** 2), F.sum("members")).first()
+        return products or 1, memberships or 1
+
+    def multiplied(self, without: Sequence[int], wanted: Callable[[_Block], Fields], schema: str) -> DataFrame:
+        """The wanted cells of each block. The cells of an item with several `shards` are only partial sums."""
+        products, memberships = self.work(without)
+        blocks = math.ceil(products / PRODUCTS_PER_BLOCK)
+        placed = lookup(self.members, self.groups.where(~F.col("group").isin(without)), "group", spread_by="item")
+        placed = placed.withColumn("chunks", F.ceil(F.col("members") / CHUNK_SIZE))
+        placed = placed.withColumn("shards", F.ceil(F.col("size") * (products / memberships / PRODUCTS_PER_SHARD)))
+        block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("group"), "shards")), F.lit(blocks)).alias("block")
+        chunk, entry = F.pmod(F.hash("item"), "chunks").alias("chunk"), self.members.drop("group").columns
+        owners = placed.groupBy("group", "chunks", block).agg(F.array_agg(F.struct(*entry, "shards")).alias("owners"))
+        partners = placed.groupBy("group", chunk).agg(F.array_agg(F.struct(*entry)).alias("partners"))
+        visits = owners.selectExpr("group", "explode(sequence(0, chunks - 1)) AS chunk", "block", "owners")
+        tiles = visits.join(partners.hint("merge"), ["group", "chunk"]).select("block", "owners", "partners")
+        dealt = tiles.repartition(min(blocks, shuffle_partitions(tiles.sparkSession)), "block")
+        return dealt.groupBy("block").applyInArrow(lambda block: pa.table(wanted(_Block(block))), schema)
+
+
+def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], sums: Sequence[str]) -> DataFrame:
     """Add to each pair the giant groups that hold both of its items."""
-    value = F.col("value") if moments else F.lit(1.0)
+    value = F.col("value") if sums else F.lit(1.0)
     in_giants = F.array(*(F.max(F.when(F.col("group") == giant, value)) for giant in giants))
     values = members.where(F.col("group").isin(*giants)).groupBy("item").agg(in_giants.alias("giants"))
 
@@ -109,52 +129,112 @@ def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], mom
         return F.expr(" + ".join(terms))
 
     totals = {"common": F.col("common") + added(0, 0).cast("long")}
-    totals |= {name: F.col(name) + added(*powers) for name, powers in moments.items()}
+    totals |= {name: F.col(name) + added(*MOMENTS[name]) for name in sums}
     matched = lookup_ends(pairs, materialize(values), "item", "left", keys_like=members)
     return matched.withColumns(totals).select(*pairs.columns)
 
 
-def _products(sizes: Iterable[int]) -> float:
-    return sum(size**2 / 2 for size in sizes)
-
-
-def _giants(large: DataFrame, products: float, at_least: int) -> dict[int, int]:
-    """Groups to hold back, with their sizes. Being fewer than `at_least`, they make no pair by themselves."""
-    largest = dict(large.orderBy(F.desc("size")).take(min(at_least - 1, MAX_GIANTS)))
-    ordinary = products - _products(largest.values())
-    return {group: size for group, size in largest.items() if _products([size]) > GIANT_WEIGHT * ordinary}
-
-
-def _tiles(members: DataFrame, large: DataFrame, giants: Sequence[int]) -> DataFrame:
-    """Ordinary groups whole, large ones in chunks, and giants not at all."""
-    whole = _whole_groups(lookup(members, large, "group", "left_anti", spread_by="item"))
-    others = large.where(~F.col("group").isin(giants))
-    if others.isEmpty():
-        return whole
-    return stack([whole, _chunked_groups(lookup(members, others, "group", spread_by="item"))])
-
-
 def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int, value: str | None = None) -> DataFrame:
-    """(a, b, common) once, in either order, for all items that share `at_least` groups.
+    """(a, b, common) with a < b for all items that share `at_least` groups.
 
     Memberships must be distinct. With a `value` column, each pair also gets the `MOMENTS` over its groups.
+    Fewer than `at_least` giant groups make no pair by themselves, so they are only added to the pairs of the others.
+    """
+    sums, values = (list(MOMENTS), [F.col(value).cast("double").alias("value")]) if value else ([], [])
+    matrix = _Matrix.of(memberships, group, item, at_least, *values)
+    largest = matrix.largest(min(at_least - 1, MAX_GIANTS))
+    ordinary = matrix.work(without=list(largest))[0] if largest else 0
+    giants = [group for group, size in largest.items() if size**2 > GIANT_WEIGHT * ordinary]
+    needed = at_least - len(giants)
+
+    def frequent(block: _Block) -> Fields:
+        a, b = block.rows["item"][block.a], block.columns["item"][block.b]
+        kept = (a < b) & ((block.common >= needed) | (block.rows["shards"][block.a] > 1))
+        cells = {"a": a, "b": b, "common": block.common} | (block.moments() if sums else {})
+        return {name: column[kept] for name, column in cells.items()}
+
+    schema = ", ".join(["a BIGINT, b BIGINT, common BIGINT", *(f"{name} DOUBLE" for name in sums)])
+    merged = matrix.multiplied(giants, frequent, schema).groupBy("a", "b").agg(*summed("common", *sums))
+    pairs = merged.where(F.col("common") >= needed)
+    return _add_giants(pairs, matrix.members, giants, sums).where(F.col("common") >= at_least) if giants else pairs
+
+
+_CANDIDATE = "a BIGINT, b BIGINT, size_a BIGINT, size_b BIGINT, in_giants BIGINT, in_others BIGINT"
+
+
+@dataclass(frozen=True)
+class _Ranking:
+    closeness: Closeness
+    at_least: int
+    count: int
+
+    def best_of_rows(self, block: _Block) -> Fields:
+        """The best cells of each complete row, and all cells of the partial ones."""
+        rows, columns, a, b = block.rows, block.columns, block.a, block.b
+        in_giants = np.bitwise_count(rows["giants"][a] & columns["giants"][b]).astype(np.int64)
+        common, other, partial = block.common + in_giants, rows["item"][a] != columns["item"][b], rows["shards"][a] > 1
+        ranked = np.flatnonzero(other & ~partial & (common >= self.at_least))
+        closeness = self.closeness(common[ranked], rows["size"][a[ranked]], columns["size"][b[ranked]])
+        ranked = ranked[np.lexsort((-closeness, a[ranked]))]
+        best = ranked[np.arange(len(ranked)) - np.searchsorted(a[ranked], a[ranked]) < self.count]
+        kept = np.append(best, np.flatnonzero(other & partial))
+        ends = {"a": rows["item"][a[kept]], "b": columns["item"][b[kept]]}
+        sizes = {"size_a": rows["size"][a[kept]], "size_b": columns["size"][b[kept]]}
+        return ends | sizes | {"in_giants": in_giants[kept], "in_others": block.common[kept]}
+
+    def best_by_giants(self, items: pa.RecordBatch, leaders: Fields) -> Iterator[pa.RecordBatch]:
+        """For each item the best leaders if only giant groups counted. That depends on just its class and size."""
+        alike = pa.table(items).group_by(["giants", "size"], use_threads=False).aggregate([("item", "list")])
+        for kind in alike.to_pylist():
+            common = np.bitwise_count(leaders["giants"] & kind["giants"]).astype(np.int64)
+            ranked = np.flatnonzero(common >= self.at_least)
+            closeness = self.closeness(common[ranked], kind["size"], leaders["size"][ranked])
+            best = ranked[np.lexsort((leaders["item"][ranked], -closeness))][: self.count + 1]
+            a, b = np.repeat(kind["item_list"], len(best)), np.tile(best, len(kind["item_list"]))
+            sizes = {"size_a": np.full(len(a), kind["size"]), "size_b": leaders["size"][b]}
+            counts = {"in_giants": common[b], "in_others": np.zeros_like(a)}
+            yield pa.record_batch({"a": a, "b": leaders["item"][b]} | sizes | counts)
+
+
+def _classes(members: DataFrame, largest: list[int]) -> tuple[list[int], DataFrame]:
+    """The groups to hold back, and each of their items with its class: one bit in `giants` for each that has it."""
+    inside = members.withColumn("place", F.array_position(F.lit(largest), F.col("group"))).where("place > 0")
+    classes = inside.groupBy("item", "size").agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS giants"))
+    classes, masks = materialize(classes), [(2 << place) - 1 for place in range(len(largest))]
+    cut = classes.select("giants").distinct().withColumn("mask", F.explode(F.lit(masks)))
+    counts = cut.groupBy("mask").agg(F.expr("count(DISTINCT giants & mask)")).collect()
+    mask = max((mask for mask, count in counts if count <= MAX_CLASSES), default=0)
+    return largest[: mask.bit_length()], classes.withColumn("giants", F.col("giants").bitwiseAND(mask))
+
+
+def closest_items(
+    memberships: DataFrame, group: str, item: str, closeness: Closeness, at_least: int, count: int
+) -> DataFrame:
+    """For each item `a`, the `count` closest items `b` that share `at_least` groups with it, ties by id.
+
+    The result has (a, position, b, common, closeness). Memberships must be distinct, and `closeness` must rise
+    with the number of common groups and fall with the number of groups that b is in.
+
+    Items in the same giant groups form a class. Among the items of a class that share no other group with a, the
+    smallest are the closest, so only a few leaders of each class are tried and the giants are never multiplied out.
     """
-    moments = MOMENTS if value else {}
-    values = [F.col(value).cast("double").alias("value")] if value else []
-    members = memberships.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"), *values)
-    items = members.groupBy("item").count().where(F.col("count") >= at_least)
-    members = materialize(lookup(members, items, "item", spread_by="group"))
-
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    work = sizes.agg(F.sum(F.col("size") ** 2 / 2), F.sum("size"), F.max("size")).first()
-    products, stripes, largest = (figure or 1 for figure in work)
-    large = materialize(sizes.where(F.col("size") > CHUNK_SIZE)) if largest > CHUNK_SIZE else None
-    giants = {} if large is None else _giants(large, products, at_least)
-    products = max(1, products - _products(giants.values()))
-
-    shards = F.ceil(F.col("count") * (products / stripes / PRODUCTS_PER_SHARD))
-    members = members.withColumn("shards", shards).drop("count")
-    tiles = _whole_groups(members) if large is None else _tiles(members, large, list(giants))
-    blocks = math.ceil(products / PRODUCTS_PER_BLOCK)
-    pairs = _summed_cells(_stripes(tiles, bool(value)), blocks, at_least - len(giants), moments)
-    return _add_giants(pairs, members, list(giants), moments).where(F.col("common") >= at_least) if giants else pairs
+    matrix, ranking = _Matrix.of(memberships, group, item, at_least), _Ranking(closeness, at_least, count)
+    largest = list(matrix.largest(MAX_GIANTS))
+    giants, classes = _classes(matrix.members, largest) if largest else ([], None)
+    classed = matrix.members.withColumn("giants", F.lit(0))
+    if giants:
+        classed = lookup(matrix.members, classes.drop("size"), "item", "left", spread_by="group").fillna(0, ["giants"])
+    candidates = _Matrix(classed, matrix.groups).multiplied(giants, ranking.best_of_rows, _CANDIDATE)
+    if giants:
+        firsts = top_per_group(classes, ["giants"], ["size", "item"], count + 1).toArrow()
+        leaders = {name: firsts[name].to_numpy() for name in classes.columns}
+
+        def by_giants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (best for items in batches for best in ranking.best_by_giants(items, leaders))
+
+        candidates = candidates.union(classes.mapInArrow(by_giants, _CANDIDATE).where("a != b"))
+    common = (F.max("in_giants") + F.sum("in_others")).alias("common")
+    pairs = candidates.groupBy("a", "b", "size_a", "size_b").agg(common).where(F.col("common") >= at_least)
+    scored = pairs.withColumn("closeness", closeness(F.col("common"), F.col("size_a"), F.col("size_b")))
+    best = top_per_group(scored, ["a"], [F.desc("closeness"), "b"], count)
+    return best.select("a", "position", "b", "common", "closeness")

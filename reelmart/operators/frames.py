@@ -18,6 +18,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, planned by another session. A union belongs to the session of its first frame."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once for a row.
 

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from reelmart.operators.sizing import fits_broadcast
 from reelmart.session import shuffle_partitions
+from reelmart.sources.scratch import materialize
 
 SALT = "_salt"
 SAMPLED_SHARE = 0.01
@@ -19,6 +21,17 @@ MAX_HOT_KEYS = 4096
 PIECE_SIZE = 1 / 8
 
 
+class KeySample:
+    """One sample of some key columns for several joins. It is drawn and stored only if one of them must shuffle."""
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return materialize(self._keys.sample(SAMPLED_SHARE, seed=0))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The commonest values of a join key. `salt_count` is SQL for the number of pieces a key is cut into."""
@@ -26,13 +39,14 @@ class HotKeys:
     salt_count: str
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], partitions: int) -> "HotKeys":
+    def of(cls, rows: DataFrame | KeySample, columns: Sequence[str], partitions: int) -> "HotKeys":
         """Find them in a sample, which affects only where rows go and never the result of a join."""
+        sample = rows.rows if isinstance(rows, KeySample) else rows.select(*columns).sample(SAMPLED_SHARE, seed=0)
         # Equal integers must hash alike on both sides of a join, whatever their widths.
-        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        integers = [field.name for field in sample.schema if isinstance(field.dataType, IntegralType)]
         widened = (f"bigint({name})" if name in integers else name for name in columns)
         key = f"xxhash64({', '.join(widened)})"
-        counts = rows.selectExpr(f"{key} AS key").sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+        counts = sample.selectExpr(f"{key} AS key").rollup("key").count()
         commonest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
         piece = commonest.pop(None, 0) / partitions * PIECE_SIZE
         keys_by_salts = defaultdict(list)
@@ -61,13 +75,13 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of `rows` with a table that has few rows for each key.
 
     A table within the broadcast threshold is broadcast. Beyond it both sides are shuffled, and the
     rows of hot keys are spread by the column `spread_by`, which must vary within a key. If `rows`
-    is costly to compute, `keys_like` names a cheaper frame in which the same keys are hot.
+    is costly to compute, `keys_like` names a cheaper frame or a sample in which the same keys are hot.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -86,9 +100,9 @@ def lookup_ends(
     pairs: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Look up both ends of pairs (a, b). Each column of the table comes back with _a and with _b."""
-    matched = pairs
+    ends = pairs.select("a", "b") if keys_like is None else keys_like.select(key, key).toDF("a", "b")
+    matched, sample = pairs, KeySample(ends)
     for end, other in (("a", "b"), ("b", "a")):
         renamed = table.toDF(*(end if name == key else f"{name}_{end}" for name in table.columns))
-        ends = pairs if keys_like is None else keys_like.select(F.col(key).alias(end))
-        matched = lookup(matched, renamed, end, how, spread_by=other, keys_like=ends)
+        matched = lookup(matched, renamed, end, how, spread_by=other, keys_like=sample)
     return matched

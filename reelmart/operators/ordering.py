@@ -6,7 +6,7 @@ on the whole sort key, a group that holds a third of the rows simply spans a thi
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from operator import add
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import quotient
+from reelmart.operators.joins import lookup
 from reelmart.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -60,6 +61,15 @@ def with_running_max(ordered: DataFrame, name: str, value: Column, start: int) -
     return ordered.withColumn(name, F.greatest(earlier, largest.over(_so_far())))
 
 
+def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str, first: int) -> DataFrame:
+    """Number rows consecutively, run after run, if a `counter` is gap-free within each run. Only runs are sorted."""
+    runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.max(counter).alias("last"))
+    runs = with_running_sum(in_order(runs, *run), "so_far", F.col("size"))
+    shifts = runs.select(*run, (F.col("so_far") + (first - 1) - F.col("last")).alias("_shift"))
+    numbered = lookup(rows, shifts, run, spread_by=counter)
+    return numbered.select((F.col(counter) + F.col("_shift")).alias(name), "*").drop("_shift")
+
+
 def with_previous(ordered: DataFrame, *columns: str) -> DataFrame:
     """Add the struct `previous` with columns of the row before; NULL for the first row.
 

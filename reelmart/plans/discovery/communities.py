@@ -11,8 +11,7 @@ from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.operators.star import audience_pairs, linking
 from reelmart.sources.scratch import materialize
 
-MAX_MERGES = 6
-# Merging stops when it would raise the modularity by less than this.
+# Merging stops when it would raise the modularity by less than this. Each pass before leaves fewer communities.
 MIN_GAIN = 0.005
 
 
@@ -97,7 +96,7 @@ def taste_communities(ratings: DataFrame) -> DataFrame:
     with RatingGraph(_with_degrees(materialize(audience_pairs(ratings)))) as graph:
         all_links = max(1, graph.edges.count())
         movies = graph.nodes(MOVIE).agg(F.count("*").alias("links")).withColumn("community", F.col(MOVIE))
-        for _ in range(MAX_MERGES):
+        while True:
             users = _choose_communities(graph, movies, MOVIE, all_links)
             movies = _choose_communities(graph, users, USER, all_links)
             merges = _merges(graph, users, movies, all_links)

@@ -2,26 +2,24 @@
 
 Accounts with equal sets are merged first, so any number of exact copies costs one comparison. Two sets
 that are similar enough must share two of their rarest movies (the prefix filter of Chaudhuri, Ganti and
-Kaushik, ICDE 2006), which gives few candidates and misses none. Only where a movie is among the rarest
-of very many accounts are those split further by MinHash bands; that finds more than 99% of their pairs.
-Every candidate is then verified on the whole sets.
+Kaushik, ICDE 2006), which gives few candidates and misses none. Every candidate is then verified on the
+whole sets, so the result is exact at any size.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import shared_groups
 from reelmart.operators.joins import lookup, lookup_ends
+from reelmart.operators.ordering import in_order
 from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs
 from reelmart.sources.scratch import materialize
 
 MIN_MOVIES = 10
 MIN_SIMILARITY = Fraction(7, 10)
-CROWDED = 256
-BANDS, HASHES_PER_BAND = 20, 4
 
 
 def _similar_enough(common: Column, union: Column) -> Column:
@@ -50,40 +48,24 @@ def _with_possible_match(sizes: DataFrame) -> DataFrame:
 def _rarest_movies(members: DataFrame) -> DataFrame:
     """Of each set, two more of its rarest movies than a similar set can lack."""
     popularity = members.groupBy("movie_id").agg(F.count("*").alias("popularity"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("popularity", "movie_id"))
-    ranked = lookup(members, popularity, "movie_id", spread_by="user_id").withColumn("rank", rank)
-    return ranked.where(_similar_enough(F.col("size") - F.col("rank") + 2, F.col("size"))).select("user_id", "movie_id")
-
-
-def _minhash_bands(members: DataFrame) -> DataFrame:
-    banded = members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-    smallest = (F.min(F.xxhash64("band", F.lit(row), "movie_id")) for row in range(HASHES_PER_BAND))
-    return banded.groupBy("user_id", "band").agg(F.xxhash64(*smallest).alias("signature"))
-
-
-def _buckets(members: DataFrame) -> DataFrame:
-    """(bucket, user_id), such that similar sets meet in at least two buckets."""
-    rarest = materialize(_rarest_movies(members))
-    crowded = materialize(rarest.groupBy("movie_id").count().where(F.col("count") > CROWDED))
-    buckets = lookup(rarest, crowded, "movie_id", "left_anti", spread_by="user_id")
-    buckets = buckets.select(F.col("movie_id").alias("bucket"), "user_id")
-    if crowded.isEmpty():
-        return buckets
-    in_crowds = lookup(rarest, crowded, "movie_id", "left_semi", spread_by="user_id")
-    their_sets = lookup(members, in_crowds.select("user_id").distinct(), "user_id", "left_semi", spread_by="movie_id")
-    split = in_crowds.join(_minhash_bands(their_sets), "user_id")
-    return materialize(buckets.union(split.select(F.xxhash64("movie_id", "signature"), "user_id")))
+    weighed = lookup(members, popularity, "movie_id", spread_by="user_id")
+    ordered = in_order(weighed, "user_id", "popularity", "movie_id")
+    starts = ordered.groupBy("user_id").agg(F.min("position").alias("start"))
+    rank = F.col("position") - F.col("start") + 1
+    ranked = lookup(ordered, starts, "user_id", spread_by="movie_id")
+    return ranked.where(_similar_enough(F.col("size") - rank + 2, F.col("size"))).select("user_id", "movie_id")
 
 
 def similar_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b, common_movies, similarity) for the originals of different but similar `equal_sets`."""
     sizes = _with_possible_match(sets.where("user_id = original").select("user_id", "size"))
     members = materialize(lookup(pairs.select("user_id", "movie_id"), sizes, "user_id", spread_by="movie_id"))
-    met = materialize(shared_groups(_buckets(members), "bucket", "user_id", at_least=2).drop("common"))
+    rarest = materialize(_rarest_movies(members))
+    met = materialize(shared_groups(rarest, "movie_id", "user_id", at_least=2).drop("common"))
     close_in_size = _similar_enough(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
-    candidates = lookup_ends(met, sizes, "user_id").where(close_in_size)
+    candidates = materialize(lookup_ends(met, sizes, "user_id").where(close_in_size))
     common = (
-        candidates.join(members.selectExpr("user_id AS a", "movie_id"), "a")
+        lookup(members.selectExpr("user_id AS a", "movie_id"), candidates, "a", spread_by="movie_id")
         .join(members.selectExpr("user_id AS b", "movie_id"), ["b", "movie_id"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("common_movies"))

@@ -2,34 +2,36 @@
 
 Four signals, each from 0 to 1:
 
-* `stuffing`: the share of an account's ratings that repeat a vote more often than rewatching explains.
+* `stuffing`: the share of an account's or a movie's ratings that repeat a vote more often than rewatching explains.
 * `copying`: how closely an account's set of movies matches another account's.
-* `lockstep`: how nearly a movie has the same audience as some other movie, as the movies of a ring do
-  even when its accounts rate other things for cover.
+* `lockstep`: how nearly a movie gets the same scores from the same accounts as some other movie, as the movies
+  of a ring do even when its accounts rate other things for cover.
 * `isolation`: whether a movie is rated by a group of accounts that has no link to the public.
 
-An account's signals are averaged over a movie's ratings, and a movie's over an account's ratings.
+Copying is averaged over a movie's ratings, and lockstep and isolation over an account's.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import TOTALS, avg_score, score_totals, summed
+from reelmart.operators.cooccurrence import closest_items
 from reelmart.operators.frames import labelled
 from reelmart.operators.joins import lookup
 from reelmart.operators.star import linking
 from reelmart.plans.discovery.communities import movie_components
 from reelmart.plans.discovery.copycats import equal_sets, similar_sets
-from reelmart.plans.discovery.similarity import audience_overlaps
 from reelmart.session import for_each
 from reelmart.sources.scratch import materialize
 
 # An account may rate a movie this often without suspicion.
 HONEST_REPEATS = 3
+# A movie's signals count this many further honest raters, so that two or three raters prove less than twenty.
+ASSUMED_HONEST = 3
 # A component is an island if it has less than this share of the largest one's accounts.
 ISLAND_SHARE = 0.1
 # A signal counts for nothing up to its first level, which honest raters reach too, and fully at its second.
-SIGNAL_LEVELS = {"stuffing": (0.15, 0.6), "copying": (0.3, 1.0), "lockstep": (0.3, 0.7), "isolation": (0.0, 1.0)}
+SIGNAL_LEVELS = {"stuffing": (0.15, 0.6), "copying": (0.5, 0.9), "lockstep": (0.33, 0.7), "isolation": (0.0, 1.0)}
 SUSPICIOUS_FROM = 0.5
 
 
@@ -42,9 +44,14 @@ def _copying(pairs: DataFrame) -> DataFrame:
 
 
 def _lockstep(pairs: DataFrame) -> DataFrame:
-    """The Jaccard similarity with two more raters in the union, so that two raters prove less than twenty."""
-    overlap = F.col("common") / (F.col("audience_a") + F.col("audience_b") - F.col("common") + 2)
-    return audience_overlaps(pairs).groupBy(F.col("a").alias("movie_id")).agg(F.max(overlap).alias("lockstep"))
+    """The share of two movies' raters who give both the same score, for each movie's best match."""
+
+    def agreement(common, audience, other_audience):
+        return common / (audience + other_audience - common + ASSUMED_HONEST)
+
+    vote = F.xxhash64("user_id", F.round(F.try_divide("score_sum", "scored"))).alias("vote")
+    closest = closest_items(pairs.select(vote, "movie_id"), "vote", "movie_id", agreement, at_least=2, count=1)
+    return closest.selectExpr("a AS movie_id", "closeness AS lockstep")
 
 
 def _isolation(pairs: DataFrame) -> DataFrame:
@@ -64,17 +71,21 @@ def _risk() -> Column:
     return 1 - innocent
 
 
-def _over_ratings(*signals: str) -> list[Column]:
-    return [F.expr(f"coalesce(sum({name} * total_ratings), 0) / sum(total_ratings) AS {name}") for name in signals]
+def _over_ratings(*signals: str, further: int = 0) -> list[Column]:
+    ratings = F.sum("total_ratings") + further
+    return [(F.zeroifnull(F.sum(F.col(name) * F.col("total_ratings"))) / ratings).alias(name) for name in signals]
 
 
-def _account_scores(pairs: DataFrame, copying: DataFrame, of_movies: DataFrame) -> DataFrame:
+def _stuffing() -> Column:
     surplus = F.greatest(F.col("total_ratings") - HONEST_REPEATS, F.lit(0))
-    stuffing = (F.sum(surplus) / F.sum("total_ratings")).alias("stuffing")
+    return (F.sum(surplus) / F.sum("total_ratings")).alias("stuffing")
+
+
+def _account_scores(pairs: DataFrame, copying: DataFrame, of_movies: DataFrame) -> DataFrame:
     return (
         lookup(pairs, of_movies, "movie_id", "left", spread_by="user_id")
         .groupBy("user_id")
-        .agg(*summed(*TOTALS), stuffing, *_over_ratings("lockstep", "isolation"))
+        .agg(*summed(*TOTALS), _stuffing(), *_over_ratings("lockstep", "isolation"))
         .join(copying, "user_id", "left")
         .fillna(0, ["copying"])
         .withColumn("risk", _risk())
@@ -83,11 +94,12 @@ def _account_scores(pairs: DataFrame, copying: DataFrame, of_movies: DataFrame)
 
 def _movie_scores(pairs: DataFrame, accounts: DataFrame, of_movies: DataFrame) -> DataFrame:
     trust = F.when(F.col("scored") > 0, 1 - F.col("risk"))
-    trusted_score = F.try_divide(F.sum(trust * F.try_divide("score_sum", "scored")), F.sum(trust))
+    vote = F.try_divide("score_sum", "scored")
+    trusted_score = F.try_divide(F.sum(trust * vote), F.sum(trust)).alias("trusted_score")
     return (
-        lookup(pairs, accounts.select("user_id", "stuffing", "copying", "risk"), "user_id", spread_by="movie_id")
+        lookup(pairs, accounts.select("user_id", "copying", "risk"), "user_id", spread_by="movie_id")
         .groupBy("movie_id")
-        .agg(*summed(*TOTALS), *_over_ratings("stuffing", "copying"), trusted_score.alias("trusted_score"))
+        .agg(*summed(*TOTALS), _stuffing(), *_over_ratings("copying", further=ASSUMED_HONEST), trusted_score)
         .join(of_movies, "movie_id", "left")
         .fillna(0, ["lockstep", "isolation"])
         .withColumn("risk", _risk())

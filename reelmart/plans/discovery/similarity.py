@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import LIKED_FROM
-from reelmart.operators.cooccurrence import shared_groups
-from reelmart.operators.groups import top_per_group
+from reelmart.operators.cooccurrence import closest_items, shared_groups
 from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs, latest_votes
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, with_row_keys
 
 SIMILAR_MOVIES = 10
 MIN_COMMON_RATERS = 2
@@ -17,30 +16,18 @@ MIN_COMMON_VOTERS = 20
 # A set of movies is frequent if this many users like all of it, and at least one in so many.
 MIN_FANS = 10
 ONE_FAN_IN = 1000
-
-
-def audience_overlaps(pairs: DataFrame, at_least: int = MIN_COMMON_RATERS) -> DataFrame:
-    """(a, b, common, audience_a, audience_b) in both directions, from stored distinct user and movie pairs."""
-    audiences = materialize(pairs.groupBy("movie_id").agg(F.count("*").alias("audience")))
-    shared = shared_groups(pairs, "user_id", "movie_id", at_least)
-
-    def seen_from(one: str, other: str) -> Column:
-        return F.expr(f"({one} AS a, {other} AS b, audience_{one} AS audience_a, audience_{other} AS audience_b)")
-
-    sized = lookup_ends(shared, audiences, "movie_id", keys_like=pairs)
-    return sized.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "common")
+LIKES_PER_CHUNK = 256
 
 
 def similar_movies(ratings: DataFrame, count: int = SIMILAR_MOVIES) -> DataFrame:
     """Each movie's closest movies by the Jaccard similarity of their audiences."""
-    overlaps = audience_overlaps(materialize(audience_pairs(ratings))).selectExpr(
-        "a AS movie_id",
-        "b AS other_movie_id",
-        "common AS common_raters",
-        "common / (audience_a + audience_b - common) AS similarity",
-    )
-    closest = top_per_group(overlaps, ["movie_id"], [F.desc("similarity"), "other_movie_id"], count)
-    return closest.select("movie_id", "position", "other_movie_id", "common_raters", "similarity")
+
+    def jaccard(common, audience, other_audience):
+        return common / (audience + other_audience - common)
+
+    pairs = materialize(audience_pairs(ratings))
+    closest = closest_items(pairs, "user_id", "movie_id", jaccard, MIN_COMMON_RATERS, count)
+    return closest.toDF("movie_id", "position", "other_movie_id", "common_raters", "similarity")
 
 
 def movie_score_correlation(ratings: DataFrame, at_least: int = MIN_COMMON_VOTERS) -> DataFrame:
@@ -54,33 +41,39 @@ def movie_score_correlation(ratings: DataFrame, at_least: int = MIN_COMMON_VOTER
     spread = F.sqrt(scaled_covariance("a", "a") * scaled_covariance("b", "b"))
     sums = shared_groups(materialize(latest_votes(ratings)), "user_id", "movie_id", at_least, value="score")
     return sums.select(
-        F.least("a", "b").alias("movie_a"),
-        F.greatest("a", "b").alias("movie_b"),
+        F.col("a").alias("movie_a"),
+        F.col("b").alias("movie_b"),
         F.col("common").alias("common_raters"),
         F.try_divide(scaled_covariance("a", "b"), spread).alias("correlation"),
     )
 
 
 def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_fans: int) -> DataFrame:
-    """(a, b, c, fans). A user's likes are extended only along frequent pairs, as in Apriori.
+    """(a, b, c, fans). As in Apriori, a frequent triple is two frequent pairs with the same first movie.
 
     Pairs point from the less to the more liked movie, which keeps the lists of followers short. No list
     is longer than the number of frequent movies: at most `ONE_FAN_IN` times the mean likes of a user.
+    A user's likes are searched for followers in chunks, so no task holds a very active user whole.
     """
     rarer_first = F.expr("IF((fans_a, a) < (fans_b, b), array(a, b), array(b, a))")
-    followers = pairs.groupBy(rarer_first[0].alias("movie_id")).agg(F.collect_list(rarer_first[1]).alias("followers"))
-    followers = materialize(followers)
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("movie_id")).distinct()
-    baskets = lookup(likes, paired, "movie_id", "left_semi", spread_by="user_id")
-    baskets = baskets.repartition(partitions_for(likes), "user_id")
-    sets = baskets.groupBy("user_id").agg(F.collect_list("movie_id").alias("open"))
-    for member in ("a", "b"):
-        chosen = sets.withColumn("movie_id", F.explode("open"))
-        chosen = lookup(chosen, followers, "movie_id", spread_by="user_id", keys_like=likes)
-        sets = chosen.withColumns({member: F.col("movie_id"), "open": F.array_intersect("followers", "open")})
-        sets = sets.drop("movie_id", "followers")
-    triples = sets.select("a", "b", F.explode("open").alias("c")).groupBy("a", "b", "c")
-    return triples.agg(F.count("*").alias("fans")).where(F.col("fans") >= min_fans)
+    directed = with_row_keys(pairs.select(rarer_first[0].alias("movie_id"), rarer_first[1].alias("follower")), "pair")
+    followers = materialize(directed.groupBy("movie_id").agg(F.collect_list("follower").alias("followers")))
+    paired = directed.select(F.explode(F.array("movie_id", "follower")).alias("movie_id")).distinct()
+    useful = lookup(likes, paired, "movie_id", "left_semi", spread_by="user_id")
+    sizes = useful.groupBy("user_id").count().where("count > 2")
+    useful = lookup(useful, sizes, "user_id", spread_by="movie_id", keys_like=likes)
+    useful = with_row_keys(useful.withColumn("chunks", F.ceil(F.col("count") / LIKES_PER_CHUNK)), "like")
+
+    chunk = F.pmod(F.hash("movie_id"), "chunks").alias("chunk")
+    baskets = useful.groupBy("user_id", chunk).agg(F.collect_list("movie_id").alias("basket"))
+    visits = useful.selectExpr("user_id", "explode(sequence(0, chunks - 1)) AS chunk", "movie_id", "like")
+    opened = visits.repartition(partitions_for(useful), "user_id", "chunk").join(baskets, ["user_id", "chunk"])
+    offered = lookup(opened, followers, "movie_id", spread_by="like", keys_like=useful)
+    liked = offered.selectExpr("like", "movie_id", "explode(array_intersect(followers, basket)) AS follower")
+    liked = lookup(liked, directed, ["movie_id", "follower"], spread_by="like").select("like", "pair")
+    together = materialize(shared_groups(materialize(liked), "like", "pair", min_fans))
+    triples = lookup_ends(together, directed, "pair")
+    return triples.select("movie_id_a", "follower_a", "follower_b", "common").toDF("a", "b", "c", "fans")
 
 
 def liked_together_rules(ratings: DataFrame, min_fans: int = MIN_FANS) -> DataFrame:

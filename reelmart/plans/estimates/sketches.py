@@ -9,6 +9,7 @@ from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.operators.ordering import in_order
 from reelmart.operators.star import ratings_with_both, ratings_with_movies, ratings_with_users, totals_with
+from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 # 2^14 registers or retained hashes: a standard error of about 0.8%.
@@ -51,6 +52,7 @@ def genre_audience_overlap(movies: DataFrame, ratings: DataFrame, min_ratings: i
     )
     genres = in_order(sketches.where(F.col("ratings") >= min_ratings), "genre").select("position", "genre", "sketch")
     pairs = genres.where("position > 1").selectExpr("explode(sequence(1, position - 1)) AS a", "position AS b")
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return lookup_ends(pairs, genres, "position").select("genre_a", "genre_b", shared.alias("shared_raters"))
 

@@ -7,14 +7,14 @@ from pyspark.sql.types import StringType, StructField
 from reelmart.functions.ratings import in_score_range, or_zero
 from reelmart.operators.constraints import is_orphan, with_parents_known
 from reelmart.operators.frames import stack
-from reelmart.operators.joins import lookup, narrowed
-from reelmart.schemas import COLUMNS, REQUIRED_TEXT, TABLES, WAREHOUSE
+from reelmart.operators.joins import KeySample, lookup, narrowed
+from reelmart.schemas import FOREIGN_KEYS, REQUIRED_TEXT, TABLES, WAREHOUSE
 from reelmart.session import for_each
 from reelmart.sources.csv_files import read_by_position
 from reelmart.sources.drops import records_by_position
 from reelmart.sources.lake import Lake
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Load, Warehouse
 
 # An integer as a database reads it: an optional sign, digits, and ASCII padding.
 _INTEGER = r"\A\s*+[+-]?+[0-9]++\s*+\z"
@@ -52,16 +52,17 @@ def _refuse_taken_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
     return matched.withColumn("bad", F.col("bad") | taken).select(*records.columns)
 
 
-def _load_table(table: str, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _load_table(table: str, records: DataFrame, load: Load) -> DataFrame:
     """Append the files of one table that have no bad record, and return the counts of every file."""
     read = _read_records(table, records)
-    judged = _refuse_taken_ids(read, warehouse.table(table))
+    judged = _refuse_taken_ids(read, load.read(table))
     if table == "ratings":
-        judged = with_parents_known(judged, warehouse.tables(), row_key="place", keys_like=read)
+        parents = {parent: load.read(parent) for parent in REQUIRED_TEXT}
+        judged = with_parents_known(judged, parents, "place", KeySample(read.select(*FOREIGN_KEYS)))
         judged = judged.withColumn("bad", F.col("bad") | is_orphan())
     judged = materialize(judged)
     failed_files = judged.where("bad").select("file_id").distinct()
-    warehouse.append(table, lookup(judged, failed_files, "file_id", "left_anti", spread_by="place"))
+    load.append(table, lookup(judged, failed_files, "file_id", "left_anti", spread_by="place"))
     return judged.groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count_if("bad").alias("bad_records"),
@@ -72,8 +73,10 @@ def _load_table(table: str, records: DataFrame, warehouse: Warehouse) -> DataFra
 def _load(files: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load `records` (file_id, entity, record_no, fields) and report on `files` (file_id, entity, came)."""
     warehouse.create()
-    counts = for_each(warehouse.spark, REQUIRED_TEXT, lambda table: _load_table(table, records, warehouse))
-    counts["ratings"] = _load_table("ratings", records, warehouse)
+    load = Load(warehouse)
+    counts = for_each(warehouse.spark, REQUIRED_TEXT, lambda table: _load_table(table, records, load))
+    counts["ratings"] = _load_table("ratings", records, load)
+    load.publish(TABLES)
     return files.join(stack(counts.values()), "file_id", "left").select(
         "file_id",
         "entity",
@@ -88,14 +91,14 @@ def bulk_load(drops: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append delivered drops, movies and users before ratings. One row says how each file fared."""
     drops = drops.where(F.col("entity").isin(*TABLES))
     files = drops.select("file_id", "entity", F.col("csv_text").isNotNull().alias("came"))
-    return _load(files, materialize(records_by_position(drops)), warehouse)
+    return _load(files, materialize(records_by_position(drops), split_by="entity"), warehouse)
 
 
 def bulk_load_lake(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Append a lake's three delivered files, which may be of any size. Empty lines in them are skipped."""
+    """Append a lake's three delivered files, which may be of any size, by the same rules as drops."""
     spark = lake.spark
     records = stack(
-        read_by_position(spark, lake.delivered_path(table), len(COLUMNS[table])).withColumns(
+        read_by_position(spark, lake.delivered_path(table)).withColumns(
             {"file_id": F.lit(file_id).cast("long"), "entity": F.lit(table)}
         )
         for file_id, table in enumerate(TABLES, start=1)

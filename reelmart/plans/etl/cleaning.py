@@ -16,7 +16,7 @@ from reelmart.functions.text import fill_unknown, strip, unless_missing
 from reelmart.operators.constraints import with_parents_known
 from reelmart.operators.frames import quoted, with_computed
 from reelmart.operators.groups import keep_first
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import KeySample, lookup
 from reelmart.schemas import COLUMNS, FOREIGN_KEYS, REQUIRED_TEXT
 from reelmart.sources.csv_files import column_names
 from reelmart.sources.scratch import materialize
@@ -71,13 +71,14 @@ def unknown_parent() -> Column:
 class Cleaning:
     """The cleaning of one lake table.
 
-    `lines` has every lake row, typed, beside its `raw` fields. `firsts` has the first readable row of
-    each id. In both, `reason` is NULL unless the row fails at that stage.
+    `lines` has every lake row, typed, beside its `raw` fields, with a `reason` if it is unreadable.
+    All joins find their hot keys in one `sample`.
     """
 
     table: str
     lines: DataFrame
-    firsts: DataFrame
+    sample: KeySample
+    parents: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def of(cls, table: str, raw: DataFrame, store_lines: bool = False) -> "Cleaning":
@@ -87,38 +88,47 @@ class Cleaning:
         lines = read_values(table, raw.select("line_no", *COLUMNS[table], fields.alias("raw")))
         if store_lines:
             lines = materialize(lines)
-        firsts = keep_first(lines.where("reason IS NULL").drop("raw", "reason"), "id", "line_no")
-        lacks_text = F.col(REQUIRED_TEXT[table]).isNull() if table in REQUIRED_TEXT else F.lit(False)
-        return cls(table, lines, firsts.withColumn("reason", F.when(lacks_text, MISSING_TEXT)))
+        return cls(table, lines, KeySample(lines.select("id", *(FOREIGN_KEYS if table == "ratings" else ()))))
 
-    def referring_to(self, parents: Mapping[str, DataFrame], keys_like: DataFrame | None = None) -> "Cleaning":
+    def referring_to(self, parents: Mapping[str, DataFrame]) -> "Cleaning":
         """Also refuse ratings whose user or movie is not among the loaded `users` and `movies`."""
-        flagged = with_parents_known(self.firsts, parents, keys_like=self.lines if keys_like is None else keys_like)
-        return replace(self, firsts=flagged.withColumn("reason", unknown_parent()).select(*self.firsts.columns))
-
-    def stored(self) -> "Cleaning":
-        """Compute the decisions once, for results that are read several times."""
-        return replace(self, firsts=materialize(self.firsts))
+        return replace(self, parents=parents)
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """Give the rows that have no reason yet the constraint that they break, if any."""
+        if self.table in REQUIRED_TEXT:
+            flagged, violation = rows, F.when(F.col(REQUIRED_TEXT[self.table]).isNull(), MISSING_TEXT)
+        elif self.parents:
+            flagged, violation = with_parents_known(rows, self.parents, "line_no", self.sample), unknown_parent()
+        else:
+            return rows
+        return flagged.withColumn("reason", F.coalesce("reason", violation)).select(*rows.columns)
+
+    def firsts(self) -> DataFrame:
+        """The first readable row of each id, with a `reason` if it breaks a constraint."""
+        firsts = keep_first(self.lines.where("reason IS NULL").drop("raw", "reason"), "id", "line_no")
+        return self._checked(firsts.withColumn("reason", F.lit(None).cast("string")))
 
     def loaded(self, *extra: str) -> DataFrame:
         """The rows of the warehouse table."""
-        return self.firsts.where("reason IS NULL").select(*COLUMNS[self.table], *extra)
+        return self.firsts().where("reason IS NULL").select(*COLUMNS[self.table], *extra)
 
     def rejects(self) -> DataFrame:
         """All other lake rows: (line_no, raw, reason, first_line_no).
 
-        Only the ids that lose a row are joined back, so the joined table is a fraction of the lake.
+        Only ids and lines are grouped, and only the repeated ids are joined back.
         """
-        losing = self.firsts.where("copies > 1 OR reason IS NOT NULL")
-        losing = losing.selectExpr("id", "line_no AS first_line_no", "reason AS reason_of_first")
-        lines = lookup(self.lines, losing, "id", "left", spread_by="line_no")
-        is_duplicate = F.col("reason").isNull() & (F.col("line_no") > F.col("first_line_no"))
-        return lines.select(
-            "line_no",
-            "raw",
-            F.coalesce("reason", F.when(is_duplicate, DUPLICATE), "reason_of_first").alias("reason"),
-            F.when(is_duplicate, F.col("first_line_no")).alias("first_line_no"),
-        ).where("reason IS NOT NULL")
+        ids = self.lines.where("reason IS NULL").groupBy("id")
+        repeated = ids.agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies")).where("copies > 1")
+        lines = lookup(self.lines, repeated.drop("copies"), "id", "left", spread_by="line_no", keys_like=self.sample)
+        first_line = F.expr("IF(reason IS NULL AND line_no > first_line_no, first_line_no, NULL)")
+        reason = F.when(first_line.isNotNull(), DUPLICATE).otherwise(F.col("reason"))
+        judged = self._checked(lines.withColumns({"reason": reason, "first_line_no": first_line}))
+        return judged.select("line_no", "raw", "reason", "first_line_no").where("reason IS NOT NULL")
+
+    def all_but(self, rejects: DataFrame) -> DataFrame:
+        """The same rows as `loaded`, without deciding anything again, once the rejects are stored."""
+        return self.lines.where("reason IS NULL").join(rejects, "line_no", "left_anti").select(*COLUMNS[self.table])
 
 
 def clean_movies(raw: DataFrame) -> DataFrame:
@@ -140,5 +150,4 @@ def clean_lake(raw: Mapping[str, DataFrame], store_lines: bool = False) -> dict[
     """Clean all three tables as a refresh does, with ratings checked against the other two."""
     cleaned = {table: Cleaning.of(table, raw[table]) for table in REQUIRED_TEXT}
     parents = {table: cleaning.loaded() for table, cleaning in cleaned.items()}
-    keys = rename_columns(raw["ratings"]).select(*(cut(column).alias(column) for column in FOREIGN_KEYS))
-    return cleaned | {"ratings": Cleaning.of("ratings", raw["ratings"], store_lines).referring_to(parents, keys)}
+    return cleaned | {"ratings": Cleaning.of("ratings", raw["ratings"], store_lines).referring_to(parents)}

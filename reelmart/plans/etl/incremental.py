@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from reelmart.functions.ratings import TOTALS, avg_score, summed
 from reelmart.operators.constraints import check_primary_key, require_none, with_parents_known
 from reelmart.operators.frames import by_table, stack
-from reelmart.operators.joins import narrowed
+from reelmart.operators.joins import KeySample, narrowed
 from reelmart.operators.star import ratings_with_movies, totals_with
 from reelmart.plans.etl.cleaning import unknown_parent
 from reelmart.plans.marts.core import before_and_after
 from reelmart.schemas import COLUMNS, REQUIRED_TEXT, TABLES
 from reelmart.session import for_each
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Load, Warehouse
 
 USER_HISTORY = "user_history"
 GENRE_MART = "genre_mart"
@@ -89,13 +89,15 @@ def append_new_ratings(cleaned: Mapping[str, DataFrame], warehouse: Warehouse) -
     """Append the movies, users and ratings whose ids are new. Returns each rating with its `outcome`.
 
     Stored rows never change. Ratings that conflict with them or refer to nothing go to `refused_ratings`.
+    All of it is one release, so a failure adds nothing.
     """
+    load = Load(warehouse)
 
     def append_new_ids(table: str) -> None:
-        warehouse.append(table, cleaned[table].join(warehouse.table(table), "id", "left_anti"))
+        load.append(table, cleaned[table].join(load.read(table), "id", "left_anti"))
 
     for_each(warehouse.spark, REQUIRED_TEXT, append_new_ids)
-    stored = warehouse.tables()
+    stored = {table: load.read(table) for table in COLUMNS}
     incoming = materialize(cleaned["ratings"])
     rivals = narrowed(stored["ratings"], incoming, "id")
     sides = _side_by_side("ratings", incoming, rivals, "left").select("*", "new.*")
@@ -104,12 +106,13 @@ def append_new_ratings(cleaned: Mapping[str, DataFrame], warehouse: Warehouse) -
         .when(F.col("old").isNotNull(), "id_conflict")
         .otherwise(F.coalesce(unknown_parent(), F.lit("appended")))
     )
-    flagged = with_parents_known(sides, stored, keys_like=incoming)
+    flagged = with_parents_known(sides, stored, sample=KeySample(incoming))
     outcomes = materialize(flagged.select(*COLUMNS["ratings"], outcome.alias("outcome")))
     new = outcomes.where("outcome = 'appended'")
     require_none(check_primary_key(stack([rivals, new])), "the append would repeat rating ids")
-    warehouse.append("ratings", new)
-    warehouse.replace({REFUSED_RATINGS: outcomes.where("outcome NOT IN ('appended', 'already_loaded')")})
+    load.append("ratings", new)
+    load.write(REFUSED_RATINGS, outcomes.where("outcome NOT IN ('appended', 'already_loaded')"))
+    load.publish([*stored, REFUSED_RATINGS])
     return outcomes
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.frames import by_table
 from reelmart.operators.star import ratings_with_both
-from reelmart.plans.etl import bulk, cleaning, external, incremental, refresh
+from reelmart.plans.etl import bulk, cleaning, external, incremental, recovery, refresh
 from reelmart.plans.ingest import jobs as ingest
 from reelmart.plans.marts.core import before_and_after
 from reelmart.schemas import COLUMNS, TABLES
@@ -84,6 +84,13 @@ def lake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table(for_each(spark, TABLES, quarantine))
 
 
+def recover_rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a refresh, add the valid ratings that it lost to reused ids and unknown users or movies."""
+    lake, warehouse = working_lake(spark, data_dir), empty_warehouse(spark)
+    refresh.refresh_warehouse(lake, warehouse)
+    return recovery.recover_rejected_ratings(warehouse, lake.top_id("ratings"))
+
+
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append delivered files to the warehouse uncleaned; a single bad record keeps its whole file out."""
     return bulk.bulk_load(read_table(spark, data_dir, "csv_drops"), working_warehouse(spark, data_dir))

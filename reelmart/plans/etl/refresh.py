@@ -73,9 +73,11 @@ def _store_counts(load: Load, tables: Sequence[str]) -> DataFrame:
 
 def load_table(table: str, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Clean and replace one table by itself, quarantine its other rows, and return its stage counts."""
-    cleaning = Cleaning.of(table, raw, store_lines=True).stored()
-    outputs = {table: cleaning.loaded(), quarantine_of(table): cleaning.rejects()}
-    return _store_counts(warehouse.replace(outputs), [table])
+    cleaning, load = Cleaning.of(table, raw, store_lines=True), Load(warehouse)
+    load.write(quarantine_of(table), cleaning.rejects())
+    load.write(table, cleaning.all_but(load.read(quarantine_of(table))))
+    load.publish([table, quarantine_of(table)])
+    return _store_counts(load, [table])
 
 
 class Refresh:
@@ -91,22 +93,25 @@ class Refresh:
     def check(self) -> None:
         """Clean and check all three tables, and quarantine the rows set aside."""
         unwritten = [table for table in TABLES if not self._load.has(table)]
-        self._cleaned = for_each(self._spark, unwritten, self._clean)
+        for_each(self._spark, unwritten, self._clean)
         if "ratings" in unwritten:
             parents = {table: self._loaded(table) for table in REQUIRED_TEXT}
-            self._cleaned["ratings"] = self._cleaned["ratings"].referring_to(parents).stored()
-        for_each(self._spark, unwritten, self._quarantine)
+            self._quarantine(self._cleaned["ratings"].referring_to(parents))
 
-    def _clean(self, table: str) -> Cleaning:
-        cleaning = Cleaning.of(table, self._lake.read(table), store_lines=True)
-        return cleaning if table == "ratings" else cleaning.stored()
+    def _clean(self, table: str) -> None:
+        """Rows are stored once on their way: here, unless the lake has just done so to number them."""
+        self._cleaned[table] = Cleaning.of(table, self._lake.read(table), store_lines=self._lake.reads_csv(table))
+        if table in REQUIRED_TEXT:
+            self._quarantine(self._cleaned[table])
 
     def _loaded(self, table: str) -> DataFrame:
-        return self._cleaned[table].loaded() if table in self._cleaned else self._load.read(table)
+        if self._load.has(table):
+            return self._load.read(table)
+        return self._cleaned[table].all_but(self._load.read(quarantine_of(table)))
 
-    def _quarantine(self, table: str) -> None:
-        if not self._load.has(quarantine_of(table)):
-            self._load.write(quarantine_of(table), self._cleaned[table].rejects())
+    def _quarantine(self, cleaning: Cleaning) -> None:
+        if not self._load.has(quarantine_of(cleaning.table)):
+            self._load.write(quarantine_of(cleaning.table), cleaning.rejects())
 
     def faults(self) -> DataFrame:
         return fault_counts({table: self._load.read(quarantine_of(table)) for table in TABLES})

@@ -1,6 +1,6 @@
 """What the loading queries return, in DuckDB's SQL over the dataset's tables."""
 
-from reelmart.functions.sql import FIGURES, cut, is_missing, strip, trim
+from reelmart.functions.sql import FIGURES, cut, is_missing, strip, top_id, trim
 from reelmart.plans.ingest.sql import ACCEPTED_RATING_REQUESTS
 from reelmart.schemas import COLUMNS, TABLES
 
@@ -167,3 +167,15 @@ def _changes(table: str) -> str:
 RECONCILE_LAKE_WAREHOUSE = f"""{CLEANED_LAKE}
 SELECT table_name, change, changed_columns, count(*) AS ids, min(id) AS min_id
 FROM ({" UNION ALL ".join(map(_changes, TABLES))}) GROUP BY ALL"""
+
+RECOVER_REJECTED_RATINGS = f"""{CLEANED_LAKE},
+distinct_ratings AS (
+    SELECT *, line_no > first_line AS clashes FROM judged_ratings WHERE fault IS NULL
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY id, user_id, movie_id)
+)
+SELECT line_no, id AS old_id,
+       if(clashes, {top_id("lake_ratings")} + row_number() OVER (PARTITION BY clashes ORDER BY line_no), id) AS id,
+       user_id, movie_id, score::INT AS score,
+       user_id NOT IN (SELECT id FROM users) AS placeholder_user,
+       movie_id NOT IN (SELECT id FROM movies) AS placeholder_movie
+FROM distinct_ratings WHERE reason IS NOT NULL"""

@@ -29,6 +29,12 @@ def assign_ids(judged: DataFrame, top_id: int) -> DataFrame:
     return in_order(judged, ~accepted(), "seq").withColumn("id", F.col("position") + top_id)
 
 
+def assign_rating_ids(stored: DataFrame, names: DataFrame, top_id: int) -> DataFrame:
+    """Give accepted ratings their `user_id` and their own. The rejected ones are neither joined nor sorted."""
+    numbered = assign_ids(with_user_ids(stored.where(accepted()), names.select("name", "user_id")), top_id)
+    return stack([numbered, stored.where(~accepted())])
+
+
 def decide_movies(requests: DataFrame, top_id: int) -> DataFrame:
     return assign_ids(judge_movies(requests.select("seq", "title", "genre", or_empty("year").alias("year"))), top_id)
 
@@ -85,4 +91,4 @@ def decide_ratings(
     """The decisions on names and on ratings. Only an accepted rating can create a user."""
     judged = materialize(judge_ratings(requests, rateable_movies(lake_movies)))
     names = decide_names(judged.where(accepted()), lake_users, top_user_id)
-    return names, assign_ids(with_user_ids(judged, names.select("name", "user_id")), top_rating_id)
+    return names, assign_rating_ids(judged, names, top_rating_id)

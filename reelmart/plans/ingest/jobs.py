@@ -21,7 +21,9 @@ def _append(lake: Lake, table: str, decided: DataFrame, after: Marks, token: str
     """Append the accepted rows. Users that were created from a name alone get empty other fields."""
     absent = [name for name in COLUMNS[table] if name not in decided.columns]
     rows = decided.where(accepted()).withColumns(dict.fromkeys(absent, F.lit("")))
-    lake.append(table, rows.withColumn("score", number_text("score")) if table == "ratings" else rows, after, token)
+    if table == "ratings":
+        rows = rows.withColumn("score", number_text("score"))
+    lake.append(table, rows.select("position", *COLUMNS[table]), after, token)
 
 
 def _answers(decided: DataFrame, *columns: str, **computed: Column) -> DataFrame:
@@ -38,11 +40,16 @@ def add_movies(requests: DataFrame, lake: Lake) -> DataFrame:
     return _answers(decided, "title", "genre", "year")
 
 
-def add_users(requests: DataFrame, lake: Lake) -> DataFrame:
-    """Append each request (seq, id, name, age, country) that has a name, under its own free id or the next."""
-    marks = lake.marks("users")
-    decided = decisions.decide_users(requests, lake.read_or_empty("users"), marks.top_id)
-    _append(lake, "users", decided, marks)
+def add_users(
+    requests: DataFrame, lake: Lake, as_of: Mapping[str, Marks] | None = None, token: str | None = None
+) -> DataFrame:
+    """Append each request (seq, id, name, age, country) that has a name, under its own free id or the next.
+
+    `as_of` and `token` make a batch safe to repeat, as for `add_ratings`.
+    """
+    marks = as_of["users"] if as_of else lake.marks("users")
+    decided = decisions.decide_users(requests, lake.keys("users", marks), marks.top_id)
+    _append(lake, "users", decided, marks, token)
     return _answers(decided, "name", age=or_empty("age"), country=or_empty("country"))
 
 
@@ -50,7 +57,7 @@ def get_or_create_users(requests: DataFrame, lake: Lake) -> DataFrame:
     """Give each request (seq, user_name) a user id, appending one user for every name the lake lacks."""
     marks = lake.marks("users")
     named = requests.select("seq", trim("user_name").alias("name"))
-    names = decisions.decide_names(named, lake.read_or_empty("users"), marks.top_id)
+    names = decisions.decide_names(named, lake.keys("users", marks), marks.top_id)
     _append(lake, "users", names, marks)
     outcome = (
         F.when(F.col("name") == "", "anonymous")
@@ -71,9 +78,7 @@ def add_ratings(
     same `as_of` and `token`, the same decisions are made and nothing is appended twice.
     """
     marks = as_of or for_each(lake.spark, TABLES, lake.marks)
-    movies, users = (
-        lake.read_or_empty(table).where(F.col("line_no") <= marks[table].last_line) for table in ("movies", "users")
-    )
+    movies, users = (lake.keys(table, marks[table]) for table in ("movies", "users"))
     names, ratings = decisions.decide_ratings(requests, movies, users, marks["users"].top_id, marks["ratings"].top_id)
     _append(lake, "users", names, marks["users"], token)
     _append(lake, "ratings", ratings, marks["ratings"], token)
@@ -84,7 +89,8 @@ def replay_requests(requests: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     """Handle the requests for movies, users and ratings as one queue. Returns each with its `kind`."""
     marks = for_each(lake.spark, TABLES, lake.marks)
     top_ids = {table: marks[table].top_id for table in TABLES}
-    decided = decide_together(requests, lake.read_or_empty("movies"), lake.read_or_empty("users"), top_ids)
+    movies, users = (lake.keys(table, marks[table]) for table in ("movies", "users"))
+    decided = decide_together(requests, movies, users, top_ids)
     for table in TABLES:
         _append(lake, table, decided[table], marks[table])
     return labelled(

@@ -2,8 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.ingest import decode, jobs
-from reelmart.sources.dataset import read_for_parsing, read_table, request_tables, working_lake
+from reelmart.operators.frames import by_table
+from reelmart.operators.ordering import in_order
+from reelmart.plans.ingest import decode, deliveries, jobs
+from reelmart.schemas import TABLES
+from reelmart.session import for_each
+from reelmart.sources.dataset import (
+    empty_warehouse,
+    grown_lake,
+    read_for_parsing,
+    read_table,
+    request_tables,
+    working_lake,
+)
 from reelmart.sources.scratch import new_folder
 
 
@@ -43,3 +54,20 @@ def ingest_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole write path: decode raw bodies, append what is accepted, and answer every one of them."""
     bodies = read_for_parsing(spark, data_dir, "request_bodies")
     return jobs.ingest_request_bodies(bodies, working_lake(spark, data_dir))
+
+
+def absorb_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered files halfway through the rating requests, and trace each new lake row to the warehouse."""
+    requests = in_order(read_table(spark, data_dir, "rating_requests"), "seq")
+    early = requests["position"] <= requests.count() // 2
+    earlier, later = (requests.where(half).drop("position") for half in (early, ~early))
+    drops, lake = read_table(spark, data_dir, "csv_drops"), working_lake(spark, data_dir)
+    return deliveries.absorb_late_deliveries(earlier, drops, later, lake, empty_warehouse(spark))
+
+
+def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each table's delivered file and appended batches into one CSV copy, and list the copy's rows in order."""
+    lake = grown_lake(spark, data_dir)
+    for_each(spark, TABLES, lake.compact)
+    rows = by_table({table: lake.read(table).fillna("") for table in TABLES})
+    return rows.withColumn("line_no", rows["line_no"] - 1).withColumnRenamed("line_no", "position")

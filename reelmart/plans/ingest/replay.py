@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import trim
 from reelmart.operators.frames import stack
-from reelmart.plans.ingest.decisions import (
-    allot_user_ids,
-    assign_ids,
-    decide_movies,
-    lookup_user_by_name,
-    with_user_ids,
-)
+from reelmart.operators.joins import lookup
+from reelmart.operators.ordering import in_order, with_running_max, with_running_sum
+from reelmart.plans.ingest.decisions import allot_user_ids, assign_rating_ids, decide_movies, lookup_user_by_name
 from reelmart.plans.ingest.validation import accepted, judge_ratings, judge_users, rateable_movies
 from reelmart.sources.scratch import materialize
 
@@ -25,20 +21,60 @@ def _created_by_ratings(strangers: DataFrame, signups: DataFrame) -> DataFrame:
     return first.select("seq", "name", F.lit(True).alias("by_rating"))
 
 
+def _contest(newcomers: DataFrame, contested: DataFrame, top_id: int) -> DataFrame:
+    """In order of arrival, the few rows on which the contested ratings depend. `automatic` stands for all others.
+
+    These are the ratings themselves, the supplied ids that may make the counter jump, and a probe for each sign-up
+    that would forestall one of the ratings. The id that such a sign-up has `wanted` is free only if the counter
+    jumps over it. Only the first jump to that id or beyond can do so, and the probe stands just before that jump.
+    """
+    supplied, automatic = F.col("supplied"), F.col("automatic")
+    everyone = stack([newcomers, contested.withColumn("contested", F.lit(True))])
+    ordered = in_order(everyone.select("seq", "by_rating", "name", "supplied", "contested"), "seq", "by_rating")
+    counted = with_running_sum(ordered, "automatic", (supplied.isNull() & F.col("contested").isNull()).cast("long"))
+    raised = with_running_max(counted, "base", supplied - automatic, top_id)
+    landmarks = raised.where("contested OR supplied - automatic = base")
+    landmarks = materialize(landmarks.selectExpr("position AS place", "name", "supplied", "contested", "automatic"))
+
+    signups = newcomers.where(supplied > top_id).select("seq", trim("name").alias("name"), supplied.alias("wanted"))
+    rivals = lookup(signups, contested.selectExpr("name", "seq AS rated_at"), "name", spread_by="seq")
+    jumps = landmarks.where(supplied.isNotNull()).selectExpr("supplied AS wanted", "place AS jump")
+    by_id = in_order(stack([jumps, rivals.where("seq <= rated_at")]), F.desc("wanted"), F.asc_nulls_last("jump"))
+    gated = with_running_max(by_id, "earliest", -F.col("jump"), -(1 << 62)).where("jump IS NULL")
+    probes = gated.selectExpr("-earliest AS place", "name", "wanted")
+    probes = lookup(probes, landmarks.select("place", "automatic"), "place", spread_by="wanted")
+    return in_order(stack([probes, landmarks]), "place", F.asc_nulls_last("wanted"))
+
+
+def _settled(newcomers: DataFrame, contested: DataFrame, top_id: int) -> DataFrame:
+    """Those of the contested ratings that do create their user.
+
+    A created user can take the id that a later sign-up asks for, and a refused sign-up leaves its name to be created
+    by a later rating. Each pass assumes the creations that the pass before found. They only ever grow, and a pass
+    that confirms its own assumption is the one-by-one result.
+    """
+    contest, created, assumed = _contest(newcomers, contested, top_id), contested.limit(0), None
+    while assumed != (assumed := created.count()):
+        flagged = lookup(contest, created.select("name", "by_rating"), "name", "left", spread_by="position")
+        counted = with_running_sum(flagged, "creations", F.expr("IF(contested AND by_rating, 1L, 0L)"))
+        raised = with_running_max(counted, "base", F.expr("supplied - automatic - creations"), top_id)
+        signed_up = raised.where("wanted > base + automatic + creations").select("name")
+        created = materialize(contested.join(signed_up, "name", "left_anti"))
+    return created
+
+
 def _decide_newcomers(signups: DataFrame, strangers: DataFrame, top_id: int) -> DataFrame:
     """Allot ids to sign-ups and to the users that ratings create, from one counter.
 
-    The two depend on each other: a created user can take the id that a later sign-up asks for, and a
-    refused sign-up leaves its name to be created by a later rating. Each pass assumes the sign-ups that
-    the pass before accepted. A request depends only on earlier ones, so every pass settles the earliest
-    wrong assumption for good, and a pass that confirms its own assumption is the one-by-one result.
+    A rating is contested if all earlier sign-ups under its name ask for ids that the counter might reach first.
     """
-    created = _created_by_ratings(strangers, signups)
-    while True:
-        decided = allot_user_ids(stack([signups, created]), top_id, "seq", "by_rating")
-        created = _created_by_ratings(strangers, decided.where("NOT by_rating"))
-        if stack([created, decided.where("by_rating")]).groupBy("seq").count().where("count = 1").isEmpty():
-            return decided
+    certain = _created_by_ratings(strangers, signups)
+    safe = signups.where(F.col("supplied").isNull() | (F.col("supplied") <= top_id))
+    contested = materialize(_created_by_ratings(strangers, safe).join(certain, "seq", "left_anti"))
+    newcomers = stack([signups, certain])
+    if not contested.isEmpty():
+        newcomers = stack([newcomers, _settled(newcomers, contested, top_id)])
+    return allot_user_ids(newcomers, top_id, "seq", "by_rating")
 
 
 def decide_together(
@@ -65,5 +101,5 @@ def decide_together(
     return {
         "movies": movies,
         "users": stack([newcomers, signups.where(~accepted())]),
-        "ratings": assign_ids(with_user_ids(ratings, user_ids), top_ids["ratings"]),
+        "ratings": assign_rating_ids(ratings, user_ids, top_ids["ratings"]),
     }

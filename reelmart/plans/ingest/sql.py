@@ -4,6 +4,7 @@ The queries whose ids depend on each other row by row are tested against a one-b
 """
 
 from reelmart.functions.sql import number, top_id, trim
+from reelmart.schemas import DATASET, TABLES
 
 ADD_MOVIES = f"""
 SELECT seq, if(id IS NULL, 400, 201) AS status, if(id IS NULL, 'missing_field', NULL) AS reason,
@@ -50,3 +51,11 @@ ADD_RATINGS = f"""
 SELECT seq, CASE WHEN reason IS NULL THEN 201 WHEN reason = 'unknown_movie' THEN 404 ELSE 400 END AS status,
        reason, id, user_id, added.movie_id, added.score::VARCHAR::DOUBLE AS score
 FROM ({JUDGED_RATING_REQUESTS}) LEFT JOIN ({ACCEPTED_RATING_REQUESTS}) added USING (seq)"""
+
+COMPACT_LAKE = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{table}' AS table_name, row_number() OVER (ORDER BY line_no) AS position,
+           {", ".join(f"coalesce({name}, '') AS {name}" for name in DATASET[f"lake_{table}"].fieldNames()[1:])}
+    FROM lake_{table}"""
+    for table in TABLES
+)

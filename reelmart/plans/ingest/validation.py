@@ -7,7 +7,7 @@ from reelmart.functions.numbers import number
 from reelmart.functions.ratings import in_score_range
 from reelmart.functions.text import is_empty, trim
 from reelmart.operators.frames import stack, with_computed
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import lookup, narrowed
 
 MISSING_FIELD = "missing_field"
 BAD_ID = "bad_id"
@@ -47,7 +47,7 @@ def judge_users(requests: DataFrame, lake_users: DataFrame) -> DataFrame:
     fault = F.when(is_empty("name"), MISSING_FIELD).when(~is_empty("id") & ~F.col("id").rlike(_PLAIN_ID), BAD_ID)
     checked = requests.withColumn("reason", fault).withColumn("supplied", F.when(accepted(), _plain_id(F.col("id"))))
     in_lake = lake_users.select(_plain_id(trim("id")).alias("supplied"), F.lit(True).alias("in_lake"))
-    claims = stack([checked.select("supplied", "seq"), in_lake]).groupBy("supplied")
+    claims = stack([checked.select("supplied", "seq"), narrowed(in_lake, checked, "supplied")]).groupBy("supplied")
     holders = claims.agg(F.min("seq").alias("first_seq"), F.max("in_lake").alias("in_lake"))
     matched = lookup(checked, holders.where("first_seq IS NOT NULL"), "supplied", "left", spread_by="seq")
     taken = F.col("in_lake") | (F.col("seq") > F.col("first_seq"))

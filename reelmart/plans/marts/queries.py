@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import age_group
-from reelmart.operators.frames import labelled
+from reelmart.operators.frames import in_session, labelled
 from reelmart.operators.star import totals_with
-from reelmart.plans.marts import breakdowns, core, profiles, views
+from reelmart.plans.etl.external import copy_to_database
+from reelmart.plans.marts import breakdowns, core, external, profiles, views
 from reelmart.plans.marts.report import Report
+from reelmart.sources.database import configured_database
 from reelmart.sources.dataset import empty_warehouse, read_table, read_tables, warehouse_tables, working_warehouse
+from reelmart.sources.exports import ResultExport
 from reelmart.sources.scratch import new_folder
 
 
@@ -68,7 +71,7 @@ def register_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     views.register_marts(warehouse)
     warehouse.append("ratings", read_table(spark, data_dir, "dw_ratings"))
     marts = {name: core.as_listing(warehouse.sql(f"SELECT * FROM {name}")) for name in views.MART_VIEWS}
-    return labelled("view_name", marts)
+    return in_session(spark, labelled("view_name", marts))
 
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +81,28 @@ def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysts' SQL script over the warehouse and list the rows of all its statements."""
-    answers = views.run_script(working_warehouse(spark, data_dir), views.analysts_script())
+    answers = views.run_script(views.session_over(warehouse_tables(spark, data_dir)), views.stored_script())
     rows = labelled(
         "statement",
         {number: rows.withColumnRenamed(rows.columns[0], "label") for number, rows in enumerate(answers, 1)},
     )
     order = Window.partitionBy("statement").orderBy(F.desc("total_avaliacoes"), "label")
-    return rows.select("statement", F.row_number().over(order).alias("position"), *rows.columns[1:])
+    return in_session(spark, rows.select("statement", F.row_number().over(order).alias("position"), *rows.columns[1:]))
+
+
+def export_sql_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole result of a SQL statement over tables and marts: each country's mean score by title."""
+    export = ResultExport(spark, new_folder(spark, "export"))
+    export.write(views.session_over(warehouse_tables(spark, data_dir)).sql(views.stored_script("country_titles")))
+    return export.read()
+
+
+def publish_external_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the configured JDBC database, publish the four marts as views inside it, and read each of them back."""
+    with configured_database(spark) as database:
+        copy_to_database(warehouse_tables(spark, data_dir), database)
+        external.publish_marts(database)
+        return external.read_marts(database)
 
 
 def ratings_wide(spark: SparkSession, data_dir: str) -> DataFrame:

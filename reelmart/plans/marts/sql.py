@@ -130,3 +130,17 @@ SELECT cuts.side, top_percent, count(*) AS ids, sum(n)::BIGINT AS ratings, min(n
        sum(n) / all_ratings AS rating_share
 FROM cuts JOIN ranked ON ranked.side = cuts.side AND place <= (all_ids * top_percent + 99) // 100
 GROUP BY cuts.side, top_percent, all_ratings"""
+
+EXPORT_SQL_RESULT = f"""
+SELECT titles.*, mart.avg_score AS country_avg_score
+FROM (SELECT country, title, {FIGURES} FROM {_WITH_BOTH} GROUP BY country, title) titles
+JOIN ({AVG_RATING_BY_COUNTRY}) mart ON mart.country IS NOT DISTINCT FROM titles.country"""
+
+PUBLISH_EXTERNAL_MARTS = f"""
+WITH admissible AS (
+    SELECT * FROM dw_ratings
+    WHERE (score BETWEEN 1 AND 5) IS NOT FALSE
+      AND (user_id IS NULL OR user_id IN (SELECT id FROM dw_users))
+      AND (movie_id IS NULL OR movie_id IN (SELECT id FROM dw_movies))
+)
+{REGISTER_MARTS.replace("dw_ratings", "admissible")}"""

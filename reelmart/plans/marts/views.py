@@ -1,13 +1,15 @@
 """The marts as SQL views, and SQL scripts over the warehouse."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.ratings import AGE_GROUP_SQL
+from reelmart.operators.frames import in_session
 from reelmart.plans.marts.core import TOP_MOVIES
+from reelmart.session import own_session
 from reelmart.sources.warehouse import Warehouse
 
 
@@ -18,8 +20,8 @@ def _mart(labels: str, dimension: str, key: str, ending: str) -> str:
                CAST(round(try_divide(CAST(sum(score_sum) AS DECIMAL(19, 0)), sum(scored)), 2) AS DOUBLE) AS avg_score,
                sum(rating_count) AS total_ratings
         FROM (SELECT {key} AS id, sum(score) AS score_sum, count(score) AS scored, count(*) AS rating_count
-              FROM {{database}}.ratings GROUP BY {key})
-        JOIN {{database}}.{dimension} USING (id)
+              FROM ratings GROUP BY {key})
+        JOIN {dimension} USING (id)
         GROUP BY ALL
         ORDER BY avg_score DESC NULLS FIRST, {ending}"""
 
@@ -42,16 +44,26 @@ def register_marts(warehouse: Warehouse) -> None:
     """Create or replace the four views. They follow the tables through later appends and loads."""
     warehouse.create()
     for name, query in MART_VIEWS.items():
-        warehouse.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(database=warehouse.database)}")
+        warehouse.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def analysts_script() -> str:
-    """The standing questions of the analysts: best genre, most-rated titles, busiest country."""
-    return resources.files(__package__).joinpath("analyst_questions.sql").read_text(encoding="utf-8")
+def session_over(tables: Mapping[str, DataFrame]) -> SparkSession:
+    """A session in which movies, users, ratings and the marts are temporary views. Nothing is copied or stored."""
+    session = own_session(tables["ratings"].sparkSession)
+    for name, rows in tables.items():
+        in_session(session, rows).createTempView(name)
+    for name, query in MART_VIEWS.items():
+        session.sql(query).createTempView(name)
+    return session
+
+
+def stored_script(name: str = "analyst_questions") -> str:
+    """A script of this package. The analysts ask for the best genre, the most-rated titles and the busiest country."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def run_script(warehouse: Warehouse, script: str) -> Iterator[DataFrame]:
+def run_script(tables: Warehouse | SparkSession, script: str) -> Iterator[DataFrame]:
     """Run statements separated by semicolons in order, yielding the result of each before the next starts."""
     for statement in _STATEMENT.findall(script):
         if re.sub(_COMMENT, "", statement, flags=re.DOTALL).strip():
-            yield warehouse.sql(statement)
+            yield tables.sql(statement)

@@ -1,5 +1,6 @@
 """Predicting a like from attributes alone, for users and movies that have no ratings yet."""
 
+import warnings
 from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +17,9 @@ ATTRIBUTES = ("genre", "decade", "age_group", "country")
 HASHED_FEATURES = 1 << 16
 # The precision of the Gaussian prior on each coefficient.
 PRIOR_PRECISION = 20.0
-MAX_ITERATIONS = 25
+# Fitting ends when the loss and its gradient are within the tolerance, or with a warning after this many iterations.
+MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
 
 
 def described(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -48,5 +51,8 @@ def predict_likes(training: DataFrame, wanted: DataFrame) -> DataFrame:
     regression = LogisticRegression(
         weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False, maxIter=MAX_ITERATIONS
     )
-    predicted = regression.fit(_with_features(examples)).transform(_with_features(wanted))
+    model = regression.setTol(TOLERANCE).fit(_with_features(examples))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the regression had not converged after {MAX_ITERATIONS} iterations", stacklevel=2)
+    predicted = model.transform(_with_features(wanted))
     return predicted.select(*wanted.columns, F.round(vector_to_array("probability")[1], 4).alias("like_probability"))

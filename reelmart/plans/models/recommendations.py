@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.cooccurrence import closest_items
 from reelmart.operators.frames import stack
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import in_order
 from reelmart.operators.sizing import partitions_for
 from reelmart.operators.star import audience_pairs
-from reelmart.plans.discovery.similarity import audience_overlaps
+from reelmart.plans.discovery.similarity import MIN_COMMON_RATERS
 from reelmart.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -22,15 +23,16 @@ SHRINKAGE = 5
 _RANKS_PER_BLOCK = 4096
 
 
-def _neighbour_votes(pairs: DataFrame) -> DataFrame:
+def _neighbour_votes(pairs: DataFrame, count: int) -> DataFrame:
     """(user_id, movie_id, affinity): each rated movie votes for its closest neighbours."""
-    scale = (F.col("audience_a") + SHRINKAGE) ** ASYMMETRY * F.col("audience_b") ** (1 - ASYMMETRY)
+
+    def cosine(common, audience, other_audience):
+        return common / ((audience + SHRINKAGE) ** ASYMMETRY * other_audience ** (1 - ASYMMETRY))
+
+    closest = closest_items(pairs, "user_id", "movie_id", cosine, MIN_COMMON_RATERS, count)
     # In whole millionths, so that sums and therefore ties do not depend on the order of addition.
-    affinity = F.ceil(F.col("common") / scale * 1e6)
-    closest = top_per_group(
-        audience_overlaps(pairs).withColumn("affinity", affinity), ["a"], [F.desc("affinity"), "b"], NEIGHBOURS
-    )
-    neighbours = F.collect_list(F.struct(F.col("b").alias("movie_id"), "affinity")).alias("neighbours")
+    affinity = F.ceil(F.col("closeness") * 1e6).alias("affinity")
+    neighbours = F.collect_list(F.struct(F.col("b").alias("movie_id"), affinity)).alias("neighbours")
     model = materialize(closest.groupBy(F.col("a").alias("movie_id")).agg(neighbours))
     return lookup(pairs, model, "movie_id", spread_by="user_id").select("user_id", F.inline("neighbours"))
 
@@ -46,14 +48,16 @@ def _popular_candidates(pairs: DataFrame, length: int) -> DataFrame:
     return lookup(ranks, popular.selectExpr("position AS rank", "movie_id"), "rank", spread_by="user_id")
 
 
-def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH, neighbours: int = NEIGHBOURS) -> DataFrame:
     """A ranked list of movies for every user, none of which they have rated.
 
+    This is an item-based k-nearest-neighbour model (Deshpande and Karypis, 2004). `neighbours` is its k: the exact
+    k closest movies of each rated movie get a vote, and a larger k trades niche titles for popular ones.
     The candidates of a user grow with their own ratings, not with the size of the catalog.
     """
     pairs = materialize(audience_pairs(ratings))
     rated = pairs.withColumn("rated", F.lit(True))
-    candidates = stack([_neighbour_votes(pairs), _popular_candidates(pairs, length), rated])
+    candidates = stack([_neighbour_votes(pairs, neighbours), _popular_candidates(pairs, length), rated])
     merged = candidates.groupBy("user_id", "movie_id").agg(
         F.sum("affinity").alias("affinity"), F.min("rank").alias("rank"), F.max("rated").alias("rated")
     )

@@ -19,6 +19,7 @@ from reelmart.plans.discovery.reputation import mean_score, score_edges
 from reelmart.schemas import MAX_SCORE, MIN_SCORE
 
 FACTORS = 4
+# The number of sweeps is part of the model, the same at every size: stopping early regularises the factors.
 ITERATIONS = 4
 BIAS_PENALTY = 3.0
 # The penalty on each factor: a constant, and a share for each rating of the node.

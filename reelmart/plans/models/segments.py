@@ -1,18 +1,21 @@
 """Audience segments: k-means over the share of each user's ratings that goes to each genre."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmart.operators.star import ratings_with_movies, totals_with
+from reelmart.operators.joins import lookup
+from reelmart.operators.ordering import in_order
+from reelmart.operators.star import ratings_with_movies
 from reelmart.sources.scratch import materialize
 
 SEGMENTS = 8
-# The most rated genres get a dimension each. All others share as many again, by hash.
-OWN_DIMENSIONS = 512
-MAX_ITERATIONS = 50
+# Fitting ends when no centre moves further than the tolerance, or with a warning after this many iterations.
+MAX_ITERATIONS = 200
 TOLERANCE = 2e-3
 
 
@@ -24,18 +27,16 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def genre_profiles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(user_id, ratings, features) for each user who rated a known movie."""
-    genres = movies.select("id", F.xxhash64("genre").alias("genre"))
-    by_genre = totals_with(genres, "movie_id", ratings).groupBy("genre").agg(F.sum("total_ratings").alias("count"))
-    main = [row.genre for row in by_genre.orderBy(F.desc("count"), "genre").take(OWN_DIMENSIONS)]
-    own = F.array_position(F.from_json(F.lit(str(main)), "array<bigint>"), F.col("genre")) - 1
-    dimension = F.when(own >= 0, own).otherwise(OWN_DIMENSIONS + F.pmod("genre", F.lit(OWN_DIMENSIONS)))
-    rated = ratings_with_movies(ratings.where("user_id IS NOT NULL"), genres, dimension.alias("dimension"))
+    """(user_id, ratings, features) for each user who rated a known movie. Every genre is a dimension, NULL too."""
+    described = movies.select("id", F.struct("genre").alias("label"))
+    labels = in_order(described.select("label").distinct(), "label").selectExpr("label", "position - 1 AS dimension")
+    dimensions = materialize(lookup(described, labels, "label", spread_by="id").drop("label"))
+    rated = ratings_with_movies(ratings.where("user_id IS NOT NULL"), dimensions, "dimension")
     profiles = rated.groupBy("user_id", "dimension").count().groupBy("user_id").agg(
         F.sum("count").alias("ratings"), F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("mix")
     )
     shares = F.transform("mix.count", lambda count: count / F.col("ratings"))
-    features = _sparse_vector(2 * OWN_DIMENSIONS, F.col("mix.dimension"), shares)
+    features = _sparse_vector(labels.count(), F.col("mix.dimension"), shares)
     return profiles.select("user_id", "ratings", features.alias("features"))
 
 
@@ -44,4 +45,7 @@ def taste_segments(movies: DataFrame, ratings: DataFrame, segments: int = SEGMEN
     if profiles.isEmpty():
         return profiles.select("user_id", "ratings", F.lit(0).alias("segment"))
     k_means = KMeans(k=segments, seed=0, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-    return k_means.fit(profiles).transform(profiles).select("user_id", "ratings", "segment")
+    model = k_means.fit(profiles)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        warnings.warn(f"the segments were still moving after {MAX_ITERATIONS} iterations", stacklevel=2)
+    return model.transform(profiles).select("user_id", "ratings", "segment")

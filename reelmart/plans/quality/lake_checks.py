@@ -48,15 +48,16 @@ def check_not_null(raw: RawTables) -> DataFrame:
 
 
 def check_foreign_key(raw: RawTables) -> DataFrame:
-    """Numeric user and movie ids of ratings that no lake row has, however faulty that row would be."""
-
-    def orphans(column: str, parent: str) -> DataFrame:
-        ratings = with_computed(raw["ratings"], missing_id=cut(column))
-        parents = with_computed(raw[parent], id=cut("id")).select("id").distinct()
-        return constraints.check_foreign_key(ratings, "missing_id", parents, row_key="line_no")
-
-    found = labelled("column_name", {column: orphans(column, parent) for column, parent in FOREIGN_KEYS.items()})
-    return found.selectExpr("line_no", "column_name", "missing_id", "id AS raw_id")
+    """Numeric user and movie ids of ratings that no lake row has, however faulty that row would be.
+
+    Ratings are read once. If the ids are too many to broadcast, adaptive execution splits the join's hot keys.
+    """
+    both = F.create_map(*(part for column in FOREIGN_KEYS for part in (F.lit(column), cut(column))))
+    references = raw["ratings"].select("line_no", "id", F.explode(both).alias("column_name", "missing_id"))
+    ids = {column: with_computed(raw[parent], missing_id=cut("id")) for column, parent in FOREIGN_KEYS.items()}
+    known = labelled("column_name", ids).select("column_name", "missing_id").distinct()
+    orphans = references.where("missing_id IS NOT NULL").join(known, known.columns, "left_anti")
+    return orphans.selectExpr("line_no", "column_name", "missing_id", "id AS raw_id")
 
 
 def check_score_range(raw_ratings: DataFrame) -> DataFrame:

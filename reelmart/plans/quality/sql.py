@@ -93,7 +93,7 @@ SELECT user_id, movie_id, sum(length)::BIGINT AS ratings, arg_min(score, first_i
 FROM runs GROUP BY user_id, movie_id HAVING sum(length) > 1"""
 
 _OFFENDING = {
-    **{(table, "primary_key"): "GROUP BY id HAVING count(*) > 1 OR id IS NULL" for table in TABLES},
+    **{(table, "primary_key"): "QUALIFY count(*) OVER (PARTITION BY id) > 1 OR id IS NULL" for table in TABLES},
     ("movies", "title_not_null"): "WHERE title IS NULL",
     ("users", "name_not_null"): "WHERE name IS NULL",
     ("ratings", "user_id_exists"): "WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM dw_users)",

@@ -18,12 +18,14 @@ from reelmart.sources.scratch import materialize
 
 
 def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each constraint of the star schema: its number of `violations` and the lowest id among them."""
-    summary = [F.count("*").alias("violations"), F.min("id").alias("first_id")]
-    return stack(
-        rows.agg(*summary).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "*")
-        for (table, rule), rows in checks(tables).items()
-    )
+    """One row for each constraint of the star schema: how many rows break it, and the lowest id among them."""
+
+    def summary(table: str, rule: str, offending: DataFrame) -> DataFrame:
+        rows = F.zeroifnull(F.sum("count")) if rule == "primary_key" else F.count("*")
+        totals = offending.agg(rows.alias("violations"), F.min("id").alias("first_id"))
+        return totals.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "*")
+
+    return stack(summary(*constraint, offending) for constraint, offending in checks(tables).items())
 
 
 def unrated_movies_and_idle_users(movies: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:

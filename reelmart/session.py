@@ -48,6 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the caller's settings, data and caches, whose own changes no concurrent query sees."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the caller's values back afterwards."""

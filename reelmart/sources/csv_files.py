@@ -3,19 +3,20 @@
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelmart.functions.csv_text import is_blank
+from reelmart.functions.csv_text import ends_in_quotes, is_blank, split_fields
 from reelmart.functions.text import normalize_name
-from reelmart.operators.frames import quoted, stack
+from reelmart.operators.frames import quoted, stack, with_computed
 from reelmart.operators.joins import lookup
-from reelmart.operators.ordering import in_order, with_running_sum
+from reelmart.operators.ordering import in_order, number_runs, with_running_max, with_running_sum
 from reelmart.session import for_each
 from reelmart.sources.files import FileInfo, Folder, writer
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, with_row_keys
 
 # A quote inside a field is doubled, and nothing else is escaped or trimmed.
 DIALECT = {
@@ -46,84 +47,101 @@ def column_names(header: Sequence[str]) -> list[str]:
     ]
 
 
+def require_columns(path: str, names: Sequence[str], required: Sequence[str]) -> None:
+    if absent := [column for column in required if column not in names]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+
+
 def columns_of(folder: Folder, file: FileInfo, required: Sequence[str]) -> tuple[str, ...]:
     """The column names in a file's header, which must include the required ones; none for an empty file."""
     names = column_names(next(csv.reader([folder.first_line(file.path)]), []))
-    if absent := [column for column in required if column not in names]:
-        raise ValueError(f"{file.path} lacks the columns {absent}")
+    require_columns(file.path, names, required)
     return tuple(names)
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
+def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
 def read_written(spark: SparkSession, locations: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Read what `write_csv` wrote: text columns and the `line_no` that was stored with them."""
     reader = spark.read.options(**DIALECT, multiLine="true", lineSep="\n")
-    rows = reader.schema(_text_schema(names)).csv(list(locations))
+    rows = reader.schema(text_schema(names)).csv(list(locations))
     return rows.withColumn("line_no", F.col("line_no").cast("long"))
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> bool:
-    unbalanced = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(list(paths)).where(F.col("value").contains('"') & unbalanced).isEmpty()
+def _local_path(location: str) -> str:
+    return urlsplit(location, allow_fragments=False).path
+
+
+def _with_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The files in which a quoted field runs over the end of a line. Only those cannot be split."""
+    found = spark.read.text(list(paths)).where(ends_in_quotes("value")).select("_metadata.file_path").distinct()
+    unsplittable = {unquote(_local_path(uri)) for (uri,) in found.collect()}
+    return {path for path in paths if _local_path(path) in unsplittable}
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], names: Sequence[str], **options: str) -> DataFrame:
-    """Text columns and the split that each record came from. Files are split unless quoting forbids it."""
-    reader = spark.read.options(**DIALECT, **options, multiLine=_has_quoted_line_breaks(spark, paths))
-    rows = reader.schema(_text_schema(names)).csv(list(paths))
-    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")})
+def _with_split(scan: DataFrame) -> DataFrame:
+    return scan.withColumns({"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")})
 
 
-def _with_record_numbers(scanned: DataFrame, name: str, first: int) -> DataFrame:
-    """Number records in file order. Only one row for each split is shuffled."""
-    stored = materialize(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    splits = stored.groupBy(*_SPLIT).agg(F.count("*").alias("records"), F.max("_row").alias("last_row"))
-    splits = with_running_sum(in_order(splits, *_SPLIT), "read_so_far", F.col("records"))
-    shifts = splits.select(*_SPLIT, (F.col("read_so_far") + (first - 1) - F.col("last_row")).alias("_shift"))
-    numbered = lookup(stored, shifts, _SPLIT, spread_by="_row")
-    return numbered.select((F.col("_row") + F.col("_shift")).alias(name), "*").drop(*_SPLIT, "_row", "_shift")
+def _records(spark: SparkSession, paths: Sequence[str], names: Sequence[str], whole: bool, strict: bool) -> DataFrame:
+    """The records that are not blank. Spark keeps the text of those whose number of fields is not the header's."""
+    reader = spark.read.options(**DIALECT, multiLine=whole, columnNameOfCorruptRecord="_ragged")
+    rows = _with_split(reader.schema(text_schema([*names, "_ragged"])).csv(list(paths)))
+    ragged = F.regexp_replace("_ragged", r"\A[\r\n]++", "")
+    # Spark counts the fields of a record only if all of them are read, so the filter names them all.
+    blank = ragged.isNotNull() & is_blank(F.concat_ws("", ragged, *map(quoted, names)))
+    fits = ragged.isNull() | (F.size(split_fields(ragged)) <= len(names))
+    refusal = F.assert_true(fits, F.concat(F.lit("a record has more fields than the header in "), "_file"))
+    return rows.where(~blank & refusal.isNull() if strict else ~blank).drop("_ragged", "line_no")
 
 
 def read_delivered(
-    folder: Folder, files: Sequence[FileInfo], required: Sequence[str], refuse_surplus: bool
+    folder: Folder, files: Sequence[FileInfo], required: Sequence[str], refuse_surplus: bool, first_line: int
 ) -> list[DataFrame]:
     """Read files from elsewhere, each by its own header, as one table; no table if all are empty.
 
-    `line_no` counts records from 2, as in a file whose first line is the header. Short records are
-    padded, and surplus fields are dropped unless they are refused.
+    `line_no` counts records. Short records are padded, and surplus fields are dropped unless they are refused.
     """
-    paths_by_columns = defaultdict(list)
-    for file, names in for_each(folder.spark, files, lambda file: columns_of(folder, file, required)).items():
-        if names:
-            paths_by_columns[names].append(file.path)
-    scans = []
-    for names, paths in paths_by_columns.items():
-        rows = _scan(folder.spark, paths, [*names, "_surplus"]).where(~_is_blank_record(names))
-        scans.append((rows.where(_no_surplus()) if refuse_surplus else rows).drop("_surplus", "line_no"))
-    return [_with_record_numbers(stack(scans), "line_no", 2)] if scans else []
-
-
-def _is_blank_record(names: Sequence[str]) -> Column:
-    first, *others = map(quoted, [*names, "_surplus"])
-    return first.isNotNull() & is_blank(first) & F.coalesce(*others).isNull()
-
-
-def _no_surplus() -> Column:
-    message = F.concat(F.lit("a record has more fields than the header in "), "_file")
-    return F.assert_true(F.col("_surplus").isNull(), message).isNull()
+    headers = for_each(folder.spark, files, lambda file: columns_of(folder, file, required))
+    filled = {file.path: names for file, names in headers.items() if names}
+    if not filled:
+        return []
+    unsplittable, alike = _with_quoted_line_breaks(folder.spark, filled), defaultdict(list)
+    for path, names in filled.items():
+        alike[names, path in unsplittable].append(path)
+    scans = (_records(folder.spark, paths, names, whole, refuse_surplus) for (names, whole), paths in alike.items())
+    stored = with_row_keys(stack(scans), "_row")
+    return [number_runs(stored, _SPLIT, "_row", "line_no", first_line).drop(*_SPLIT, "_row")]
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines (line_no, value) of records that have line breaks inside quotes, and number the records from 0.
+
+    A line ends inside quotes whatever it starts in, or outside, or it keeps or flips that state. So the state
+    after a line follows from the last line that settles it and from the flips since, which are running values.
+    """
+    from_outside, from_inside = ends_in_quotes("value"), ends_in_quotes(F.concat(F.lit('"'), "value"))
+    flipped = with_running_sum(in_order(lines, "line_no"), "flips", (from_outside & ~from_inside).cast("long"))
+    settled = 2 * F.col("line_no") + (F.col("flips") + from_outside.cast("long")) % 2
+    known = with_running_max(flipped, "settled", F.when(from_outside == from_inside, settled), 0)
+    closes = 1 - (F.col("settled") + F.col("flips")) % 2
+    records = with_running_sum(known, "closed", closes).groupBy((F.col("closed") - closes).alias("record"), "_file")
+    in_turn = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    return records.agg(F.array_join(in_turn["value"], "\n")).toDF("line_no", "_file", "value")
 
 
-def read_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The records after a file's header as (record_no, fields), uncleaned.
+def read_by_position(spark: SparkSession, path: str) -> DataFrame:
+    """The records after the header of a file, or of each file in a folder, as (record_no, fields), uncleaned.
 
-    An empty field is NULL unless it is quoted. A record without exactly `width` fields gets none.
+    Blank records count, and an empty field is NULL unless it is quoted. Files are split whatever their quoting.
     """
-    names = [f"field_{index}" for index in range(width)]
-    # Spark reads a quoted empty field as NULL too, unless some other text stands for NULL.
-    options = {"nullValue": "\0null\0", "columnNameOfCorruptRecord": "_ragged"}
-    rows = _with_record_numbers(_scan(spark, [path], [*names, "_ragged"], **options), "record_no", 1)
-    fields = F.when(F.col("_ragged").isNull(), F.array(*names)).otherwise(F.array())
-    return rows.select("record_no", fields.alias("fields"))
+    stored = with_row_keys(_with_split(spark.read.text(path, lineSep="\n")), "_row")
+    records = number_runs(stored, _SPLIT, "_row", "line_no", 0).select("line_no", "_file", "value")
+    if not stored.where(ends_in_quotes("value")).isEmpty():
+        records = materialize(_joined_lines(records))
+    headers = in_order(records.groupBy("_file").agg(F.min("line_no").alias("header")), "_file")
+    data = lookup(records, headers, "_file", spread_by="line_no").where("line_no > header")
+    fields = split_fields(F.regexp_replace("value", r"\r\z", ""))
+    return with_computed(data, fields=fields).selectExpr("line_no + 1 - position AS record_no", "fields")

@@ -1,8 +1,10 @@
 """A copy of the warehouse in an external relational database, reached through JDBC."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -23,10 +25,13 @@ TABLE_DEFINITIONS = {
     "movies": "id BIGINT PRIMARY KEY, title {text} NOT NULL, genre {text}, {year} INTEGER",
     "users": "id BIGINT PRIMARY KEY, name {text} NOT NULL, age INTEGER, country {text}",
     "ratings": (
-        "id BIGINT PRIMARY KEY, user_id BIGINT REFERENCES users (id), movie_id BIGINT REFERENCES movies (id), "
+        "id BIGINT PRIMARY KEY, user_id BIGINT, movie_id BIGINT, "
         f"score INTEGER CHECK (score BETWEEN {MIN_SCORE} AND {MAX_SCORE})"
     ),
 }
+_ADD_FOREIGN_KEYS = [
+    f"ALTER TABLE ratings ADD FOREIGN KEY ({key}) REFERENCES {table} (id)" for key, table in FOREIGN_KEYS.items()
+]
 
 # An embedded database keeps no log file, and caches more than the default four megabytes of pages.
 _EMBEDDED_PROPERTIES = {
@@ -35,6 +40,21 @@ _EMBEDDED_PROPERTIES = {
 }
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a database stores names and text, and SQL for a text that is compared exactly, and for the way back."""
+
+    stored_name: Callable[[str], str]
+    text_type: str
+    exact_text: str
+    plain_text: str
+
+
+POSTGRESQL = Dialect(str.lower, "TEXT", '{0} COLLATE "C"', "{0}")
+# Derby compares only VARCHAR, of at most 32,672 characters, and ignores trailing spaces unless something follows.
+DERBY = Dialect(str.upper, "CLOB", "CAST({0} || '\0' AS VARCHAR(32672))", "SUBSTR({0}, 1, LENGTH({0}) - 1)")
+
+
 class Database:
     """The movies, users and ratings tables of a PostgreSQL or Derby database."""
 
@@ -42,7 +62,7 @@ class Database:
         self.spark = spark
         self.url = url
         self.options = {**DEFAULT_OPTIONS, **(options or {})}
-        self._is_derby = url.startswith("jdbc:derby:")
+        self.dialect = DERBY if url.startswith("jdbc:derby:") else POSTGRESQL
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -57,9 +77,6 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _stored_name(self, name: str) -> str:
-        return name.upper() if self._is_derby else name
-
     def _execute(self, statements: Iterable[str]) -> None:
         with self._transaction() as connection:
             for statement in statements:
@@ -69,63 +86,91 @@ class Database:
         """One column of what a method of JDBC's DatabaseMetaData says about a table."""
         with self._transaction() as connection:
             ask = getattr(connection.getMetaData(), question)
-            answer = ask(None, connection.getSchema(), self._stored_name(table), *more)
+            answer = ask(None, connection.getSchema(), self.dialect.stored_name(table), *more)
             return [answer.getString(column) for _ in iter(answer.next, False)]
 
+    def _has(self, relation: str) -> bool:
+        return self.dialect.stored_name(relation) in self._describe("getTables", relation, "TABLE_NAME", None)
+
+    def _definition(self, table: str, name: str) -> str:
+        words = {"text": self.dialect.text_type, "year": f'"{self.dialect.stored_name("year")}"'}
+        return f"CREATE TABLE {name} ({TABLE_DEFINITIONS[table].format(**words)})"
+
     def create(self) -> None:
         """Create the three tables with their constraints where they are absent."""
-        words = {"text": "CLOB" if self._is_derby else "TEXT", "year": f'"{self._stored_name("year")}"'}
-        absent = [table for table in TABLES if not self._describe("getTables", table, "TABLE_NAME", None)]
-        self._execute(f"CREATE TABLE {table} ({TABLE_DEFINITIONS[table].format(**words)})" for table in absent)
-
-    @contextmanager
-    def _foreign_keys_deferred(self) -> Iterator[None]:
-        """Have the database check the ratings' keys once after a load, instead of locking a hot parent row by row."""
-        names = self._describe("getImportedKeys", "ratings", "FK_NAME")
-        self._execute(f'ALTER TABLE ratings DROP CONSTRAINT "{name}"' for name in names)
-        try:
-            yield
-        finally:
-            keys = FOREIGN_KEYS.items()
-            self._execute(f"ALTER TABLE ratings ADD FOREIGN KEY ({key}) REFERENCES {table} (id)" for key, table in keys)
+        absent = {table: self._definition(table, table) for table in TABLES if not self._has(table)}
+        self._execute([*absent.values(), *(_ADD_FOREIGN_KEYS if "ratings" in absent else ())])
 
     def query(self, statement: str) -> DataFrame:
         """Let the database answer a query."""
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.options)
 
-    def table(self, table: str) -> DataFrame:
-        """Read a table over several connections, each taking a range of ids."""
-        lowest, highest = self.query(f"SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {table}").first()
-        partitions = int(self.options["numPartitions"])
-        rows = self.spark.read.jdbc(self.url, table, "id", lowest or 0, highest or 0, partitions, None, self.options)
+    def _number(self, statement: str) -> int | None:
+        with self._transaction() as connection:
+            answer = connection.createStatement().executeQuery(statement)
+            return answer.getLong(1) if answer.next() else None
+
+    def _id_ranges(self, table: str) -> list[str]:
+        """Conditions that cut a table at quantiles of its ids, which one walk along its primary key finds."""
+        step = self._number(f"SELECT COUNT(*) FROM {table}") // int(self.options["numPartitions"]) + 1
+        starts, ahead = ["1 = 1"], f"ORDER BY id OFFSET {step} ROWS FETCH FIRST ROW ONLY"
+        while (cut := self._number(f"SELECT id FROM {table} WHERE {starts[-1]} {ahead}")) is not None:
+            starts.append(f"id >= {cut}")
+        return [f"{start} AND NOT ({end})" for start, end in pairwise([*starts, "1 = 0"])]
+
+    def table(self, table: str, name: str | None = None) -> DataFrame:
+        """Read a table, or one like it under another name, over several connections with equally many rows."""
+        ranges = self._id_ranges(name or table)
+        rows = self.spark.read.jdbc(self.url, name or table, predicates=ranges, properties=self.options)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in WAREHOUSE[table]))
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         ranges = rows.repartitionByRange(int(self.options["numPartitions"]), "id").sortWithinPartitions("id")
         ranges.write.jdbc(self.url, table, "append", self.options)
 
-    def fill(self, table: str, rows: DataFrame) -> None:
-        """Insert rows into an empty table, over several connections.
+    def fill(self, table: str, rows: DataFrame, name: str | None = None) -> None:
+        """Insert rows into an empty table, or one like it under another name, over several connections.
 
         Each task commits on its own. If an executor is lost just after its commit, the repeated task
         runs into the primary key and the write fails; it is then resumed with the ids still absent.
         """
         pending = rows
-        for _ in range(INSERT_ATTEMPTS - 1):
+        for attempts_left in reversed(range(INSERT_ATTEMPTS)):
             try:
-                self._insert(table, pending)
-                return
-            except (Py4JJavaError, PySparkException):
-                pending = materialize(rows.join(self.table(table), "id", "left_anti"))
-        self._insert(table, pending)
+                return self._insert(name or table, pending)
+            except (Py4JJavaError, PySparkException) as failure:
+                if not attempts_left or "duplicate key" not in str(failure):
+                    raise
+                pending = materialize(rows.join(self.table(table, name), "id", "left_anti"))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Empty the three tables and load them again, parents first."""
+        """Replace the rows of the three tables, all or none.
+
+        Spark fills staging tables. One transaction then moves their rows over, so the tables keep their views and
+        grants. It checks the foreign keys once at its end, instead of locking a hot parent row for every rating.
+        """
         self.create()
-        with self._foreign_keys_deferred():
-            self._execute(f"TRUNCATE TABLE {table}" for table in reversed(TABLES))
-            for table in TABLES:
-                self.fill(table, tables[table])
+        staging = {table: f"{table}_staging_{uuid.uuid4().hex[:12]}" for table in TABLES}
+        self._execute(map(self._definition, staging, staging.values()))
+        try:
+            for table, name in staging.items():
+                self.fill(table, tables[table], name)
+            keys = self._describe("getImportedKeys", "ratings", "FK_NAME")
+            self._execute(
+                [
+                    *(f'ALTER TABLE ratings DROP CONSTRAINT "{key}"' for key in keys),
+                    *(f"TRUNCATE TABLE {table}" for table in TABLES),
+                    *(f"INSERT INTO {table} SELECT * FROM {name}" for table, name in staging.items()),
+                    *_ADD_FOREIGN_KEYS,
+                ]
+            )
+        finally:
+            self._execute(f"DROP TABLE {name}" for name in staging.values())
+
+    def replace_views(self, queries: Mapping[str, str]) -> None:
+        """Create or replace views by name, in one transaction."""
+        drops = [f"DROP VIEW {name}" for name in queries if self._has(name)]
+        self._execute([*drops, *(f"CREATE VIEW {name} AS {query}" for name, query in queries.items())])
 
 
 @contextmanager

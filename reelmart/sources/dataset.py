@@ -3,10 +3,15 @@
 A dataset is never written to. Jobs that change a lake or a warehouse get a working copy of it.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.operators.ordering import in_order
 from reelmart.operators.sizing import spread
 from reelmart.schemas import DATASET, REQUEST_TABLES, TABLES
+from reelmart.session import for_each
+from reelmart.sources.csv_files import write_csv
 from reelmart.sources.lake import Lake
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.warehouse import Warehouse
@@ -49,6 +54,25 @@ def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     return Lake.holding(spark, new_folder(spark, "lake"), lake_tables(spark, data_dir, *tables))
 
 
+def grown_lake(spark: SparkSession, data_dir: str, batches: int = 12) -> Lake:
+    """The same rows as a lake has them after some use: a delivered half, and the rest in appended batches."""
+    lake = Lake.holding(spark, new_folder(spark, "lake"), {})
+
+    def grow(table: str) -> None:
+        raw = read_table(spark, data_dir, f"lake_{table}")
+        rows = in_order(raw, "line_no").select("position", *raw.drop("line_no").columns)
+        position, size = rows["position"], rows.count()
+        delivered = max(1, min(size // 2, size - batches))
+        write_csv(rows.where(position <= delivered).orderBy(position).drop(position), lake.delivered_path(table))
+        cuts = {delivered + (size - delivered) * step // batches for step in range(batches + 1)}
+        for done, end in pairwise(sorted(cuts)):
+            batch = rows.where(position.between(done + 1, end)).withColumn("position", position - done)
+            lake.append(table, batch, lake.marks(table))
+
+    for_each(spark, TABLES, grow)
+    return lake
+
+
 def working_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """The dataset's typed tables as a warehouse in the shared folder, for jobs that change one."""
     return Warehouse.holding(spark, new_folder(spark, "warehouse"), warehouse_tables(spark, data_dir, *tables))

@@ -4,7 +4,8 @@ A table of drops has one row for each file: (file_id, entity, csv_text). The tex
 that never came. On disk a drop is the file `<entity>-<file_id>.csv`.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -15,9 +16,12 @@ from reelmart.functions.csv_text import is_blank, split_fields, split_records
 from reelmart.functions.text import normalize_names, or_empty, trim, unless_missing
 from reelmart.operators.frames import with_computed
 from reelmart.operators.joins import lookup
+from reelmart.operators.ordering import number_runs
 from reelmart.schemas import COLUMNS, TABLES
+from reelmart.sources.scratch import materialize
 
 STAGING_COLUMNS = list(dict.fromkeys(column for table in TABLES for column in COLUMNS[table]))
+ORIGIN = "_drop"
 
 _FILE_NAME = r"^(.+?)-(-?[0-9]+)\.csv$"
 
@@ -95,8 +99,8 @@ def normalize_columns(drops: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(drops: DataFrame) -> DataFrame:
-    """One staging table from all files, with columns matched by normalised name and missing values NULL."""
+def scan_csv(drops: DataFrame, read: Callable[[Column], Column] = unless_missing) -> DataFrame:
+    """One staging table from all files, with columns matched by normalised name. By default, missing is NULL."""
     files = _with_header(drops.where(F.col("entity").isin(*TABLES))).where(F.size("records") > 0)
     files = files.withColumns({"names": normalize_names("header"), "wanted": _columns_of_entity()})
     places = F.transform(
@@ -104,14 +108,21 @@ def scan_csv(drops: DataFrame) -> DataFrame:
         lambda name: F.when(F.array_contains("wanted", name), F.array_position("names", name).cast("int") - 1),
     )
     records = _numbered_fields(files, "entity", places.alias("places"), F.size("header").alias("width"))
-    values = (
-        unless_missing(F.get("fields", F.get("places", index))).alias(name)
-        for index, name in enumerate(STAGING_COLUMNS)
-    )
+    values = (read(F.get("fields", F.get("places", index))).alias(name) for index, name in enumerate(STAGING_COLUMNS))
     surplus = F.size("fields") > F.col("width")
     return records.select("file_id", "record_no", "entity", *values, surplus.alias("surplus"))
 
 
+def lake_rows(spark: SparkSession, paths: Sequence[str], table: str, first_line: int) -> DataFrame:
+    """The records of one table's drops as lake rows in order of delivery, each with its file's id as `ORIGIN`."""
+    if strays := [path for path in paths if not re.fullmatch(rf".*/{table}-(0|-?[1-9][0-9]*)\.csv", path)]:
+        raise ValueError(f"{strays[0]} is not named {table}-<number>.csv")
+    records = scan_csv(as_drops(spark.read.text(list(paths), wholetext=True)), or_empty)
+    stored = materialize(records.select("file_id", "record_no", *COLUMNS[table]))
+    numbered = number_runs(stored, ["file_id"], "record_no", "line_no", first_line)
+    return numbered.select("line_no", *COLUMNS[table], F.col("file_id").cast("string").alias(ORIGIN))
+
+
 def scan_csv_raw(drops: DataFrame) -> DataFrame:
     """Every cell of every file as trimmed text under its own header's name, with no schema assumed."""
     files = _with_header(drops)

@@ -1,8 +1,8 @@
-"""Files for other tools. Each export goes to a new folder and returns what that folder then holds."""
+"""Files for other tools. Each export writes a new folder and returns what that folder then holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.files import writer
+from reelmart.sources.files import Folder, fresh_name, writer
 
 
 def export_json(rows: DataFrame, location: str) -> DataFrame:
@@ -14,3 +14,24 @@ def export_json(rows: DataFrame, location: str) -> DataFrame:
 def export_parquet(rows: DataFrame, location: str) -> DataFrame:
     writer(rows).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+class ResultExport:
+    """A location whose result is replaced by each export, whole or not at all. Earlier results stay on disk, unread."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+
+    def write(self, rows: DataFrame) -> None:
+        number, name = self._folder.latest_note("_current")[0] + 1, fresh_name("result")
+        writer(rows).parquet(self._folder.path(name))
+        self._folder.write_numbered_note(name, number, "_current")
+
+    def path(self) -> str:
+        """The Parquet folder of the current result."""
+        if not (name := self._folder.latest_note("_current")[1]):
+            raise FileNotFoundError(f"nothing was exported to {self._folder.location}")
+        return self._folder.path(name)
+
+    def read(self) -> DataFrame:
+        return self._folder.spark.read.parquet(self.path())

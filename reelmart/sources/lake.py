@@ -1,32 +1,40 @@
 """The CSV lake: uncleaned movies, users and ratings in arrival order.
 
-    <root>/movies.csv                            a delivered file, or a folder of delivered files
-    <root>/movies/delivered/after-<line>-<id>/   batches appended to it
-    <root>/movies/copy-<n>-<id>/                 a rewritten table; the latest replaces all that came before
-    <root>/movies/copy-<n>-<id>/after-.../       batches appended to that
-
-Files written here carry a `line_no` column, because the order of part files means nothing. Every write
-goes to a new folder and counts only once it is marked complete, so a failed write changes nothing. The
-mark of a batch also says where the table then ends, so the next append need not scan the table.
-One writer at a time is assumed; one whose view of a table is out of date is refused.
+    <root>/movies.csv                    a delivered file of any size, or a folder of such files
+    <root>/movies/drops/movies-<n>.csv   small delivered files, each with a header of its own
+    <root>/movies/part-<id>/             rows that were appended, rewritten or taken in from deliveries
+    <root>/movies/_log/<n>.json          which parts make the table; the highest number is current
+
+A table is its parts, followed by the delivered files that were not taken in yet. Reading changes nothing. Before
+an append, those files are taken in, once, so a row keeps its `line_no` and next ids reflect every file.
+Each change writes new folders and then publishes one log entry, so a failed change leaves the table as it was.
+Of two writers that start from the same entry, one is refused.
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.functions.numbers import cut
 from reelmart.operators.frames import no_rows, quoted, stack
 from reelmart.schemas import COLUMNS, LAKE, TABLES
 from reelmart.session import for_each
-from reelmart.sources import csv_files
-from reelmart.sources.files import SUCCESS, FileInfo, Folder, fresh_name
+from reelmart.sources import csv_files, drops
+from reelmart.sources.files import FileInfo, Folder, fresh_name, writer
+
+# What requests are looked up in. These columns are also stored as Parquet, so that an append parses no CSV.
+KEY_COLUMNS = {"movies": ["id"], "users": ["id", "name"]}
+
+_LOG, _DROPS = "_log", "drops"
 
-_MARKS = "_marks"
-_DELIVERED = "delivered"
+
+class DeliveryChanged(Exception):
+    """A delivered file was changed after rows had been added behind its own."""
 
 
 @dataclass(frozen=True)
@@ -38,10 +46,42 @@ class Marks:
 
     @classmethod
     def of(cls, raw: DataFrame) -> "Marks":
-        last_line, top_id = raw.agg(F.max("line_no"), F.max(cut("id"))).first()
+        last_line, top_id = raw.agg(*_ends(raw)).first()
         return cls(max(last_line or 0, 0), top_id or 0)
 
 
+def _ends(rows: DataFrame) -> tuple[Column, Column]:
+    ids = F.col("id") if isinstance(rows.schema["id"].dataType, IntegralType) else cut("id")
+    return F.max("line_no").alias("last_line"), F.max(ids).alias("top_id")
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A folder of rows: Parquet if they were `delivered`, else CSV. `keys` is the folder with their key columns."""
+
+    folder: str
+    keys: str
+    columns: list[str]
+    delivered: bool
+    last_line: int | None
+    top_id: int | None
+
+
+@dataclass(frozen=True)
+class _State:
+    """One log entry. `taken` names the note that lists the files taken in, and `token` is that of the last append."""
+
+    number: int = 0
+    parts: list[_Part] = field(default_factory=list)
+    taken: str | None = None
+    token: str | None = None
+
+    @property
+    def marks(self) -> Marks:
+        top_id = max((part.top_id for part in self.parts if part.top_id is not None), default=0)
+        return Marks(max([0, *(part.last_line or 0 for part in self.parts)]), top_id)
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str, file_names: Mapping[str, str] | None = None):
         """`file_names` gives the delivered file of a table where it is not `<table>.csv`."""
@@ -53,84 +93,182 @@ class Lake:
     def holding(cls, spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> "Lake":
         """Lay raw tables out as a lake."""
         lake = cls(spark, root)
+        lake.folder.create()
         for_each(spark, tables, lambda table: lake.overwrite(table, tables[table]))
         return lake
 
     def delivered_path(self, table: str) -> str:
         return self.folder.path(self._file_names[table])
 
-    def _delivered_files(self, table: str) -> list[FileInfo]:
-        return sorted(self.folder.data_files(self._file_names[table]))
+    def drops_path(self, table: str) -> str:
+        return self.folder.path(table, _DROPS)
+
+    def _state(self, table: str) -> _State:
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no lake at {self.folder.location}")
+        entry = self.folder.latest_note(table, _LOG)[1]
+        return _State(**entry | {"parts": [_Part(**part) for part in entry["parts"]]}) if entry else _State()
+
+    def _publish(self, table: str, state: _State, **changes: object) -> _State:
+        changed = replace(state, number=state.number + 1, **changes)
+        self.folder.write_numbered_note(asdict(changed), changed.number, table, _LOG)
+        return changed
+
+    def _deliveries(self, table: str) -> dict[str, FileInfo]:
+        """All delivered files by their path within the lake."""
+        files = [*self.folder.data_files(self._file_names[table]), *self.folder.data_files(table, _DROPS)]
+        return {file.path.removeprefix(self.folder.location): file for file in sorted(files)}
+
+    def _taken(self, table: str, state: _State) -> dict[str, list[int]]:
+        return self.folder.read_note(table, state.taken) if state.taken else {}
 
-    def _base(self, table: str) -> str:
-        """The name of the latest complete copy, or of the folder that stands for the delivered file."""
-        return max(self.folder.marked(SUCCESS, table), default=_DELIVERED)
+    def _note_taken(self, table: str, state: _State, files: Mapping[str, FileInfo]) -> str | None:
+        if not files:
+            return state.taken
+        stamps, note = {name: [file.size, file.modified] for name, file in files.items()}, fresh_name("_taken")
+        self.folder.write_note(self._taken(table, state) | stamps, table, note)
+        return note
 
-    def _batches(self, table: str) -> list[str]:
-        """The complete batches, in order, as paths within the lake."""
-        base = self._base(table)
-        return [f"{table}/{base}/{batch}" for batch in self.folder.marked(_MARKS, table, base)]
+    def _state_and_news(self, table: str) -> tuple[_State, dict[str, FileInfo]]:
+        """A table that is nothing but its delivered files starts afresh when one of them is changed or removed."""
+        state, files = self._state(table), self._deliveries(table)
+        taken = self._taken(table, state)
+        changed = [name for name in taken.keys() & files if taken[name] != [files[name].size, files[name].modified]]
+        if (changed or taken.keys() - files) and all(part.delivered for part in state.parts):
+            return _State(state.number), files
+        if changed:
+            raise DeliveryChanged(
+                f"{files[min(changed)].path} has changed, but the lake holds its earlier rows and others after them; "
+                f"move it away, and deliver new rows in a new file or in {self.drops_path(table)}"
+            )
+        return state, {name: file for name, file in files.items() if name not in taken}
+
+    def _new_rows(self, table: str, state: _State, news: Mapping[str, FileInfo], strict: bool) -> list[DataFrame]:
+        """The records of new files after the table's last line: large files by name, then drops by number."""
+        small = [file.path for file in news.values() if file.path.startswith(f"{self.drops_path(table)}/")]
+        large = [file for file in news.values() if not file.path.startswith(f"{self.drops_path(table)}/")]
+        first = max(state.marks.last_line, 1) + 1
+        rows = csv_files.read_delivered(self.folder, large, COLUMNS[table] if strict else [], strict, first)
+        if small:
+            rows.append(drops.lake_rows(self.spark, small, table, first + sum(part.count() for part in rows)))
+        return rows
+
+    def _stored_rows(self, table: str, state: _State) -> list[DataFrame]:
+        alike = defaultdict(list)
+        for part in state.parts:
+            alike[part.delivered, tuple(part.columns)].append(self.folder.path(table, part.folder))
+        return [
+            self._read_parquet(folders, columns) if delivered else csv_files.read_written(self.spark, folders, columns)
+            for (delivered, columns), folders in alike.items()
+        ]
+
+    def _read_parquet(self, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        schema = csv_files.text_schema([name for name in columns if name != "line_no"]).add("line_no", "long")
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _whole(self, table: str, parts: Sequence[DataFrame]) -> DataFrame:
+        return stack([no_rows(self.spark, LAKE[table]), *parts])
 
     def fingerprint(self) -> str:
         """A value that changes whenever the content of the lake may have."""
-        files = [(self._delivered_files(table), self._base(table), self._batches(table)) for table in TABLES]
-        return hashlib.sha256(repr((self.folder.location, files)).encode()).hexdigest()
+        tables = [(self._state(table), self._deliveries(table)) for table in TABLES]
+        return hashlib.sha256(repr((self.folder.location, tables)).encode()).hexdigest()
 
     def read(self, table: str) -> DataFrame:
-        """A table as a load needs it: an absent file, an absent column or a surplus field is an error."""
-        parts = self._parts(table, strict=True)
-        if not parts:
+        """A table as a load needs it: `line_no`, and the other columns as text under normalised names.
+
+        An absent file or column is an error, and so is a surplus field in a large file that was not taken in yet.
+        """
+        state, news = self._state_and_news(table)
+        if not (state.parts or news):
             raise FileNotFoundError(f"the lake has no {self.delivered_path(table)}")
-        return stack([no_rows(self.spark, LAKE[table]), *parts])
+        for part in state.parts:
+            csv_files.require_columns(self.folder.path(table, part.folder), part.columns, COLUMNS[table])
+        return self._whole(table, self._stored_rows(table, state) + self._new_rows(table, state, news, strict=True))
 
     def read_or_empty(self, table: str) -> DataFrame:
         """A table as listings and appends see it: whatever is there. Only an absent lake is an error."""
-        return stack([no_rows(self.spark, LAKE[table]), *self._parts(table, strict=False)])
+        state, news = self._state_and_news(table)
+        return self._whole(table, self._stored_rows(table, state) + self._new_rows(table, state, news, strict=False))
 
-    def _parts(self, table: str, strict: bool) -> list[DataFrame]:
-        """Each part has `line_no`, and its other columns as text under normalised names."""
-        if not self.folder.exists():
-            raise FileNotFoundError(f"there is no lake at {self.folder.location}")
-        required, base = COLUMNS[table] if strict else [], self._base(table)
-        if base == _DELIVERED:
-            parts = csv_files.read_delivered(self.folder, self._delivered_files(table), required, strict)
-        else:
-            names = csv_files.columns_of(self.folder, next(self.folder.data_files(table, base)), required)
-            parts = [csv_files.read_written(self.spark, [self.folder.path(table, base)], names)]
-        if batches := [self.folder.path(batch) for batch in self._batches(table)]:
-            parts.append(csv_files.read_written(self.spark, batches, LAKE[table].fieldNames()))
-        return parts
+    def reads_csv(self, table: str) -> bool:
+        """Whether each pass over the table parses CSV. Delivered files are parsed only once, when they are read."""
+        return not all(part.delivered for part in self._state(table).parts)
+
+    def keys(self, table: str, until: Marks) -> DataFrame:
+        """The `line_no` and the `KEY_COLUMNS` of movies or users, as far as the table went at some marks."""
+        folders = [self.folder.path(table, part.keys) for part in self._state(table).parts]
+        return self._read_parquet(folders, KEY_COLUMNS[table]).where(F.col("line_no") <= until.last_line)
+
+    def drop_ids(self, table: str) -> DataFrame:
+        """(line_no, file_id) for the rows that were taken in from drops since the table was last rewritten."""
+        folders = [self.folder.path(table, part.folder) for part in self._state(table).parts if part.delivered]
+        rows = self._read_parquet(folders, [drops.ORIGIN])
+        return rows.select("line_no", F.col(drops.ORIGIN).cast("long").alias("file_id")).where("file_id IS NOT NULL")
+
+    def _write_part(self, table: str, rows: DataFrame, delivered: bool = False) -> _Part:
+        """Store rows, and note where they end while they pass."""
+        folder, names, ends = fresh_name("part"), csv_files.column_names(rows.columns), Observation()
+        whole = self._whole(table, [rows.toDF(*names)]) if set(COLUMNS[table]) - set(names) else rows.toDF(*names)
+        observed = whole.observe(ends, *_ends(whole)).select(*map(quoted, names)).toDF(*rows.columns)
+        keys = f"{folder}-keys" if table in KEY_COLUMNS and not delivered else folder
+
+        def write(name: str) -> None:
+            if name != folder:
+                texts = (F.col(column).cast("string") for column in KEY_COLUMNS[table])
+                writer(whole.select("line_no", *texts)).parquet(self.folder.path(table, name))
+            elif delivered:
+                writer(observed).parquet(self.folder.path(table, name))
+            else:
+                csv_files.write_csv(observed, self.folder.path(table, name))
+
+        for_each(self.spark, {folder, keys}, write)
+        return _Part(folder, keys, [name for name in names if name != drops.ORIGIN], delivered, **ends.get)
+
+    def _take_in(self, table: str) -> _State:
+        state, news = self._state_and_news(table)
+        if not news and state == self._state(table):
+            return state
+        rows = self._new_rows(table, state, news, strict=False)
+        parts = [self._write_part(table, stack(rows), delivered=True)] if rows else []
+        return self._publish(table, state, parts=state.parts + parts, taken=self._note_taken(table, state, news))
 
     def marks(self, table: str) -> Marks:
-        if batches := self._batches(table):
-            return Marks(**self.folder.read_note(batches[-1], _MARKS)["marks"])
-        return Marks.of(self.read_or_empty(table))
+        """Take in the files that were delivered meanwhile, and say where the table then ends."""
+        return self._take_in(table).marks
+
+    def top_id(self, table: str) -> int:
+        """The largest numeric id, or 0, without changing the lake."""
+        state, news = self._state_and_news(table)
+        return (Marks.of(self.read_or_empty(table)) if news else state.marks).top_id
 
     def append(self, table: str, rows: DataFrame, after: Marks, token: str | None = None) -> None:
         """Add rows, ordered by their `position` from 1, to a table that ended at `after`.
 
-        Repeating an append under the same `token` does nothing, which makes retries safe.
+        Repeating the last append under the same `token` does nothing, which makes retries safe.
         """
-        place = f"{table}/{self._base(table)}/after-{after.last_line:019d}"
-        if later := [batch for batch in self._batches(table) if batch > place]:
-            if token is None or self.folder.read_note(later[0], _MARKS)["token"] != token:
-                raise FileExistsError(f"another writer has appended to {table} since line {after.last_line}")
+        state = self._state(table)
+        if token is not None and token == state.token:
             return
-        lines = rows.select((F.col("position") + after.last_line).alias("line_no"), *COLUMNS[table])
-        last_line, top_id = lines.agg(F.max("line_no"), F.max("id")).first()
-        if last_line is not None:
-            batch, marks = fresh_name(place), Marks(last_line, max(top_id, after.top_id))
-            csv_files.write_csv(lines, self.folder.path(batch))
-            self.folder.write_note({"marks": asdict(marks), "token": token}, batch, _MARKS)
+        if state.marks != after:
+            raise FileExistsError(f"another writer has added to {table} since line {after.last_line}")
+        lines = rows.select((F.col("position") + after.last_line).alias("line_no"), "*").drop("position")
+        if (part := self._write_part(table, lines)).last_line is not None:
+            self._publish(table, state, parts=[*state.parts, part], token=token)
 
     def overwrite(self, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Replace a table with rows that have a `line_no`, in the given column order.
-
-        The rows may come from the table itself, which merges its appended batches into one copy.
-        """
+        """Replace a table and the files delivered so far by rows with a `line_no`, in the given column order."""
         rows = rows.select(*map(quoted, columns or rows.columns))
         if "line_no" not in csv_files.column_names(rows.columns):
             raise ValueError("a lake table needs a line_no column to keep its rows in order")
-        base = self._base(table)
-        number = 1 if base == _DELIVERED else int(base.split("-")[1]) + 1
-        csv_files.write_csv(rows, self.folder.path(table, fresh_name(f"copy-{number:06d}")))
+        self.folder.create()
+        state = self._state(table)
+        taken = self._note_taken(table, state, self._deliveries(table))
+        self._publish(table, state, parts=[self._write_part(table, rows)], taken=taken)
+
+    def compact(self, table: str) -> None:
+        """Merge a table's delivered files and appended batches into one sorted copy. No value or line changes."""
+        if (state := self._take_in(table)).parts:
+            rows = self._whole(table, self._stored_rows(table, state)).orderBy("line_no")
+            top_id = max((part.top_id for part in state.parts if part.top_id is not None), default=None)
+            self._publish(table, state, parts=[replace(self._write_part(table, rows), top_id=top_id)])

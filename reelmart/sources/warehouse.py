@@ -1,22 +1,23 @@
-"""The warehouse: typed Parquet tables that are replaced together or not at all.
+"""The warehouse: typed Parquet tables that change together or not at all.
 
     <location>/<table>/<load>/     the files that one load wrote for a table
-    <location>/_releases/<n>.json  which folder holds each table; the highest number is current
+    <location>/_releases/<n>.json  which folders make each table; the highest number is current
 
-A load writes beside the current tables and then publishes one release file, so readers never see half
-a load and a failed load needs no cleanup. Earlier folders are left for a retention policy to remove.
-For SQL, the tables are registered as external tables in a database of Spark's catalog.
+A load, whether it replaces or appends, writes beside the current tables and then publishes one release file, so
+readers never see half a load and a failed load needs no cleanup. Earlier folders are left for a retention policy
+to remove. For SQL, the tables are registered as external tables in a database of Spark's catalog.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.schemas import TABLES, WAREHOUSE
-from reelmart.session import for_each
+from reelmart.session import for_each, own_session
 from reelmart.sources.files import Folder, fresh_name, writer
 
 _RELEASES = "_releases"
@@ -32,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.database = database or f"reelmart_{_digest(self.folder.location)}"
+        self._queried_release: int | None = None
 
     @classmethod
     def holding(cls, spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> "Warehouse":
@@ -40,18 +42,15 @@ class Warehouse:
         warehouse.replace(tables)
         return warehouse
 
-    def release(self) -> tuple[int, dict[str, str]]:
-        """The number of the current release, and the folder of each table within the warehouse."""
-        notes = sorted(self.folder.data_files(_RELEASES))
-        if not notes:
-            return 0, {}
-        latest = notes[-1].path.rpartition("/")[2]
-        return int(latest.removesuffix(".json")), self.folder.read_note(_RELEASES, latest)
+    def release(self) -> tuple[int, dict[str, list[str]]]:
+        """The number of the current release, and the folders of each table within the warehouse."""
+        number, folders = self.folder.latest_note(_RELEASES)
+        return number, folders or {}
 
     def table_names(self) -> list[str]:
         return list(self.release()[1])
 
-    def _current(self, *tables: str) -> list[str]:
+    def _current(self, *tables: str) -> list[list[str]]:
         folders = self.release()[1]
         if absent := [table for table in tables if table not in folders]:
             raise FileNotFoundError(f"the warehouse at {self.folder.location} lacks the tables {absent}")
@@ -61,19 +60,24 @@ class Warehouse:
         """The complete folders of all tables, published or not."""
         return self.folder.marked(_SCHEMA, depth=2)
 
-    def _schema_of(self, version: str) -> StructType:
+    def schema_of(self, version: str) -> StructType:
         return StructType.fromJson(self.folder.read_note(version, _SCHEMA))
 
-    def read_version(self, version: str) -> DataFrame:
-        return self.spark.read.schema(self._schema_of(version)).parquet(self.folder.path(version))
+    def read_versions(self, versions: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema_of(versions[0])).parquet(*map(self.folder.path, versions))
 
     def table(self, table: str) -> DataFrame:
         """A table as it is now. Later appends and loads do not change the returned rows."""
-        return self.read_version(*self._current(table))
+        return self.read_versions(*self._current(table))
 
     def tables(self) -> dict[str, DataFrame]:
         """Movies, users and ratings of one release."""
-        return dict(zip(TABLES, map(self.read_version, self._current(*TABLES))))
+        return dict(zip(TABLES, map(self.read_versions, self._current(*TABLES))))
+
+    def location_of(self, table: str) -> str:
+        """A path, or after appends a pattern, for the folders that now hold a table."""
+        names = [version.partition("/")[2] for version in self._current(table)[0]]
+        return self.folder.path(table, names[0] if len(names) == 1 else f"{{{','.join(names)}}}")
 
     def create(self) -> None:
         """Create the typed movies, users and ratings tables, empty, where they are absent."""
@@ -95,82 +99,97 @@ class Warehouse:
         return self.replace({table: rows}).read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, matching columns by name."""
-        (version,) = self._current(table)
-        rows.to(self._schema_of(version)).write.mode("append").parquet(self.folder.path(version))
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        """Add rows to a table, all or none, matching columns by name."""
+        load = Load(self)
+        load.append(table, rows)
+        load.publish([table])
 
     def superseded(self) -> list[str]:
         """Table folders that the current release does not use."""
-        current = self.release()[1].values()
+        current = {version for versions in self.release()[1].values() for version in versions}
         return [self.folder.path(version) for version in self.versions() if version not in current]
 
     def register(self) -> None:
         """Point the catalog's tables at the current release."""
         # The database has a folder of its own, because dropping a database removes its folder.
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {self.folder.path('managed')!r}")
-        for table, version in self.release()[1].items():
-            name, location = f"{self.database}.{table}", self.folder.path(version)
+        for table, versions in self.release()[1].items():
+            name, location = f"{self.database}.{table}", self.location_of(table)
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location!r}")
             else:
-                self.spark.catalog.createTable(name, location, "parquet", self._schema_of(version))
+                self.spark.catalog.createTable(name, location, "parquet", self.schema_of(versions[0]))
+
+    @cached_property
+    def _session(self) -> SparkSession:
+        session = own_session(self.spark)
+        session.catalog.setCurrentDatabase(self.database)
+        return session
 
     def sql(self, statement: str) -> DataFrame:
-        """Run a statement in which the warehouse's tables and views go by their plain names."""
-        catalog = self.spark.catalog
-        if not catalog.databaseExists(self.database):
+        """Run a statement in a session of the warehouse's own, where its tables and views go by their plain names."""
+        number, tables = self.release()
+        if number != self._queried_release:
             self.register()
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            catalog.setCurrentDatabase(previous)
+            for table in tables if self._queried_release else ():
+                self._session.catalog.refreshTable(table)
+            self._queried_release = number
+        return self._session.sql(statement)
 
 
 class Load:
     """Tables on their way into the next release of a warehouse.
 
-    Loads of the same `source` have the same name until one of them is published, so a load that is
-    started again finds the tables that its predecessor finished.
+    Loads of the same `source` have the same name until one of them is published, so a load that replaces
+    tables and is started again finds those that its predecessor finished.
     """
 
     def __init__(self, warehouse: Warehouse, source: str | None = None):
         self.warehouse = warehouse
         number, self._current = warehouse.release()
-        self._release = f"{number + 1:09d}"
-        self._name = f"{self._release}-{_digest(source or uuid.uuid4().hex)}"
+        self._release = number + 1
+        self._name = f"{self._release:09d}-{_digest(source or uuid.uuid4().hex)}"
         earlier = [version for version in warehouse.versions() if self._name in version] if source else []
-        self._finished = {version.partition("/")[0]: version for version in earlier}
+        self._finished = {version.partition("/")[0]: [version] for version in earlier}
 
     def has(self, table: str) -> bool:
         return table in self._finished
 
+    def _versions(self, table: str) -> list[str]:
+        if table not in self._current | self._finished:
+            raise FileNotFoundError(f"the warehouse at {self.warehouse.folder.location} lacks the table {table}")
+        return (self._current | self._finished)[table]
+
     def read(self, table: str) -> DataFrame:
-        return self.warehouse.read_version(self._finished[table])
+        """A table as it will be once this load is published."""
+        return self.warehouse.read_versions(self._versions(table))
 
     def report_location(self, report: str) -> str:
-        return self.warehouse.folder.path("reports", self._release, report)
+        return self.warehouse.folder.path("reports", f"{self._release:09d}", report)
+
+    def _store(self, table: str, schema: StructType, rows: DataFrame | None = None) -> str:
+        """Write a new folder. The note with its schema also marks it as complete."""
+        version = fresh_name(f"{table}/{self._name}")
+        if rows is not None:
+            writer(rows).parquet(self.warehouse.folder.path(version))
+        self.warehouse.folder.write_note(schema.toNullable().jsonValue(), version, _SCHEMA)
+        return version
 
     def write(self, table: str, rows: DataFrame) -> None:
         typed = rows.to(WAREHOUSE[table]) if table in WAREHOUSE else rows
-        version = fresh_name(f"{table}/{self._name}")
-        writer(typed).parquet(self.warehouse.folder.path(version))
-        self._finish(table, version, typed.schema)
+        self._finished[table] = [self._store(table, typed.schema, typed)]
 
     def write_empty(self, table: str) -> None:
-        self._finish(table, fresh_name(f"{table}/{self._name}"), WAREHOUSE[table])
+        self._finished[table] = [self._store(table, WAREHOUSE[table])]
 
-    def _finish(self, table: str, version: str, schema: StructType) -> None:
-        """Record a table's schema, which also marks its folder as complete."""
-        self.warehouse.folder.write_note(schema.toNullable().jsonValue(), version, _SCHEMA)
-        self._finished[table] = version
+    def append(self, table: str, rows: DataFrame) -> None:
+        versions = self._versions(table)
+        schema = self.warehouse.schema_of(versions[0])
+        self._finished[table] = [*versions, self._store(table, schema, rows.to(schema))]
 
     def publish(self, tables: Iterable[str]) -> None:
         """Make the named tables current. Fails if another load was published since this one began."""
         versions = self._current | {table: self._finished[table] for table in tables}
-        self.warehouse.folder.write_note(versions, _RELEASES, f"{self._release}.json")
+        self.warehouse.folder.write_numbered_note(versions, self._release, _RELEASES)
         if self.warehouse.spark.catalog.databaseExists(self.warehouse.database):
             self.warehouse.register()

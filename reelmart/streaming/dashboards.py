@@ -14,7 +14,7 @@ from reelmart.plans.marts import core
 from reelmart.session import for_each
 from reelmart.sources.scratch import materialize
 from reelmart.streaming.job import StreamJob
-from reelmart.streaming.tables import adding_up, keeping_latest
+from reelmart.streaming.tables import StreamTable, adding_up, keeping_latest
 
 TRENDING_MOVIES = 5
 TRENDING_WINDOW, TRENDING_STEP = "24 hours", "6 hours"
@@ -66,8 +66,12 @@ class LiveMarts(StreamJob):
             self._titles: core.title_totals(self._movies, batch),
             self._audiences: core.audience_totals(self._users, batch),
         }
-        for_each(self.spark, additions, lambda table: table.write(batch_id, additions[table]))
-        titles, audiences = (table.read(before=batch_id + 1) for table in additions)
+
+        def updated(table: StreamTable) -> DataFrame:
+            table.write(batch_id, additions[table])
+            return materialize(table.read(before=batch_id + 1))
+
+        titles, audiences = for_each(self.spark, additions, updated).values()
         marts = {
             "top_movies": core.top_movies(titles),
             "avg_rating_by_country": core.avg_score_by(audiences, "country"),
@@ -107,24 +111,18 @@ class RequestOutcomes(StreamJob):
 
 
 class TrendingMovies(StreamJob):
-    """The most rated movies of each sliding day. Spark keeps the counts for each window and movie.
-
-    That state grows for ever, unless `max_lateness` (such as '7 days') allows later rows to be dropped.
-    """
+    """The most rated movies of each sliding day. Spark keeps the counts of every window, so late rows count."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, lake_movies: DataFrame, max_lateness: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, lake_movies: DataFrame):
         super().__init__(spark, location)
-        self._max_lateness = max_lateness
         self._movies = materialize(rateable_movies(lake_movies))
         schema = "window_start TIMESTAMP, position INT, movie_id STRING, ratings BIGINT, avg_score DOUBLE"
         self._leaders = self.table("leaders", schema, keeping_latest("window_start", "position"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = check_rating_fields(stream).where(accepted())
-        if self._max_lateness:
-            valid = valid.withWatermark("sent_at", self._max_lateness)
         counted = valid.groupBy(F.window("sent_at", TRENDING_WINDOW, TRENDING_STEP), "movie_id").agg(
             F.count("*").alias("ratings"), rounded_ratio(F.sum("score"), F.count("*")).alias("avg_score")
         )

@@ -1,13 +1,13 @@
 """Streams that feed the lake and the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.plans.etl.cleaning import BAD_NUMBER, Cleaning, read_values
-from reelmart.plans.ingest.jobs import add_ratings
+from reelmart.plans.ingest.jobs import add_ratings, add_users
 from reelmart.schemas import COLUMNS, TABLES
 from reelmart.session import for_each
 from reelmart.sources.drops import as_drops, scan_csv
@@ -20,35 +20,53 @@ _RATING = "id BIGINT, user_id BIGINT, movie_id BIGINT, score INT"
 _RAW_RATING = "raw STRUCT<id: STRING, user_id: STRING, movie_id: STRING, score: STRING>"
 
 
-class RatingIntake(StreamJob):
-    """Appends rating requests, which arrive in rising `seq`, to the lake, and keeps the answer to each."""
+class Intake(StreamJob):
+    """Appends requests, which arrive in rising `seq`, to the lake, and keeps the answer to each."""
+
+    # The lake tables that a request depends on, the batch job that handles it, and what else its answer holds.
+    tables: Sequence[str]
+    handle: Callable[[DataFrame, Lake, Mapping[str, Marks], str], DataFrame]
+    answer: str
 
     def __init__(self, spark: SparkSession, location: str, lake: Lake):
         super().__init__(spark, location)
         self._lake = lake
-        self._answers = self.table(
-            "answers", "seq BIGINT, status INT, reason STRING, id BIGINT, user_id STRING, movie_id STRING, score DOUBLE"
-        )
+        self._answers = self.table("answers", f"seq BIGINT, status INT, reason STRING, id BIGINT, {self.answer}")
 
     def _marks_before(self, batch_id: int) -> dict[str, Marks]:
         """Where the lake ended when this batch was first tried. A repeat must start from there again."""
         note = ("marks", f"{batch_id:010d}.json")
         if not self.folder.exists(*note):
-            marks = for_each(self.spark, TABLES, self._lake.marks)
+            marks = for_each(self.spark, self.tables, self._lake.marks)
             self.folder.write_note({table: asdict(mark) for table, mark in marks.items()}, *note)
         return {table: Marks(**mark) for table, mark in self.folder.read_note(*note).items()}
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         token = self.folder.path(str(batch_id))
-        self._answers.write(batch_id, add_ratings(batch, self._lake, self._marks_before(batch_id), token))
+        self._answers.write(batch_id, self.handle(batch, self._lake, self._marks_before(batch_id), token))
 
     def result(self) -> DataFrame:
-        return self._answers.read().where("reason IS NULL").drop("status", "reason")
+        return self._answers.read()
 
     def rejected(self) -> DataFrame:
         return self._answers.read().where("reason IS NOT NULL").select("seq", "status", "reason")
 
 
+class UserIntake(Intake):
+    """Sign-ups. The result has the answer to every request."""
+
+    tables, handle, answer = ["users"], staticmethod(add_users), "name STRING, age STRING, country STRING"
+
+
+class RatingIntake(Intake):
+    """Ratings, which may create their users. The result is the appended ratings."""
+
+    tables, handle, answer = TABLES, staticmethod(add_ratings), "user_id STRING, movie_id STRING, score DOUBLE"
+
+    def result(self) -> DataFrame:
+        return super().result().where("reason IS NULL").drop("status", "reason")
+
+
 class CleanRatings(StreamJob):
     """Keeps the cleaned ratings table while lake rows arrive in any order.
 
@@ -67,7 +85,7 @@ class CleanRatings(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         cleaning = Cleaning.of("ratings", batch, store_lines=True).referring_to(self._parents)
         self._quarantine.write(batch_id, cleaning.lines.where(F.col("reason") == BAD_NUMBER))
-        self._firsts.write(batch_id, cleaning.firsts)
+        self._firsts.write(batch_id, cleaning.firsts())
 
     def result(self) -> DataFrame:
         return self._firsts.read().where("reason IS NULL").drop("reason")

@@ -9,7 +9,7 @@ from reelmart.sources.scratch import new_folder
 from reelmart.streaming.activity import RatingSessions, Resubmissions, SignupActivation
 from reelmart.streaming.dashboards import LiveCatalog, LiveMarts, RequestOutcomes, TrendingMovies
 from reelmart.streaming.job import catch_up, deliveries
-from reelmart.streaming.loading import CleanRatings, RatingFiles, RatingIntake
+from reelmart.streaming.loading import CleanRatings, RatingFiles, RatingIntake, UserIntake
 
 
 def _history(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
@@ -24,6 +24,12 @@ def stream_add_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(job, _history(spark, data_dir, "rating_requests"))
 
 
+def stream_add_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer a stream of sign-ups, and append the accepted ones under the id they chose or the next free one."""
+    job = UserIntake(spark, new_folder(spark, "signups"), working_lake(spark, data_dir, "users"))
+    return catch_up(job, _history(spark, data_dir, "user_requests"))
+
+
 def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a stream of lake ratings into the same table that a full refresh would load."""
     movies, users = read_tables(spark, data_dir, "lake_movies", "lake_users")
