@@ -4,7 +4,7 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Container, Hashable, Iterable
 from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import parse_qsl
 
@@ -87,14 +87,14 @@ def csv_records(text: str | None, keep_blank: bool = False) -> list[list[str | N
     return records
 
 
-def staged_records(data_dir: str) -> list[tuple]:
+def staged_records(data_dir: str, missing: Container = MISSING) -> list[tuple]:
     """(file_id, record_no, entity, values by column, surplus) for the records of all delivered files."""
     staged = []
     for file_id, entity, text in table_rows(data_dir, "csv_drops"):
         header, *records = csv_records(text) or [[]]
         for record_no, fields in enumerate(records if entity in COLUMNS else [], start=1):
             named = dict(reversed(list(zip(map(column_name, header), fields + [None] * len(header)))))
-            values = {name: named[name] for name in COLUMNS[entity] if named.get(name) not in MISSING}
+            values = {name: named[name] for name in COLUMNS[entity] if named.get(name) not in missing}
             staged.append((file_id, record_no, entity, values, len(fields) > len(header)))
     return staged
 
@@ -128,12 +128,14 @@ class OneByOne:
     """Answers write requests singly, as (status, reason, id, user_id), and notes what it appends."""
 
     def __init__(self, data_dir: str):
-        lake = {table: table_rows(data_dir, f"lake_{table}") for table in COLUMNS}
-        self.ids = {table: {trim(row[1]) for row in rows} for table, rows in lake.items()}
-        self.top = {table: max({cut(key) for key in keys} - {None}, default=0) for table, keys in self.ids.items()}
-        self.names = {trim(row[2]): trim(row[1]) for row in reversed(lake["users"])}
+        self.see({table: [row[1:] for row in table_rows(data_dir, f"lake_{table}")] for table in COLUMNS})
         self.appended = {table: [] for table in COLUMNS}
 
+    def see(self, lake: dict[str, list[tuple]]) -> None:
+        self.ids = {table: {trim(row[0]) for row in rows} for table, rows in lake.items()}
+        self.top = {table: max({cut(key) for key in keys} - {None}, default=0) for table, keys in self.ids.items()}
+        self.names = {trim(row[1]): trim(row[0]) for row in reversed(lake["users"])}
+
     def _append(self, table: str, values: list, key: int | None = None) -> int:
         key = self.top[table] + 1 if key is None else key
         self.top[table] = max(self.top[table], key)

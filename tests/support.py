@@ -1,13 +1,15 @@
 """Building small datasets, and comparing results whatever their row order."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,3 +100,13 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
     """A column function's result for each value."""
     rows = frame(spark, f"value {kind}", [(value,) for value in values])
     return [result for (result,) in rows_of(rows.select(function(rows["value"])))]
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[..., pa.Table]) -> Iterator[Callable[..., pa.Table]]:
+    """Start a module's selected cases a few at a time, as each alone leaves most cores idle, and hand out results."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        distinct = {frozenset(case.items()): case for case in cases}
+        running = {key: pool.submit(run, **case) for key, case in distinct.items()}
+        yield lambda **case: running[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)

@@ -1,15 +1,16 @@
-"""Every query that has a DuckDB statement must return the statement's rows."""
+"""Every query must return its documented columns and, if it has a DuckDB statement, the statement's rows."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import re
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.registry import Query, all_queries
-from tests.support import AS_IF_LARGE, DATASETS, arrow_rows, assert_same_rows, duckdb_rows
+from tests.support import AS_IF_LARGE, DATASETS, arrow_rows, assert_same_rows, duckdb_rows, side_by_side
 
 
 def _statement(query: Query) -> str | None:
@@ -18,29 +19,35 @@ def _statement(query: Query) -> str | None:
 
 
 STATED = {name: query for name, query in all_queries().items() if _statement(query)}
+DOCUMENTATION = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """Runs the selected cases a few at a time, each in its own session: alone, they leave most cores idle."""
+def results(spark, request):
     folders = {kind: request.getfixturevalue(kind) for kind in DATASETS}
 
     def run(name: str, kind: str) -> pa.Table:
         session = spark.newSession()
         for key, value in AS_IF_LARGE.items() if kind == "awkward" else ():
             session.conf.set(key, value)
-        return STATED[name](session, folders[kind]).toArrow()
+        return all_queries()[name](session, folders[kind]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr("reelmart.operators.joins.SAMPLED_SHARE", 1.0)
-        yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+        yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("kind", DATASETS)
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_the_rows_of_its_statement(request, results, name, kind):
-    result = results[name, kind].result()
+    result = results(name=name, kind=kind)
     expected = duckdb_rows(_statement(STATED[name]), request.getfixturevalue(kind), result.column_names)
     assert_same_rows(arrow_rows(result), expected)
+
+
+@pytest.mark.parametrize("kind", ["empty"])
+@pytest.mark.parametrize("name", all_queries())
+def test_query_has_its_documented_columns_and_types(results, name, kind):
+    columns = from_arrow_schema(results(name=name, kind=kind).schema)
+    documented = re.search(rf"^\| `{name}` \|.*\| (.*) \|$", DOCUMENTATION, re.MULTILINE)[1]
+    assert ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in columns) == documented

@@ -7,9 +7,10 @@ import pytest
 
 from reelmart import cli
 from reelmart.registry import all_queries
+from reelmart.sources.exports import ResultExport
 from reelmart.sources.lake import Lake
 from reelmart.sources.warehouse import Warehouse
-from tests.support import rows_of, write_dataset
+from tests.support import assert_same_rows, rows_of, write_dataset
 
 FILES = {
     "films.csv": 'id,title,genre,year\n1,Tide,Drama,2010\n2,Tide,Comedy,\n3,"Salt, Stone",Drama,0\n4,Ember,"",1999\n',
@@ -50,7 +51,48 @@ def test_refresh_then_report_and_sql(run, ask, capsys):
     assert ask("FROM avg_rating_by_age_group") == [("30s", 4.5, 2), ("under 20", 4.0, 1), ("20s", 3.0, 2)]
     assert ask("FROM best_genre") == [("Comedy", 5.0, 1)]
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|country|total_reviews|" in shown and "|Tide|4|" in shown
+    assert "|country|total_reviews|" in shown and '{"title":"Tide","total_avaliacoes":4}' in shown
+
+
+def test_a_small_lake_from_files_to_every_standard_answer(spark, run, ask, tmp_path, capsys):
+    genres = ["Sci-Fi", "Animation", "Crime", "Sci-Fi", "Thriller", "Short", "Other", "Short"]
+    users = ["30,Brasil", "22,Brasil", "25,Germany", "40,USA", "35,France", "55,Brasil", "23,Brazil"]
+    ratings = "1,1,5 2,1,4 1,1,4 3,2,5 1,3,4 4,4,5 3,4,1 3,4,1 3,4,5 3,4,512 5,5,5 2,5,4 6,7,4 6,7,2 6,7,5 6,8,4 6,8,5"
+    movies = [f"{title},{genre},2000" for title, genre in zip("ABCDEFGH", genres)]
+    for name, rows in zip(FILES, (movies, [f"Name,{user}" for user in users], ratings.split())):
+        numbered = "".join(f"\n{key},{row}" for key, row in enumerate(rows, 1))
+        (tmp_path / "lake" / name).write_text(FILES[name].partition("\n")[0] + numbered)
+    assert run("refresh LAKE HOUSE") == run("sql HOUSE") == run("list-movies LAKE --json {}/movies.json") == 0
+    best = [("B", 5.0), ("E", 4.5), ("H", 4.5), ("A", 4.33), ("C", 4.0), ("G", 3.67), ("D", 3.0)]
+    assert ask("SELECT title, avg_score FROM top_movies") == best
+    by_country = [("France", 5.0, 1), ("USA", 5.0, 1), ("Brasil", 4.1, 10), ("Germany", 3.0, 4)]
+    assert ask("FROM avg_rating_by_country") == by_country
+    assert ask("FROM avg_rating_by_age_group") == [("40s", 5.0, 1), ("30s", 4.5, 4), ("50+", 4.0, 5), ("20s", 3.33, 6)]
+    printed = [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines() if line[:1] == "{"]
+    assert printed == [("Animation", 5.0, 1), ("D", 4), ("A", 3), ("G", 3), ("E", 2), ("H", 2), ("Brasil", 10)]
+    catalog = [(movie["avgRating"], movie["ratingsCount"]) for movie in _records(tmp_path / "movies.json")]
+    assert catalog == [("4", 3), ("5", 1), ("4", 1), ("104", 5), ("4", 2), ("—", 0), ("3", 3), ("4", 2)]
+    lake = Lake(spark, str(tmp_path / "lake"), {"movies": "films.csv"})
+    assert [lake.top_id(table) + 1 for table in ("movies", "users", "ratings")] == [9, 8, 18]
+
+
+def test_sql_delivers_every_row_whole_and_a_second_export_replaces_the_first(spark, run, tmp_path, capsys):
+    assert run("merge LAKE HOUSE") == 0
+    command, output = ["sql", "--warehouse", str(tmp_path / "house")], str(tmp_path / "result")
+    statement = "SELECT id, IF(id = 0, NULL, repeat('é\\n', id - 1)) AS `long text` FROM range(300)"
+    expected = [(key, "é\n" * (key - 1) if key else None) for key in range(300)]
+    capsys.readouterr()
+    assert cli.main([*command, statement]) == 0
+    assert [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()] == expected
+    for query, rows in ((statement, expected), ("SELECT genre FROM best_genre", [("Comedy",)])):
+        assert cli.main([*command, query, "--output", output]) == 0
+        assert_same_rows(ResultExport(spark, output).read(), rows)
+
+
+def test_compact_then_refresh_then_recover(run, ask, tmp_path):
+    (tmp_path / "lake" / "ratings.csv").write_text(FILES["ratings.csv"] + "1,0,2,3\n")
+    assert run("compact LAKE --table ratings") == run("refresh LAKE HOUSE") == run("recover LAKE HOUSE") == 0
+    assert ask("SELECT * FROM ratings WHERE id > 5") == [(7, 0, 2, 3)]
 
 
 def test_failures_give_exit_status_one(run, tmp_path):
@@ -66,8 +108,9 @@ def test_bulk_load_keeps_values_uncleaned_and_refuses_a_file_with_a_bad_score(ru
     assert ask("FROM ratings") == []
 
 
-def test_bulk_load_refuses_a_short_record(run, ask, tmp_path):
-    (tmp_path / "lake" / "users.csv").write_text(FILES["users.csv"] + "4,Di\n")
+@pytest.mark.parametrize("ending", ["4,Di\n", "\n4,Di,,\n"])
+def test_bulk_load_refuses_a_short_or_blank_record(run, ask, tmp_path, ending):
+    (tmp_path / "lake" / "users.csv").write_text(FILES["users.csv"] + ending)
     assert run("bulk-load LAKE HOUSE") == 1
     assert ask("FROM users") == []
 
@@ -88,16 +131,19 @@ def test_listings_show_the_uncleaned_lake_in_file_order(run, tmp_path):
     assert _records(tmp_path / "users.json")[1] == {"line_no": 3, "id": "2", "name": "Bo", "age": "", "country": "Peru"}
 
 
-def test_ingested_and_streamed_requests_end_up_in_the_lake(spark, run, tmp_path):
+def test_ingested_and_streamed_requests_end_up_in_the_lake(spark, run, tmp_path, capsys):
     write_dataset(
         tmp_path / "data",
         request_bodies=[
             (1, None, "/api/movies", "application/json", '{"title": "Reed", "genre": "Drama"}'),
             (2, None, "/api/ratings", "application/x-www-form-urlencoded", "movieId=5&user=Di&score=4.50"),
+            *((seq, None, "/nowhere") for seq in range(10, 60)),
         ],
         rating_requests=[(3, None, "5", " Di", "2")],
     )
+    assert run("ingest LAKE --bodies {}/data/request_bodies.parquet --output {}/data") == 1
     assert run("ingest LAKE --bodies {}/data/request_bodies.parquet") == 0
+    assert sorted(json.loads(line)["seq"] for line in capsys.readouterr().out.splitlines()) == [1, 2, *range(10, 60)]
     assert run("watch-ratings LAKE --landing {}/data/rating_requests.* --state {}/state") == 0
     ratings = Lake(spark, str(tmp_path / "lake")).read("ratings").where("line_no > 7").orderBy("line_no")
     assert rows_of(ratings) == [(8, "7", "4", "5", "4.5"), (9, "8", "4", "5", "2")]

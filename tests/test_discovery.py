@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from reelmart.operators import cooccurrence
-from reelmart.plans.discovery import copycats, queries, sql
+from reelmart.plans.discovery import queries, similarity, sql
+from reelmart.plans.models.queries import recommend_movies
 from tests.by_hand import components
 from tests.support import assert_same_rows, duckdb_rows, rows_of, table_rows, write_dataset
 
@@ -31,6 +32,7 @@ def test_rating_graph_components(spark, larger_dataset):
 @pytest.mark.parametrize("name", ["similar_movies", "movie_score_correlation", "liked_together_rules"])
 def test_very_active_users_count_in_full(spark, small, monkeypatch, name):
     monkeypatch.setattr(cooccurrence, "CHUNK_SIZE", 5)
+    monkeypatch.setattr(similarity, "LIKES_PER_CHUNK", 3)
     monkeypatch.setattr(cooccurrence, "GIANT_WEIGHT", 0)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHARD", 100)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 500)
@@ -46,6 +48,19 @@ def test_a_user_who_rated_a_whole_large_catalog_is_not_multiplied_out(spark, tmp
     assert_same_rows(similar, [(7, 1, 8, 2, 2 / 3), (8, 1, 7, 2, 2 / 3)])
 
 
+def test_four_users_with_overlapping_large_catalogs_are_not_multiplied_out_either(spark, tmp_path):
+    """Each has 50,000 movies, and billions of pairs have two raters in common."""
+    ratings = [(user, 10_000 * user + movie, 3) for user in range(4) for movie in range(50_000)]
+    dataset = _with_ratings(tmp_path, [*ratings, (9, 35_000, 3), (9, 45_000, 3)])
+    similar = queries.similar_movies(spark, dataset).toArrow().to_pandas()
+    assert len(similar) == 10 * 60_000
+    closest = similar[similar.movie_id == 35_000].sort_values("position")
+    assert closest.other_movie_id.tolist() == [45_000, *range(30_000, 30_009)]
+    assert closest.similarity.tolist() == [1.0, *[4 / 5] * 9]
+    assert recommend_movies(spark, dataset).count() == 5 * 10
+    assert queries.detect_rating_fraud(spark, dataset).count() == 5 + 80_000
+
+
 def _similar_accounts(dataset):
     sets = defaultdict(set)
     for user, movie in _links(dataset):
@@ -64,21 +79,14 @@ def test_copycat_raters(spark, larger_dataset):
 def imitators(tmp_path):
     """Made-up accounts: exact copies, variations around the threshold, and one that rated everything."""
     random = Random(0)
-    sets = [range(12)] * 30 + [random.sample(range(16), random.randint(9, 15)) for _ in range(60)] + [range(900)]
+    sets = [range(12)] * 30 + [random.sample(range(16), random.randint(9, 15)) for _ in range(450)] + [range(900)]
     return _with_ratings(tmp_path, [(user, movie, None) for user, movies in enumerate(sets) for movie in movies])
 
 
-def test_copycats_are_found_exactly_where_no_bucket_is_crowded(spark, as_if_large, imitators):
+def test_copycats_are_found_exactly_also_in_a_crowd(spark, as_if_large, imitators):
     assert_same_rows(queries.approx_copycat_raters(spark, imitators), _similar_accounts(imitators))
 
 
-def test_splitting_crowded_buckets_misses_under_one_percent(spark, imitators, monkeypatch):
-    monkeypatch.setattr(copycats, "CROWDED", 3)
-    found, expected = rows_of(queries.approx_copycat_raters(spark, imitators)), set(_similar_accounts(imitators))
-    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= expected
-    assert len(found) == len(set(found)) > 0.99 * len(expected)
-
-
 def _modularity(links, community):
     inside = sum(community["user", user] == community["movie", movie] for user, movie in links)
     users = Counter(community["user", user] for user, _ in links)
@@ -125,6 +133,24 @@ def test_planted_fraud_is_flagged_and_honest_raters_are_not(spark, tmp_path):
     assert stuffed.avg_score > 4.5 and stuffed.trusted_score == 2
 
 
+def test_fraud_planted_among_ordinary_ratings_is_found_with_few_false_alarms(spark, medium, tmp_path):
+    """The stuffers, rings and copiers are made up. Accounts that were flagged without them are left out."""
+    random, ordinary = Random(1), [row[1:] for row in table_rows(medium, "dw_ratings")]
+    flagged_before = set(rows_of(queries.detect_rating_fraud(spark, medium).where("suspicious").select("kind", "id")))
+    movies, activity = sorted({movie for _, movie in _links(medium)}), Counter(user for user, _ in set(_links(medium)))
+    victims = random.sample(sorted(user for user in activity if activity[user] >= 20), 8)
+    planted = [(10**6 + n, movie, 5) for n, movie in enumerate(random.sample(movies, 8)) for _ in range(12 + 9 * n)]
+    for ring, size in enumerate((6, 9, 15)):
+        for user in range(2 * 10**6 + 100 * ring, 2 * 10**6 + 100 * ring + size):
+            planted += [(user, 10**6 + 10 * ring + movie, 5) for movie in range(7)] + [(user, random.choice(movies), 2)]
+    planted += [(3 * 10**6 + user, *rest) for user, *rest in ordinary if user in victims and random.random() < 0.9]
+    scored = queries.detect_rating_fraud(spark, _with_ratings(tmp_path, ordinary + planted))
+    flagged = set(rows_of(scored.where("suspicious AND kind = 'user'").select("kind", "id"))) - flagged_before
+    guilty = {("user", user) for user in [*victims, *(user for user, _, _ in planted)]} - flagged_before
+    assert len(flagged & guilty) >= 0.95 * len(guilty) and len(flagged & guilty) >= 0.95 * len(flagged)
+    assert len(flagged_before) < 0.05 * (len(activity) + len(movies))
+
+
 def test_fraud_scores_cover_every_linked_account_and_movie(spark, dataset):
     scored = queries.detect_rating_fraud(spark, dataset)
     nodes = {node for user, movie in _links(dataset) for node in (("user", user), ("movie", movie))}

@@ -1,12 +1,15 @@
 """A batch of requests must give what handling them one by one gives, in the answers and in the lake."""
 
+from random import Random
+
+import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans.ingest import decode, jobs, queries
+from reelmart.plans.ingest import decode, jobs, queries, replay
 from reelmart.schemas import COLUMNS
 from reelmart.sources.dataset import read_table, request_tables, working_lake
 from reelmart.sources.lake import Lake
-from tests.by_hand import OneByOne, decoded_body
+from tests.by_hand import MISSING, OneByOne, cut, decoded_body, staged_records
 from tests.support import assert_same_rows, rows_of, table_rows, write_dataset
 
 KINDS = ("movie", "user", "rating")
@@ -61,6 +64,63 @@ def test_replay_follows_a_chain_in_which_each_refusal_causes_the_next(spark, tmp
     assert_same_rows(queries.replay_requests(spark, dataset), answers)
 
 
+@pytest.mark.parametrize("seed", [2, 5])
+def test_replay_settles_contested_names_without_passing_over_the_other_requests(spark, tmp_path, monkeypatch, seed):
+    random, passes, contest = Random(seed), [], replay._contest
+    signups = [(2 * turn, None, str(turn + random.randint(-2, 6)), f"user {turn}") for turn in range(3, 40)]
+    signups += [(2 * turn + 1, None, None, f"user {turn}") for turn in [*random.sample(range(40), 9), *range(50, 450)]]
+    ratings = [(2 * turn, None, "1", f"user {turn - random.randint(-1, 3)}", "5") for turn in range(44)]
+    dataset = write_dataset(tmp_path, lake_movies=[(2, "1")], user_requests=signups, rating_requests=ratings)
+    monkeypatch.setattr(replay, "_contest", lambda *given: passes.append(contest(*given)) or passes[-1])
+    assert_same_rows(queries.replay_requests(spark, dataset), _one_by_one(dataset, *KINDS)[0])
+    assert 10 < passes[0].count() < 100
+
+
+def _loaded_positions(rows):
+    """For each table, the positions of the rows that a refresh loads."""
+    loaded = {}
+    for table, names in COLUMNS.items():
+        firsts = {}
+        for position, fields in enumerate(rows[table], 1):
+            row = dict(zip(names, fields))
+            if table == "ratings":
+                readable = None not in map(cut, fields) and 1 <= cut(row["score"]) <= 5
+                sound = cut(row["user_id"]) in loaded["users"] and cut(row["movie_id"]) in loaded["movies"]
+            else:
+                figure = row.get("year", row.get("age"))
+                fits = figure in MISSING or (cut(figure) is not None and -(2**31) <= cut(figure) < 2**31)
+                readable, sound = cut(row["id"]) is not None and fits, fields[1] not in MISSING
+            if readable:
+                firsts.setdefault(cut(row["id"]), sound and position)
+        loaded[table] = {key: position for key, position in firsts.items() if position}
+    return {table: set(positions.values()) for table, positions in loaded.items()}
+
+
+def test_absorb_late_deliveries(spark, dataset):
+    handler, requests, gained = OneByOne(dataset), table_rows(dataset, "rating_requests"), []
+    rows = {table: [row[1:5] for row in table_rows(dataset, f"lake_{table}")] for table in COLUMNS}
+
+    def gain(table, fields, *source):
+        rows[table].append(fields)
+        gained.append((table, len(rows[table]), *source, fields[0] or ""))
+
+    def handle(batch):
+        for seq, _, *fields in batch:
+            handler.rating(*fields)
+            for table in ("users", "ratings"):
+                while handler.appended[table]:
+                    gain(table, handler.appended[table].pop(), "request", seq)
+
+    handle(requests[: len(requests) // 2])
+    for file_id, _, table, values, _ in staged_records(dataset, missing=[None]):
+        gain(table, tuple(map(values.get, COLUMNS[table])), "file", file_id)
+    handler.see(rows)
+    handle(requests[len(requests) // 2 :])
+    loaded = _loaded_positions(rows)
+    expected = [(*row, row[1] in loaded[row[0]]) for row in gained]
+    assert_same_rows(queries.absorb_late_deliveries(spark, dataset), expected)
+
+
 def test_splitting_the_queue_into_batches_changes_nothing(spark, awkward):
     answers, appended = _one_by_one(awkward, *KINDS)
     lake, requests = working_lake(spark, awkward), request_tables(spark, awkward)

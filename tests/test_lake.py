@@ -7,11 +7,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelmart.plans.etl.cleaning import clean_movies
+from reelmart.plans.ingest.jobs import add_movies
 from reelmart.plans.listings.catalog import movie_catalog
 from reelmart.schemas import DATASET
 from reelmart.session import overridden
-from reelmart.sources.lake import Lake, Marks
+from reelmart.sources.csv_files import read_by_position
+from reelmart.sources.files import Folder
+from reelmart.sources.lake import DeliveryChanged, Lake, Marks
 from tests.awkward import TEXTS
+from tests.by_hand import csv_records
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -43,6 +47,27 @@ def test_file_order_holds_across_splits(spark, as_if_large, tmp_path):
     assert_same_rows(movies.select("line_no", "title"), [(line, f"line {line}") for line in range(2, 5000)])
 
 
+def test_only_a_file_with_a_quoted_line_break_is_read_by_one_task(spark, tmp_path):
+    folder = tmp_path / "a b" / "movies.csv"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text('id,title,genre,year\n1,a 12" record,"x ""y""",\n' + "2,plain,,\n" * 5000)
+    (folder / "b 100%.csv").write_text('id,title,genre,year\n3,"two\nlines",,\n')
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}):
+        movies = Lake(spark, str(folder.parent)).read("movies")
+    assert len(movies.inputFiles()) > 10
+    expected = [(2, "1", 'a 12" record', 'x "y"', None), (5003, "3", "two\nlines", None, None)]
+    assert_same_rows(movies.where("id != '2'"), expected)
+
+
+@pytest.mark.parametrize("middle", ["", '"a\r\n\n"",b",c,"\n","d"\n'])
+def test_records_by_position_include_the_blank_ones(spark, as_if_large, tmp_path, middle):
+    text = f'any,header\r\n1,"",,x\r\n\n{middle} \n' * 30
+    (tmp_path / "file.csv").write_bytes(text.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
+        records = read_by_position(spark, str(tmp_path / "file.csv"))
+    assert_same_rows(records, enumerate(csv_records(text, keep_blank=True)[1:], 1))
+
+
 def test_a_folder_of_delivered_files_is_one_table_in_name_order(spark, tmp_path):
     (tmp_path / "films").mkdir()
     for name, text in {"a": "id,title,genre,year\n1,A,,\n", "b": "title,id,year,genre\nB,1,,\nC,2,,\n"}.items():
@@ -64,8 +89,9 @@ def test_absent_empty_and_header_only_files_are_empty_tables(spark, tmp_path, fi
     assert lake.marks("movies") == Marks(last_line=0, top_id=0)
 
 
-def test_what_a_load_refuses_to_read(spark, tmp_path):
-    lake = _lake(spark, tmp_path, movies="id,title\n1,A\n", users="id,name,age,country\n1,A,20,B,surplus\n")
+@pytest.mark.parametrize("surplus", ["surplus", ",lost"])
+def test_what_a_load_refuses_to_read(spark, tmp_path, surplus):
+    lake = _lake(spark, tmp_path, movies="id,title\n1,A\n", users=f"id,name,age,country\n1,A,20,B,{surplus}\n")
     with pytest.raises(FileNotFoundError):
         Lake(spark, str(tmp_path / "nowhere")).read_or_empty("movies")
     with pytest.raises(FileNotFoundError):
@@ -118,3 +144,61 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
         lake.append("movies", failing, lake.marks("movies"))
     lake.append("movies", _new_movie(spark, 2), lake.marks("movies"))
     assert_same_rows(lake.read("movies").select("line_no", "title"), [(2, "Old"), (3, "New")])
+
+
+def _deliver(file: Path, *ids: int) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("id,title,genre,year\n" + "".join(f"{key},Delivered,,\n" for key in ids))
+
+
+def _next_id(lake: Lake) -> int:
+    return add_movies(frame(lake.spark, DATASET["movie_requests"], [(1, None, "Asked", "Drama")]), lake).first().id
+
+
+def _ids(lake: Lake) -> list[int]:
+    lines, ids = zip(*sorted(rows_of(lake.read("movies").select("line_no", "id"))))
+    assert lines == tuple(range(2, len(lines) + 2))
+    return list(map(int, ids))
+
+
+def test_late_files_follow_the_rows_before_them_and_count_for_the_next_id(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    _deliver(tmp_path / "movies.csv" / "b.csv", 1)
+    assert _next_id(lake) == 2
+    _deliver(tmp_path / "movies.csv" / "a.csv", 3, 50)
+    assert _ids(lake) == [1, 2, 3, 50] and _next_id(lake) == 51
+    lake.compact("movies")
+    _deliver(tmp_path / "movies" / "drops" / "movies-10.csv", 70)
+    _deliver(tmp_path / "movies" / "drops" / "movies-9.csv", 60)
+    _deliver(tmp_path / "movies.csv" / "c.csv", 4)
+    assert _next_id(lake) == 71 and _ids(lake) == [1, 2, 3, 50, 51, 4, 60, 70, 71]
+
+
+def test_a_file_is_never_ignored_after_an_overwrite(spark, tmp_path):
+    lake = Lake.holding(spark, str(tmp_path), {"movies": frame(spark, DATASET["lake_movies"], [(2, "1", "Old")])})
+    _deliver(tmp_path / "movies.csv", 8)
+    assert lake.marks("movies") == Marks(last_line=3, top_id=8) and _ids(lake) == [1, 8]
+    _deliver(tmp_path / "movies.csv", 8, 9)
+    for use in (lake.read, lake.marks):
+        with pytest.raises(DeliveryChanged):
+            use("movies")
+
+
+def test_a_file_may_be_replaced_while_nothing_follows_its_rows(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for ids in ([5, 6], [1]):
+        _deliver(tmp_path / "movies.csv", *ids)
+        assert _ids(lake) == ids and lake.marks("movies").top_id == ids[-1]
+
+
+def test_an_interrupted_compaction_leaves_every_row_once_and_a_rerun_completes(spark, tmp_path, monkeypatch):
+    lake = _lake(spark, tmp_path, movies="id,title,genre,year\n9,Old,,\n")
+    for key in (2, 3):
+        lake.append("movies", _new_movie(spark, key), lake.marks("movies"))
+    with monkeypatch.context() as failing, pytest.raises(AttributeError):
+        failing.delattr(Folder, "write_numbered_note")
+        lake.compact("movies")
+    for _ in range(2):
+        assert _ids(lake) == [9, 2, 3]
+        lake.compact("movies")
+    assert len(lake.read("movies").inputFiles()) == 1 and lake.marks("movies") == Marks(last_line=4, top_id=9)

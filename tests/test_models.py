@@ -8,6 +8,7 @@ import pytest
 
 from reelmart.functions.sql import AGE_GROUP
 from reelmart.plans.models import queries
+from reelmart.plans.models.segments import genre_profiles
 from tests.support import assert_same_rows, duckdb_rows, rows_of, table_rows, write_dataset
 
 _LINKING = "dw_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"
@@ -137,3 +138,10 @@ def test_held_out_answers_influence_no_prediction(spark, small, tmp_path, query,
     tables[table] = [altered(row) if row[0] % 5 == 0 else row for row in tables[table]]
     before, after = (rows_of(query(spark, dataset)) for dataset in (small, write_dataset(tmp_path, **tables)))
     assert sorted((row[0], row[-1]) for row in before) == sorted((row[0], row[-1]) for row in after)
+
+
+def test_two_thousand_genres_are_two_thousand_dimensions(spark):
+    movies = spark.range(2000).selectExpr("id", "nullif(string(id), '0') AS genre")
+    ratings = spark.range(2000).selectExpr("id", "id AS user_id", "id AS movie_id", "3 AS score")
+    vectors = [row.features for row in genre_profiles(movies, ratings).collect()]
+    assert sorted((vector.size, *vector.indices) for vector in vectors) == [(2000, index) for index in range(2000)]

@@ -94,6 +94,24 @@ def test_shared_groups_stay_exact_with_giants_chunks_and_shards(spark, as_if_lar
     assert all(totals == sums(a, b) for a, b, *totals in found)
 
 
+@pytest.mark.parametrize(("max_classes", "products_per_shard"), [(1024, 10**6), (4, 40), (0, 100)])
+def test_closest_items_are_exact_however_many_giants_are_held_back(spark, monkeypatch, max_classes, products_per_shard):
+    monkeypatch.setattr(cooccurrence, "CHUNK_SIZE", 6)
+    monkeypatch.setattr(cooccurrence, "MAX_CLASSES", max_classes)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHARD", products_per_shard)
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 300)
+    random = Random(0)
+    groups = [{0, *random.sample(range(90), size)} for size in [80, 70, 60, 45, *[3] * 40]]
+    rows = frame(spark, "g long, i long", [(index, item) for index, group in enumerate(groups) for item in group])
+    expected = []
+    for a in range(90):
+        shared = {b: (sum(a in g and b in g for g in groups), sum(a in g or b in g for g in groups)) for b in range(90)}
+        ranked = sorted((-common / union, b, common) for b, (common, union) in shared.items() if b != a and common >= 2)
+        expected += [(a, place, b, common, -score) for place, (score, b, common) in enumerate(ranked[:3], 1)]
+    found = cooccurrence.closest_items(rows, "g", "i", lambda both, one, other: both / (one + other - both), 2, 3)
+    assert_same_rows(found, expected)
+
+
 def test_each_constraint_finds_exactly_the_rows_that_break_it(spark):
     rows = {
         "movies": [(1, "", None, None), (2, None, None, None), (3, "a", None, None), (3, "b", None, None)],

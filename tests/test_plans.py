@@ -10,9 +10,9 @@ from reelmart.operators.bipartite import MOVIE, USER, RatingGraph
 from reelmart.operators.star import audience_pairs
 from reelmart.plans.etl.cleaning import clean_ratings
 from reelmart.plans.marts import breakdowns, queries
-from reelmart.session import for_each, overridden
+from reelmart.session import for_each, overridden, own_session
 from reelmart.sources import scratch
-from reelmart.sources.dataset import read_table, warehouse_tables
+from reelmart.sources.dataset import read_table, warehouse_tables, working_warehouse
 
 
 @pytest.fixture
@@ -34,7 +34,7 @@ def test_top_movies_reads_two_rating_columns_and_totals_them_before_the_join(spa
 def test_cleaning_shuffles_once_and_parses_each_column_once(spark, small, plan_of):
     plan = plan_of(clean_ratings(read_table(spark, small, "lake_ratings")))
     assert plan.count("Exchange") == 1
-    assert plan.count("regexp_replace") == 4
+    assert plan.count("repeat(") == 4
     assert "comment" not in plan and "Python" not in plan
 
 
@@ -52,10 +52,25 @@ def test_a_step_through_the_graph_does_not_shuffle_the_edges(spark, as_if_large,
     monkeypatch.setattr("reelmart.operators.sizing.MIN_BYTES_PER_TASK", 1)
     with RatingGraph(audience_pairs(read_table(spark, small, "dw_ratings"))) as graph:
         for side in (USER, MOVIE):
-            step = graph.carrying(spark.range(9).toDF(side), side)._jdf.queryExecution().executedPlan().toString()
+            values = own_session(spark).range(9).toDF(side)
+            step = graph.carrying(values, side)._jdf.queryExecution().executedPlan().toString()
             assert "Exchange" not in step[: step.index("InMemoryTableScan")]
 
 
+def test_iterating_and_querying_leave_the_callers_session_alone(spark, small):
+    before, seen = (spark.conf.getAll, spark.catalog.currentDatabase()), []
+
+    def count_edges(edges):
+        seen.append((spark.conf.getAll, spark.catalog.currentDatabase()))
+        return edges.count()
+
+    with RatingGraph(audience_pairs(read_table(spark, small, "dw_ratings"))) as graph:
+        results = graph.alternate(spark.range(9).toDF(USER), USER, count_edges, count_edges, 1)
+    working_warehouse(spark, small, "users").sql("SET spark.sql.caseSensitive = true")
+    assert [*seen, (spark.conf.getAll, spark.catalog.currentDatabase())] == [before] * 3
+    assert all(result.sparkSession is spark for result in results)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def stored(size: int) -> Path:
         return Path(urlparse(scratch.materialize(spark.range(size)).inputFiles()[0]).path)

@@ -11,6 +11,7 @@ from reelmart.schemas import DATASET
 from reelmart.sources.dataset import read_table, working_lake
 from reelmart.streaming import activity, dashboards, loading, sql, tables
 from reelmart.streaming.job import StreamJob, catch_up, deliveries
+from tests.by_hand import OneByOne
 from tests.support import assert_same_rows, duckdb_rows, frame, rows_of, table_rows
 
 REQUESTS = ["rating_requests"]
@@ -75,6 +76,18 @@ def test_a_repeated_batch_appends_nothing_twice_to_the_lake(spark, awkward, tmp_
     assert accepted.count() + job.rejected().count() == len(table_rows(awkward, "rating_requests"))
 
 
+def test_a_repeated_batch_of_sign_ups_does_not_conflict_with_its_own_users(spark, awkward, tmp_path):
+    lake, handler = working_lake(spark, awkward, "users"), OneByOne(awkward)
+    job = loading.UserIntake(spark, str(tmp_path), lake)
+    absorbed = _failing_once(job, failing_batch=1)
+    answers = catch_up(job, deliveries(read_table(spark, awkward, "user_requests"), "seq"))
+    expected = [(seq, *handler.user(*fields)[:3]) for seq, _, *fields in table_rows(awkward, "user_requests")]
+    assert absorbed == [0, 1, 1, 2]
+    assert_same_rows(answers.select("seq", "status", "reason", "id"), expected)
+    stored = rows_of(lake.read("users").orderBy("line_no").drop("line_no"))
+    assert stored[len(table_rows(awkward, "lake_users")) :] == handler.appended["users"]
+
+
 def test_a_landed_file_is_staged_once_and_its_bad_records_are_quarantined(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -89,14 +102,13 @@ def test_a_landed_file_is_staged_once_and_its_bad_records_are_quarantined(spark,
     assert_same_rows(reasons, [(2, "out_of_range"), (3, "bad_number"), (4, "surplus_fields")])
 
 
-@pytest.mark.parametrize(("max_lateness", "windows"), [(None, 8), ("7 days", 4)])
-def test_a_very_late_row_is_dropped_only_on_request(spark, tmp_path, max_lateness, windows):
+def test_a_very_late_row_still_counts(spark, tmp_path):
     def sent_on(day):
         return frame(spark, DATASET["rating_requests"], [(day, datetime(2025, 3, day, tzinfo=UTC), "1", "Ana", "5")])
 
     movies = frame(spark, DATASET["lake_movies"], [(2, "1")])
-    job = dashboards.TrendingMovies(spark, str(tmp_path), movies, max_lateness)
-    assert catch_up(job, [sent_on(30), sent_on(1)]).count() == windows
+    job = dashboards.TrendingMovies(spark, str(tmp_path), movies)
+    assert catch_up(job, [sent_on(30), sent_on(1)]).count() == 8
 
 
 def test_a_stream_table_reads_few_folders_and_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatch):

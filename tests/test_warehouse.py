@@ -2,13 +2,19 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import violations
 from reelmart.plans.etl import cleaning, external, incremental
+from reelmart.plans.etl.recovery import recover_rejected_ratings
 from reelmart.plans.etl.refresh import LoadRefused, Refresh, quarantine_of, refresh_warehouse
 from reelmart.plans.marts import views
+from reelmart.plans.marts.external import publish_marts, read_marts
 from reelmart.schemas import DATASET, TABLES, WAREHOUSE
 from reelmart.sources.dataset import lake_tables, warehouse_tables, working_lake, working_warehouse
+from reelmart.sources.files import Folder
+from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Load, Warehouse
 from tests.support import assert_same_rows, frame, rows_of, write_dataset
 
@@ -95,6 +101,29 @@ def test_of_two_concurrent_loads_only_the_first_is_published(spark, stores):
     assert len(warehouse.superseded()) == 2
 
 
+def test_an_append_that_fails_after_writing_its_files_adds_nothing_and_can_be_repeated(spark, stores, monkeypatch):
+    _, warehouse = stores
+    with monkeypatch.context() as failing, pytest.raises(AttributeError):
+        failing.delattr(Folder, "write_numbered_note")
+        warehouse.append("users", frame(spark, WAREHOUSE["users"], NEW["users"]))
+    assert _content(warehouse) == OLD
+    warehouse.append("users", frame(spark, WAREHOUSE["users"], NEW["users"]))
+    assert_same_rows(warehouse.table("users"), OLD["users"] + NEW["users"])
+
+
+def test_recovery_keeps_loaded_rows_and_constraints_and_adds_nothing_twice(spark, awkward, tmp_path):
+    lake, warehouse = working_lake(spark, awkward), Warehouse(spark, str(tmp_path))
+    refresh_warehouse(lake, warehouse)
+    loaded, untouched = _content(warehouse), lake.fingerprint()
+    recovered = recover_rejected_ratings(warehouse, lake.top_id("ratings"))
+    grown = _content(warehouse)
+    assert all(set(loaded[table]) < set(grown[table]) for table in TABLES) and violations(warehouse.tables()).isEmpty()
+    assert len(grown["ratings"]) == len(loaded["ratings"]) + recovered.count()
+    assert {row[1:] for row in set(grown["users"]) - set(loaded["users"])} == {("Unknown", 0, "Unknown")}
+    assert recover_rejected_ratings(warehouse, lake.top_id("ratings")).isEmpty()
+    assert _content(warehouse) == grown and lake.fingerprint() == untouched
+
+
 def test_views_follow_appends_and_replacements(spark, stores):
     _, warehouse = stores
     views.register_marts(warehouse)
@@ -113,7 +142,7 @@ def test_a_script_is_split_only_at_bare_semicolons(stores):
 def test_merging_the_same_lake_again_changes_nothing(spark, awkward):
     warehouse = working_warehouse(spark, awkward)
     raw = lake_tables(spark, awkward)
-    cleaned = {table: cleaning.Cleaning.of(table, raw[table]).stored().loaded() for table in TABLES}
+    cleaned = {table: materialize(cleaning.Cleaning.of(table, raw[table]).loaded()) for table in TABLES}
     states = []
     for _ in range(2):
         incremental.upsert("movies", cleaned["movies"], warehouse)
@@ -174,3 +203,40 @@ def test_the_database_enforces_its_foreign_keys_after_a_load(spark, database):
     database.replace({table: frame(spark, WAREHOUSE[table], rows) for table, rows in NEW.items()})
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.fill("ratings", frame(spark, WAREHOUSE["ratings"], OLD["ratings"]))
+
+
+def _frames(spark, tables):
+    return {table: frame(spark, WAREHOUSE[table], rows) for table, rows in tables.items()}
+
+
+@pytest.mark.parametrize(("user_id", "message"), [("bigint(raise_error('lost'))", "lost"), ("404L", "Foreign key")])
+def test_a_failed_database_load_leaves_rows_constraints_and_views(spark, database, user_id, message):
+    database.replace(_frames(spark, OLD))
+    publish_marts(database)
+    new = _frames(spark, NEW)
+    with pytest.raises((Py4JJavaError, PySparkException), match=message):
+        database.replace(new | {"ratings": new["ratings"].withColumn("user_id", F.expr(user_id))})
+    assert _content(database) == OLD
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.fill("ratings", new["ratings"])
+    database.replace(new)
+    assert _content(database) == NEW
+    followed = rows_of(read_marts(database))
+    assert ("top_movies", "Alba", "Unknown", 3.0, 1) in followed
+    publish_marts(database)
+    assert_same_rows(read_marts(database), followed)
+    assert database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == len(TABLES)
+
+
+def test_views_are_published_all_or_none(database):
+    database.replace_views({"kept": "SELECT 1 AS one FROM sysibm.sysdummy1"})
+    with pytest.raises(Py4JJavaError):
+        database.replace_views({"kept": "SELECT 2 AS two FROM sysibm.sysdummy1", "broken": "SELECT * FROM nowhere"})
+    assert rows_of(database.query("SELECT * FROM kept")) == [(1,)]
+
+
+def test_an_outlying_id_does_not_put_a_whole_table_into_one_read(spark, database):
+    database.create()
+    database.fill("users", frame(spark, WAREHOUSE["users"], [(key, "name") for key in [*range(799), 2**62]]))
+    sizes = dict(database.table("users").groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 800 and max(sizes.values()) <= 101
