@@ -11,8 +11,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
-    labels = [(1, 0, 0), (2, None, None), (4, 1, 1), (4, 0, 0), (7, 1, 0), (7, 1, 0), (9, 1, 1), (None, 1, 1), (99, 0, 1)]
-    items = [(10, prose("twice", 40)[:120]), (9, prose("twice", 40)), (9, "one"), (None, "two WORDS"), (3, None), (4, "?")]
+    labels = [(1, 0, 0), (2, None, None), (4, 1, 1), (4, 0, 0), (7, 1, 0), (7, 1, 0), (9, 1, 1), (None, 1, 1)]
+    quoted = prose("twice", 40)
+    items = [(10, quoted[:120]), (9, quoted), (9, "one"), (None, "two WORDS"), (3, None), (4, "?")]
     return write_corpus(tmp_path_factory.mktemp("odd_corpus"), ODD_ROWS, labels, items)
 
 

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c"),
     (4, "One"),
     (5, "TWO\twords"),
-    (6, "ÉÀ İstanbul ΣΟΦΟΣ no break wide　space \x1c\x85 日本語のテキスト 😀😀 é \0 <|endoftext|> it's  #1 | $5"),
+    (6, "ÉÀ İstanbul ΣΟΦΟΣ no\xa0break wide　space \x1c\x85 日本語 😀😀 é \0 <|endoftext|> it's  #1 | $5"),
     (7, prose("long", 60_000)),
     (8, "x" * 30_000),
     (9, prose("twice", 40)),

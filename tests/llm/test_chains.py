@@ -6,6 +6,8 @@ import pytest
 from reelmart.llm import chains
 from reelmart.llm.chains import Chain
 
+SHORT_CHAINS = [[0], [0, 0], [3, 0], [1, 2, 3, 4, 1, 2, 0], [1, 0, 0, 4, 4, 0, 2, 3, 1, 1, 0]]
+
 
 def _model(states, seed):
     random = np.random.default_rng(seed)
@@ -15,7 +17,7 @@ def _model(states, seed):
 
 
 @pytest.mark.parametrize("group_width", [3, 4096])
-@pytest.mark.parametrize("observations", [[0], [0, 0], [3, 0], [1, 2, 3, 4, 1, 2, 0], [1, 0, 0, 4, 4, 0, 2, 3, 1, 1, 0]])
+@pytest.mark.parametrize("observations", SHORT_CHAINS)
 def test_the_recursion_equals_a_sum_over_all_paths(monkeypatch, group_width, observations):
     monkeypatch.setattr(chains, "GROUP_WIDTH", group_width)
     transitions, table = _model(3, len(observations))

@@ -70,7 +70,8 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 @pytest.mark.parametrize("corpus", ["medium", "odd_corpus"])
 def test_contamination_of_a_corpus(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
-    rows, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    rows = stored_rows(folder, "documents", "doc_id", "text")
+    items = stored_rows(folder, "benchmark", "item_id", "text")
     expected = [
         (key, words, hit, len(named), hashlib.sha256(",".join(named).encode()).hexdigest(), hit > 0)
         for key, words, hit, named, _ in _findings(rows, items)

@@ -48,7 +48,8 @@ def test_scores_are_exact_whether_counts_are_broadcast_or_joined(spark, as_if_la
     assert_same_rows(score_documents(documents(spark, rows), model), expected)
 
     words = [word for word in counts if word]
-    taken = np.bincount(_symbols(model, words), [counts[word] + 0.1 for word in [*words, None]], len(model.alphabet.masses))
+    smoothed = [counts[word] + 0.1 for word in [*words, None]]
+    taken = np.bincount(_symbols(model, words), smoothed, len(model.alphabet.masses))
     left_for_unknown_words = np.isin(range(len(taken)), range(1, language_model.SPELLING_CLASSES + 1)) * 0.1
     assert np.allclose(taken + left_for_unknown_words, model.alphabet.masses)
 
@@ -87,10 +88,12 @@ def test_a_model_without_training_rows_knows_no_word(spark):
 
 
 def test_held_out_documents_of_a_corpus_are_likelier_by_the_model_than_by_counts(spark, medium):
-    rows = [(key, zlib.crc32(str(key).encode()) % 10 == 0, text) for key, text in stored_rows(medium, "documents", "doc_id", "text")]
+    stored = stored_rows(medium, "documents", "doc_id", "text")
+    rows = [(key, zlib.crc32(str(key).encode()) % 10 == 0, text) for key, text in stored]
     counts = Counter(token for _, held_out, text in rows if not held_out for token in _tokens(text))
     scored = queries.language_model_scores(spark, medium).collect()
     found = [(row.doc_id, row.held_out, row.train_tokens, row.n_tokens, row.n_known, row.base_score) for row in scored]
-    assert_same_rows(found, [(key, held_out, counts.total(), *_by_counts(text, counts)) for key, held_out, text in rows])
+    expected = [(key, held_out, counts.total(), *_by_counts(text, counts)) for key, held_out, text in rows]
+    assert_same_rows(found, expected)
     held_out = [row for row in scored if row.held_out]
     assert sum(row.score - row.base_score for row in held_out) > 0.2 * sum(row.n_tokens for row in held_out)

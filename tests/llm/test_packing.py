@@ -32,7 +32,8 @@ def _bin_by_bin(lengths, capacity):
 
 
 def _bins(lengths, capacity):
-    return [sorted(content.elements()) for content, repeats in best_two_fit(Counter(lengths), capacity) for _ in range(repeats)]
+    patterns = best_two_fit(Counter(lengths), capacity)
+    return [sorted(content.elements()) for content, repeats in patterns for _ in range(repeats)]
 
 
 @settings(max_examples=400, deadline=None)

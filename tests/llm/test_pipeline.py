@@ -19,7 +19,8 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
     labels = [(key, 1, 0) for key, _ in CLEAN]
-    labels += [(key, 0, 0) for key, _ in PLANTED["quality_classifier"]] + [(key, 1, 1) for key, _ in PLANTED["toxicity"]]
+    labels += [(key, 0, 0) for key, _ in PLANTED["quality_classifier"]]
+    labels += [(key, 1, 1) for key, _ in PLANTED["toxicity"]]
     return write_corpus(tmp_path_factory.mktemp("planted"), sum(PLANTED.values(), CLEAN), labels, [(1, ITEM)])
 
 

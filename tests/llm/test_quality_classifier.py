@@ -36,7 +36,8 @@ def test_scores_equal_the_textbook_formula(spark, as_if_large):
     pooled, logs = sum(prior * np.cov(members.T, bias=True) for prior, members in zip(priors, classes)), []
     for prior, members in zip(priors, classes):
         blended = 0.7 * np.cov(members.T, bias=True) + 0.3 * pooled
-        covariance, apart = 0.9 * blended + np.diag(0.1 * points[: len(labels)].var(axis=0) + 1e-4), points - members.mean(axis=0)
+        covariance = 0.9 * blended + np.diag(0.1 * points[: len(labels)].var(axis=0) + 1e-4)
+        apart = points - members.mean(axis=0)
         distances = np.einsum("ni,ij,nj->n", apart, np.linalg.inv(covariance), apart)
         logs.append(math.log(prior) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
     model = _fitted(spark, LABELS, pooling=0.3, shrinkage=0.1)
@@ -65,6 +66,7 @@ def test_repeated_labels_vote_and_unusable_ones_are_ignored(spark):
 
 def test_held_out_labels_of_a_corpus_are_predicted(spark, medium):
     quality = dict(stored_rows(medium, "labels", "doc_id", "quality"))
-    held_out = [row for row in queries.quality_scores(spark, medium).collect() if row.held_out and row.doc_id in quality]
+    scored = queries.quality_scores(spark, medium).collect()
+    held_out = [row for row in scored if row.held_out and row.doc_id in quality]
     by_label = [[row.predicted for row in held_out if quality[row.doc_id] == label] for label in (0, 1)]
     assert np.mean(by_label[0]) < 0.1 and np.mean(by_label[1]) > 0.97

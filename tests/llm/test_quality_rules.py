@@ -30,8 +30,13 @@ def _measured(text):
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
     return (
-        *(len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines))),
-        *(len(repeated), len(lines), sum(bool(regex.search(r"\p{Lu}{2}$", run)) for run in regex.findall(r"\p{L}+", text or ""))),
+        len(words),
+        len("".join(words)),
+        len(re.findall("[#*$%&|<>]", text or "")),
+        len(lines) - len(set(lines)),
+        len(repeated),
+        len(lines),
+        sum(bool(regex.fullmatch(r"\p{Lu}{2}", run[-2:])) for run in regex.findall(r"\p{L}+", text or "")),
         sum(a == b for a, b in pairwise(words)),
     )
 
@@ -80,7 +85,8 @@ def test_ablations_equal_applying_each_policy_without_the_rule(spark, tmp_path):
         for name in names:
             without = [words for failed, words in judged if not failed & (names - {name})]
             failing = sum(name in failed for failed, _ in judged)
-            expected.append((policy.version, name, len(kept), failing, len(without) - len(kept), sum(without) - sum(kept)))
+            regained = len(without) - len(kept), sum(without) - sum(kept)
+            expected.append((policy.version, name, len(kept), failing, *regained))
     assert_same_rows(ablations(ledger), expected)
 
 
@@ -102,7 +108,8 @@ def test_measuring_runs_no_python_and_shuffles_nothing(spark, odd_corpus):
 def test_verdicts_on_a_corpus(spark, medium):
     verdicts = queries.quality_rule_verdicts(spark, medium).collect()
     measured = [(key, *_measured(text)[:5]) for key, text in stored_rows(medium, "documents", "doc_id", "text")]
-    assert_same_rows([row[:7] for row in verdicts], [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured])
+    expected = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured]
+    assert_same_rows([row[:7] for row in verdicts], expected)
     quality = dict(stored_rows(medium, "labels", "doc_id", "quality"))
     agreeing = [row.kept == quality[row.doc_id] for row in verdicts if row.doc_id in quality and not row.base_failed]
     assert sum(agreeing) > 0.98 * len(agreeing) and not any(row.kept and row.base_failed for row in verdicts)

@@ -21,7 +21,9 @@ LEADING_COLUMNS = {
         "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
         "base_failed:boolean,kept:boolean"
     ),
-    queries.shard_layout: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shard_layout: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     queries.benchmark_contamination: (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
@@ -51,8 +53,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path, query, folds, fold):
     held_out = {key: zlib.crc32(str(key).encode()) % folds == fold for key, _ in texts}
     labels = [(key, int(key % 4 > 0), int(key % 4 == 1)) for key, _ in texts]
     flipped = [(key, quality ^ held_out[key], toxic ^ held_out[key]) for key, quality, toxic in labels]
+    compared = ["doc_id", "held_out", "round(score, 6)"]
     true, false = (
-        query(spark, write_corpus(tmp_path / name, texts, given, [])).selectExpr("doc_id", "held_out", "round(score, 6)")
+        query(spark, write_corpus(tmp_path / name, texts, given, [])).selectExpr(*compared)
         for name, given in (("true", labels), ("false", flipped))
     )
     assert_same_rows(true, false)

@@ -44,7 +44,8 @@ def test_written_shards_hold_every_row_in_gapless_slots_despite_a_hot_key(spark,
     write_shards(assign_shards(given, 5), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
     assert sorted(stored.columns) == sorted(given.columns)
-    assert_same_rows(stored.select("doc_id", "text", "shard", "position"), [(*row, _shard(row[0], 5), "extra") for row in rows])
+    expected = [(key, text, _shard(key, 5), "extra") for key, text in rows]
+    assert_same_rows(stored.select("doc_id", "text", "shard", "position"), expected)
     sizes = Counter(_shard(key, 5) for key, _ in rows)
     assert_same_rows(stored.select("shard", "slot"), [(shard, slot) for shard in sizes for slot in range(sizes[shard])])
 
@@ -57,6 +58,6 @@ def test_the_width_of_an_integer_key_does_not_matter(spark):
 
 
 def test_the_layout_of_a_corpus(spark, odd_corpus):
-    stored = [(key, (text or "").encode()) for key, text in ODD_ROWS]
-    expected = [(key, len(text) + 16, zlib.crc32(text), "key", _shard(key, 40), _shard(key, 41)) for key, text in stored]
+    rows = [(key, (text or "").encode()) for key, text in ODD_ROWS]
+    expected = [(key, len(text) + 16, zlib.crc32(text), "key", _shard(key, 40), _shard(key, 41)) for key, text in rows]
     assert_same_rows(queries.shard_layout(spark, odd_corpus).drop("slot"), expected)

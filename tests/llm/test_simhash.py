@@ -42,7 +42,7 @@ def test_every_difference_within_the_distance_has_a_bucket_and_a_viable_chain(ri
     differences = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
     found = np.zeros(len(differences), bool)
     for start, mask in ring.probes():
-        chains = [np.bitwise_count(differences & masks[start]) <= budget for budget, masks in ring.chain_masks().items()]
+        chains = [np.bitwise_count(differences & masks[start]) <= most for most, masks in ring.chain_masks().items()]
         found |= np.all([differences & np.uint64(mask) == 0, *chains], axis=0)
     assert found.all()
 
@@ -71,7 +71,8 @@ def test_groups_of_odd_rows_and_near_copies(spark, as_if_large):
 
 def test_groups_of_a_corpus(spark, medium):
     expected = sum(_groups(stored_rows(medium, "documents", "doc_id", "text")), [])
-    assert_same_rows(queries.simhash_groups(spark, medium), [(key, f"{bits:016x}", *rest) for key, bits, *rest in expected])
+    spelt = [(key, f"{bits:016x}", *rest) for key, bits, *rest in expected]
+    assert_same_rows(queries.simhash_groups(spark, medium), spelt)
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):

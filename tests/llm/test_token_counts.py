@@ -42,8 +42,9 @@ def test_totals_follow_inserts_deletes_and_revisions_like_a_recount(rollup, coun
     rollup.commit("new tokenizer", inserts(counted(revised, other)))
     final = revised + ROWS[4:] + ROWS[-2:]
     assert_same_rows(rollup.totals(), _recounted(final, tokenizer) + _recounted(revised, other, "word_bpe_49k.json"))
-    by_source = rollup.subtotals().where(f"level = 'source' AND tokenizer_version = '{tokenizer.version}'").drop("level")
-    assert_same_rows(by_source, _recounted([(key, text, None, source) for key, text, _, source in final], tokenizer))
+    by_source = rollup.subtotals().where(f"level = 'source' AND tokenizer_version = '{tokenizer.version}'")
+    without_language = [(key, text, None, source) for key, text, _, source in final]
+    assert_same_rows(by_source.drop("level"), _recounted(without_language, tokenizer))
 
 
 def test_a_batch_counts_once_however_often_and_by_whom_it_is_sent(spark, tmp_path, rollup, counted, tokenizer):

@@ -9,7 +9,7 @@ from reelmart.llm.tokenizer import Tokenizer
 from tests.llm.corpora import ODD_ROWS, token_ids, tokenizer_file
 
 # Characters on either side of which the split into words could go wrong.
-TRICKY = st.sampled_from([*" \n\t\r\x1c\x85  　'sa1.é—の", "  ", "'re", "<|endoftext|>"])
+TRICKY = st.sampled_from([*" \n\t\r\x1c\x85\xa0 　'sa1.é—の", "  ", "'re", "<|endoftext|>"])
 
 
 def _encoded(tokenizer, texts):
