@@ -33,8 +33,8 @@ MAX_GIANTS = 62
 # Holding a group back lowers the threshold for all others. That pays only for a group with more than
 # this many times the products of the ordinary groups together.
 GIANT_WEIGHT = 1.0
-# Ranking by classes pays as long as the held-back groups divide the items into no more classes than this.
-MAX_CLASSES = 1024
+# Every task gets the leaders of all classes, so groups are held back only while those are at most this many (24 MiB).
+MAX_LEADERS = 1 << 20
 
 # The sums that a correlation needs, as powers of the values of a and of b.
 MOMENTS = {"sum_a": (1, 0), "sum_b": (0, 1), "sum_aa": (2, 0), "sum_bb": (0, 2), "sum_ab": (1, 1)}
@@ -189,6 +189,9 @@ class _Ranking:
             common = np.bitwise_count(leaders["giants"] & kind["giants"]).astype(np.int64)
             ranked = np.flatnonzero(common >= self.at_least)
             closeness = self.closeness(common[ranked], kind["size"], leaders["size"][ranked])
+            if len(ranked) > self.count:
+                contending = -closeness <= np.partition(-closeness, self.count)[self.count]
+                ranked, closeness = ranked[contending], closeness[contending]
             best = ranked[np.lexsort((leaders["item"][ranked], -closeness))][: self.count + 1]
             a, b = np.repeat(kind["item_list"], len(best)), np.tile(best, len(kind["item_list"]))
             sizes = {"size_a": np.full(len(a), kind["size"]), "size_b": leaders["size"][b]}
@@ -196,14 +199,15 @@ class _Ranking:
             yield pa.record_batch({"a": a, "b": leaders["item"][b]} | sizes | counts)
 
 
-def _classes(members: DataFrame, largest: list[int]) -> tuple[list[int], DataFrame]:
+def _classes(members: DataFrame, largest: list[int], leaders: int) -> tuple[list[int], DataFrame]:
     """The groups to hold back, and each of their items with its class: one bit in `giants` for each that has it."""
     inside = members.withColumn("place", F.array_position(F.lit(largest), F.col("group"))).where("place > 0")
     classes = inside.groupBy("item", "size").agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS giants"))
     classes, masks = materialize(classes), [(2 << place) - 1 for place in range(len(largest))]
-    cut = classes.select("giants").distinct().withColumn("mask", F.explode(F.lit(masks)))
-    counts = cut.groupBy("mask").agg(F.expr("count(DISTINCT giants & mask)")).collect()
-    mask = max((mask for mask, count in counts if count <= MAX_CLASSES), default=0)
+    cut = classes.groupBy("giants").count().withColumn("mask", F.explode(F.lit(masks)))
+    sizes = cut.groupBy("mask", F.expr("giants & mask")).agg(F.least(F.sum("count"), F.lit(leaders)).alias("leaders"))
+    counts = sizes.groupBy("mask").sum("leaders").collect()
+    mask = max((mask for mask, count in counts if count <= MAX_LEADERS), default=0)
     return largest[: mask.bit_length()], classes.withColumn("giants", F.col("giants").bitwiseAND(mask))
 
 
@@ -220,7 +224,7 @@ def closest_items(
     """
     matrix, ranking = _Matrix.of(memberships, group, item, at_least), _Ranking(closeness, at_least, count)
     largest = list(matrix.largest(MAX_GIANTS))
-    giants, classes = _classes(matrix.members, largest) if largest else ([], None)
+    giants, classes = _classes(matrix.members, largest, count + 1) if largest else ([], None)
     classed = matrix.members.withColumn("giants", F.lit(0))
     if giants:
         classed = lookup(matrix.members, classes.drop("size"), "item", "left", spread_by="group").fillna(0, ["giants"])
@@ -232,7 +236,8 @@ def closest_items(
         def by_giants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (best for items in batches for best in ranking.best_by_giants(items, leaders))
 
-        candidates = candidates.union(classes.mapInArrow(by_giants, _CANDIDATE).where("a != b"))
+        dealt = classes.repartition(shuffle_partitions(classes.sparkSession), "item")
+        candidates = candidates.union(dealt.mapInArrow(by_giants, _CANDIDATE).where("a != b"))
     common = (F.max("in_giants") + F.sum("in_others")).alias("common")
     pairs = candidates.groupBy("a", "b", "size_a", "size_b").agg(common).where(F.col("common") >= at_least)
     scored = pairs.withColumn("closeness", closeness(F.col("common"), F.col("size_a"), F.col("size_b")))

@@ -55,12 +55,12 @@ def _lockstep(pairs: DataFrame) -> DataFrame:
 
 
 def _isolation(pairs: DataFrame) -> DataFrame:
-    """Nothing for one account by itself, and more for each further account on the same island."""
+    """Nothing for one account by itself, and more for each further account on the island and rating of the movie."""
     movies = materialize(movie_components(pairs))
     sizes = materialize(movies.groupBy("component").agg(F.sum("user_count").alias("accounts")))
     islands = sizes.where(F.col("accounts") < ISLAND_SHARE * (sizes.agg(F.max("accounts")).first()[0] or 0))
     stranded = lookup(movies, islands, "component", spread_by="movie_id")
-    return stranded.selectExpr("movie_id", "1 - 1 / accounts AS isolation")
+    return stranded.selectExpr("movie_id", f"(1 - 1 / accounts) * ratings / (ratings + {ASSUMED_HONEST}) AS isolation")
 
 
 def _risk() -> Column:

@@ -108,7 +108,7 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refreshed_mart() -> DataFrame:
         refresh.refresh_warehouse(lake, warehouse)
-        return materialize(warehouse.sql("SELECT * FROM avg_rating_by_country"))
+        return materialize(warehouse.sql("SELECT * FROM avg_rating_by_country"), into=spark)
 
     before = refreshed_mart()
     ingest.add_ratings(read_table(spark, data_dir, "rating_requests"), lake)

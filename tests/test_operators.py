@@ -94,10 +94,10 @@ def test_shared_groups_stay_exact_with_giants_chunks_and_shards(spark, as_if_lar
     assert all(totals == sums(a, b) for a, b, *totals in found)
 
 
-@pytest.mark.parametrize(("max_classes", "products_per_shard"), [(1024, 10**6), (4, 40), (0, 100)])
-def test_closest_items_are_exact_however_many_giants_are_held_back(spark, monkeypatch, max_classes, products_per_shard):
+@pytest.mark.parametrize(("max_leaders", "products_per_shard"), [(1000, 10**6), (16, 40), (0, 100)])
+def test_closest_items_are_exact_however_many_giants_are_held_back(spark, monkeypatch, max_leaders, products_per_shard):
     monkeypatch.setattr(cooccurrence, "CHUNK_SIZE", 6)
-    monkeypatch.setattr(cooccurrence, "MAX_CLASSES", max_classes)
+    monkeypatch.setattr(cooccurrence, "MAX_LEADERS", max_leaders)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_SHARD", products_per_shard)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 300)
     random = Random(0)
