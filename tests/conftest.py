@@ -7,15 +7,20 @@ from pyspark.sql import SparkSession
 
 from reelmart.session import build_session, overridden
 from reelmart.sources.database import Database, embedded_database
+from tests import in_parallel
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, DATASETS, write_dataset
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(in_parallel)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # Hundreds of tiny jobs finish before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",

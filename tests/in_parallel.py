@@ -1,0 +1,41 @@
+"""A pytest plugin that runs test modules in a few processes, each with a Spark session of its own.
+
+Small Spark jobs wait for planning most of the time and leave the cores idle. `TEST_PROCESSES=1` turns this off.
+"""
+
+import multiprocessing
+import os
+from concurrent.futures import ProcessPoolExecutor, as_completed
+from itertools import groupby, pairwise
+
+import pytest
+from _pytest.runner import runtestprotocol
+
+_modules: list[list[pytest.Item]] = []
+
+
+def _run_module(number: int) -> list[dict]:
+    """Naming a test of another module as the next one ends this module's fixtures but keeps the session's."""
+    return [
+        item.config.hook.pytest_report_to_serializable(config=item.config, report=report)
+        for item, following in pairwise([*_modules[number], _modules[number - 1][0]])
+        for report in runtestprotocol(item, log=False, nextitem=following)
+    ]
+
+
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    config, processes = session.config, int(os.environ.get("TEST_PROCESSES", min(4, os.cpu_count() // 2)))
+    _modules[:] = (list(items) for _, items in groupby(session.items, lambda item: item.path))
+    if min(processes, len(_modules)) < 2 or session.testsfailed or config.option.collectonly or config.option.usepdb:
+        return None
+    _modules.sort(key=len, reverse=True)
+    config._tmp_path_factory.getbasetemp()
+    with ProcessPoolExecutor(processes, multiprocessing.get_context("fork")) as pool:
+        for finished in as_completed(pool.submit(_run_module, number) for number in range(len(_modules))):
+            for data in finished.result():
+                report = config.hook.pytest_report_from_serializable(config=config, data=data)
+                config.hook.pytest_runtest_logreport(report=report)
+            if session.shouldfail:
+                pool.shutdown(cancel_futures=True)
+                raise session.Failed(session.shouldfail)
+    return True
