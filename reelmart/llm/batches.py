@@ -1,7 +1,8 @@
 """Running NumPy code over Arrow batches of texts in bounded memory."""
 
+import ctypes
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Kernels need some tens of bytes of working memory for each byte of text.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 def doc_id() -> Column:
@@ -69,6 +70,22 @@ def portions(values: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Allocators keep it otherwise, and an executor has idle workers beside the busy ones."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def portions_of_rows(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in portions with about `size` bytes in one column."""
+    for batch in batches:
+        yield from (batch[part] for part in portions(batch[column], size))
+        _release_memory()
+
+
 def per_portion(
     kernel: Callable[[pa.Array], pa.Array], values: Column, returns: str, size: int = PORTION_BYTES
 ) -> Column:
@@ -76,7 +93,8 @@ def per_portion(
 
     @F.arrow_udf(returns)
     def apply_kernel(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[part]) for part in portions(batch, size)])
+        parts = portions_of_rows([pa.record_batch({"text": batch})], size=size)
+        return pa.concat_arrays([kernel(rows["text"]) for rows in parts])
 
     return apply_kernel(values)
 

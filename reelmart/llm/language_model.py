@@ -22,7 +22,7 @@ from reelmart.llm.batches import (
     list_runs,
     offsets_of,
     per_portion,
-    portions,
+    portions_of_rows,
     share,
     struct_of,
     whole_text,
@@ -86,10 +86,9 @@ def count_words(documents: DataFrame) -> DataFrame:
     """Every distinct word with its spelling class and count. Tasks count first, so no word is a hot key."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], _COUNTED_BYTES):
-                words, counts = pc.value_counts(spaced_words(batch["text"][part])[0]).flatten()
-                yield pa.record_batch({"word": words, "spelling": _spelling_classes(words), "count": counts})
+        for rows in portions_of_rows(batches, size=_COUNTED_BYTES):
+            words, counts = pc.value_counts(spaced_words(rows["text"])[0]).flatten()
+            yield pa.record_batch({"word": words, "spelling": _spelling_classes(words), "count": counts})
 
     partial = documents.select(whole_text()).mapInArrow(count, "word STRING, spelling BIGINT, count BIGINT")
     return partial.repartition("word").groupBy("word", "spelling").agg(F.sum("count").alias("count"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import binary_runs, doc_id, offsets_of, portions, share, whole_text
+from reelmart.llm.batches import binary_runs, doc_id, offsets_of, portions_of_rows, share, whole_text
 from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.operators.ordering import POSITION, in_order
 from reelmart.sources.scratch import with_row_keys
@@ -28,18 +28,17 @@ def token_pieces(documents: DataFrame, tokenizer: Tokenizer, max_length: int = 2
     shared = share(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], TOKENIZED_BYTES):
-                ids, pieces = shared.value.pieces(batch["text"][part], max_length, end_id)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(pieces["text"]),
-                        "piece": pieces["piece"].astype(np.int32),
-                        "start": pieces["start"],
-                        "length": pieces["length"],
-                        "ids": binary_runs(ids.astype("<u4", copy=False), offsets_of(pieces["length"])),
-                    }
-                )
+        for rows in portions_of_rows(batches, size=TOKENIZED_BYTES):
+            ids, pieces = shared.value.pieces(rows["text"], max_length, end_id)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(pieces["text"]),
+                    "piece": pieces["piece"].astype(np.int32),
+                    "start": pieces["start"],
+                    "length": pieces["length"],
+                    "ids": binary_runs(ids.astype("<u4", copy=False), offsets_of(pieces["length"])),
+                }
+            )
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
     return documents.select(doc_id(), whole_text()).mapInArrow(cut, schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import doc_id, sum_over, whole_text
 from reelmart.llm.text_statistics import STATISTICS, statistics_of
+from reelmart.sources.scratch import materialize
 
 # Each class covariance is drawn this far toward the pooled one, and then toward the overall variances.
 POOLING, SHRINKAGE = 0.5, 0.02
@@ -75,7 +76,7 @@ def fit_discriminant(
         expected = moments / max(moments[0, 0], 1)
         return expected[0, 1:], expected[1:, 1:] - np.outer(expected[0, 1:], expected[0, 1:])
 
-    examples = measured.join(labels, "doc_id").select("statistics", "label")
+    examples = materialize(measured.join(labels, "doc_id").select("statistics", "label"))
     by_class = sum_over(examples, class_moments, 2 * side * side).reshape(2, side, side)
     counts, overall = by_class[:, 0, 0], mean_and_covariance(by_class.sum(axis=0))
     means, covariances = zip(*(mean_and_covariance(moments) if counts.all() else overall for moments in by_class))

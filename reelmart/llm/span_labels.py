@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import summed
-from reelmart.llm.batches import doc_id, per_portion, portions, whole_text
+from reelmart.llm.batches import doc_id, per_portion, portions_of_rows, whole_text
 from reelmart.llm.crf import SPANS, Words
 from reelmart.llm.words import phrase_hashes
 from reelmart.operators.frames import stack
@@ -28,6 +28,7 @@ MIN_FLAGGED, MIN_PRECISION = 3, 0.85
 MIN_EVIDENCE = 10.0
 
 _PHRASE_WORDS, _SKETCH_SIZE, _MIN_NEW_SHARE = 3, 16, 0.7
+_COUNTED_BYTES = 2 << 20
 # A use of a cue is one of the different words that have it, in one document.
 _COUNTS = ("uses", "flagged_uses", "documents", "flagged_documents")
 
@@ -59,18 +60,17 @@ def _originals(sample: DataFrame) -> DataFrame:
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in portions(batch["text"]):
-            words = Words(batch["text"][part])
-            _, uses = np.unique(words.hashes + words.text_of.astype(np.uint64), return_index=True)
-            text_of = words.text_of[uses]
-            flagged = batch["label"][part].to_numpy()[text_of] == 1
-            for hashes in words.lexical_features():
-                cues, cue_of = np.unique(hashes[uses], return_inverse=True)
-                _, once = np.unique(text_of * len(cues) + cue_of, return_index=True)
-                counted = (cue_of, cue_of[flagged], cue_of[once], cue_of[once][flagged[once]])
-                counts = (np.bincount(chosen, minlength=len(cues)) for chosen in counted)
-                yield pa.record_batch([cues.view(np.int64), *counts], ["cue", *_COUNTS])
+    for rows in portions_of_rows(batches, size=_COUNTED_BYTES):
+        words = Words(rows["text"])
+        _, uses = np.unique(words.hashes + words.text_of.astype(np.uint64), return_index=True)
+        text_of = words.text_of[uses]
+        flagged = rows["label"].to_numpy()[text_of] == 1
+        for hashes in words.lexical_features():
+            cues, cue_of = np.unique(hashes[uses], return_inverse=True)
+            _, once = np.unique(text_of * len(cues) + cue_of, return_index=True)
+            counted = (cue_of, cue_of[flagged], cue_of[once], cue_of[once][flagged[once]])
+            counts = (np.bincount(chosen, minlength=len(cues)) for chosen in counted)
+            yield pa.record_batch([cues.view(np.int64), *counts], ["cue", *_COUNTS])
 
 
 def _cues(examples: DataFrame) -> np.ndarray:

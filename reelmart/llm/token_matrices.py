@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.llm.batches import doc_id, offsets_of, portions, share, whole_text
+from reelmart.llm.batches import doc_id, offsets_of, portions_of_rows, share, whole_text
 from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.sources.files import writer
 
@@ -140,12 +140,10 @@ def token_matrices(
     id_type = np.min_scalar_type(max(tokenizer.size - 1, end_id, pad_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for part in portions(batch["text"], TOKENIZED_BYTES):
-                ids, pieces = shared.value.pieces(batch["text"][part], max_length, end_id)
-                segments = np.split(ids.astype(id_type), np.cumsum(pieces["length"])[:-1])
-                doc_ids = batch["doc_id"][part].take(pieces["text"])
-                yield from zip(doc_ids.to_pylist(), pieces["piece"].tolist(), segments)
+        for rows in portions_of_rows(batches, size=TOKENIZED_BYTES):
+            ids, pieces = shared.value.pieces(rows["text"], max_length, end_id)
+            segments = np.split(ids.astype(id_type), np.cumsum(pieces["length"])[:-1])
+            yield from zip(rows["doc_id"].take(pieces["text"]).to_pylist(), pieces["piece"].tolist(), segments)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in _pools(cut(batches), pool_tokens):

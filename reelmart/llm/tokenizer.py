@@ -67,6 +67,11 @@ class _WordEncoder:
         self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
         self._known_words = self._known_ids = pa.array([], pa.binary())
 
+    def _encode_one(self, word: str) -> bytes:
+        if len(word) >= LONG_WORD:
+            return self._encode_text(word)
+        return array("I", self._by_rank.encode_ordinary(word)).tobytes()
+
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """Short words that start at a cut are encoded as one text, and told apart by the lengths of their tokens."""
         data, offsets = flat_bytes(words)
@@ -74,7 +79,7 @@ class _WordEncoder:
         joined, edges = flat_bytes(words.filter(joinable))
         ids = self._by_rank.encode_to_numpy(str(joined, "utf-8"), disallowed_special=())
         together = binary_runs(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), edges))
-        singly = [self._encode_text(word.decode()) for word in words.filter(~joinable).to_pylist()]
+        singly = [self._encode_one(word.decode()) for word in words.filter(~joinable).to_pylist()]
         order = np.where(joinable, np.cumsum(joinable), len(together) + np.cumsum(~joinable)) - 1
         return pa.concat_arrays([together, pa.array(singly, pa.binary())]).take(order)
 

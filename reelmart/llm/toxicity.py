@@ -13,7 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id, list_runs, per_portion, portions, share, struct_of, sum_over, whole_text
+from reelmart.llm.batches import (
+    doc_id,
+    list_runs,
+    per_portion,
+    portions_of_rows,
+    share,
+    struct_of,
+    sum_over,
+    whole_text,
+)
 from reelmart.llm.crf import SPANS, Tagger, Words, fit_tagger, minimise
 from reelmart.sources.scratch import materialize
 
@@ -36,14 +45,13 @@ class ToxicityModel:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Examples cut into passages of a few words, each with the tags of its words."""
-    for batch in batches:
-        for part in portions(batch["text"]):
-            words, texts = Words(batch["text"][part]), batch["text"][part].to_pylist()
-            place_in_text = np.arange(len(words.text_of)) - words.offsets[words.text_of]
-            cuts = np.flatnonzero(np.append(place_in_text % PASSAGE_WORDS == 0, True))
-            extents = zip(words.text_of[cuts[:-1]], *words.extents(cuts[:-1], cuts[1:] - 1))
-            passages = pa.array([texts[text][start:end] for text, start, end in extents], pa.string())
-            yield pa.record_batch({"text": passages, "tags": list_runs(words.within(batch["spans"][part]), cuts)})
+    for rows in portions_of_rows(batches):
+        words, texts = Words(rows["text"]), rows["text"].to_pylist()
+        place_in_text = np.arange(len(words.text_of)) - words.offsets[words.text_of]
+        cuts = np.flatnonzero(np.append(place_in_text % PASSAGE_WORDS == 0, True))
+        extents = zip(words.text_of[cuts[:-1]], *words.extents(cuts[:-1], cuts[1:] - 1))
+        passages = pa.array([texts[text][start:end] for text, start, end in extents], pa.string())
+        yield pa.record_batch({"text": passages, "tags": list_runs(words.within(rows["spans"]), cuts)})
 
 
 def _fit_on_passages(examples: DataFrame, max_bytes: int) -> Tagger:
@@ -72,8 +80,8 @@ def _fit_document_weights(examples: DataFrame, tagger: Tagger) -> np.ndarray:
 
     def histogram(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(shape)
-        for part in portions(batch["text"]):
-            words, has_span = Words(batch["text"][part]), batch["spans"][part].value_lengths().to_numpy().clip(0, 1)
+        for rows in portions_of_rows([batch]):
+            words, has_span = Words(rows["text"]), rows["spans"].value_lengths().to_numpy().clip(0, 1)
             levels = np.rint(_highest(shared.value.marginals(words), words) * (_LEVELS - 1)).astype(int)
             np.add.at(counts, (has_span, *levels), 1)
         return counts.ravel()
