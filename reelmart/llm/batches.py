@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 PORTION_BYTES = 1 << 20
 
 
-def doc_id() -> Column:
-    return F.col("doc_id").cast("bigint").alias("doc_id")
-
-
-def whole_text(column: str = "text") -> Column:
-    """A text as kernels take it: valid UTF-8 and never NULL."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from reelmart.llm.batches import doc_id, per_portion, share, whole_text
+from reelmart.llm.batches import per_portion, share
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.operators.frames import stack
 from reelmart.sources.scratch import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id
+from reelmart.llm.columns import doc_id
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import (
     binary_runs,
-    doc_id,
     flat_bytes,
     list_runs,
     offsets_of,
@@ -25,8 +24,8 @@ from reelmart.llm.batches import (
     portions_of_rows,
     share,
     struct_of,
-    whole_text,
 )
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.hmm import END, SYMBOL, HiddenMarkovModel, baum_welch, symbols_in
 from reelmart.llm.words import spaced_words
 from reelmart.operators.joins import lookup
@@ -96,7 +95,8 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 def _alphabet(vocabulary: DataFrame, classes: pa.Table, n_texts: int) -> Alphabet:
     short = vocabulary.where((F.col("count") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES))
-    frequencies = short.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    by_count = short.groupBy("count").agg(F.count("*").alias("words"))
+    frequencies = by_count.orderBy(F.desc("count")).limit(COMMON_WORDS + 1).toArrow()
     too_many = frequencies["count"].to_numpy()[np.cumsum(frequencies["words"].to_numpy()) > COMMON_WORDS]
     common = short.where(F.col("count") > int(too_many.max(initial=0))).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import binary_runs, doc_id, offsets_of, portions_of_rows, share, whole_text
+from reelmart.llm.batches import binary_runs, offsets_of, portions_of_rows, share
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.operators.ordering import POSITION, in_order
 from reelmart.sources.scratch import with_row_keys

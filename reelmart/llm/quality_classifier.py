@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id, sum_over, whole_text
+from reelmart.llm.batches import sum_over
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.text_statistics import STATISTICS, statistics_of
 from reelmart.sources.scratch import materialize
 

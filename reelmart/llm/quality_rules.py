@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id, whole_text
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.operators.frames import with_computed
 from reelmart.sources.files import writer
 

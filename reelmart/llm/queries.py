@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import corpus, quality_rules
-from reelmart.llm.batches import doc_id
+from reelmart.llm.columns import doc_id
 from reelmart.llm.corpus import read_documents, read_table
 from reelmart.llm.decontamination import benchmark_windows, find_contamination
 from reelmart.llm.labels import in_fold

@@ -9,7 +9,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import doc_id, list_runs, offsets_of, owners, per_portion, ranges, whole_text
+from reelmart.llm.batches import list_runs, offsets_of, owners, per_portion, ranges
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.pigeonring import BITS, Ring, spanning_links
 from reelmart.llm.words import spaced_words
 from reelmart.operators.components import connected_components

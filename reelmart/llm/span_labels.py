@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import summed
-from reelmart.llm.batches import doc_id, per_portion, portions_of_rows, whole_text
+from reelmart.llm.batches import per_portion, portions_of_rows
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.crf import SPANS, Words
 from reelmart.llm.words import phrase_hashes
 from reelmart.operators.frames import stack

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from reelmart.llm.batches import doc_id, per_portion, share, whole_text
+from reelmart.llm.batches import per_portion, share
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.operators.frames import no_rows
 from reelmart.sources.files import Folder, fresh_name, writer

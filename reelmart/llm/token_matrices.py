@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.llm.batches import doc_id, offsets_of, portions_of_rows, share, whole_text
+from reelmart.llm.batches import offsets_of, portions_of_rows, share
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.tokenizer import TOKENIZED_BYTES, Tokenizer
 from reelmart.sources.files import writer
 

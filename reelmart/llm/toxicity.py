@@ -13,16 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import (
-    doc_id,
-    list_runs,
-    per_portion,
-    portions_of_rows,
-    share,
-    struct_of,
-    sum_over,
-    whole_text,
-)
+from reelmart.llm.batches import list_runs, per_portion, portions_of_rows, share, struct_of, sum_over
+from reelmart.llm.columns import doc_id, whole_text
 from reelmart.llm.crf import SPANS, Tagger, Words, fit_tagger, minimise
 from reelmart.sources.scratch import materialize
 
