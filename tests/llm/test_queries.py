@@ -41,10 +41,12 @@ def test_an_empty_corpus_gives_no_rows_under_the_usual_columns(spark, empty_corp
 
 
 @pytest.mark.parametrize("query", [query for query in LEADING_COLUMNS if query != queries.sequence_layout])
-def test_every_odd_row_gets_one_result_without_nulls(spark, odd_corpus, query):
-    result = rows_of(query(spark, odd_corpus))
+def test_every_odd_row_gets_one_result_in_which_only_an_id_may_be_null(spark, odd_corpus, query):
+    result = query(spark, odd_corpus).collect()
     assert_same_rows([row[:1] for row in result], [row[:1] for row in ODD_ROWS])
-    assert all(value is not None and value == value for row in result for value in row[1:])
+    for row in result:
+        undefined = {name for name, value in row.asDict().items() if value is None or value != value}
+        assert undefined <= ({"doc_id", "component_id"} if row.doc_id is None else set())
 
 
 @pytest.mark.parametrize(("query", "folds", "fold"), [(queries.toxic_spans, 5, 0), (queries.quality_scores, 3, 1)])
