@@ -7,7 +7,7 @@ tables have a fixed size, while the vocabulary stays a Spark table that may grow
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ OWN_SYMBOLS, MIN_OWN_COUNT = 8192, 5
 # The counts of this many short, frequent words are broadcast (16 MiB at most). All others are joined.
 COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 64
 
-_COUNTED_BYTES = 16 << 20
+# Each portion builds a hash table of its own, so these are larger than usual.
+_COUNTED_BYTES, _ENCODED_BYTES = 16 << 20, 6 << 20
 
 
 def _spelling_classes(words: pa.Array) -> np.ndarray:
@@ -120,13 +121,13 @@ def fit_language_model(
     vocabulary, n_texts = materialize(count_words(documents)), documents.count()
     classes = vocabulary.groupBy("spelling").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
     alphabet = _alphabet(vocabulary, classes, n_texts)
-    shared = share(documents.sparkSession, alphabet)
+    shared = share(documents.sparkSession, replace(alphabet, common=alphabet.common[: alphabet.own]))
 
     def encode(texts: pa.Array) -> pa.Array:
         words, offsets = spaced_words(texts)
         return shared.value.encode(words, shared.value.places(words), offsets)
 
-    symbols = per_portion(encode, whole_text(), "binary").alias("symbols")
+    symbols = per_portion(encode, whole_text(), "binary", _ENCODED_BYTES).alias("symbols")
     encoded = materialize(documents.select(symbols, F.xxhash64(doc_id(), whole_text()).alias("draw")))
     trained = baum_welch(encoded, alphabet.masses / alphabet.masses.sum(), states, first_pass_steps, full_passes)
     words, distinct = (int(classes[name].to_numpy().sum()) for name in ("tokens", "words"))
@@ -154,7 +155,7 @@ def _scored_without_rare_counts(documents: DataFrame, model: LanguageModel) -> D
         )
 
     fields = "struct<n_tokens:bigint,n_known:bigint,log_counts:double,log_symbols:double,rare:array<string>>"
-    scored = documents.select(doc_id(), per_portion(score, whole_text(), fields).alias("scored"))
+    scored = documents.select(doc_id(), per_portion(score, whole_text(), fields, _ENCODED_BYTES).alias("scored"))
     return with_row_keys(scored.select("doc_id", "scored.*"), "row")
 
 
