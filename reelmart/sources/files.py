@@ -95,6 +95,9 @@ class Folder:
         """Add an entry to a log. Of two writers with the same number, one fails."""
         self.write_note(content, *names, f"{number:09d}.json")
 
+    def read_numbered_note(self, number: int, *names: str) -> Any:
+        return self.read_note(*names, f"{number:09d}.json")
+
     def latest_note(self, *names: str) -> tuple[int, Any]:
         """The number and the content of a log's last entry, or 0 and None. Numbers count from 1 without gaps."""
 
@@ -103,7 +106,7 @@ class Folder:
 
         beyond = next(filter(absent, (1 << power for power in count())))
         number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
-        return number, self.read_note(*names, f"{number:09d}.json") if number else None
+        return number, self.read_numbered_note(number, *names) if number else None
 
     def move(self, source: str, target: str) -> None:
         """Put a finished file or folder in its place, which must be free."""
