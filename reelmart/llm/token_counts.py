@@ -4,6 +4,8 @@ Totals are sums, so a change is a row of signed amounts: an insert adds a docume
 them away, and a revision does both. A batch costs as much as its own rows and the totals, never a recount.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -62,19 +64,26 @@ def _summed(changes: DataFrame) -> DataFrame:
     return totals.where(" OR ".join(f"{name} != 0" for name in AMOUNTS))
 
 
+def _receipt(batch_id: str) -> str:
+    return f"receipts/{sha256(batch_id.encode()).hexdigest()}"
+
+
 class TokenRollup:
     """The stored totals, and a log of the batches that made them.
 
     A commit writes the new totals beside the old and then publishes one small file. A commit that fails before
     that leaves nothing visible, and of two writers that race for the same place in the log one fails.
+    Every batch but the latest has a receipt, made before the next one is published. So a repeated batch is
+    recognised without reading the log, however long that has grown.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._folder = spark, Folder(spark, location)
 
-    def _latest(self) -> tuple[list[str], str | None]:
-        """The ids of all committed batches, and the folder of the totals after them."""
-        return self._folder.latest_note("log")[1] or ([], None)
+    def _latest(self) -> tuple[int, str | None, str | None]:
+        """The number of committed batches, the id of the last, and the folder of the totals after it."""
+        number, entry = self._folder.latest_note("log")
+        return number, *(entry or (None, None))
 
     def _read(self, table: str | None) -> DataFrame:
         if table is None:
@@ -83,22 +92,24 @@ class TokenRollup:
 
     def batches(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
-        return self._latest()[0]
+        return [self._folder.read_numbered_note(number + 1, "log")[0] for number in range(self._latest()[0])]
 
     def totals(self) -> DataFrame:
         """One row for each source, language and tokenizer version that has documents; NULL is a value of its own."""
-        return self._read(self._latest()[1])
+        return self._read(self._latest()[2])
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Add a batch of changes whole or not at all. If this id was committed before, do nothing and return False."""
-        batches, before = self._latest()
-        if batch_id in batches:
+        number, last_id, before = self._latest()
+        if batch_id == last_id or self._folder.exists(_receipt(batch_id)):
             return False
         after = fresh_name("totals")
         writer(_summed(self._read(before).unionByName(changes))).parquet(self._folder.path(after))
         if impossible := self._read(after).where("n_documents <= 0 OR n_tokens < 0 OR n_bytes < 0").first():
             raise InconsistentBatch(f"batch {batch_id!r} would leave {impossible.asDict()}")
-        self._folder.write_numbered_note(([*batches, batch_id], after), len(batches) + 1, "log")
+        if last_id is not None:
+            self._folder.create(_receipt(last_id))
+        self._folder.write_numbered_note((batch_id, after), number + 1, "log")
         return True
 
     def subtotals(self) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.token_counts import InconsistentBatch, TokenRollup, count_tokens, deletes, inserts, revisions
 from reelmart.llm.tokenizer import DEFAULT_FILE, Tokenizer
+from reelmart.sources.files import Folder
 from tests.llm.corpora import ODD_ROWS, documents, token_ids, tokenizer_file
 from tests.support import assert_same_rows
 
@@ -63,9 +65,19 @@ def test_a_failed_or_impossible_batch_changes_nothing_and_can_be_sent_again(roll
     assert_same_rows(rollup.totals(), _recounted(LONE, tokenizer))
 
 
+def test_a_commit_that_stops_before_publishing_counts_once_when_sent_again(rollup, counted, tokenizer, monkeypatch):
+    changes = inserts(counted(LONE))
+    rollup.commit("", changes)
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Folder, "write_numbered_note", Mock(side_effect=OSError))
+        rollup.commit("../b", changes)
+    assert [rollup.commit(batch_id, changes) for batch_id in ("", "../b", "../b", "")] == [False, True, False, False]
+    assert_same_rows(rollup.totals(), _recounted(LONE * 2, tokenizer))
+
+
 def test_of_two_writers_that_started_from_the_same_totals_one_fails(rollup, counted, monkeypatch):
     rollup.commit("first", inserts(counted(LONE)))
     with monkeypatch.context() as stale, pytest.raises(FileExistsError):
-        stale.setattr(rollup, "_latest", lambda: ([], None))
+        stale.setattr(rollup, "_latest", lambda: (0, None, None))
         rollup.commit("second", inserts(counted(LONE)))
     assert rollup.batches() == ["first"]
