@@ -79,12 +79,18 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard of 40 and slot, its stored size with a 16-byte header, and its shard of 41."""
+    """Write 40 shards and read back each document's size with a 16-byte header, its place, and its shard of 41."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    size, checksum = (F.length(text).cast("bigint") + 16).alias("size"), F.crc32(text).alias("text_crc32")
-    records = read_table(spark, data_dir, "documents").select(doc_id(), size, checksum, F.lit("key").alias("law"))
-    assigned = assign_shards(records, SHARDS)
-    return assigned.withColumn("grown_shard", shard_of(stable_key(assigned, "doc_id"), SHARDS + 1))
+    stored = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    return stored.select(
+        doc_id(),
+        (F.length(text).cast("bigint") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(stable_key(stored, "doc_id"), SHARDS + 1).alias("grown_shard"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

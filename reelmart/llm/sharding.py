@@ -6,16 +6,19 @@ n + 1 moves one row in n + 1, and only into the new shard.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
-from reelmart.operators.ordering import POSITION, in_order
-from reelmart.sources.files import writer
-from reelmart.sources.scratch import with_row_keys
+from reelmart.operators.joins import lookup
+from reelmart.sources.files import Folder, writer
+from reelmart.sources.scratch import materialize, new_folder
 
 # The multiplier of the linear congruential generator in the published algorithm.
 _GENERATOR = 2862933555777941757
+# `monotonically_increasing_id` counts the rows of a task in this many bits, below the task's number.
+_ROW_BITS = 33
+_SCHEMA_NOTE = "_schema.json"
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -48,20 +51,44 @@ def shard_of(hashed_key: Column, shards: int) -> Column:
     return jump(hashed_key)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add each row's `shard` and its gap-free `slot` there, which replace columns of those names.
+def write_shards(rows: DataFrame, shards: int, location: str, key: str = "doc_id") -> None:
+    """Write a new folder with one `shard=N` folder of Parquet parts for each shard that has rows.
 
-    Slots follow the hash of the key, so a shard is read in a fixed but shuffled order. Rows with one key share
-    a shard and get neighbouring slots. They are numbered in sorted slices, so no task ever holds a whole shard.
+    Rows are shuffled once and written once. They follow the hash of their key, so a shard is read in a fixed but
+    shuffled order, which the column `slot_order` records. Tasks take sorted slices, so none holds a whole shard,
+    and the rows of a hot key are divided by the partition they came from. Rows with one key, also a NULL one,
+    share a shard and are neighbours there. Columns called `shard`, `slot` or `slot_order` are replaced.
     """
-    given = rows.drop("shard", "slot")
+    given, order = rows.drop("shard", "slot", "slot_order"), ("shard", "hash", "origin")
     hashed = given.select(F.struct("*").alias("given"), stable_key(given, key).alias("hash"))
-    stored = with_row_keys(hashed.withColumn("shard", shard_of(F.col("hash"), shards)), "row")
-    ordered = in_order(stored, "shard", "hash", "row")
-    starts = ordered.groupBy("shard").agg(F.min(POSITION).alias("first"))
-    return ordered.join(F.broadcast(starts), "shard").select(
-        "given.*", "shard", (F.col(POSITION) - F.col("first")).alias("slot")
-    )
+    placed = hashed.withColumns({"shard": shard_of(F.col("hash"), shards), "origin": F.spark_partition_id()})
+    sliced = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = sliced.select("given.*", F.monotonically_increasing_id().alias("slot_order"), "shard")
+    writer(stored).partitionBy("shard").parquet(location)
+    Folder(rows.sparkSession, location).write_note(stored.schema.jsonValue(), _SCHEMA_NOTE)
+
+
+def read_shards(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that `write_shards` stored, if any, each with its `shard` and its gap-free `slot` there.
+
+    What one task wrote to one shard is numbered without gaps already, so only these runs are counted and shifted.
+    """
+    schema = StructType.fromJson(Folder(spark, location).read_note(_SCHEMA_NOTE))
+    stored = spark.read.schema(schema).parquet(location)
+    task = F.shiftright("slot_order", _ROW_BITS).alias("task")
+    runs = stored.groupBy("shard", task).agg(F.count("*").alias("size"), F.max("slot_order").alias("last"))
+    last_slot = F.sum("size").over(Window.partitionBy("shard").orderBy("task")) - 1
+    shifts = materialize(runs.select("shard", "task", (last_slot - F.col("last")).alias("shift")))
+    wrapped = stored.select(F.struct("*").alias("given"), "shard", task, "slot_order")
+    shifted = lookup(wrapped, shifts, ["shard", "task"], spread_by="slot_order")
+    return shifted.select("given.*", (F.col("slot_order") + F.col("shift")).alias("slot")).drop("slot_order")
+
+
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """Add each row's `shard` and `slot` by writing the shards as an intermediate table."""
+    location = new_folder(rows.sparkSession, "shards")
+    write_shards(rows, shards, location, key)
+    return read_shards(rows.sparkSession, location)
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
@@ -69,8 +96,3 @@ def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id
     hashed = stable_key(rows, key)
     placed = rows.withColumns({"shard": shard_of(hashed, shards), "new_shard": shard_of(hashed, new_shards)})
     return placed.where("shard != new_shard")
-
-
-def write_shards(assigned: DataFrame, location: str) -> None:
-    """Write the result of `assign_shards` as a new folder with one `shard=N` folder of Parquet parts for each."""
-    writer(assigned.sortWithinPartitions("shard", "slot")).partitionBy("shard").parquet(location)

@@ -2,13 +2,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reelmart.llm import queries
-from reelmart.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
+from reelmart.llm.sharding import assign_shards, jump_hash, moved_rows, read_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_same_rows, rows_of
 
@@ -41,8 +42,8 @@ def test_shards_are_even_and_one_more_takes_only_its_own_share(spark):
 def test_written_shards_hold_every_row_in_gapless_slots_despite_a_hot_key(spark, as_if_large, tmp_path):
     rows = ODD_ROWS + [(key, "text") for key in range(100, 300)] + [(77, "hot")] * 150
     given = documents(spark, rows)
-    write_shards(assign_shards(given, 5), str(tmp_path / "shards"))
-    stored = spark.read.parquet(str(tmp_path / "shards"))
+    write_shards(given, 5, str(tmp_path / "shards"))
+    stored = read_shards(spark, str(tmp_path / "shards"))
     assert sorted(stored.columns) == sorted(given.columns)
     expected = [(key, text, _shard(key, 5), "extra") for key, text in rows]
     assert_same_rows(stored.select("doc_id", "text", "shard", "position"), expected)
@@ -50,6 +51,21 @@ def test_written_shards_hold_every_row_in_gapless_slots_despite_a_hot_key(spark,
     assert_same_rows(stored.select("shard", "slot"), [(shard, slot) for shard in sizes for slot in range(sizes[shard])])
 
 
+def test_the_files_of_a_shard_are_in_slot_order_however_the_input_was_partitioned(spark, as_if_large, tmp_path):
+    rows = spark.range(500, numPartitions=2).toDF("doc_id")
+    write_shards(rows, 2, str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    in_files = [key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()]
+    in_slots = assign_shards(rows.repartition(7), 2).orderBy("shard", "slot")
+    assert len(files) > 2 and in_files == [key for key, *_ in rows_of(in_slots)]
+
+
+def test_equal_rows_with_one_key_are_divided_among_the_tasks(spark, as_if_large, tmp_path):
+    write_shards(spark.range(600, numPartitions=12).selectExpr("7 AS doc_id"), 4, str(tmp_path / "shards"))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("shards/shard=*/*.parquet")) <= 300
+    assert_same_rows(read_shards(spark, str(tmp_path / "shards")), [(7, _shard(7, 4), slot) for slot in range(600)])
+
+
 def test_the_width_of_an_integer_key_does_not_matter(spark):
     narrow = assign_shards(spark.range(-20, 20).selectExpr("int(id) AS doc_id"), 7)
     assert all(shard == _shard(key, 7) for key, shard, _ in rows_of(narrow))
