@@ -6,11 +6,14 @@ and `benchmark` (item_id, text), each as `<name>.parquet`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.llm.columns import doc_id
 from reelmart.llm.labels import binary_labels, in_fold
-from reelmart.llm.quality_classifier import Discriminant, fit_discriminant
+from reelmart.llm.quality_classifier import Discriminant, fit_discriminant, measure_documents
 from reelmart.llm.span_labels import spans_from_labels
 from reelmart.llm.toxicity import ToxicityModel, fit_toxicity
+from reelmart.operators.joins import narrowed
 from reelmart.operators.sizing import spread
+from reelmart.sources.scratch import materialize
 
 # The number of folds, and the one that each model never learns from.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT, LANGUAGE_HOLDOUT = (5, 0), (3, 1), (10, 0)
@@ -35,3 +38,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def quality_discriminant(measured: DataFrame, data_dir: str) -> Discriminant:
     return fit_discriminant(measured, training_labels(measured.sparkSession, data_dir, "quality", QUALITY_HOLDOUT))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> Discriminant:
+    """The same discriminant from the texts. While the labels fit a broadcast, no other text is measured."""
+    labels = materialize(training_labels(spark, data_dir, "quality", QUALITY_HOLDOUT))
+    labelled = narrowed(read_documents(spark, data_dir).select(doc_id(), "text"), labels, "doc_id")
+    return fit_discriminant(measure_documents(labelled), labels)

@@ -1,13 +1,15 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmart.llm import queries
+from reelmart.llm import corpus, queries
 from reelmart.llm.labels import binary_labels
 from reelmart.llm.quality_classifier import drop_low_quality, fit_discriminant, measure_documents, score_quality
 from reelmart.llm.text_statistics import STATISTICS, text_statistics
+from reelmart.session import overridden
 from tests.llm.corpora import ODD_ROWS, documents, junk, prose, stored_rows
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -64,6 +66,18 @@ def test_repeated_labels_vote_and_unusable_ones_are_ignored(spark):
     assert_same_rows(binary_labels(frame(spark, "doc_id long, quality int", votes), "quality"), [(1, 1), (3, 0)])
 
 
+def test_measuring_only_the_labelled_texts_gives_the_same_model(spark, medium, monkeypatch):
+    expected = corpus.quality_discriminant(measure_documents(corpus.read_documents(spark, medium)), medium)
+    monkeypatch.setattr(corpus, "measure_documents", measure := Mock(wraps=measure_documents))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        model = corpus.quality_model(spark, medium)
+    labels = corpus.training_labels(spark, medium, "quality", corpus.QUALITY_HOLDOUT)
+    assert_same_rows(measure.call_args.args[0].select("doc_id"), labels.select("doc_id"))
+    points = text_statistics(pa.array([text for _, text in TEXTS]))
+    assert np.allclose(model.good.log_density(points), expected.good.log_density(points))
+    assert np.allclose(model.poor.log_density(points), expected.poor.log_density(points))
+
+
 def test_held_out_labels_of_a_corpus_are_predicted(spark, medium):
     quality = dict(stored_rows(medium, "labels", "doc_id", "quality"))
     scored = queries.quality_scores(spark, medium).collect()
