@@ -14,10 +14,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import quality_discriminant, read_documents, read_table, toxicity_model
+from reelmart.llm.corpus import quality_model, read_documents, read_table, toxicity_model
 from reelmart.llm.decontamination import benchmark_windows, drop_contaminated
 from reelmart.llm.packing import pack_documents
-from reelmart.llm.quality_classifier import drop_low_quality, measure_documents
+from reelmart.llm.quality_classifier import drop_low_quality
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.tokenizer import Tokenizer
 from reelmart.llm.toxicity import drop_toxic
@@ -28,7 +28,7 @@ from reelmart.sources.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quadratic discriminant finds at least as likely good as poor."""
-    return drop_low_quality(docs, quality_discriminant(measure_documents(read_documents(spark, sf_dir)), sf_dir))
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
