@@ -20,6 +20,8 @@ SYMBOL = "[#*$%&|<>]"
 SHOUTED_WORD = r"\p{Lu}\p{Lu}(?!\p{L})"
 REPEAT_WINDOW = 8
 
+_BITS = ("failure_bits", "evaluated_bits")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -120,13 +122,20 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def with_failure_bits(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Evaluate rules into `failure_bits`; `evaluated_bits` says which. Also takes a ledger, to add later rules."""
+    """Evaluate rules into `failure_bits`; `evaluated_bits` says which. A rule that gives NULL is passed.
+
+    Also takes a ledger, to add later rules. Its stored bits stay, so no rule is evaluated for a row twice.
+    """
     if len({rule.bit for rule in rules if 0 <= rule.bit < 63}) < len(rules):
         raise ValueError("each rule needs a bit of its own from 0 to 62")
-    bits = (F.shiftleft(F.expr(rule.fails).cast("bigint"), rule.bit) for rule in rules)
-    failed = reduce(lambda some, more: some.bitwiseOR(more), bits, F.lit(0).cast("bigint"))
-    evaluated = F.lit(sum(1 << rule.bit for rule in rules)).cast("bigint")
-    return measured.withColumns({"failure_bits": failed, "evaluated_bits": evaluated})
+    failed, evaluated = (F.expr(name if name in measured.columns else "0L") for name in _BITS)
+    new_failures = (
+        F.when((F.getbit(evaluated, F.lit(rule.bit)) == 0) & F.expr(rule.fails), 1 << rule.bit).otherwise(0)
+        for rule in rules
+    )
+    all_failed = reduce(lambda some, more: some.bitwiseOR(more), new_failures, failed)
+    all_evaluated = evaluated.bitwiseOR(sum(1 << rule.bit for rule in rules))
+    return measured.withColumns(dict(zip(_BITS, (all_failed, all_evaluated))))
 
 
 def write_ledger(documents: DataFrame, location: str, rules: Sequence[Rule] = RULES) -> DataFrame:

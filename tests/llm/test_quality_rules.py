@@ -100,6 +100,21 @@ def test_a_later_rule_needs_no_text_but_must_be_evaluated(spark, tmp_path):
     assert ("v3", "under_fifty_words", 1, 1, 1, 30) in rows_of(ablations(extended, [CURRENT_POLICY, stricter]))
 
 
+def test_adding_a_rule_keeps_the_stored_bits_and_evaluates_none_again(spark, tmp_path):
+    ledger = write_ledger(documents(spark, [(1, None), (2, prose(2, 30)), (3, prose(3, 80))]), str(tmp_path / "ledger"))
+    later = Rule(62, "under_fifty_words", "n_words < 50")
+    extended = with_failure_bits(ledger, [later, Rule(0, "too_short", "true")])
+    judged = apply_policy(extended, Policy("v3", (*RULES, later))).select("doc_id", "failed_rules")
+    assert_same_rows(judged, [(1, "too_short,under_fifty_words"), (2, "under_fifty_words"), (3, "")])
+
+
+def test_a_rule_that_gives_null_is_passed_and_hides_no_other_failure(spark):
+    policy = Policy("v3", (RULES[0], Rule(9, "long_words", "try_divide(word_chars, n_words) > 9")))
+    ledger = with_failure_bits(measure(documents(spark, [(1, ""), (2, "x" * 10)])), policy.rules)
+    judged = apply_policy(ledger, policy).select("doc_id", "kept", "failed_rules")
+    assert_same_rows(judged, [(1, False, "too_short"), (2, False, "too_short,long_words")])
+
+
 def test_measuring_runs_no_python_and_shuffles_nothing(spark, odd_corpus):
     ledger = with_failure_bits(measure(spark.read.parquet(f"{odd_corpus}/documents.parquet")))
     assert not re.search("Python|Arrow|Exchange", ledger._jdf.queryExecution().executedPlan().toString())
