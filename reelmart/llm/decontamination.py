@@ -21,7 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from reelmart.llm.batches import per_portion, share
 from reelmart.llm.columns import doc_id, whole_text
 from reelmart.operators.frames import stack
-from reelmart.sources.scratch import materialize
+from reelmart.operators.joins import lookup
+from reelmart.sources.scratch import materialize, with_row_keys
 
 WINDOW_WORDS = 10
 # The windows of one automaton add up to about this much text; in memory it takes some ten times as much.
@@ -123,10 +124,11 @@ def _merged(spans: Column) -> Column:
 
 
 def _with_further(found: DataFrame, documents: DataFrame, scans: Sequence[Column], digest: Column) -> DataFrame:
-    """Add what further automata find. They report only the distinct texts with a hit."""
+    """Add what further automata find. They report each distinct text with a hit once, however many copies it has."""
     hits = stack(materialize(documents.select(digest, scan).select("digest", "findings.*")) for scan in scans)
     gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("item_ids", "spans"))
-    both = found.join(hits.where("size(spans) > 0").groupBy("digest").agg(*gathered), "digest", "left")
+    further = materialize(hits.where("size(spans) > 0").groupBy("digest").agg(*gathered))
+    both = lookup(with_row_keys(found, "row"), further, "digest", "left", spread_by="row")
     item_ids, spans = (F.coalesce(F.concat(name, f"more_{name}"), name) for name in ("item_ids", "spans"))
     return both.withColumns({"item_ids": F.sort_array(F.array_distinct(item_ids)), "spans": _merged(spans)})
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -78,3 +79,13 @@ def test_contamination_of_a_corpus(spark, request, corpus):
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_contamination(spark, folder).drop("item_ids", "spans"), expected)
+
+
+def test_copies_of_one_text_are_divided_among_the_tasks_when_several_automata_report(spark, as_if_large):
+    item = prose("item", 30)
+    windows = benchmark_windows(frame(spark, "item_id long, text string", [(1, item)]))
+    rows = [(None, item)] * 600 + [(key, prose(key, 20)) for key in range(200)]
+    found = find_contamination(documents(spark, rows), windows, max_bytes=800)
+    placed = found.selectExpr("n_hit", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_hit for row in placed) == {30: 600, 0: 200}
+    assert max(Counter(row.task for row in placed).values()) < 400
