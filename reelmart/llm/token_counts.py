@@ -8,6 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelmart.llm.batches import per_portion, share
@@ -112,6 +113,18 @@ class TokenRollup:
         self._folder.write_numbered_note((batch_id, after), number + 1, "log")
         return True
 
+    def follow(self, name: str, changes: DataFrame) -> DataStreamWriter:
+        """A writer that commits each micro-batch of a stream of changes once, also across restarts under this name.
+
+        The stream's progress is kept with the totals, so its batch numbers cannot start again while they remain.
+        """
+
+        def commit_batch(batch: DataFrame, number: int) -> None:
+            self.commit(f"streams/{name}/{number}", batch)
+
+        progress = self._folder.path("streams", name)
+        return changes.writeStream.option("checkpointLocation", progress).foreachBatch(commit_batch)
+
     def subtotals(self) -> DataFrame:
         """The totals of each tokenizer version at every `level`: source_lang, source, lang and all."""
         level = F.lit(["source_lang", "source", "lang", "all"])[2 * F.grouping("source") + F.grouping("lang")]

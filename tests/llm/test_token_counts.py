@@ -75,6 +75,27 @@ def test_a_commit_that_stops_before_publishing_counts_once_when_sent_again(rollu
     assert_same_rows(rollup.totals(), _recounted(LONE * 2, tokenizer))
 
 
+def test_a_stream_that_stops_after_a_commit_counts_that_batch_once(spark, tmp_path, rollup, tokenizer, monkeypatch):
+    landing, commit = str(tmp_path / "landing"), rollup.commit
+
+    def deliver(rows):
+        given = documents(spark, rows)
+        given.write.mode("append").parquet(landing)
+        changes = inserts(count_tokens(spark.readStream.schema(given.schema).parquet(landing), tokenizer))
+        rollup.follow("crawl", changes).trigger(availableNow=True).start().awaitTermination()
+
+    def commit_and_stop(batch_id, changes):
+        commit(batch_id, changes)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as broken, pytest.raises(PySparkException, match="power cut"):
+        broken.setattr(rollup, "commit", commit_and_stop)
+        deliver(ROWS)
+    deliver(LONE)
+    assert rollup.batches() == ["streams/crawl/0", "streams/crawl/1"]
+    assert_same_rows(rollup.totals(), _recounted(ROWS + LONE, tokenizer))
+
+
 def test_of_two_writers_that_started_from_the_same_totals_one_fails(rollup, counted, monkeypatch):
     rollup.commit("first", inserts(counted(LONE)))
     with monkeypatch.context() as stale, pytest.raises(FileExistsError):
