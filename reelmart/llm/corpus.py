@@ -15,6 +15,7 @@ from reelmart.operators.joins import narrowed
 from reelmart.operators.sizing import spread
 from reelmart.sources.scratch import materialize
 
+TABLES = ("documents", "labels", "benchmark")
 # The number of folds, and the one that each model never learns from.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT, LANGUAGE_HOLDOUT = (5, 0), (3, 1), (10, 0)
 
