@@ -6,24 +6,26 @@ tokenized and packed. The classifiers learn from the labelled documents of the c
 a text alike wherever it stands. Filters return their input's columns unchanged; `reelmart.llm` says how NULLs,
 empty texts and repeated rows are treated, and a stage without rows gives none.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER [--progress FOLDER]
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import quality_model, read_documents, read_table, toxicity_model
+from reelmart.llm.corpus import quality_model, read_table, toxicity_model
 from reelmart.llm.decontamination import benchmark_windows, drop_contaminated
 from reelmart.llm.packing import pack_documents
 from reelmart.llm.quality_classifier import drop_low_quality
 from reelmart.llm.simhash import drop_near_duplicates
+from reelmart.llm.staged_runs import StagedRun
 from reelmart.llm.tokenizer import Tokenizer
 from reelmart.llm.toxicity import drop_toxic
 from reelmart.session import build_session
-from reelmart.sources.files import writer
-from reelmart.sources.scratch import materialize
+from reelmart.sources.files import Folder, writer
+from reelmart.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,15 +66,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each reads the Parquet table that the one before it wrote."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return StagedRun(spark, new_folder(spark, "pipeline")).apply(STAGES, sf_dir)
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the packed pieces, and show how many rows went into and came out of each stage."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    writer(run(build_session(), arguments.corpus)).parquet(arguments.output)
+    parser.add_argument("--progress", help="a folder that keeps each stage's table, so that a stopped run can resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    if Folder(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    staged = StagedRun(spark, options.progress or new_folder(spark, "pipeline"))
+    writer(staged.apply(STAGES, options.corpus)).parquet(options.output)
+    staged.report().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
