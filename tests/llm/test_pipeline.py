@@ -39,6 +39,17 @@ def test_the_packed_pieces_are_exactly_the_tokens_of_the_clean_documents(spark,
     assert packed == {key: [*token_ids(text), 0] for key, text in CLEAN}
 
 
+def test_the_command_reports_each_stage_and_refuses_a_taken_output(spark, planted, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    arguments = [planted, str(tmp_path / "clean"), "--progress", str(tmp_path / "progress")]
+    corpus_pipeline.main(arguments)
+    assert "|benchmark_decontamination|264|263|" in capsys.readouterr().out.replace(" ", "")
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 263
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+
 def test_odd_rows_pass_through_and_no_rows_give_no_pieces(spark, odd_corpus, empty_corpus):
     firsts = rows_of(corpus_pipeline.run(spark, odd_corpus).where("piece = 0").select("ids"))
     assert len(firsts) == len(set(firsts)) > 0
