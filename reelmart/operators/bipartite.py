@@ -1,13 +1,14 @@
 """Passing values back and forth between users and movies along their ratings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from reelmart.operators.frames import in_session
 from reelmart.operators.joins import SALT, HotKeys
-from reelmart.operators.sizing import partitions_for
+from reelmart.operators.sizing import bounded_partitions, partitions_for
 from reelmart.session import for_each, own_session
 from reelmart.sources.scratch import materialize
 
@@ -17,9 +18,20 @@ OPPOSITE = {USER: MOVIE, MOVIE: USER}
 # Values are stored after this many iterations, which bounds the plan and the work lost with an executor.
 STORE_EVERY = 5
 
+# A block's edges are streamed, never sorted, so it may hold this many times the usual rows of a task.
+BLOCK_SCALE = 6
+
+_BLOCK = "_block"
+
 Update = Callable[[GroupedData], DataFrame]
 
 
+def _cached(rows: DataFrame) -> DataFrame:
+    """The planner relies on a cache's partitioning only once the cache is filled."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
+    return rows
+
+
 class RatingGraph:
     """Distinct (user_id, movie_id) edges with any further columns. Use it in a `with` block.
 
@@ -27,17 +39,19 @@ class RatingGraph:
     only one value for each node and the partial aggregates, never the edges, and broadcasts nothing.
     """
 
+    _PLANNING: Mapping[str, str] = {}
+
     def __init__(self, edges: DataFrame):
         self.edges = materialize(edges)
-        self._partitions = partitions_for(self.edges)
+        self._partitions = self._partition_count()
         self._sides = for_each(edges.sparkSession, OPPOSITE, self._partition_by)
 
+    def _partition_count(self) -> int:
+        return partitions_for(self.edges)
+
     def _partition_by(self, side: str) -> tuple[HotKeys, DataFrame]:
         hot = HotKeys.of(self.edges, [side], self._partitions)
-        cached = hot.scatter(self.edges, OPPOSITE[side]).repartition(self._partitions, side, SALT)
-        # The planner relies on a cache's partitioning only once the cache is filled.
-        cached.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
-        return hot, cached
+        return hot, _cached(hot.scatter(self.edges, OPPOSITE[side]).repartition(self._partitions, side, SALT))
 
     def __enter__(self) -> "RatingGraph":
         return self
@@ -56,6 +70,9 @@ class RatingGraph:
         edges = cached if values.sparkSession is cached.sparkSession else in_session(values.sparkSession, cached)
         return edges.join(hot.replicate(values).hint("shuffle_hash"), [side, SALT])
 
+    def _updated(self, values: DataFrame, side: str, update: Update) -> DataFrame:
+        return update(self.carrying(values, side).groupBy(OPPOSITE[side]))
+
     def alternate(
         self, values: DataFrame, side: str, there: Update, back: Update, iterations: int
     ) -> tuple[DataFrame, DataFrame]:
@@ -69,13 +86,59 @@ class RatingGraph:
         fixed_plan = {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.useIdInClassName": "false",
+            **self._PLANNING,
             "spark.sql.shuffle.partitions": str(self._partitions),
         }
         spark = self.edges.sparkSession
         values = in_session(own_session(spark, fixed_plan), values)
         for remaining in reversed(range(iterations)):
-            others = there(self.carrying(values, side).groupBy(opposite))
+            others = self._updated(values, side, there)
             if remaining % STORE_EVERY == 0:
                 others = materialize(others)
-            values = back(self.carrying(others, opposite).groupBy(side))
+            values = self._updated(others, opposite, back)
         return materialize(values, into=spark), in_session(spark, others)
+
+
+class BlockedRatingGraph(RatingGraph):
+    """A graph for updates whose sums are much wider than the values that they are made from.
+
+    The edges of a node lie together in one block, or in several if it is hot. A value travels once to each block
+    that has a neighbour of its node, and the sums are made there, so hardly any partial sums are shuffled.
+    """
+
+    # Lets a join by block and node run on rows that are partitioned by block alone.
+    _PLANNING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+    def __init__(self, edges: DataFrame):
+        super().__init__(edges)
+        self._routes = for_each(edges.sparkSession, OPPOSITE, self._routes_from)
+
+    def _partition_count(self) -> int:
+        return bounded_partitions(self.edges, weight=1 / BLOCK_SCALE)
+
+    def _partition_by(self, side: str) -> tuple[HotKeys, DataFrame]:
+        hot = HotKeys.of(self.edges, [side], self._partitions)
+        block = F.pmod(F.hash(side, SALT), F.lit(self._partitions))
+        placed = hot.scatter(self.edges, OPPOSITE[side]).withColumn(_BLOCK, block).drop(SALT)
+        return hot, _cached(placed.repartitionById(self._partitions, _BLOCK))
+
+    def _routes_from(self, side: str) -> DataFrame:
+        """Each node with the blocks that need its value."""
+        edges = self._sides[OPPOSITE[side]][1]
+        return _cached(edges.select(side, _BLOCK).distinct().repartition(self._partitions, side))
+
+    def __exit__(self, *failure: object) -> None:
+        for routes in self._routes.values():
+            routes.unpersist()
+        super().__exit__(*failure)
+
+    def carrying(self, values: DataFrame, side: str) -> DataFrame:
+        spark = values.sparkSession
+        routes, edges = in_session(spark, self._routes[side]), in_session(spark, self._sides[OPPOSITE[side]][1])
+        sent = routes.join(values.hint("shuffle_hash"), side).repartitionById(self._partitions, _BLOCK)
+        return edges.join(sent.hint("shuffle_hash"), [_BLOCK, side])
+
+    def _updated(self, values: DataFrame, side: str, update: Update) -> DataFrame:
+        if self._sides[OPPOSITE[side]][0]:
+            return super()._updated(values, side, update)
+        return update(self.carrying(values, side).groupBy(OPPOSITE[side], _BLOCK)).drop(_BLOCK)

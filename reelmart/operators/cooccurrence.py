@@ -1,7 +1,7 @@
 """Exact counts of the groups that two items share, such as the users who rated both of two movies.
 
 This is the sparse product of the membership matrix with itself. Its rows are dealt into blocks of equal work.
-A group's list of items travels once to each block that owns some of them, and is multiplied out only there, so
+A group's items travel, packed, once to each block that owns some of them, and are multiplied out only there, so
 that a row is complete in one task and only its wanted cells leave it. Nothing is capped or sampled:
 
 * items in too few groups to reach the threshold are dropped first;
@@ -12,23 +12,25 @@ that a row is complete in one task and only its wanted cells leave it. Nothing i
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import summed
+from reelmart.operators import varints
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import lookup, lookup_ends
+from reelmart.operators.ordering import in_order
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 CHUNK_SIZE = 2048
 PRODUCTS_PER_BLOCK = 2_000_000
 PRODUCTS_PER_SHARD = 2_000_000
+MAX_BLOCKS_PER_TASK = 16
 MAX_GIANTS = 62
 # Holding a group back lowers the threshold for all others. That pays only for a group with more than
 # this many times the products of the ordinary groups together.
@@ -44,30 +46,105 @@ Fields = dict[str, np.ndarray]
 Closeness = Callable
 
 
-def _fields(lists: pa.Array) -> Fields:
-    entries = lists.flatten()
-    return {field.name: values.to_numpy() for field, values in zip(entries.type, entries.flatten())}
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(len(keys[0]) > 0, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
+
+
+def _places_in_runs(*keys: np.ndarray) -> np.ndarray:
+    starts, size = _starts(*keys), len(keys[0])
+    return np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _packed(values: np.ndarray) -> pa.Array:
+    """Reversing the bytes of a double makes a small integer of a round one."""
+    return varints.pack(values.view(np.int64).byteswap() if values.dtype == np.float64 else values)
+
+
+def _unpacked(parcels: pa.Table, role: str) -> Fields:
+    names = [name for name in parcels.column_names if name.startswith(role)]
+    fields = {name.removeprefix(role): varints.unpack(parcels[name]) for name in names}
+    return fields | ({"value": fields["value"].byteswap().view(np.float64)} if "value" in fields else {})
+
+
+@dataclass(frozen=True)
+class _Parcels:
+    """How the entries of some tiles are sent: in one row for each block, with a packed column for each field.
+
+    A tile is a group, or a pair of chunks of a large one. It visits each block that has some of its owners, with
+    its partners as the steps between their falling codes. With `upper`, only codes above an owner's are sent.
+    """
+
+    fields: Sequence[str]
+    upper: bool
+
+    @property
+    def schema(self) -> str:
+        fields = [f"{role}_{name}" for role in ("owner", "partner") for name in self.fields]
+        return ", ".join(["block BIGINT", *(f"{name} BINARY" for name in ("owners", "partners", *fields))])
+
+    def of(self, tiles: pa.Table) -> pa.Table:
+        tiles = tiles.sort_by([("group", "ascending"), ("tile", "ascending"), ("code", "descending")])
+        group = tiles["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        entries = {name: tiles[name].to_numpy() for name in tiles.column_names if name != "group"}
+        starts = _starts(group, entries["tile"])
+        tile_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(group)))
+        partners, before = np.flatnonzero(entries["is_partner"]), np.append(0, np.cumsum(entries["is_partner"]))
+        firsts, ends = before[starts], before[np.append(starts[1:], len(group))]
+
+        owners = np.flatnonzero(entries["is_owner"])
+        widths = (before[owners] if self.upper else ends[tile_of[owners]]) - firsts[tile_of[owners]]
+        useful = np.flatnonzero(widths > (0 if self.upper else entries["is_partner"][owners]))
+        useful = useful[np.argsort(entries["block"][owners[useful]], kind="stable")]
+        owners, widths = owners[useful], widths[useful]
+        visits = np.append(_starts(entries["block"][owners], tile_of[owners]), len(owners))
+        visitors, lengths = owners[visits[:-1]], widths[visits[1:] - 1]
+        sent = _ranges(firsts[tile_of[visitors]], lengths)
+        parcels = np.append(_starts(entries["block"][visitors]), len(visitors))
+
+        lists = {name: entries[name][partners] for name in self.fields}
+        opens_list = firsts[tile_of[partners]] == np.arange(len(partners))
+        lists["code"] = np.where(opens_list, lists["code"], np.roll(lists["code"], 1) - lists["code"])
+        columns = {
+            "block": entries["block"][visitors[parcels[:-1]]],
+            "owners": varints.join(_packed(np.diff(visits)), parcels),
+            "partners": varints.join(_packed(lengths), parcels),
+        }
+        for name in self.fields:
+            columns[f"owner_{name}"] = varints.join(_packed(entries[name][owners]), visits[parcels])
+        bounds = np.append(0, np.cumsum(lengths))[parcels]
+        for name, values in lists.items():
+            columns[f"partner_{name}"] = varints.join(_packed(values).take(sent), bounds)
+        return pa.table(columns)
 
 
 class _Block:
     """Some rows of the product. Each cell has its `common` count, and `a` and `b` as places in `rows` and `columns`."""
 
-    def __init__(self, tiles: pa.Table):
-        owners, partners = (tiles[name].combine_chunks() for name in ("owners", "partners"))
-        tile_of, lengths = pc.list_parent_indices(owners).to_numpy(), partners.value_lengths().to_numpy()
-        widths = lengths[tile_of]
+    def __init__(self, parcels: pa.Table):
+        owners, lengths = (varints.unpack(parcels[name]) for name in ("owners", "partners"))
+        self._owners, self._partners = _unpacked(parcels, "owner_"), _unpacked(parcels, "partner_")
+        steps, firsts = self._partners["code"], np.cumsum(lengths) - lengths
+        fallen = np.cumsum(steps)
+        self._partners["code"] = np.repeat(steps[firsts] + fallen[firsts], lengths) - fallen
+        widths = np.repeat(lengths, owners)
         self._owner = np.repeat(np.arange(len(widths)), widths)
-        self._partner = np.repeat(np.cumsum(lengths)[tile_of] - np.cumsum(widths), widths) + np.arange(widths.sum())
-        self._owners, self._partners = _fields(owners), _fields(partners)
+        self._partner = _ranges(np.repeat(firsts, owners), widths)
         (self.rows, row_of), (self.columns, column_of) = self._distinct(self._owners), self._distinct(self._partners)
-        self._cell = row_of[self._owner] * len(self.columns["item"]) + column_of[self._partner]
+        self._cell = row_of[self._owner] * len(self.columns["code"]) + column_of[self._partner]
         cells, self.common = np.unique(self._cell, return_counts=True)
-        self.a, self.b = np.divmod(cells, len(self.columns["item"]))
+        self.a, self.b = np.divmod(cells, len(self.columns["code"]))
 
     @staticmethod
     def _distinct(entries: Fields) -> tuple[Fields, np.ndarray]:
-        _, first, place = np.unique(entries["item"], return_index=True, return_inverse=True)
-        return {name: values[first] for name, values in entries.items()}, place
+        codes, place = np.unique(entries["code"], return_inverse=True)
+        example = np.empty(len(codes), np.int64)
+        example[place] = np.arange(len(place))
+        return {name: values[example] for name, values in entries.items()}, place
 
     def moments(self) -> Fields:
         order = np.argsort(self._cell)
@@ -78,18 +155,32 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Matrix:
-    """Stored `members` (group, item, size of the item) and the `groups` (group, members) that have several."""
+    """Stored `items` (code, item, size), `members` (group, code) and the `groups` (group, members) that have several.
 
+    Codes count the items from the largest to the smallest, ties by id. So they are short whatever the ids are, and
+    tell an item's size: `sizes` has the first code of each, and n memberships have at most √(2n) different sizes.
+    """
+
+    items: DataFrame
     members: DataFrame
     groups: DataFrame
+    sizes: Fields
 
     @classmethod
     def of(cls, memberships: DataFrame, group: str, item: str, at_least: int, *values: Column) -> "_Matrix":
         members = memberships.select(F.col(group).alias("group"), F.col(item).cast("long").alias("item"), *values)
-        items = members.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= at_least)
-        members = materialize(lookup(members, items, "item", spread_by="group"))
+        items = members.where("item IS NOT NULL").groupBy("item").agg(F.count("*").alias("size"))
+        items = in_order(items.where(F.col("size") >= at_least), F.desc("size"), "item")
+        items = items.selectExpr("position AS code", "item", "size")
+        members = materialize(lookup(members, items.drop("size"), "item", spread_by="group").drop("item"))
         groups = members.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-        return cls(members, materialize(groups))
+        sizes = items.groupBy("size").agg(F.min("code").alias("code")).toArrow().sort_by("code")
+        return cls(items, members, materialize(groups), {name: sizes[name].to_numpy() for name in sizes.column_names})
+
+    def named(self, cells: DataFrame) -> DataFrame:
+        """Replace the codes `a` and `b` by the ids of their items."""
+        matched = lookup_ends(materialize(cells), self.items.drop("size"), "code")
+        return matched.withColumns({"a": F.col("item_a"), "b": F.col("item_b")}).select(*cells.columns)
 
     def largest(self, count: int) -> dict[int, int]:
         """Up to `count` groups of more than one chunk with their sizes, the largest first."""
@@ -101,28 +192,59 @@ class _Matrix:
         products, memberships = others.agg(F.sum(F.col("members") ** 2), F.sum("members")).first()
         return products or 1, memberships or 1
 
-    def multiplied(self, without: Sequence[int], wanted: Callable[[_Block], Fields], schema: str) -> DataFrame:
-        """The wanted cells of each block. The cells of an item with several `shards` are only partial sums."""
-        products, memberships = self.work(without)
-        blocks = math.ceil(products / PRODUCTS_PER_BLOCK)
-        placed = lookup(self.members, self.groups.where(~F.col("group").isin(without)), "group", spread_by="item")
-        placed = placed.withColumn("chunks", F.ceil(F.col("members") / CHUNK_SIZE))
-        placed = placed.withColumn("shards", F.ceil(F.col("size") * (products / memberships / PRODUCTS_PER_SHARD)))
-        block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("group"), "shards")), F.lit(blocks)).alias("block")
-        chunk, entry = F.pmod(F.hash("item"), "chunks").alias("chunk"), self.members.drop("group").columns
-        owners = placed.groupBy("group", "chunks", block).agg(F.array_agg(F.struct(*entry, "shards")).alias("owners"))
-        partners = placed.groupBy("group", chunk).agg(F.array_agg(F.struct(*entry)).alias("partners"))
-        visits = owners.selectExpr("group", "explode(sequence(0, chunks - 1)) AS chunk", "block", "owners")
-        tiles = visits.join(partners.hint("merge"), ["group", "chunk"]).select("block", "owners", "partners")
-        dealt = tiles.repartition(min(blocks, shuffle_partitions(tiles.sparkSession)), "block")
-        return dealt.groupBy("block").applyInArrow(lambda block: pa.table(wanted(_Block(block))), schema)
+    def _tiles(self, without: Sequence[int]) -> DataFrame:
+        """Each member in every `tile` of its group in which it is an owner or a partner."""
+        members = self.members.where(F.col("group").isNotNull() & ~F.col("group").isin(without))
+        large = self.groups.where((F.col("members") > CHUNK_SIZE) & ~F.col("group").isin(without))
+        if large.isEmpty():
+            return members.selectExpr("*", "0L AS tile", "true AS is_owner", "true AS is_partner")
+        placed = lookup(members, materialize(large), "group", "left", spread_by="code")
+        placed = placed.withColumn("chunks", F.ceil(F.coalesce("members", F.lit(1)) / CHUNK_SIZE))
+        placed = placed.selectExpr("*", "pmod(hash(code), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
+        tile = F.explode(F.array_distinct(F.expr("array(own * chunks + other, other * chunks + own)")))
+        roles = ["tile DIV chunks = own AS is_owner", "tile % chunks = own AS is_partner"]
+        return placed.withColumn("tile", tile).selectExpr(*(f"`{name}`" for name in members.columns), "tile", *roles)
+
+    def multiplied(
+        self, without: Sequence[int], wanted: Callable[[_Block], Fields], schema: str, upper: bool = False
+    ) -> DataFrame:
+        """The wanted cells of each block. The cells of an item with several `shards` are only partial sums.
+
+        With `upper`, only the cells whose column has a higher code than their row are complete.
+        """
+        (products, memberships), sizes = self.work(without), self.sizes
+        blocks, spark = math.ceil(products / PRODUCTS_PER_BLOCK), self.members.sparkSession
+        tasks = max(min(blocks, shuffle_partitions(spark)), blocks // MAX_BLOCKS_PER_TASK)
+        fields = self.members.drop("group").columns
+        parcels, shards_per_group = _Parcels(fields, upper), products / memberships / PRODUCTS_PER_SHARD
+
+        def described(codes: np.ndarray) -> Fields:
+            size = sizes["size"][np.searchsorted(sizes["code"], codes, side="right") - 1]
+            return {"size": size, "shards": np.ceil(size * shards_per_group).astype(np.int64)}
+
+        def send(tiles: pa.Table) -> pa.Table:
+            shard = tiles["group_hash"].to_numpy() % described(tiles["code"].to_numpy())["shards"]
+            block = (tiles["code_hash"].to_numpy() + shard) % blocks
+            return parcels.of(tiles.append_column("block", pa.array(block)))
+
+        def multiply(received: pa.Table) -> pa.Table:
+            block = _Block(received)
+            block.rows |= described(block.rows["code"])
+            block.columns |= described(block.columns["code"])
+            return pa.table(wanted(block))
+
+        portion = F.pmod(F.xxhash64("group", "tile"), F.lit(blocks))
+        tiles = self._tiles(without).withColumn("portion", portion).repartition(tasks, "portion")
+        hashed = tiles.withColumns({"group_hash": F.hash("group"), "code_hash": F.hash("code")})
+        sent = hashed.groupBy("portion").applyInArrow(send, parcels.schema)
+        return sent.repartition(tasks, "block").groupBy("block").applyInArrow(multiply, schema)
 
 
 def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], sums: Sequence[str]) -> DataFrame:
     """Add to each pair the giant groups that hold both of its items."""
     value = F.col("value") if sums else F.lit(1.0)
     in_giants = F.array(*(F.max(F.when(F.col("group") == giant, value)) for giant in giants))
-    values = members.where(F.col("group").isin(*giants)).groupBy("item").agg(in_giants.alias("giants"))
+    values = members.where(F.col("group").isin(*giants)).groupBy("code").agg(in_giants.alias("giants"))
 
     def added(i: int, j: int) -> Column:
         terms = (f"coalesce(pow(giants_a[{n}], {i}) * pow(giants_b[{n}], {j}), 0)" for n in range(len(giants)))
@@ -130,7 +252,7 @@ def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], sum
 
     totals = {"common": F.col("common") + added(0, 0).cast("long")}
     totals |= {name: F.col(name) + added(*MOMENTS[name]) for name in sums}
-    matched = lookup_ends(pairs, materialize(values), "item", "left", keys_like=members)
+    matched = lookup_ends(pairs, materialize(values), "code", "left", keys_like=members)
     return matched.withColumns(totals).select(*pairs.columns)
 
 
@@ -148,15 +270,19 @@ def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int,
     needed = at_least - len(giants)
 
     def frequent(block: _Block) -> Fields:
-        a, b = block.rows["item"][block.a], block.columns["item"][block.b]
+        a, b = block.rows["code"][block.a], block.columns["code"][block.b]
         kept = (a < b) & ((block.common >= needed) | (block.rows["shards"][block.a] > 1))
         cells = {"a": a, "b": b, "common": block.common} | (block.moments() if sums else {})
         return {name: column[kept] for name, column in cells.items()}
 
     schema = ", ".join(["a BIGINT, b BIGINT, common BIGINT", *(f"{name} DOUBLE" for name in sums)])
-    merged = matrix.multiplied(giants, frequent, schema).groupBy("a", "b").agg(*summed("common", *sums))
+    merged = matrix.multiplied(giants, frequent, schema, upper=True).groupBy("a", "b").agg(*summed("common", *sums))
     pairs = merged.where(F.col("common") >= needed)
-    return _add_giants(pairs, matrix.members, giants, sums).where(F.col("common") >= at_least) if giants else pairs
+    if giants:
+        pairs = _add_giants(pairs, matrix.members, giants, sums).where(F.col("common") >= at_least)
+    mirrored = {"a": "b", "b": "a", "sum_a": "sum_b", "sum_b": "sum_a", "sum_aa": "sum_bb", "sum_bb": "sum_aa"}
+    turned = (f"IF(a < b, {name}, {mirrored.get(name, name)})" for name in pairs.columns)
+    return matrix.named(pairs).selectExpr(*turned).toDF(*pairs.columns)
 
 
 _CANDIDATE = "a BIGINT, b BIGINT, size_a BIGINT, size_b BIGINT, in_giants BIGINT, in_others BIGINT"
@@ -169,22 +295,29 @@ class _Ranking:
     count: int
 
     def best_of_rows(self, block: _Block) -> Fields:
-        """The best cells of each complete row, and all cells of the partial ones."""
+        """The best cells of each complete row, and all cells of the partial ones.
+
+        Codes are in the order of ids only within a size, so of a tie for the last place the first of each size stay.
+        """
         rows, columns, a, b = block.rows, block.columns, block.a, block.b
-        in_giants = np.bitwise_count(rows["giants"][a] & columns["giants"][b]).astype(np.int64)
-        common, other, partial = block.common + in_giants, rows["item"][a] != columns["item"][b], rows["shards"][a] > 1
+        in_giants = np.zeros_like(a)
+        if "giants" in rows:
+            in_giants += np.bitwise_count(rows["giants"][a] & columns["giants"][b])
+        common, other, partial = block.common + in_giants, rows["code"][a] != columns["code"][b], rows["shards"][a] > 1
         ranked = np.flatnonzero(other & ~partial & (common >= self.at_least))
         closeness = self.closeness(common[ranked], rows["size"][a[ranked]], columns["size"][b[ranked]])
-        ranked = ranked[np.lexsort((-closeness, a[ranked]))]
-        best = ranked[np.arange(len(ranked)) - np.searchsorted(a[ranked], a[ranked]) < self.count]
+        order = np.lexsort((-closeness, a[ranked]))
+        ranked, closeness = ranked[order], closeness[order]
+        closer = _places_in_runs(a[ranked]) - _places_in_runs(a[ranked], closeness)
+        best = ranked[closer + _places_in_runs(a[ranked], closeness, columns["size"][b[ranked]]) < self.count]
         kept = np.append(best, np.flatnonzero(other & partial))
-        ends = {"a": rows["item"][a[kept]], "b": columns["item"][b[kept]]}
+        ends = {"a": rows["code"][a[kept]], "b": columns["code"][b[kept]]}
         sizes = {"size_a": rows["size"][a[kept]], "size_b": columns["size"][b[kept]]}
         return ends | sizes | {"in_giants": in_giants[kept], "in_others": block.common[kept]}
 
     def best_by_giants(self, items: pa.RecordBatch, leaders: Fields) -> Iterator[pa.RecordBatch]:
         """For each item the best leaders if only giant groups counted. That depends on just its class and size."""
-        alike = pa.table(items).group_by(["giants", "size"], use_threads=False).aggregate([("item", "list")])
+        alike = pa.table(items).group_by(["giants", "size"], use_threads=False).aggregate([("code", "list")])
         for kind in alike.to_pylist():
             common = np.bitwise_count(leaders["giants"] & kind["giants"]).astype(np.int64)
             ranked = np.flatnonzero(common >= self.at_least)
@@ -193,17 +326,18 @@ class _Ranking:
                 contending = -closeness <= np.partition(-closeness, self.count)[self.count]
                 ranked, closeness = ranked[contending], closeness[contending]
             best = ranked[np.lexsort((leaders["item"][ranked], -closeness))][: self.count + 1]
-            a, b = np.repeat(kind["item_list"], len(best)), np.tile(best, len(kind["item_list"]))
+            a, b = np.repeat(kind["code_list"], len(best)), np.tile(best, len(kind["code_list"]))
             sizes = {"size_a": np.full(len(a), kind["size"]), "size_b": leaders["size"][b]}
             counts = {"in_giants": common[b], "in_others": np.zeros_like(a)}
-            yield pa.record_batch({"a": a, "b": leaders["item"][b]} | sizes | counts)
+            yield pa.record_batch({"a": a, "b": leaders["code"][b]} | sizes | counts)
 
 
-def _classes(members: DataFrame, largest: list[int], leaders: int) -> tuple[list[int], DataFrame]:
+def _classes(matrix: _Matrix, largest: list[int], leaders: int) -> tuple[list[int], DataFrame]:
     """The groups to hold back, and each of their items with its class: one bit in `giants` for each that has it."""
-    inside = members.withColumn("place", F.array_position(F.lit(largest), F.col("group"))).where("place > 0")
-    classes = inside.groupBy("item", "size").agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS giants"))
-    classes, masks = materialize(classes), [(2 << place) - 1 for place in range(len(largest))]
+    inside = matrix.members.withColumn("place", F.array_position(F.lit(largest), F.col("group"))).where("place > 0")
+    classes = inside.groupBy("code").agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS giants"))
+    classes = materialize(classes.join(matrix.items, "code"))
+    masks = [(2 << place) - 1 for place in range(len(largest))]
     cut = classes.groupBy("giants").count().withColumn("mask", F.explode(F.lit(masks)))
     sizes = cut.groupBy("mask", F.expr("giants & mask")).agg(F.least(F.sum("count"), F.lit(leaders)).alias("leaders"))
     counts = sizes.groupBy("mask").sum("leaders").collect()
@@ -224,11 +358,11 @@ def closest_items(
     """
     matrix, ranking = _Matrix.of(memberships, group, item, at_least), _Ranking(closeness, at_least, count)
     largest = list(matrix.largest(MAX_GIANTS))
-    giants, classes = _classes(matrix.members, largest, count + 1) if largest else ([], None)
-    classed = matrix.members.withColumn("giants", F.lit(0))
+    giants, classes = _classes(matrix, largest, count + 1) if largest else ([], None)
     if giants:
-        classed = lookup(matrix.members, classes.drop("size"), "item", "left", spread_by="group").fillna(0, ["giants"])
-    candidates = _Matrix(classed, matrix.groups).multiplied(giants, ranking.best_of_rows, _CANDIDATE)
+        classed = lookup(matrix.members, classes.select("code", "giants"), "code", "left", spread_by="group")
+        matrix = replace(matrix, members=classed.fillna(0, ["giants"]))
+    candidates = matrix.multiplied(giants, ranking.best_of_rows, _CANDIDATE)
     if giants:
         firsts = top_per_group(classes, ["giants"], ["size", "item"], count + 1).toArrow()
         leaders = {name: firsts[name].to_numpy() for name in classes.columns}
@@ -241,5 +375,7 @@ def closest_items(
     common = (F.max("in_giants") + F.sum("in_others")).alias("common")
     pairs = candidates.groupBy("a", "b", "size_a", "size_b").agg(common).where(F.col("common") >= at_least)
     scored = pairs.withColumn("closeness", closeness(F.col("common"), F.col("size_a"), F.col("size_b")))
-    best = top_per_group(scored, ["a"], [F.desc("closeness"), "b"], count)
+    placed = scored.withColumn("place", F.rank().over(Window.partitionBy("a").orderBy(F.desc("closeness"))))
+    named = matrix.named(placed.where(F.col("place") <= count).select("a", "b", "common", "closeness"))
+    best = top_per_group(named, ["a"], [F.desc("closeness"), "b"], count)
     return best.select("a", "position", "b", "common", "closeness")

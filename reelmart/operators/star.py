@@ -38,9 +38,14 @@ def ratings_with_users(ratings: DataFrame, users: DataFrame, *columns: Column |
 def ratings_with_both(
     movies: DataFrame, users: DataFrame, ratings: DataFrame, of_movie: Columns, of_user: Columns
 ) -> DataFrame:
-    """Each rating whose movie and user are known, with columns of both."""
-    with_movies = ratings_with_movies(ratings, movies, *of_movie)
-    return lookup(with_movies, keyed(users, "user_id", *of_user), "user_id", spread_by="id", keys_like=ratings)
+    """Each rating whose movie and user are known, with columns of both.
+
+    Movies come last, so that their titles, the longest texts, are never shuffled with every rating.
+    """
+    with_users = ratings_with_users(ratings, users, *of_user)
+    known = keyed(movies, "movie_id", *of_movie)
+    both = lookup(with_users, known, "movie_id", spread_by="id", keys_like=ratings)
+    return both.select(*dict.fromkeys(["user_id", "movie_id", *ratings.columns, *known.columns, *with_users.columns]))
 
 
 def linking(ratings: DataFrame) -> DataFrame:

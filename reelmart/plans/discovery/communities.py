@@ -42,32 +42,33 @@ def _volumes(nodes: DataFrame, name: str) -> DataFrame:
     return nodes.groupBy("community").agg(F.sum("links").alias(name))
 
 
-def _choose_communities(graph: RatingGraph, neighbours: DataFrame, side: str, all_links: int) -> DataFrame:
-    """Each node opposite `side` joins the community with which it has the most links beyond chance."""
+def _options(graph: RatingGraph, neighbours: DataFrame, side: str) -> DataFrame:
+    """For each node opposite `side`, its `inside_links` to each community that has any of its neighbours."""
     node = OPPOSITE[side]
-    options = graph.carrying(neighbours.select(side, "community"), side)
-    options = options.groupBy(node, F.col(f"{node}_links").alias("links"), "community")
-    options = options.agg(F.count("*").alias("inside_links"))
-    options = lookup(options, _volumes(neighbours, "volume"), "community", spread_by=node, keys_like=neighbours)
+    edges = graph.carrying(neighbours.select(side, "community"), side)
+    options = edges.groupBy(node, F.col(f"{node}_links").alias("links"), "community")
+    return options.agg(F.count("*").alias("inside_links"))
+
+
+def _choose_communities(options: DataFrame, neighbours: DataFrame, node: str, all_links: int) -> DataFrame:
+    """Each node joins the community with which it has the most links beyond chance."""
+    volumes = materialize(_volumes(neighbours, "volume"))
+    options = lookup(options, volumes, "community", spread_by=node, keys_like=neighbours)
     surplus = F.col("inside_links") - F.col("links") * (F.col("volume") / all_links)
     best = F.min(F.struct(-surplus, "community", "inside_links")).alias("best")
     chosen = options.groupBy(node, "links").agg(best)
     return materialize(chosen.select(node, "links", "best.community", "best.inside_links"))
 
 
-def _links_to_communities(graph: RatingGraph, users: DataFrame) -> DataFrame:
-    """For each movie, the `count` of its raters in each community."""
-    return graph.carrying(users.select(USER, "community"), USER).groupBy(MOVIE, "community").count()
-
-
-def _merges(graph: RatingGraph, users: DataFrame, movies: DataFrame, all_links: int) -> DataFrame:
+def _merges(options: DataFrame, users: DataFrame, movies: DataFrame, all_links: int) -> DataFrame:
     """For each community, the larger one that it gains the most modularity by joining, if any."""
-    reached = _links_to_communities(graph, users).join(movies.selectExpr(MOVIE, "community AS own"), MOVIE)
+    owned = movies.selectExpr(MOVIE, "community AS own").hint("shuffle_hash")
+    reached = options.selectExpr(MOVIE, "community", "inside_links AS count").join(owned, MOVIE)
     between = reached.where("community != own").groupBy(
         F.least("community", "own").alias("a"), F.greatest("community", "own").alias("b")
     )
     volumes = stack([_volumes(users, "users"), _volumes(movies, "movies")]).fillna(0)
-    volumes = volumes.groupBy("community").agg(*summed("users", "movies"))
+    volumes = materialize(volumes.groupBy("community").agg(*summed("users", "movies")))
     pairs = lookup_ends(materialize(between.agg(*summed("count"))), volumes, "community")
     by_chance = F.expr("DOUBLE(users_a) * movies_b + DOUBLE(users_b) * movies_a") / all_links
     by_size = F.expr("IF((users_a + movies_a, a) < (users_b + movies_b, b), array(a, b), array(b, a))")
@@ -97,15 +98,16 @@ def taste_communities(ratings: DataFrame) -> DataFrame:
         all_links = max(1, graph.edges.count())
         movies = graph.nodes(MOVIE).agg(F.count("*").alias("links")).withColumn("community", F.col(MOVIE))
         while True:
-            users = _choose_communities(graph, movies, MOVIE, all_links)
-            movies = _choose_communities(graph, users, USER, all_links)
-            merges = _merges(graph, users, movies, all_links)
+            users = _choose_communities(_options(graph, movies, MOVIE), movies, USER, all_links)
+            options = materialize(_options(graph, users, USER))
+            movies = _choose_communities(options, users, MOVIE, all_links)
+            merges = _merges(options, users, movies, all_links)
             merged = lookup(movies, merges, "community", "left", spread_by=MOVIE)
             movies = materialize(merged.select(MOVIE, "links", F.coalesce("target", "community").alias("community")))
             if (merges.agg(F.sum("gain")).first()[0] or 0) < MIN_GAIN:
                 break
-        users = _choose_communities(graph, movies, MOVIE, all_links)
-        inside = _links_to_communities(graph, users).withColumnRenamed("count", "inside_links")
+        users = _choose_communities(_options(graph, movies, MOVIE), movies, USER, all_links)
+        inside = _options(graph, users, USER).drop("links")
         movies = materialize(movies.join(inside, [MOVIE, "community"], "left"))
     nodes = {"user": users.withColumnRenamed(USER, "id"), "movie": movies.withColumnRenamed(MOVIE, "id")}
     names = movies.groupBy("community").agg(F.min(MOVIE).alias("name"))

@@ -4,10 +4,11 @@ A row passes three stages. It must be readable, it must be the first readable ro
 first row must keep the warehouse's constraints. A later row never stands in for a first one that fails.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import cut, fill_zero
@@ -16,8 +17,10 @@ from reelmart.functions.text import fill_unknown, strip, unless_missing
 from reelmart.operators.constraints import with_parents_known
 from reelmart.operators.frames import quoted, with_computed
 from reelmart.operators.groups import keep_first
-from reelmart.operators.joins import KeySample, lookup
+from reelmart.operators.joins import HotKeys, KeySample
+from reelmart.operators.sizing import bounded_partitions
 from reelmart.schemas import COLUMNS, FOREIGN_KEYS, REQUIRED_TEXT
+from reelmart.session import shuffle_partitions
 from reelmart.sources.csv_files import column_names
 from reelmart.sources.scratch import materialize
 
@@ -62,6 +65,18 @@ def read_values(table: str, rows: DataFrame) -> DataFrame:
     return typed.withColumns({"reason": reason, "score": F.col("score").try_cast("int")})
 
 
+def _cut_columns(table: str) -> list[str]:
+    return [name for name, reader in _NUMBER_READERS[table].items() if reader is cut]
+
+
+def _raw_with(table: str, change: Callable[[Column, Column], Column]) -> Column:
+    """The `raw` fields, where each whole number's text is combined with the plain spelling of its value."""
+    raw = F.col("raw")
+    for name in _cut_columns(table):
+        raw = raw.withField(name, change(F.col("raw")[name], F.col(name).cast("string")))
+    return raw
+
+
 def unknown_parent() -> Column:
     """The reason to refuse a rating that `with_parents_known` has flagged, or NULL."""
     return F.when(~F.col("user_known"), UNKNOWN_USER).when(~F.col("movie_known"), UNKNOWN_MOVIE)
@@ -72,23 +87,25 @@ class Cleaning:
     """The cleaning of one lake table.
 
     `lines` has every lake row, typed, beside its `raw` fields, with a `reason` if it is unreadable.
-    All joins find their hot keys in one `sample`.
+    A raw field that merely spells its typed value is NULL there, so that it is not carried along twice.
+    All shuffles find their hot keys in one `sample`.
     """
 
     table: str
     lines: DataFrame
     sample: KeySample
     parents: Mapping[str, DataFrame] | None = None
+    store_lines: bool = False
 
     @classmethod
     def of(cls, table: str, raw: DataFrame, store_lines: bool = False) -> "Cleaning":
-        """Clean a table by itself. `store_lines` parses it once, which pays if `rejects` is wanted too."""
+        """Clean a table by itself. `store_lines` judges it once, which pays if `rejects` is wanted too."""
         raw = rename_columns(raw)
         fields = F.struct(*(quoted(name) for name in raw.columns if name != "line_no"))
         lines = read_values(table, raw.select("line_no", *COLUMNS[table], fields.alias("raw")))
-        if store_lines:
-            lines = materialize(lines)
-        return cls(table, lines, KeySample(lines.select("id", *(FOREIGN_KEYS if table == "ratings" else ()))))
+        keys = {name: cut(name) for name in ("id", *(FOREIGN_KEYS if table == "ratings" else ()))}
+        sample = KeySample(raw.select(*keys), lambda rows: with_computed(rows, **keys))
+        return cls(table, lines.withColumn("raw", _raw_with(table, F.nullif)), sample, store_lines=store_lines)
 
     def referring_to(self, parents: Mapping[str, DataFrame]) -> "Cleaning":
         """Also refuse ratings whose user or movie is not among the loaded `users` and `movies`."""
@@ -113,21 +130,43 @@ class Cleaning:
         """The rows of the warehouse table."""
         return self.firsts().where("reason IS NULL").select(*COLUMNS[self.table], *extra)
 
-    def rejects(self) -> DataFrame:
-        """All other lake rows: (line_no, raw, reason, first_line_no).
+    def _with_first_lines(self) -> DataFrame:
+        """Give each readable line the `first_line_no` of its id, in one shuffle.
 
-        Only ids and lines are grouped, and only the repeated ids are joined back.
+        Unreadable lines and those of hot ids are spread over all tasks. The few hot ids get a pass of their own.
         """
-        ids = self.lines.where("reason IS NULL").groupBy("id")
-        repeated = ids.agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies")).where("copies > 1")
-        lines = lookup(self.lines, repeated.drop("copies"), "id", "left", spread_by="line_no", keys_like=self.sample)
+        lines, readable = self.lines, F.col("reason").isNull()
+        hot = HotKeys.of(self.sample.rows.where("id IS NOT NULL"), ["id"], shuffle_partitions(lines.sparkSession))
+        placed = lines.withColumn("_apart", F.when(~readable | hot.is_hot(), F.col("line_no")))
+        dealt = placed.repartition(bounded_partitions(lines, weight=0.25), "id", "_apart")
+        first_line = F.min("line_no").over(Window.partitionBy("id", "_apart"))
+        matched = dealt.withColumn("first_line_no", first_line).drop("_apart")
+        if not hot:
+            return matched
+        firsts = lines.where(readable & hot.is_hot()).groupBy("id").agg(F.min("line_no").alias("_first"))
+        matched = matched.join(F.broadcast(materialize(firsts)), "id", "left")
+        return matched.withColumn("first_line_no", F.coalesce("_first", "first_line_no")).drop("_first")
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        """Every line with its final `reason`. If they are stored, only rejects keep `line_no` and `raw`."""
         first_line = F.expr("IF(reason IS NULL AND line_no > first_line_no, first_line_no, NULL)")
         reason = F.when(first_line.isNotNull(), DUPLICATE).otherwise(F.col("reason"))
-        judged = self._checked(lines.withColumns({"reason": reason, "first_line_no": first_line}))
-        return judged.select("line_no", "raw", "reason", "first_line_no").where("reason IS NOT NULL")
+        judged = self._checked(self._with_first_lines().withColumns({"reason": reason, "first_line_no": first_line}))
+        if not self.store_lines:
+            return judged
+        rejected = F.col("reason").isNotNull()
+        return materialize(judged.withColumns({name: F.when(rejected, F.col(name)) for name in ("line_no", "raw")}))
+
+    def rejects(self) -> DataFrame:
+        """All other lake rows: (line_no, raw, reason, first_line_no)."""
+        raw = _raw_with(self.table, F.coalesce).alias("raw")
+        return self._judged.where("reason IS NOT NULL").select("line_no", raw, "reason", "first_line_no")
 
     def all_but(self, rejects: DataFrame) -> DataFrame:
         """The same rows as `loaded`, without deciding anything again, once the rejects are stored."""
+        if self.store_lines:
+            return self._judged.where("reason IS NULL").select(*COLUMNS[self.table])
         return self.lines.where("reason IS NULL").join(rejects, "line_no", "left_anti").select(*COLUMNS[self.table])
 
 

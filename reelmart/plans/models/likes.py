@@ -3,15 +3,15 @@
 import warnings
 from itertools import combinations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import LIKED_FROM, age_group
 from reelmart.operators.star import ratings_with_both
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, new_folder
 
 ATTRIBUTES = ("genre", "decade", "age_group", "country")
 HASHED_FEATURES = 1 << 16
@@ -38,6 +38,13 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows.withColumn("terms", terms))
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A training summary holds its session, which cannot be sent to tasks once it has observed any metrics."""
+    location = new_folder(spark, "model")
+    model.write().session(spark).save(location)
+    return LogisticRegressionModel.read().session(spark).load(location)
+
+
 def predict_likes(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add `like_probability` to `described` rows, by logistic regression.
 
@@ -54,5 +61,5 @@ def predict_likes(training: DataFrame, wanted: DataFrame) -> DataFrame:
     model = regression.setTol(TOLERANCE).fit(_with_features(examples))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         warnings.warn(f"the regression had not converged after {MAX_ITERATIONS} iterations", stacklevel=2)
-    predicted = model.transform(_with_features(wanted))
+    predicted = _without_summary(wanted.sparkSession, model).transform(_with_features(wanted))
     return predicted.select(*wanted.columns, F.round(vector_to_array("probability")[1], 4).alias("like_probability"))

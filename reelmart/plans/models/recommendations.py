@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.cooccurrence import closest_items
 from reelmart.operators.frames import stack
 from reelmart.operators.groups import top_per_group
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 from reelmart.operators.ordering import in_order
-from reelmart.operators.sizing import partitions_for
+from reelmart.operators.sizing import bounded_partitions, partitions_for
 from reelmart.operators.star import audience_pairs
 from reelmart.plans.discovery.similarity import MIN_COMMON_RATERS
 from reelmart.sources.scratch import materialize
@@ -24,28 +24,44 @@ _RANKS_PER_BLOCK = 4096
 
 
 def _neighbour_votes(pairs: DataFrame, count: int) -> DataFrame:
-    """(user_id, movie_id, affinity): each rated movie votes for its closest neighbours."""
+    """Each pair with the votes of its movie: the closest `neighbours`, if it has any, and their `affinities`."""
 
     def cosine(common, audience, other_audience):
         return common / ((audience + SHRINKAGE) ** ASYMMETRY * other_audience ** (1 - ASYMMETRY))
 
     closest = closest_items(pairs, "user_id", "movie_id", cosine, MIN_COMMON_RATERS, count)
     # In whole millionths, so that sums and therefore ties do not depend on the order of addition.
-    affinity = F.ceil(F.col("closeness") * 1e6).alias("affinity")
+    affinity = F.ceil(F.col("closeness") * 1e6).cast("int").alias("affinity")
     neighbours = F.collect_list(F.struct(F.col("b").alias("movie_id"), affinity)).alias("neighbours")
-    model = materialize(closest.groupBy(F.col("a").alias("movie_id")).agg(neighbours))
-    return lookup(pairs, model, "movie_id", spread_by="user_id").select("user_id", F.inline("neighbours"))
+    model = closest.groupBy(F.col("a").alias("movie_id")).agg(neighbours)
+    model = model.selectExpr("movie_id", "neighbours.affinity AS affinities", "neighbours.movie_id AS neighbours")
+    return lookup(pairs, materialize(model), "movie_id", "left", spread_by="user_id")
 
 
 def _popular_candidates(pairs: DataFrame, length: int) -> DataFrame:
     """(user_id, movie_id, rank): enough of the most rated movies that `length` of them are new to the user."""
     popular = in_order(pairs.groupBy("movie_id").count(), F.desc("count"), "movie_id")
-    depths = pairs.groupBy("user_id").agg((F.count("*") + length).alias("depth"))
+    depths = materialize(pairs.groupBy("user_id").agg((F.count("*") + length).alias("depth")))
+    reached = popular.where(F.col("position") <= (depths.agg(F.max("depth")).first()[0] or 0))
     blocks = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_BLOCK})) AS first")
     blocks = blocks.repartition(partitions_for(pairs), "user_id", "first")
     last = F.least("depth", F.col("first") + (_RANKS_PER_BLOCK - 1))
     ranks = blocks.select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
-    return lookup(ranks, popular.selectExpr("position AS rank", "movie_id"), "rank", spread_by="user_id")
+    return lookup(ranks, materialize(reached.selectExpr("position AS rank", "movie_id")), "rank", spread_by="user_id")
+
+
+def _best_offers(offers: DataFrame, length: int) -> DataFrame:
+    """Each user's list, from their rated movies with their votes and from popular movies with a `rank`."""
+    movies = F.concat(F.array("movie_id"), F.coalesce("neighbours", F.array()))
+    candidates = offers.select("user_id", "rank", "affinities", F.posexplode(movies).alias("place", "movie_id"))
+    merged = candidates.groupBy("user_id", "movie_id").agg(
+        F.sum(F.get("affinities", F.col("place") - 1)).alias("affinity"),
+        F.min("rank").alias("rank"),
+        F.max(F.expr("place = 0 AND rank IS NULL")).alias("rated"),
+    )
+    order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("rank"), "movie_id"]
+    lists = top_per_group(merged.where("NOT rated"), ["user_id"], order, length)
+    return lists.select("user_id", "position", "movie_id")
 
 
 def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -56,11 +72,9 @@ def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH, neighbours:
     The candidates of a user grow with their own ratings, not with the size of the catalog.
     """
     pairs = materialize(audience_pairs(ratings))
-    rated = pairs.withColumn("rated", F.lit(True))
-    candidates = stack([_neighbour_votes(pairs, neighbours), _popular_candidates(pairs, length), rated])
-    merged = candidates.groupBy("user_id", "movie_id").agg(
-        F.sum("affinity").alias("affinity"), F.min("rank").alias("rank"), F.max("rated").alias("rated")
-    )
-    order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("rank"), "movie_id"]
-    lists = top_per_group(merged.where("rated IS NULL"), ["user_id"], order, length)
-    return lists.select("user_id", "position", "movie_id")
+    offers = stack([_neighbour_votes(pairs, neighbours), _popular_candidates(pairs, length)])
+    # A user's offers meet in one task while the votes are still lists. Those of very active users are spread.
+    tasks = bounded_partitions(pairs, weight=(neighbours + 2) / 3)
+    hot = HotKeys.of(pairs, ["user_id"], tasks)
+    parts = [offers.where(~hot.is_hot()).repartition(tasks, "user_id"), *([offers.where(hot.is_hot())] if hot else [])]
+    return stack(_best_offers(part, length) for part in parts)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmart.operators.bipartite import MOVIE, USER, RatingGraph
+from reelmart.operators.bipartite import MOVIE, USER, BlockedRatingGraph
 from reelmart.operators.joins import lookup
 from reelmart.plans.discovery.reputation import mean_score, score_edges
 from reelmart.schemas import MAX_SCORE, MIN_SCORE
@@ -54,7 +54,7 @@ class ScoreModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> "ScoreModel":
-        with RatingGraph(score_edges(ratings)) as graph:
+        with BlockedRatingGraph(score_edges(ratings)) as graph:
             mean = mean_score(graph.edges, default=(MIN_SCORE + MAX_SCORE) / 2)
             inputs = ["1D", *(f"weights[{index}]" for index in range(1, FACTORS + 1))]
             products = (f"sum(given * {x} * {y})" for x, y in combinations_with_replacement(inputs, 2))

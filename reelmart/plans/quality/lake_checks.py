@@ -1,16 +1,19 @@
 """The warehouse's constraints held against the raw lake, and profiles of it. Every row is looked at."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import cut, floor_quotient, number
-from reelmart.functions.ratings import avg_score, in_score_range
+from reelmart.functions.ratings import avg_score, in_score_range, summed
 from reelmart.functions.text import is_missing, strip, trim, unless_missing
 from reelmart.operators import constraints
 from reelmart.operators.frames import by_table, labelled, quoted, stack, with_computed
 from reelmart.operators.ordering import in_order, with_previous
+from reelmart.operators.sizing import bounded_partitions
 from reelmart.operators.star import totals_with
 from reelmart.plans.etl.cleaning import clean_lake
 from reelmart.plans.listings.catalog import NO_RATING, movie_catalog
@@ -18,6 +21,9 @@ from reelmart.schemas import COLUMNS, FOREIGN_KEYS, REQUIRED_TEXT
 
 RawTables = Mapping[str, DataFrame]
 
+# A task counts the values of this many Arrow batches at a time, about 200,000 rows.
+BATCHES_AT_ONCE = 20
+
 
 def check_primary_key(raw: RawTables) -> DataFrame:
     """Ids that are repeated or unreadable. More than one of `variants` means that the rows disagree."""
@@ -68,13 +74,25 @@ def check_score_range(raw_ratings: DataFrame) -> DataFrame:
     return outside.withColumns({"score": trim("raw_score").try_cast("double"), "kept_by_cleaning": kept})
 
 
+def _count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts that shrink the common values, without a table of all the values that a task reads."""
+    while portion := list(islice(batches, BATCHES_AT_ONCE)):
+        for place, column in enumerate(pa.Table.from_batches(portion).columns):
+            values, counts = column.value_counts().flatten()
+            yield pa.record_batch({"place": pa.repeat(place, len(values)), "value": values, "count": counts})
+
+
 def _value_counts(rows: DataFrame) -> DataFrame:
     """(column_name, value, count), with a count of 0 for each column so that empty tables are listed too."""
     columns = [name for name in rows.columns if name != "line_no"]
-    cells = rows.unpivot([], [quoted(name) for name in columns], "column_name", "value")
+    texts = rows.select(*(quoted(name).cast("string").alias(f"_{place}") for place, name in enumerate(columns)))
+    partial = texts.mapInArrow(_count_portions, "place BIGINT, value STRING, count BIGINT")
+    dealt = partial.repartition(bounded_partitions(rows, weight=2), "place", "value")
+    counts = dealt.groupBy("place", "value").agg(*summed("count"))
+    named = counts.select(F.lit(columns)[F.col("place").cast("int")].alias("column_name"), "value", "count")
     one_row = rows.sparkSession.range(1, numPartitions=1).toDF("count")
     padding = one_row.withColumn("column_name", F.explode(F.lit(columns)))
-    return stack([cells.groupBy("column_name", "value").count(), padding])
+    return stack([named, padding])
 
 
 def profile_columns(raw: RawTables) -> DataFrame:

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.frames import stack
 from reelmart.operators.joins import HotKeys
+from reelmart.operators.sizing import bounded_partitions
 from reelmart.operators.star import linking
 from reelmart.session import shuffle_partitions
 
 _PAIR = ["user_id", "movie_id"]
 
 
+def _repeated(ratings: DataFrame) -> DataFrame:
+    """Leave out the pairs with one rating, which are most, before a task keeps sums for each pair."""
+    by_id = Window.partitionBy(*_PAIR).orderBy("id")
+    has_neighbour = F.coalesce(F.lag("score").over(by_id), F.lead("score").over(by_id)).isNotNull()
+    return ratings.withColumn("repeated", has_neighbour).where("repeated").drop("repeated")
+
+
 def _summarise_stretches(ratings: DataFrame) -> DataFrame:
     by_id = Window.partitionBy(*_PAIR, "stretch").orderBy("id")
     changed = F.coalesce(F.col("score") != F.lag("score").over(by_id), F.lit(False))
@@ -55,6 +63,8 @@ def repeat_ratings(ratings: DataFrame) -> DataFrame:
     """An ordinary pair is one stretch and is shuffled once. Hot pairs are cut into ranges of equal size."""
     scored = linking(ratings).where("score IS NOT NULL")
     is_hot = HotKeys.of(scored, _PAIR, shuffle_partitions(ratings.sparkSession)).is_hot()
-    whole = scored.where(~is_hot).repartition(*_PAIR).withColumn("stretch", F.lit(0))
-    cut = scored.where(is_hot).repartitionByRange(*_PAIR, "id").withColumn("stretch", F.spark_partition_id())
+    tasks = bounded_partitions(scored)
+    whole = _repeated(scored.where(~is_hot).repartition(tasks, *_PAIR)).withColumn("stretch", F.lit(0))
+    ranges = max(tasks, shuffle_partitions(ratings.sparkSession))
+    cut = scored.where(is_hot).repartitionByRange(ranges, *_PAIR, "id").withColumn("stretch", F.spark_partition_id())
     return stack(_join_stretches(_summarise_stretches(part)) for part in (whole, cut)).where("ratings > 1")

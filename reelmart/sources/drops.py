@@ -18,10 +18,13 @@ from reelmart.operators.frames import with_computed
 from reelmart.operators.joins import lookup
 from reelmart.operators.ordering import number_runs
 from reelmart.schemas import COLUMNS, TABLES
+from reelmart.sources.files import Folder
 from reelmart.sources.scratch import materialize
 
 STAGING_COLUMNS = list(dict.fromkeys(column for table in TABLES for column in COLUMNS[table]))
 ORIGIN = "_drop"
+# Spark checks and lists each path that it is given by itself, so more files than this are read through their folder.
+MAX_NAMED_FILES = 32
 
 _FILE_NAME = r"^(.+?)-(-?[0-9]+)\.csv$"
 
@@ -113,12 +116,21 @@ def scan_csv(drops: DataFrame, read: Callable[[Column], Column] = unless_missing
     return records.select("file_id", "record_no", "entity", *values, surplus.alias("surplus"))
 
 
+def _named_drops(folder: Folder, paths: Sequence[str], file_ids: Sequence[int]) -> DataFrame:
+    """The given drops of a folder and no others, in a session of their own."""
+    files = folder.small_files(paths if len(paths) <= MAX_NAMED_FILES else [folder.location])
+    wanted = files.sparkSession.createDataFrame(pa.table({"file_id": pa.array(file_ids, pa.int64())}))
+    return as_drops(files.withColumn("value", F.col("content").cast("string"))).join(wanted, "file_id", "left_semi")
+
+
 def lake_rows(spark: SparkSession, paths: Sequence[str], table: str, first_line: int) -> DataFrame:
-    """The records of one table's drops as lake rows in order of delivery, each with its file's id as `ORIGIN`."""
-    if strays := [path for path in paths if not re.fullmatch(rf".*/{table}-(0|-?[1-9][0-9]*)\.csv", path)]:
+    """The records of drops in one table's folder as lake rows in order of delivery, with the file's id as `ORIGIN`."""
+    pattern = re.compile(rf".*/{table}-(0|-?[1-9][0-9]*)\.csv")
+    if strays := [path for path in paths if not pattern.fullmatch(path)]:
         raise ValueError(f"{strays[0]} is not named {table}-<number>.csv")
-    records = scan_csv(as_drops(spark.read.text(list(paths), wholetext=True)), or_empty)
-    stored = materialize(records.select("file_id", "record_no", *COLUMNS[table]))
+    folder, file_ids = Folder(spark, paths[0].rpartition("/")[0]), [int(pattern.fullmatch(path)[1]) for path in paths]
+    records = scan_csv(_named_drops(folder, paths, file_ids), or_empty)
+    stored = materialize(records.select("file_id", "record_no", *COLUMNS[table]), into=spark)
     numbered = number_runs(stored, ["file_id"], "record_no", "line_no", first_line)
     return numbered.select("line_no", *COLUMNS[table], F.col("file_id").cast("string").alias(ORIGIN))
 

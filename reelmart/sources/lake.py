@@ -15,6 +15,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +116,9 @@ class Lake:
         return changed
 
     def _deliveries(self, table: str) -> dict[str, FileInfo]:
-        """All delivered files by their path within the lake."""
-        files = [*self.folder.data_files(self._file_names[table]), *self.folder.data_files(table, _DROPS)]
-        return {file.path.removeprefix(self.folder.location): file for file in sorted(files)}
+        """All delivered files by their path within the lake. A drop counts once it has any content."""
+        files = [*self.folder.data_files(self._file_names[table]), *self.folder.filled_files(table, _DROPS)]
+        return {file.path.removeprefix(self.folder.location): file for file in sorted(files, key=attrgetter("path"))}
 
     def _taken(self, table: str, state: _State) -> dict[str, list[int]]:
         return self.folder.read_note(table, state.taken) if state.taken else {}
@@ -180,7 +181,7 @@ class Lake:
         An absent file or column is an error, and so is a surplus field in a large file that was not taken in yet.
         """
         state, news = self._state_and_news(table)
-        if not (state.parts or news):
+        if not (state.parts or news or any(self.folder.data_files(table, _DROPS))):
             raise FileNotFoundError(f"the lake has no {self.delivered_path(table)}")
         for part in state.parts:
             csv_files.require_columns(self.folder.path(table, part.folder), part.columns, COLUMNS[table])

@@ -202,3 +202,25 @@ def test_an_interrupted_compaction_leaves_every_row_once_and_a_rerun_completes(s
         assert _ids(lake) == [9, 2, 3]
         lake.compact("movies")
     assert len(lake.read("movies").inputFiles()) == 1 and lake.marks("movies") == Marks(last_line=4, top_id=9)
+
+
+def test_many_drops_are_taken_in_once_without_a_call_to_the_jvm_for_each(spark, tmp_path, monkeypatch):
+    lake, client, calls = Lake(spark, str(tmp_path / "a b")), spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *more, **options):
+        calls.append(command[0])
+        return send(command, *more, **options)
+
+    def calls_to_take_in(keys: range) -> int:
+        for key in keys:
+            _deliver(tmp_path / "a b" / "movies" / "drops" / f"movies-{key}.csv", key)
+        calls.clear()
+        with monkeypatch.context() as counting:
+            counting.setattr(client, "send_command", counted)
+            lake.marks("movies")
+        return calls.count("c")
+
+    few = calls_to_take_in(range(5000, 5040))
+    assert calls_to_take_in(range(2000)) < few + 1000
+    assert _ids(lake) == [*range(5000, 5040), *range(2000)]

@@ -4,6 +4,8 @@ import pytest
 
 from reelmart.plans.quality.repeats import repeat_ratings
 from reelmart.schemas import WAREHOUSE
+from reelmart.sources.scratch import materialize
+from tests.costs import costs_of
 from tests.support import assert_same_rows, frame
 
 
@@ -16,3 +18,11 @@ def test_the_runs_of_a_hot_pair_are_joined_across_stretches(spark, as_if_large,
     ratings = frame(spark, WAREHOUSE["ratings"], [(key, 1, 1, score) for key, score in enumerate(scores)])
     runs = [len(list(run)) for _, run in groupby(scores)]
     assert_same_rows(repeat_ratings(ratings), [(1, 1, len(scores), scores[0], scores[-1], len(runs) - 1, max(runs))])
+
+
+def test_a_larger_table_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.sizing.MAX_BYTES_PER_TASK", 20_000, raising=False)
+    ratings = materialize(spark.range(40_000).selectExpr("id", "id DIV 2 AS user_id", "1L AS movie_id", "3 AS score"))
+    expected = [(user, 1, 2, 3, 3, 0, 2) for user in range(20_000)]
+    costs = costs_of(spark, lambda: assert_same_rows(repeat_ratings(ratings), expected))
+    assert 0 < costs.most_rows_shuffled_to_a_task < 4000
