@@ -70,6 +70,10 @@ class RatingGraph:
         edges = cached if values.sparkSession is cached.sparkSession else in_session(values.sparkSession, cached)
         return edges.join(hot.replicate(values).hint("shuffle_hash"), [side, SALT])
 
+    def gathered(self, edges: DataFrame, side: str) -> list[DataFrame]:
+        """Rows for the edges in parts that share no node of `side`. Unless a node is hot, its rows are in one task."""
+        return self._sides[side][0].gather(edges, side, bounded_partitions(self.edges))
+
     def _updated(self, values: DataFrame, side: str, update: Update) -> DataFrame:
         return update(self.carrying(values, side).groupBy(OPPOSITE[side]))
 

@@ -1,10 +1,25 @@
-"""Choosing rows within groups. Every operator here reduces a group before it is shuffled."""
+"""Choosing and reducing rows within groups. Every operator here reduces a hot group before it is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.frames import stack
+from reelmart.operators.joins import HotKeys
+from reelmart.operators.sizing import bounded_partitions
+
+
+def reduced_within(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation that groups by `key`, and perhaps by more, where most groups have a single row.
+
+    Partial sums of such groups would only fill a task's memory, so the rows are first dealt to tasks of bounded size.
+    That also leaves the results of a key together, which makes later sums by that key cheap.
+    """
+    if (tasks := bounded_partitions(rows)) == 1:
+        return reduce(rows)
+    return stack(map(reduce, HotKeys.of(rows, [key], tasks).gather(rows, key, tasks)))
+
 
 def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
     """For each key the row that is lowest in `order`, a unique column, and its number of `copies`."""

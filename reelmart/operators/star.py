@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.ratings import score_totals
+from reelmart.operators.groups import reduced_within
 from reelmart.operators.joins import lookup
 
 Columns = Sequence[Column | str]
@@ -55,10 +56,10 @@ def linking(ratings: DataFrame) -> DataFrame:
 
 def audience_pairs(ratings: DataFrame) -> DataFrame:
     """The distinct (user_id, movie_id) pairs, whatever their scores."""
-    return linking(ratings).select("user_id", "movie_id").distinct()
+    return reduced_within(linking(ratings).select("user_id", "movie_id"), "user_id", lambda pairs: pairs.distinct())
 
 
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """One vote for each user and movie: the `score` of their latest rating that has one."""
-    scored = linking(ratings).where("score IS NOT NULL")
-    return scored.groupBy("user_id", "movie_id").agg(F.max_by("score", "id").alias("score"))
+    scored, latest = linking(ratings).where("score IS NOT NULL"), F.max_by("score", "id").alias("score")
+    return reduced_within(scored, "user_id", lambda votes: votes.groupBy("user_id", "movie_id").agg(latest))

@@ -46,8 +46,8 @@ def _options(graph: RatingGraph, neighbours: DataFrame, side: str) -> DataFrame:
     """For each node opposite `side`, its `inside_links` to each community that has any of its neighbours."""
     node = OPPOSITE[side]
     edges = graph.carrying(neighbours.select(side, "community"), side)
-    options = edges.groupBy(node, F.col(f"{node}_links").alias("links"), "community")
-    return options.agg(F.count("*").alias("inside_links"))
+    parts = graph.gathered(edges.select(node, F.col(f"{node}_links").alias("links"), "community"), node)
+    return stack(part.groupBy(*part.columns).agg(F.count("*").alias("inside_links")) for part in parts)
 
 
 def _choose_communities(options: DataFrame, neighbours: DataFrame, node: str, all_links: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.ratings import TOTALS, avg_score, score_totals, summed
 from reelmart.operators.cooccurrence import closest_items
 from reelmart.operators.frames import labelled
+from reelmart.operators.groups import reduced_within
 from reelmart.operators.joins import lookup
 from reelmart.operators.star import linking
 from reelmart.plans.discovery.communities import movie_components
@@ -35,6 +36,11 @@ SIGNAL_LEVELS = {"stuffing": (0.15, 0.6), "copying": (0.5, 0.9), "lockstep": (0.
 SUSPICIOUS_FROM = 0.5
 
 
+def _pair_totals(ratings: DataFrame) -> DataFrame:
+    """In the order of accounts, so that the pairs take little room and an account's sums shrink before a shuffle."""
+    return ratings.groupBy("user_id", "movie_id").agg(*score_totals()).sortWithinPartitions("user_id")
+
+
 def _copying(pairs: DataFrame) -> DataFrame:
     sets = equal_sets(pairs)
     ends = similar_sets(pairs, sets).select(F.explode(F.array("a", "b")).alias("original"), "similarity")
@@ -111,7 +117,7 @@ def detect_rating_fraud(movies: DataFrame, users: DataFrame, ratings: DataFrame)
 
     A movie also gets a `trusted_score`: one vote for each account, weighted by how little risk it has.
     """
-    pairs = materialize(linking(ratings).groupBy("user_id", "movie_id").agg(*score_totals()))
+    pairs = materialize(reduced_within(linking(ratings), "user_id", _pair_totals))
     signals = for_each(pairs.sparkSession, [_copying, _lockstep, _isolation], lambda find: materialize(find(pairs)))
     of_movies = materialize(signals[_lockstep].join(signals[_isolation], "movie_id", "full"))
     accounts = materialize(_account_scores(pairs, signals[_copying], of_movies))

@@ -17,12 +17,13 @@ from reelmart.functions.text import fill_unknown, strip, unless_missing
 from reelmart.operators.constraints import with_parents_known
 from reelmart.operators.frames import quoted, with_computed
 from reelmart.operators.groups import keep_first
-from reelmart.operators.joins import HotKeys, KeySample
+from reelmart.operators.joins import HotKeys, KeySample, with_membership
 from reelmart.operators.sizing import bounded_partitions
 from reelmart.schemas import COLUMNS, FOREIGN_KEYS, REQUIRED_TEXT
 from reelmart.session import shuffle_partitions
 from reelmart.sources.csv_files import column_names
 from reelmart.sources.scratch import materialize
+from reelmart.sources.warehouse import compression_of
 
 BAD_NUMBER = "bad_number"
 OUT_OF_RANGE = "out_of_range"
@@ -156,7 +157,8 @@ class Cleaning:
         if not self.store_lines:
             return judged
         rejected = F.col("reason").isNotNull()
-        return materialize(judged.withColumns({name: F.when(rejected, F.col(name)) for name in ("line_no", "raw")}))
+        slim = judged.withColumns({name: F.when(rejected, F.col(name)) for name in ("line_no", "raw")})
+        return materialize(slim, compression=compression_of(self.table))
 
     def rejects(self) -> DataFrame:
         """All other lake rows: (line_no, raw, reason, first_line_no)."""
@@ -167,7 +169,9 @@ class Cleaning:
         """The same rows as `loaded`, without deciding anything again, once the rejects are stored."""
         if self.store_lines:
             return self._judged.where("reason IS NULL").select(*COLUMNS[self.table])
-        return self.lines.where("reason IS NULL").join(rejects, "line_no", "left_anti").select(*COLUMNS[self.table])
+        readable = self.lines.where("reason IS NULL")
+        flagged = with_membership(readable, rejects.select("line_no"), "rejected", spread_by="id", keys_like=rejects)
+        return flagged.where("NOT rejected").select(*COLUMNS[self.table])
 
 
 def clean_movies(raw: DataFrame) -> DataFrame:

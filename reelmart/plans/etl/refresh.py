@@ -96,11 +96,13 @@ class Refresh:
         for_each(self._spark, unwritten, self._clean)
         if "ratings" in unwritten:
             parents = {table: self._loaded(table) for table in REQUIRED_TEXT}
-            self._quarantine(self._cleaned["ratings"].referring_to(parents))
+            self._cleaned["ratings"] = self._cleaned["ratings"].referring_to(parents)
+            self._quarantine(self._cleaned["ratings"])
 
     def _clean(self, table: str) -> None:
-        """Rows are stored once on their way: here, unless the lake has just done so to number them."""
-        self._cleaned[table] = Cleaning.of(table, self._lake.read(table), store_lines=self._lake.reads_csv(table))
+        """Rows are stored once on their way: here, unless the lake has just done so or a stopped run judged them."""
+        store_lines = self._lake.reads_csv(table) and not self._load.has(quarantine_of(table))
+        self._cleaned[table] = Cleaning.of(table, self._lake.read(table), store_lines)
         if table in REQUIRED_TEXT:
             self._quarantine(self._cleaned[table])
 

@@ -75,6 +75,5 @@ def recommend_movies(ratings: DataFrame, length: int = LIST_LENGTH, neighbours:
     offers = stack([_neighbour_votes(pairs, neighbours), _popular_candidates(pairs, length)])
     # A user's offers meet in one task while the votes are still lists. Those of very active users are spread.
     tasks = bounded_partitions(pairs, weight=(neighbours + 2) / 3)
-    hot = HotKeys.of(pairs, ["user_id"], tasks)
-    parts = [offers.where(~hot.is_hot()).repartition(tasks, "user_id"), *([offers.where(hot.is_hot())] if hot else [])]
+    parts = HotKeys.of(pairs, ["user_id"], tasks).gather(offers, "user_id", tasks)
     return stack(_best_offers(part, length) for part in parts)

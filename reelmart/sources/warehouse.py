@@ -28,6 +28,11 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
+def compression_of(table: str) -> str | None:
+    """Ratings are packed tightly. Other tables keep the session's codec, as their size decides what is broadcast."""
+    return "zstd" if table == "ratings" else None
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
@@ -171,7 +176,7 @@ class Load:
         """Write a new folder. The note with its schema also marks it as complete."""
         version = fresh_name(f"{table}/{self._name}")
         if rows is not None:
-            writer(rows).parquet(self.warehouse.folder.path(version))
+            writer(rows).parquet(self.warehouse.folder.path(version), compression=compression_of(table))
         self.warehouse.folder.write_note(schema.toNullable().jsonValue(), version, _SCHEMA)
         return version
 
