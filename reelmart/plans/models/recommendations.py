@@ -8,7 +8,7 @@ from reelmart.operators.frames import stack
 from reelmart.operators.groups import top_per_group
 from reelmart.operators.joins import HotKeys, lookup
 from reelmart.operators.ordering import in_order
-from reelmart.operators.sizing import bounded_partitions, partitions_for
+from reelmart.operators.sizing import bounded_partitions
 from reelmart.operators.star import audience_pairs
 from reelmart.plans.discovery.similarity import MIN_COMMON_RATERS
 from reelmart.sources.scratch import materialize
@@ -39,15 +39,19 @@ def _neighbour_votes(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _popular_candidates(pairs: DataFrame, length: int) -> DataFrame:
-    """(user_id, movie_id, rank): enough of the most rated movies that `length` of them are new to the user."""
+    """Enough of the most rated movies that `length` of them are new to the user.
+
+    A row has one movie with its `rank`, and the movies of the following ranks as its `neighbours`.
+    """
     popular = in_order(pairs.groupBy("movie_id").count(), F.desc("count"), "movie_id")
     depths = materialize(pairs.groupBy("user_id").agg((F.count("*") + length).alias("depth")))
     reached = popular.where(F.col("position") <= (depths.agg(F.max("depth")).first()[0] or 0))
-    blocks = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_BLOCK})) AS first")
-    blocks = blocks.repartition(partitions_for(pairs), "user_id", "first")
-    last = F.least("depth", F.col("first") + (_RANKS_PER_BLOCK - 1))
-    ranks = blocks.select("user_id", F.explode(F.sequence("first", last)).alias("rank"))
-    return lookup(ranks, materialize(reached.selectExpr("position AS rank", "movie_id")), "rank", spread_by="user_id")
+    by_block = reached.groupBy(F.expr(f"position - (position - 1) % {_RANKS_PER_BLOCK} AS rank"))
+    blocks = by_block.agg(F.sort_array(F.collect_list(F.struct("position", "movie_id")))["movie_id"].alias("movies"))
+    wanted = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_BLOCK})) AS rank")
+    offered = lookup(wanted, materialize(blocks), "rank", spread_by="user_id")
+    following = f"slice(movies, 2, int(least(depth - rank, {_RANKS_PER_BLOCK}))) AS neighbours"
+    return offered.selectExpr("user_id", "rank", "movies[0] AS movie_id", following)
 
 
 def _best_offers(offers: DataFrame, length: int) -> DataFrame:
@@ -56,7 +60,7 @@ def _best_offers(offers: DataFrame, length: int) -> DataFrame:
     candidates = offers.select("user_id", "rank", "affinities", F.posexplode(movies).alias("place", "movie_id"))
     merged = candidates.groupBy("user_id", "movie_id").agg(
         F.sum(F.get("affinities", F.col("place") - 1)).alias("affinity"),
-        F.min("rank").alias("rank"),
+        F.min(F.col("rank") + F.col("place")).alias("rank"),
         F.max(F.expr("place = 0 AND rank IS NULL")).alias("rated"),
     )
     order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("rank"), "movie_id"]

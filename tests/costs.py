@@ -1,10 +1,16 @@
-"""What a job costs, according to the metrics of its tasks."""
+"""What a job costs, according to the metrics of its tasks, and made-up ratings to measure it on."""
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
+from random import Random
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmart.schemas import WAREHOUSE
+from reelmart.sources.scratch import materialize
+from tests.support import frame, write_dataset
 
 
 @dataclass
@@ -12,6 +18,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     most_rows_shuffled_to_a_task: int = 0
+    written_bytes: int = 0
 
 
 def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
@@ -28,6 +35,27 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         for metrics in (tasks.apply(index).taskMetrics().get() for index in range(tasks.size())):
             costs.shuffled_bytes += metrics.shuffleWriteMetrics().bytesWritten()
             costs.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
+            costs.written_bytes += metrics.outputMetrics().bytesWritten()
             received = metrics.shuffleReadMetrics().recordsRead()
             costs.most_rows_shuffled_to_a_task = max(costs.most_rows_shuffled_to_a_task, received)
     return costs
+
+
+def random_ratings(spark: SparkSession, users: int, each: int, movies: int) -> DataFrame:
+    """Every user rates `each` different movies."""
+    random = Random(0)
+    pairs = [(user, movie) for user in range(users) for movie in random.sample(range(movies), each)]
+    ratings = [(key, *pair, random.randint(1, 5)) for key, pair in enumerate(pairs)]
+    return materialize(frame(spark, WAREHOUSE["ratings"], ratings))
+
+
+def random_lake(folder: Path, ratings: int) -> str:
+    """A dataset whose lake has so many valid ratings, and then one by user 50 that reuses the id 0."""
+    random = Random(0)
+    rows = [(key, random.randrange(50), random.randrange(50), random.randint(1, 5)) for key in range(ratings)]
+    return write_dataset(
+        folder,
+        lake_movies=[(key + 2, str(key), f"Film {key}", "Drama", "2000") for key in range(50)],
+        lake_users=[(key + 2, str(key), f"User {key}", "30", "Peru") for key in range(50)],
+        lake_ratings=[(line, *map(str, row)) for line, row in enumerate([*rows, (0, 50, 1, 4)], start=2)],
+    )
