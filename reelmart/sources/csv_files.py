@@ -29,13 +29,14 @@ DIALECT = {
 # A file with quoted line breaks is read by one task, so written files are kept short.
 RECORDS_PER_FILE = 2_000_000
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _SPLIT = ["_file", "_offset"]
 
 
-def write_csv(rows: DataFrame, location: str) -> None:
+def write_csv(rows: DataFrame, location: str, compressed: bool = False) -> None:
     """Write rows under a header. NULL and '' both become an empty field."""
     options = {**DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": RECORDS_PER_FILE}
-    writer(rows).options(**options).csv(location)
+    writer(rows).options(**options, **(_GZIP if compressed else {})).csv(location)
 
 
 def column_names(header: Sequence[str]) -> list[str]:

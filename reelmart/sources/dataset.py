@@ -52,7 +52,7 @@ def request_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def working_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     """The dataset's lake tables as a CSV lake in the shared folder, for jobs that read or grow one."""
-    return Lake.holding(spark, new_folder(spark, "lake"), lake_tables(spark, data_dir, *tables))
+    return Lake.holding(spark, new_folder(spark, "lake"), lake_tables(spark, data_dir, *tables), compressed=True)
 
 
 def _middle_line(raw: DataFrame, following: int) -> int:

@@ -84,16 +84,22 @@ class _State:
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str, file_names: Mapping[str, str] | None = None):
-        """`file_names` gives the delivered file of a table where it is not `<table>.csv`."""
+    def __init__(
+        self, spark: SparkSession, root: str, file_names: Mapping[str, str] | None = None, compressed: bool = False
+    ):
+        """`file_names` gives the delivered file of a table where it is not `<table>.csv`.
+
+        With `compressed`, new CSV parts are gzipped. A table may have parts of both kinds.
+        """
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._compressed = compressed
         self._file_names = {table: f"{table}.csv" for table in TABLES} | dict(file_names or {})
 
     @classmethod
-    def holding(cls, spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> "Lake":
+    def holding(cls, spark: SparkSession, root: str, tables: Mapping[str, DataFrame], compressed: bool = False) -> "Lake":
         """Lay raw tables out as a lake."""
-        lake = cls(spark, root)
+        lake = cls(spark, root, compressed=compressed)
         lake.folder.create()
         for_each(spark, tables, lambda table: lake.overwrite(table, tables[table]))
         return lake
@@ -221,7 +227,7 @@ class Lake:
             elif delivered:
                 writer(observed).parquet(self.folder.path(table, name))
             else:
-                csv_files.write_csv(observed, self.folder.path(table, name))
+                csv_files.write_csv(observed, self.folder.path(table, name), self._compressed)
 
         for_each(self.spark, {folder, keys}, write)
         return _Part(folder, keys, [name for name in names if name != drops.ORIGIN], delivered, **ends.get)
