@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.functions.ratings import in_score_range
-from reelmart.operators.frames import stack
+from reelmart.operators.frames import quoted, stack
 from reelmart.operators.groups import reduced_within
 from reelmart.operators.joins import KeySample, lookup, with_membership
 from reelmart.schemas import FOREIGN_KEYS, REQUIRED_TEXT
@@ -28,8 +29,11 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 def check_foreign_key(rows: DataFrame, column: str, parent: DataFrame, row_key: str = "id") -> DataFrame:
     """Rows whose `column` is no `id` of the parent. NULL passes."""
-    referring = rows.where(F.col(column).isNotNull())
-    return lookup(referring, parent.select(F.col("id").alias(column)), column, "left_anti", spread_by=row_key)
+    referring, ids = rows.where(F.col(column).isNotNull()), parent.select(F.col("id").alias(column))
+    if not all(isinstance(side.schema[column].dataType, IntegralType) for side in (referring, ids)):
+        return lookup(referring, ids, column, "left_anti", spread_by=row_key)
+    flagged = with_membership(referring, ids, "_known", spread_by=row_key)
+    return flagged.where("NOT _known").select(column, *map(quoted, rows.drop(column).columns))
 
 
 def check_score_range(ratings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from reelmart.operators.constraints import require_none, violations, with_parent
 from reelmart.operators.frames import stack
 from reelmart.operators.joins import lookup, narrowed
 from reelmart.operators.ordering import in_order
+from reelmart.operators.sizing import bounded_partitions
 from reelmart.plans.etl.cleaning import DUPLICATE, UNKNOWN_MOVIE, UNKNOWN_USER, read_values
 from reelmart.plans.etl.refresh import quarantine_of
 from reelmart.schemas import COLUMNS, FOREIGN_KEYS, TABLES, TEXT, WAREHOUSE
@@ -38,7 +39,8 @@ def recover_rejected_ratings(warehouse: Warehouse, top_id: int) -> DataFrame:
 
     first = F.min(F.struct("line_no", "score", "clashes")).alias("first")
     distinct = lines.groupBy(*_SAME_RATING).agg(first).select(*_SAME_RATING, "first.*")
-    lost = distinct.join(narrowed(load.read("ratings"), lines, "id"), _SAME_RATING, "left_anti")
+    loaded = narrowed(load.read("ratings"), lines, "id")
+    lost = distinct.join(loaded.repartition(bounded_partitions(loaded), *_SAME_RATING), _SAME_RATING, "left_anti")
     ordered = in_order(materialize(lost), F.desc("clashes"), "line_no")
     flagged = with_parents_known(ordered, {table: load.read(table) for table in TABLES}, "line_no")
     recovered = materialize(
