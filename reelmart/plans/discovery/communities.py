@@ -50,16 +50,25 @@ def _options(graph: RatingGraph, neighbours: DataFrame, side: str) -> DataFrame:
     return stack(part.groupBy(*part.columns).agg(F.count("*").alias("inside_links")) for part in parts)
 
 
-def _choose_communities(options: DataFrame, neighbours: DataFrame, node: str, all_links: int) -> DataFrame:
+def _best_options(options: DataFrame, node: str, all_links: int) -> DataFrame:
     """Each node joins the community with which it has the most links beyond chance."""
-    volumes = materialize(_volumes(neighbours, "volume"))
-    options = lookup(options, volumes, "community", spread_by=node, keys_like=neighbours)
     surplus = F.col("inside_links") - F.col("links") * (F.col("volume") / all_links)
     best = F.min(F.struct(-surplus, "community", "inside_links")).alias("best")
     chosen = options.groupBy(node, "links").agg(best)
     return materialize(chosen.select(node, "links", "best.community", "best.inside_links"))
 
 
+def _choose_communities(options: DataFrame, neighbours: DataFrame, node: str, all_links: int) -> DataFrame:
+    volumes = materialize(_volumes(neighbours, "volume"))
+    return _best_options(lookup(options, volumes, "community", spread_by=node, keys_like=neighbours), node, all_links)
+
+
+def _choose_lone_movies(edges: DataFrame, all_links: int) -> DataFrame:
+    """While every movie is a community by itself, each edge is one option and already holds its volume."""
+    of_movie = [f"{MOVIE} AS community", f"{MOVIE}_links AS volume", "1L AS inside_links"]
+    return _best_options(edges.selectExpr(USER, f"{USER}_links AS links", *of_movie), USER, all_links)
+
+
 def _merges(options: DataFrame, users: DataFrame, movies: DataFrame, all_links: int) -> DataFrame:
     """For each community, the larger one that it gains the most modularity by joining, if any."""
     owned = movies.selectExpr(MOVIE, "community AS own").hint("shuffle_hash")
@@ -79,10 +88,11 @@ def _merges(options: DataFrame, users: DataFrame, movies: DataFrame, all_links:
 
 
 def _with_degrees(pairs: DataFrame) -> DataFrame:
+    """Users come last, which leaves the edges of each together."""
     edges = pairs
-    for side, other in OPPOSITE.items():
-        degrees = pairs.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-        edges = lookup(edges, degrees, side, spread_by=other, keys_like=pairs)
+    for side in (MOVIE, USER):
+        degrees = materialize(pairs.groupBy(side).agg(F.count("*").alias(f"{side}_links")))
+        edges = lookup(edges, degrees, side, spread_by=OPPOSITE[side], keys_like=pairs)
     return edges
 
 
@@ -96,17 +106,16 @@ def taste_communities(ratings: DataFrame) -> DataFrame:
     """
     with RatingGraph(_with_degrees(materialize(audience_pairs(ratings)))) as graph:
         all_links = max(1, graph.edges.count())
-        movies = graph.nodes(MOVIE).agg(F.count("*").alias("links")).withColumn("community", F.col(MOVIE))
+        users = _choose_lone_movies(graph.edges, all_links)
         while True:
-            users = _choose_communities(_options(graph, movies, MOVIE), movies, USER, all_links)
             options = materialize(_options(graph, users, USER))
             movies = _choose_communities(options, users, MOVIE, all_links)
             merges = _merges(options, users, movies, all_links)
             merged = lookup(movies, merges, "community", "left", spread_by=MOVIE)
             movies = materialize(merged.select(MOVIE, "links", F.coalesce("target", "community").alias("community")))
+            users = _choose_communities(_options(graph, movies, MOVIE), movies, USER, all_links)
             if (merges.agg(F.sum("gain")).first()[0] or 0) < MIN_GAIN:
                 break
-        users = _choose_communities(_options(graph, movies, MOVIE), movies, USER, all_links)
         inside = _options(graph, users, USER).drop("links")
         movies = materialize(movies.join(inside, [MOVIE, "community"], "left"))
     nodes = {"user": users.withColumnRenamed(USER, "id"), "movie": movies.withColumnRenamed(MOVIE, "id")}
