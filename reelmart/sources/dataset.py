@@ -64,12 +64,13 @@ def _middle_line(raw: DataFrame, following: int) -> int:
 
 def grown_lake(spark: SparkSession, data_dir: str, batches: int = 12) -> Lake:
     """The same rows as a lake has them after some use: a delivered half, and the rest in appended batches."""
-    lake = Lake.holding(spark, new_folder(spark, "lake"), {})
+    lake = Lake.holding(spark, new_folder(spark, "lake"), {}, compressed=True)
 
     def grow(table: str) -> None:
         raw = read_table(spark, data_dir, f"lake_{table}")
         is_delivered = F.col("line_no") <= _middle_line(raw, batches)
-        write_csv(raw.where(is_delivered).orderBy("line_no").drop("line_no"), lake.delivered_path(table))
+        delivered = raw.where(is_delivered).orderBy("line_no").drop("line_no")
+        write_csv(delivered, lake.delivered_path(table), compressed=True)
         rows = in_order(raw.where(~is_delivered), "line_no").select("position", *raw.drop("line_no").columns)
         position, appended = rows["position"], rows.count()
         for done, end in pairwise(sorted({appended * step // batches for step in range(batches + 1)})):
