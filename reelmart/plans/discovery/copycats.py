@@ -8,18 +8,21 @@ whole sets, so the result is exact at any size.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import shared_groups
+from reelmart.operators.frames import stack
 from reelmart.operators.joins import lookup, lookup_ends
 from reelmart.operators.ordering import in_order
-from reelmart.operators.sizing import partitions_for
+from reelmart.operators.sizing import bounded_partitions, partitions_for
 from reelmart.operators.star import audience_pairs
 from reelmart.sources.scratch import materialize
 
 MIN_MOVIES = 10
 MIN_SIMILARITY = Fraction(7, 10)
+# The movies of a larger set are sorted by several tasks, with the same result.
+MAX_SET_IN_A_TASK = 65_536
 
 
 def _similar_enough(common: Column, union: Column) -> Column:
@@ -45,15 +48,24 @@ def _with_possible_match(sizes: DataFrame) -> DataFrame:
     return sizes.where(doublings.isin(crowded))
 
 
-def _rarest_movies(members: DataFrame) -> DataFrame:
-    """Of each set, two more of its rarest movies than a similar set can lack."""
-    popularity = members.groupBy("movie_id").agg(F.count("*").alias("popularity"))
-    weighed = lookup(members, popularity, "movie_id", spread_by="user_id")
+def _ranked_across_tasks(weighed: DataFrame) -> DataFrame:
     ordered = in_order(weighed, "user_id", "popularity", "movie_id")
     starts = ordered.groupBy("user_id").agg(F.min("position").alias("start"))
-    rank = F.col("position") - F.col("start") + 1
-    ranked = lookup(ordered, starts, "user_id", spread_by="movie_id")
-    return ranked.where(_similar_enough(F.col("size") - rank + 2, F.col("size"))).select("user_id", "movie_id")
+    placed = lookup(ordered, starts, "user_id", spread_by="movie_id")
+    return placed.select(*weighed.columns, (F.col("position") - F.col("start") + 1).alias("rank"))
+
+
+def _rarest_movies(members: DataFrame) -> DataFrame:
+    """Of each set, two more of its rarest movies than a similar set can lack."""
+    popularity = materialize(members.groupBy("movie_id").agg(F.count("*").alias("popularity")))
+    weighed, is_large = lookup(members, popularity, "movie_id", spread_by="user_id"), F.col("size") > MAX_SET_IN_A_TASK
+    dealt = weighed.where(~is_large).repartition(bounded_partitions(members), "user_id")
+    by_rarity = Window.partitionBy("user_id").orderBy("popularity", "movie_id")
+    ranked = dealt.withColumn("rank", F.row_number().over(by_rarity))
+    if not members.where(is_large).isEmpty():
+        ranked = stack([ranked, _ranked_across_tasks(weighed.where(is_large))])
+    in_prefix = _similar_enough(F.col("size") - F.col("rank") + 2, F.col("size"))
+    return ranked.where(in_prefix).select("user_id", "movie_id")
 
 
 def similar_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:

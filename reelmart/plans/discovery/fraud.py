@@ -49,14 +49,20 @@ def _copying(pairs: DataFrame) -> DataFrame:
     return matched.selectExpr("user_id", "IF(copies > 1, 1, similarity) AS copying")
 
 
+def _vote() -> Column:
+    """A key for an account and the score it gave. Usual ones get a short number, which compresses as no hash does."""
+    user, score = F.col("user_id").cast("long"), F.round(F.try_divide("score_sum", "scored"))
+    is_usual = user.between(0, 1 << 40) & score.between(0, 7)
+    return F.when(is_usual, user * 8 + score.cast("long")).otherwise(F.xxhash64(user, score)).alias("vote")
+
+
 def _lockstep(pairs: DataFrame) -> DataFrame:
     """The share of two movies' raters who give both the same score, for each movie's best match."""
 
     def agreement(common, audience, other_audience):
         return common / (audience + other_audience - common + ASSUMED_HONEST)
 
-    vote = F.xxhash64("user_id", F.round(F.try_divide("score_sum", "scored"))).alias("vote")
-    closest = closest_items(pairs.select(vote, "movie_id"), "vote", "movie_id", agreement, at_least=2, count=1)
+    closest = closest_items(pairs.select(_vote(), "movie_id"), "vote", "movie_id", agreement, at_least=2, count=1)
     return closest.selectExpr("a AS movie_id", "closeness AS lockstep")
 
 
