@@ -2,6 +2,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reelmart.plans.models.likes import predict_likes
+from reelmart.sources.scratch import materialize
 from tests.support import frame, rows_of
 
 
@@ -11,3 +12,12 @@ def test_likes_are_predicted_in_a_session_that_has_observed_metrics(spark):
     rows = frame(spark, schema, [(True, "Drama"), (False, "Farce")] * 50)
     chances = dict(rows_of(predict_likes(rows, rows).select("genre", "like_probability")))
     assert chances["Drama"] > 0.5 > chances["Farce"]
+
+
+def test_the_model_reaches_the_tasks_of_a_session_that_has_observed_metrics(spark):
+    """The rows are stored, because Spark scores rows that it holds in memory without starting a task."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    schema = "liked boolean, genre string, decade long, age_group string, country string"
+    rows = materialize(frame(spark, schema, [(True, "Drama"), (False, "Farce")] * 50))
+    chances = dict(rows_of(predict_likes(rows, rows).select("genre", "like_probability")))
+    assert chances["Drama"] > 0.5 > chances["Farce"]
