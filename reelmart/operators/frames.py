@@ -34,6 +34,19 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def with_computed_apart(rows: DataFrame, **columns: Column) -> DataFrame:
+    """`with_computed` for several long expressions, in a projection that is not fused with the rest of its stage.
+
+    Fused, they make one method of over 8,000 bytes, which the JVM only interprets. Spark leaves a projection
+    with a higher-order function by itself, and cuts its code into short methods.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    once = F.size(F.filter(F.array(F.lit(True)), lambda always: always))
+    computed = F.slice(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))), 1, once)
+    # From a generator that is not outer, the optimizer would infer a filter that computes the columns again.
+    return rows.select(*kept, computed.alias("_computed")).select(*kept, F.inline_outer("_computed"))
+
+
 def labelled(column: str, frames: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """Stack frames under a leading column that says which frame each row came from."""
     return stack(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())

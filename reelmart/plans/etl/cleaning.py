@@ -15,7 +15,7 @@ from reelmart.functions.numbers import cut, fill_zero
 from reelmart.functions.ratings import in_score_range
 from reelmart.functions.text import fill_unknown, strip, unless_missing
 from reelmart.operators.constraints import with_parents_known
-from reelmart.operators.frames import quoted, with_computed
+from reelmart.operators.frames import quoted, with_computed, with_computed_apart
 from reelmart.operators.groups import keep_first
 from reelmart.operators.joins import HotKeys, KeySample, with_membership
 from reelmart.operators.sizing import bounded_partitions
@@ -58,7 +58,7 @@ def rename_columns(raw: DataFrame, mapping: Mapping[str, str] | None = None) ->
 def read_values(table: str, rows: DataFrame) -> DataFrame:
     """Replace a table's four text columns by typed ones, and give unreadable rows a `reason`."""
     readers = _NUMBER_READERS[table] | _TEXT_READERS[table]
-    typed = with_computed(rows, **{column: readers[column](column) for column in COLUMNS[table]})
+    typed = with_computed_apart(rows, **{column: readers[column](column) for column in COLUMNS[table]})
     reason = F.when(F.expr(" OR ".join(f"{column} IS NULL" for column in _NUMBER_READERS[table])), BAD_NUMBER)
     if table != "ratings":
         return typed.withColumn("reason", reason)

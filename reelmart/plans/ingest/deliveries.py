@@ -43,7 +43,7 @@ def absorb_late_deliveries(
     its id as written, and whether the refresh `loaded` it.
     """
     start = for_each(lake.spark, TABLES, lake.marks)
-    sizes = for_each(lake.spark, TABLES, lambda table: lake.read_or_empty(table).count())
+    sizes = for_each(lake.spark, TABLES, lake.count)
     requested = [_lines_of_requests(add_ratings(earlier, lake, start), start)]
     land_drops(drops, lake)
     grown = for_each(lake.spark, TABLES, lake.marks)
@@ -53,7 +53,7 @@ def absorb_late_deliveries(
     def gained(table: str) -> DataFrame:
         is_new = F.col("line_no") > start[table].last_line
         rejected = warehouse.table(quarantine_of(table)).where(is_new).select("line_no", "reason")
-        rows = lake.read(table).where(is_new).select("line_no", "id")
+        rows = lake.added_since(table, start[table]).select("line_no", "id")
         traced = rows.join(lake.drop_ids(table), "line_no", "left").join(rejected, "line_no", "left")
         return traced.withColumn("position", F.col("line_no") - start[table].last_line + sizes[table])
 

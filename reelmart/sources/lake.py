@@ -58,7 +58,10 @@ def _ends(rows: DataFrame) -> tuple[Column, Column]:
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of rows: Parquet if they were `delivered`, else CSV. `keys` is the folder with their key columns."""
+    """A folder of rows: Parquet if they were `delivered`, else CSV. `keys` is the folder with their key columns.
+
+    Older log entries lack the number of `rows`.
+    """
 
     folder: str
     keys: str
@@ -66,6 +69,7 @@ class _Part:
     delivered: bool
     last_line: int | None
     top_id: int | None
+    rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -178,7 +182,7 @@ class Lake:
 
     def fingerprint(self) -> str:
         """A value that changes whenever the content of the lake may have."""
-        tables = [(self._state(table), self._deliveries(table)) for table in TABLES]
+        tables = for_each(self.spark, TABLES, lambda table: (self._state(table), self._deliveries(table)))
         return hashlib.sha256(repr((self.folder.location, tables)).encode()).hexdigest()
 
     def read(self, table: str) -> DataFrame:
@@ -198,6 +202,19 @@ class Lake:
         state, news = self._state_and_news(table)
         return self._whole(table, self._stored_rows(table, state) + self._new_rows(table, state, news, strict=False))
 
+    def count(self, table: str) -> int:
+        """The number of rows in `read_or_empty`. Parts whose size is in the log are not read."""
+        state, news = self._state_and_news(table)
+        uncounted = replace(state, parts=[part for part in state.parts if part.rows is None])
+        others = self._stored_rows(table, uncounted) + self._new_rows(table, state, news, strict=False)
+        return sum(part.rows or 0 for part in state.parts) + sum(rows.count() for rows in others)
+
+    def added_since(self, table: str, marks: Marks) -> DataFrame:
+        """The rows that were appended or taken in after some marks. Earlier parts are not read, nor drops listed."""
+        state = self._state(table)
+        later = replace(state, parts=[part for part in state.parts if (part.last_line or 0) > marks.last_line])
+        return self._whole(table, self._stored_rows(table, later)).where(F.col("line_no") > marks.last_line)
+
     def reads_csv(self, table: str) -> bool:
         """Whether each pass over the table parses CSV. Delivered files are parsed only once, when they are read."""
         return not all(part.delivered for part in self._state(table).parts)
@@ -214,10 +231,11 @@ class Lake:
         return rows.select("line_no", F.col(drops.ORIGIN).cast("long").alias("file_id")).where("file_id IS NOT NULL")
 
     def _write_part(self, table: str, rows: DataFrame, delivered: bool = False) -> _Part:
-        """Store rows, and note where they end while they pass."""
+        """Store rows, and note their number and where they end while they pass."""
         folder, names, ends = fresh_name("part"), csv_files.column_names(rows.columns), Observation()
         whole = self._whole(table, [rows.toDF(*names)]) if set(COLUMNS[table]) - set(names) else rows.toDF(*names)
-        observed = whole.observe(ends, *_ends(whole)).select(*map(quoted, names)).toDF(*rows.columns)
+        counted = whole.observe(ends, *_ends(whole), F.count("*").alias("rows"))
+        observed = counted.select(*map(quoted, names)).toDF(*rows.columns)
         keys = f"{folder}-keys" if table in KEY_COLUMNS and not delivered else folder
 
         def write(name: str) -> None:

@@ -19,6 +19,7 @@ class Costs:
     shuffled_rows: int = 0
     most_rows_shuffled_to_a_task: int = 0
     written_bytes: int = 0
+    read_rows: int = 0
 
 
 def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
@@ -36,6 +37,7 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
             costs.shuffled_bytes += metrics.shuffleWriteMetrics().bytesWritten()
             costs.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
             costs.written_bytes += metrics.outputMetrics().bytesWritten()
+            costs.read_rows += metrics.inputMetrics().recordsRead()
             received = metrics.shuffleReadMetrics().recordsRead()
             costs.most_rows_shuffled_to_a_task = max(costs.most_rows_shuffled_to_a_task, received)
     return costs
