@@ -62,9 +62,10 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
 def repeat_ratings(ratings: DataFrame) -> DataFrame:
     """An ordinary pair is one stretch and is shuffled once. Hot pairs are cut into ranges of equal size."""
     scored = linking(ratings).where("score IS NOT NULL")
-    is_hot = HotKeys.of(scored, _PAIR, shuffle_partitions(ratings.sparkSession)).is_hot()
     tasks = bounded_partitions(scored)
-    whole = _repeated(scored.where(~is_hot).repartition(tasks, *_PAIR)).withColumn("stretch", F.lit(0))
     ranges = max(tasks, shuffle_partitions(ratings.sparkSession))
+    is_hot = HotKeys.of(scored, _PAIR, ranges).is_hot()
+    whole = _repeated(scored.where(~is_hot).repartition(tasks, *_PAIR)).withColumn("stretch", F.lit(0))
     cut = scored.where(is_hot).repartitionByRange(ranges, *_PAIR, "id").withColumn("stretch", F.spark_partition_id())
+    cut = cut.repartitionById(ranges, "stretch")
     return stack(_join_stretches(_summarise_stretches(part)) for part in (whole, cut)).where("ratings > 1")

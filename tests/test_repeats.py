@@ -4,6 +4,7 @@ import pytest
 
 from reelmart.plans.quality.repeats import repeat_ratings
 from reelmart.schemas import WAREHOUSE
+from reelmart.session import overridden
 from reelmart.sources.scratch import materialize
 from tests.costs import costs_of
 from tests.support import assert_same_rows, frame
@@ -26,3 +27,14 @@ def test_a_larger_table_gets_more_tasks_instead_of_larger_ones(spark, monkeypatc
     expected = [(user, 1, 2, 3, 3, 0, 2) for user in range(20_000)]
     costs = costs_of(spark, lambda: assert_same_rows(repeat_ratings(ratings), expected))
     assert 0 < costs.most_rows_shuffled_to_a_task < 4000
+
+
+def test_a_pair_with_more_ratings_than_a_task_should_hold_is_cut(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.sizing.MAX_BYTES_PER_TASK", 8000)
+    monkeypatch.setattr("reelmart.operators.joins.SAMPLED_SHARE", 1.0)
+    columns = ["id", "IF(id < 4500, -1, id % 100) AS user_id", "1L AS movie_id", "3 AS score"]
+    ratings = materialize(spark.range(40_000, numPartitions=1).selectExpr(*columns))
+    expected = [(-1, 1, 4500, 3, 3, 0, 4500), *((user, 1, 355, 3, 3, 0, 355) for user in range(100))]
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        costs = costs_of(spark, lambda: assert_same_rows(repeat_ratings(ratings), expected))
+    assert 0 < costs.most_rows_shuffled_to_a_task < 4000
