@@ -18,8 +18,9 @@ OPPOSITE = {USER: MOVIE, MOVIE: USER}
 # Values are stored after this many iterations, which bounds the plan and the work lost with an executor.
 STORE_EVERY = 5
 
-# A block's edges are streamed, never sorted, so it may hold this many times the usual rows of a task.
-BLOCK_SCALE = 6
+# Every further block gets its own copy of the values, so a block holds this many times the usual rows of a task.
+# That is safe because all work on a block can spill: nothing is joined through a hash table.
+BLOCK_SCALE = 32
 
 _BLOCK = "_block"
 
@@ -108,6 +109,7 @@ class BlockedRatingGraph(RatingGraph):
 
     The edges of a node lie together in one block, or in several if it is hot. A value travels once to each block
     that has a neighbour of its node, and the sums are made there, so hardly any partial sums are shuffled.
+    Edges are cached in the order of those neighbours and merged with the values, so blocks can be few and large.
     """
 
     # Lets a join by block and node run on rows that are partitioned by block alone.
@@ -124,12 +126,13 @@ class BlockedRatingGraph(RatingGraph):
         hot = HotKeys.of(self.edges, [side], self._partitions)
         block = F.pmod(F.hash(side, SALT), F.lit(self._partitions))
         placed = hot.scatter(self.edges, OPPOSITE[side]).withColumn(_BLOCK, block).drop(SALT)
-        return hot, _cached(placed.repartitionById(self._partitions, _BLOCK))
+        blocks = placed.repartitionById(self._partitions, _BLOCK)
+        return hot, _cached(blocks.sortWithinPartitions(OPPOSITE[side], _BLOCK))
 
     def _routes_from(self, side: str) -> DataFrame:
         """Each node with the blocks that need its value."""
-        edges = self._sides[OPPOSITE[side]][1]
-        return _cached(edges.select(side, _BLOCK).distinct().repartition(self._partitions, side))
+        routes = self._sides[OPPOSITE[side]][1].select(side, _BLOCK).distinct()
+        return _cached(routes.repartition(self._partitions, side).sortWithinPartitions(side))
 
     def __exit__(self, *failure: object) -> None:
         for routes in self._routes.values():
@@ -139,8 +142,8 @@ class BlockedRatingGraph(RatingGraph):
     def carrying(self, values: DataFrame, side: str) -> DataFrame:
         spark = values.sparkSession
         routes, edges = in_session(spark, self._routes[side]), in_session(spark, self._sides[OPPOSITE[side]][1])
-        sent = routes.join(values.hint("shuffle_hash"), side).repartitionById(self._partitions, _BLOCK)
-        return edges.join(sent.hint("shuffle_hash"), [_BLOCK, side])
+        sent = routes.join(values.hint("merge"), side).repartitionById(self._partitions, _BLOCK)
+        return edges.join(sent.hint("merge"), [side, _BLOCK])
 
     def _updated(self, values: DataFrame, side: str, update: Update) -> DataFrame:
         if self._sides[OPPOSITE[side]][0]:

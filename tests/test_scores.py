@@ -1,5 +1,8 @@
+from reelmart.operators.sizing import estimated_bytes
+from reelmart.plans.discovery.reputation import score_edges
 from reelmart.plans.models.scores import ScoreModel
 from reelmart.session import overridden
+from reelmart.sources.scratch import materialize
 from tests.costs import costs_of, random_ratings
 
 
@@ -10,3 +13,17 @@ def test_fitting_shuffles_weights_rather_than_their_wider_sums(spark, monkeypatc
     with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
         costs = costs_of(spark, lambda: ScoreModel.fit(ratings))
     assert costs.shuffled_bytes < 150 * 20_000
+
+
+def test_weights_are_not_copied_more_often_for_a_table_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.sizing.MIN_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr("reelmart.operators.joins.SAMPLED_SHARE", 1.0)
+    ratings = random_ratings(spark, users=1000, each=20, movies=300)
+
+    def shuffled(bytes_per_task: int) -> int:
+        monkeypatch.setattr("reelmart.operators.sizing.MAX_BYTES_PER_TASK", bytes_per_task)
+        return costs_of(spark, lambda: ScoreModel.fit(ratings)).shuffled_rows
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        size = estimated_bytes(materialize(score_edges(ratings)))
+        assert shuffled(size // 60) < 1.1 * shuffled(size)
