@@ -1,8 +1,8 @@
 """Exact counts of the groups that two items share, such as the users who rated both of two movies.
 
 This is the sparse product of the membership matrix with itself. Its rows are dealt into blocks of equal work.
-A group's items travel, packed, once to each block that owns some of them, and are multiplied out only there, so
-that a row is complete in one task and only its wanted cells leave it. Nothing is capped or sampled:
+A group's items travel, packed, once to each task that owns some of them, and are multiplied out only there, block
+by block, so that a row is complete in one task and only its wanted cells leave it. Nothing is capped or sampled:
 
 * items in too few groups to reach the threshold are dropped first;
 * the largest groups are not multiplied out at all where that can be avoided (see the two public functions);
@@ -31,6 +31,7 @@ CHUNK_SIZE = 2048
 PRODUCTS_PER_BLOCK = 2_000_000
 PRODUCTS_PER_SHARD = 2_000_000
 MAX_BLOCKS_PER_TASK = 16
+MAX_OWNERS_PER_TASK = 2_000_000
 MAX_GIANTS = 62
 # Holding a group back lowers the threshold for all others. That pays only for a group with more than
 # this many times the products of the ordinary groups together.
@@ -65,18 +66,13 @@ def _packed(values: np.ndarray) -> pa.Array:
     return varints.pack(values.view(np.int64).byteswap() if values.dtype == np.float64 else values)
 
 
-def _unpacked(parcels: pa.Table, role: str) -> Fields:
-    names = [name for name in parcels.column_names if name.startswith(role)]
-    fields = {name.removeprefix(role): varints.unpack(parcels[name]) for name in names}
-    return fields | ({"value": fields["value"].byteswap().view(np.float64)} if "value" in fields else {})
-
-
 @dataclass(frozen=True)
 class _Parcels:
-    """How the entries of some tiles are sent: in one row for each block, with a packed column for each field.
+    """How the entries of some tiles are sent: in one row for each task, with a packed column for each field.
 
-    A tile is a group, or a pair of chunks of a large one. It visits each block that has some of its owners, with
-    its partners as the steps between their falling codes. With `upper`, only codes above an owner's are sent.
+    A tile is a group, or a pair of chunks of a large one. It visits each task that has some of its owners, with
+    its partners as the steps between their falling codes. An owner comes with its block and its width, the number
+    of those partners that it needs. With `upper`, it needs only the codes above its own.
     """
 
     fields: Sequence[str]
@@ -85,7 +81,7 @@ class _Parcels:
     @property
     def schema(self) -> str:
         fields = [f"{role}_{name}" for role in ("owner", "partner") for name in self.fields]
-        return ", ".join(["block BIGINT", *(f"{name} BINARY" for name in ("owners", "partners", *fields))])
+        return ", ".join(["task INT", *(f"{name} BINARY" for name in ("owners", "blocks", "widths", *fields))])
 
     def of(self, tiles: pa.Table) -> pa.Table:
         tiles = tiles.sort_by([("group", "ascending"), ("tile", "ascending"), ("code", "descending")])
@@ -99,20 +95,21 @@ class _Parcels:
         owners = np.flatnonzero(entries["is_owner"])
         widths = (before[owners] if self.upper else ends[tile_of[owners]]) - firsts[tile_of[owners]]
         useful = np.flatnonzero(widths > (0 if self.upper else entries["is_partner"][owners]))
-        useful = useful[np.argsort(entries["block"][owners[useful]], kind="stable")]
+        useful = useful[np.argsort(entries["task"][owners[useful]], kind="stable")]
         owners, widths = owners[useful], widths[useful]
-        visits = np.append(_starts(entries["block"][owners], tile_of[owners]), len(owners))
+        visits = np.append(_starts(entries["task"][owners], tile_of[owners]), len(owners))
         visitors, lengths = owners[visits[:-1]], widths[visits[1:] - 1]
         sent = _ranges(firsts[tile_of[visitors]], lengths)
-        parcels = np.append(_starts(entries["block"][visitors]), len(visitors))
+        parcels = np.append(_starts(entries["task"][visitors]), len(visitors))
 
         lists = {name: entries[name][partners] for name in self.fields}
         opens_list = firsts[tile_of[partners]] == np.arange(len(partners))
         lists["code"] = np.where(opens_list, lists["code"], np.roll(lists["code"], 1) - lists["code"])
         columns = {
-            "block": entries["block"][visitors[parcels[:-1]]],
+            "task": entries["task"][visitors[parcels[:-1]]].astype(np.int32),
             "owners": varints.join(_packed(np.diff(visits)), parcels),
-            "partners": varints.join(_packed(lengths), parcels),
+            "blocks": varints.join(_packed(entries["block"][owners]), visits[parcels]),
+            "widths": varints.join(_packed(widths), visits[parcels]),
         }
         for name in self.fields:
             columns[f"owner_{name}"] = varints.join(_packed(entries[name][owners]), visits[parcels])
@@ -121,19 +118,32 @@ class _Parcels:
             columns[f"partner_{name}"] = varints.join(_packed(values).take(sent), bounds)
         return pa.table(columns)
 
+    def _unpacked(self, name: str, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        values = varints.unpack(packed)
+        return values.byteswap().view(np.float64) if name == "value" else values
+
+    def blocks(self, received: pa.Table) -> Iterator["_Block"]:
+        """The blocks of a task in turn. The partners stay packed, except for those of the block at hand."""
+        visitors, block_of, widths = (varints.unpack(received[name]) for name in ("owners", "blocks", "widths"))
+        visit_of, lengths = np.repeat(np.arange(len(visitors)), visitors), widths[np.cumsum(visitors) - 1]
+        owners = {name: self._unpacked(name, received[f"owner_{name}"]) for name in self.fields}
+        lists = {name: varints.split(received[f"partner_{name}"], lengths) for name in self.fields}
+        for block in np.unique(block_of):
+            own = np.flatnonzero(block_of == block)
+            visits, visit = np.unique(visit_of[own], return_inverse=True)
+            partners = {name: self._unpacked(name, packed.take(visits)) for name, packed in lists.items()}
+            steps, firsts = partners["code"], np.cumsum(lengths[visits]) - lengths[visits]
+            fallen = np.cumsum(steps)
+            partners["code"] = np.repeat(steps[firsts] + fallen[firsts], lengths[visits]) - fallen
+            yield _Block({name: values[own] for name, values in owners.items()}, partners, firsts[visit], widths[own])
+
 
 class _Block:
     """Some rows of the product. Each cell has its `common` count, and `a` and `b` as places in `rows` and `columns`."""
 
-    def __init__(self, parcels: pa.Table):
-        owners, lengths = (varints.unpack(parcels[name]) for name in ("owners", "partners"))
-        self._owners, self._partners = _unpacked(parcels, "owner_"), _unpacked(parcels, "partner_")
-        steps, firsts = self._partners["code"], np.cumsum(lengths) - lengths
-        fallen = np.cumsum(steps)
-        self._partners["code"] = np.repeat(steps[firsts] + fallen[firsts], lengths) - fallen
-        widths = np.repeat(lengths, owners)
-        self._owner = np.repeat(np.arange(len(widths)), widths)
-        self._partner = _ranges(np.repeat(firsts, owners), widths)
+    def __init__(self, owners: Fields, partners: Fields, firsts: np.ndarray, widths: np.ndarray):
+        self._owners, self._partners = owners, partners
+        self._owner, self._partner = np.repeat(np.arange(len(widths)), widths), _ranges(firsts, widths)
         (self.rows, row_of), (self.columns, column_of) = self._distinct(self._owners), self._distinct(self._partners)
         self._cell = row_of[self._owner] * len(self.columns["code"]) + column_of[self._partner]
         cells, self.common = np.unique(self._cell, return_counts=True)
@@ -214,7 +224,10 @@ class _Matrix:
         """
         (products, memberships), sizes = self.work(without), self.sizes
         blocks, spark = math.ceil(products / PRODUCTS_PER_BLOCK), self.members.sparkSession
-        tasks = max(min(blocks, shuffle_partitions(spark)), blocks // MAX_BLOCKS_PER_TASK)
+        senders = max(min(blocks, shuffle_partitions(spark)), blocks // MAX_BLOCKS_PER_TASK)
+        # Each further task gets its own copy of the lists, so there are only as many as cores and memory call for.
+        busy_cores = min(senders, spark.sparkContext.defaultParallelism)
+        tasks = max(busy_cores, blocks // MAX_BLOCKS_PER_TASK, memberships // MAX_OWNERS_PER_TASK + 1)
         fields = self.members.drop("group").columns
         parcels, shards_per_group = _Parcels(fields, upper), products / memberships / PRODUCTS_PER_SHARD
 
@@ -224,20 +237,21 @@ class _Matrix:
 
         def send(tiles: pa.Table) -> pa.Table:
             shard = tiles["group_hash"].to_numpy() % described(tiles["code"].to_numpy())["shards"]
-            block = (tiles["code_hash"].to_numpy() + shard) % blocks
-            return parcels.of(tiles.append_column("block", pa.array(block)))
+            block, task = np.divmod((tiles["code_hash"].to_numpy() + shard) % blocks, tasks)
+            return parcels.of(tiles.append_column("task", pa.array(task)).append_column("block", pa.array(block)))
 
-        def multiply(received: pa.Table) -> pa.Table:
-            block = _Block(received)
-            block.rows |= described(block.rows["code"])
-            block.columns |= described(block.columns["code"])
-            return pa.table(wanted(block))
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            received = list(batches)
+            for block in parcels.blocks(pa.Table.from_batches(received)) if received else ():
+                block.rows |= described(block.rows["code"])
+                block.columns |= described(block.columns["code"])
+                yield pa.record_batch(wanted(block))
 
         portion = F.pmod(F.xxhash64("group", "tile"), F.lit(blocks))
-        tiles = self._tiles(without).withColumn("portion", portion).repartition(tasks, "portion")
+        tiles = self._tiles(without).withColumn("portion", portion).repartition(senders, "portion")
         hashed = tiles.withColumns({"group_hash": F.hash("group"), "code_hash": F.hash("code")})
         sent = hashed.groupBy("portion").applyInArrow(send, parcels.schema)
-        return sent.repartition(tasks, "block").groupBy("block").applyInArrow(multiply, schema)
+        return sent.repartitionById(tasks, "task").mapInArrow(multiply, schema)
 
 
 def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], sums: Sequence[str]) -> DataFrame:

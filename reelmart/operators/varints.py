@@ -27,6 +27,18 @@ def join(packed: pa.Array, bounds: np.ndarray) -> pa.Array:
     return _binary(np.frombuffer(offsets, np.int32)[packed.offset + bounds], data)
 
 
+def split(packed: pa.Array | pa.ChunkedArray, lengths: np.ndarray) -> pa.Array:
+    """The integers of all values, still packed, in new values that hold so many each. No length may be 0."""
+    values, lasts = packed.to_pylist(), np.cumsum(lengths) - 1
+    offsets, integers, size = [[0]], 0, 0
+    for value in values:
+        ends = np.flatnonzero(np.frombuffer(value, np.uint8) < 128)
+        first, end = np.searchsorted(lasts, [integers, integers + len(ends)])
+        offsets.append(ends[lasts[first:end] - integers] + size + 1)
+        integers, size = integers + len(ends), size + len(value)
+    return _binary(np.concatenate(offsets), pa.py_buffer(b"".join(values)))
+
+
 def unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All integers of all values, in their order."""
     data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)

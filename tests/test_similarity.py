@@ -1,5 +1,6 @@
 from reelmart.operators import cooccurrence
 from reelmart.plans.discovery.similarity import similar_movies
+from reelmart.session import overridden
 from tests.costs import costs_of, random_ratings
 
 
@@ -8,3 +9,15 @@ def test_a_users_movies_are_not_shuffled_once_for_each_of_them(spark, monkeypatc
     ratings = random_ratings(spark, users=200, each=100, movies=400)
     costs = costs_of(spark, lambda: similar_movies(ratings).collect())
     assert costs.shuffled_bytes < 60 * 20_000
+
+
+def test_more_blocks_in_a_task_need_no_more_copies_of_a_users_movies(spark, monkeypatch):
+    ratings, results = random_ratings(spark, users=200, each=100, movies=400), []
+
+    def shuffled(products_per_block: int) -> int:
+        monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", products_per_block)
+        return costs_of(spark, lambda: results.append(sorted(similar_movies(ratings).collect()))).shuffled_rows
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert shuffled(10_000) < shuffled(1_000_000) + 3000
+    assert results[0] == results[1]
