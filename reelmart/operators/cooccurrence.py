@@ -11,13 +11,14 @@ by block, so that a row is complete in one task and only its wanted cells leave
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.functions.ratings import summed
 from reelmart.operators import varints
@@ -75,7 +76,7 @@ class _Parcels:
     of those partners that it needs. With `upper`, it needs only the codes above its own.
     """
 
-    fields: Sequence[str]
+    fields: Mapping[str, str]
     upper: bool
 
     @property
@@ -120,7 +121,7 @@ class _Parcels:
 
     def _unpacked(self, name: str, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
         values = varints.unpack(packed)
-        return values.byteswap().view(np.float64) if name == "value" else values
+        return values.byteswap().view(np.float64) if self.fields[name] == "double" else values
 
     def blocks(self, received: pa.Table) -> Iterator["_Block"]:
         """The blocks of a task in turn. The partners stay packed, except for those of the block at hand."""
@@ -158,7 +159,8 @@ class _Block:
 
     def moments(self) -> Fields:
         order = np.argsort(self._cell)
-        x, y = self._owners["value"][self._owner[order]], self._partners["value"][self._partner[order]]
+        x = self._owners["value"].astype(np.float64)[self._owner[order]]
+        y = self._partners["value"].astype(np.float64)[self._partner[order]]
         firsts = np.cumsum(self.common) - self.common
         return {name: np.add.reduceat(x**i * y**j, firsts) for name, (i, j) in MOMENTS.items()}
 
@@ -228,7 +230,7 @@ class _Matrix:
         # Each further task gets its own copy of the lists, so there are only as many as cores and memory call for.
         busy_cores = min(senders, spark.sparkContext.defaultParallelism)
         tasks = max(busy_cores, blocks // MAX_BLOCKS_PER_TASK, memberships // MAX_OWNERS_PER_TASK + 1)
-        fields = self.members.drop("group").columns
+        fields = dict(self.members.drop("group").dtypes)
         parcels, shards_per_group = _Parcels(fields, upper), products / memberships / PRODUCTS_PER_SHARD
 
         def described(codes: np.ndarray) -> Fields:
@@ -270,13 +272,19 @@ def _add_giants(pairs: DataFrame, members: DataFrame, giants: Sequence[int], sum
     return matched.withColumns(totals).select(*pairs.columns)
 
 
+def _as_value(memberships: DataFrame, name: str) -> Column:
+    """Integers stay integers until they are multiplied, because a small one is packed into a single byte."""
+    is_whole = isinstance(memberships.select(name).schema[0].dataType, IntegralType)
+    return F.col(name).cast("long" if is_whole else "double").alias("value")
+
+
 def shared_groups(memberships: DataFrame, group: str, item: str, at_least: int, value: str | None = None) -> DataFrame:
     """(a, b, common) with a < b for all items that share `at_least` groups.
 
     Memberships must be distinct. With a `value` column, each pair also gets the `MOMENTS` over its groups.
     Fewer than `at_least` giant groups make no pair by themselves, so they are only added to the pairs of the others.
     """
-    sums, values = (list(MOMENTS), [F.col(value).cast("double").alias("value")]) if value else ([], [])
+    sums, values = (list(MOMENTS), [_as_value(memberships, value)]) if value else ([], [])
     matrix = _Matrix.of(memberships, group, item, at_least, *values)
     largest = matrix.largest(min(at_least - 1, MAX_GIANTS))
     ordinary = matrix.work(without=list(largest))[0] if largest else 0

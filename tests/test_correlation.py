@@ -1,6 +1,11 @@
+from functools import partial
+
+import pytest
+
 from reelmart.operators import cooccurrence
 from reelmart.plans.discovery.similarity import movie_score_correlation
 from tests.costs import costs_of, random_ratings
+from tests.support import frame, rows_of
 
 
 def test_a_users_votes_are_not_shuffled_once_for_each_of_them(spark, monkeypatch):
@@ -8,3 +13,24 @@ def test_a_users_votes_are_not_shuffled_once_for_each_of_them(spark, monkeypatch
     ratings = random_ratings(spark, users=200, each=100, movies=400)
     costs = costs_of(spark, lambda: movie_score_correlation(ratings).collect())
     assert costs.shuffled_bytes < 70 * 20_000
+
+
+def test_whole_scores_travel_in_fewer_bytes_than_doubles_and_give_the_same_sums(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_BLOCK", 250_000)
+    monkeypatch.setattr(cooccurrence, "MAX_BLOCKS_PER_TASK", 1)
+    ratings, results = random_ratings(spark, users=200, each=100, movies=400), []
+
+    def shuffled(kind: str) -> int:
+        votes = ratings.withColumn("score", ratings["score"].cast(kind))
+        sums = partial(cooccurrence.shared_groups, votes, "user_id", "movie_id", 20, value="score")
+        return costs_of(spark, lambda: results.append(sorted(sums().collect()))).shuffled_bytes
+
+    assert shuffled("int") < shuffled("double") - 20_000
+    assert results[0] == results[1] != []
+
+
+@pytest.mark.parametrize(("kind", "x", "y"), [("int", -(2**31), 2**31 - 1), ("long", 2**40, -3), ("double", 0.5, -2.5)])
+def test_negative_large_and_fractional_values_arrive_unchanged(spark, kind, x, y):
+    rows = frame(spark, f"g long, i long, v {kind}", [(1, 1, x), (1, 2, y)])
+    sums = map(float, (x, y, x * x, y * y, x * y))
+    assert rows_of(cooccurrence.shared_groups(rows, "g", "i", 1, value="v")) == [(1, 2, 1, *sums)]
