@@ -97,6 +97,7 @@ class Cleaning:
     sample: KeySample
     parents: Mapping[str, DataFrame] | None = None
     store_lines: bool = False
+    store: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of(cls, table: str, raw: DataFrame, store_lines: bool = False) -> "Cleaning":
@@ -112,6 +113,10 @@ class Cleaning:
         """Also refuse ratings whose user or movie is not among the loaded `users` and `movies`."""
         return replace(self, parents=parents)
 
+    def storing_with(self, store: Callable[[DataFrame], DataFrame]) -> "Cleaning":
+        """Let `store` write the judged lines and read them back, if the caller must know where they are."""
+        return replace(self, store=store)
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Give the rows that have no reason yet the constraint that they break, if any."""
         if self.table in REQUIRED_TEXT:
@@ -158,7 +163,7 @@ class Cleaning:
             return judged
         rejected = F.col("reason").isNotNull()
         slim = judged.withColumns({name: F.when(rejected, F.col(name)) for name in ("line_no", "raw")})
-        return materialize(slim, compression=compression_of(self.table))
+        return self.store(slim) if self.store else materialize(slim, compression=compression_of(self.table))
 
     def rejects(self) -> DataFrame:
         """All other lake rows: (line_no, raw, reason, first_line_no)."""

@@ -10,11 +10,13 @@ from reelmart.operators.frames import by_table
 from reelmart.plans.etl.cleaning import BAD_NUMBER, DUPLICATE, OUT_OF_RANGE, VIOLATIONS, Cleaning
 from reelmart.plans.marts.report import Report
 from reelmart.plans.marts.views import register_marts
-from reelmart.schemas import REQUIRED_TEXT, TABLES
+from reelmart.schemas import COLUMNS, REQUIRED_TEXT, TABLES
 from reelmart.session import for_each
 from reelmart.sources.exports import export_parquet
+from reelmart.sources.files import Folder
 from reelmart.sources.lake import Lake
-from reelmart.sources.warehouse import Load, Warehouse
+from reelmart.sources.scratch import new_folder
+from reelmart.sources.warehouse import Load, Warehouse, compression_of
 
 # What refuses a strict load. Scores out of range and repeated ids are dropped without complaint.
 FAULTS = (BAD_NUMBER, *VIOLATIONS)
@@ -92,13 +94,24 @@ class Refresh:
 
     def check(self) -> None:
         """Clean and check all three tables, and quarantine the rows set aside."""
-        unwritten = [table for table in TABLES if not self._load.has(table)]
-        for_each(self._spark, unwritten, self._clean)
-        if "ratings" in unwritten:
+        pending = [table for table in TABLES if not (self._load.has(table) or self._has_checked_lines(table))]
+        for_each(self._spark, pending, self._clean)
+        if "ratings" in pending:
             parents = {table: self._loaded(table) for table in REQUIRED_TEXT}
-            self._cleaned["ratings"] = self._cleaned["ratings"].referring_to(parents)
+            self._cleaned["ratings"] = self._cleaned["ratings"].referring_to(parents).storing_with(self._keep_checked)
             self._quarantine(self._cleaned["ratings"])
 
+    def _has_checked_lines(self, table: str) -> bool:
+        location = self._load.note() if table == "ratings" and self._load.has(quarantine_of(table)) else None
+        return location is not None and Folder(self._spark, location).exists()
+
+    def _keep_checked(self, lines: DataFrame) -> DataFrame:
+        """Note where the rating lines are stored. While they last, a restart neither parses nor shuffles them."""
+        location = new_folder(self._spark, "table")
+        lines.write.parquet(location, compression=compression_of("ratings"))
+        self._load.leave_note(location)
+        return self._spark.read.schema(lines.schema).parquet(location)
+
     def _clean(self, table: str) -> None:
         """Rows are stored once on their way: here, unless the lake has just done so or a stopped run judged them."""
         store_lines = self._lake.reads_csv(table) and not self._load.has(quarantine_of(table))
@@ -109,6 +122,8 @@ class Refresh:
     def _loaded(self, table: str) -> DataFrame:
         if self._load.has(table):
             return self._load.read(table)
+        if self._has_checked_lines(table):
+            return self._spark.read.parquet(self._load.note()).where("reason IS NULL").select(*COLUMNS[table])
         return self._cleaned[table].all_but(self._load.read(quarantine_of(table)))
 
     def _quarantine(self, cleaning: Cleaning) -> None:

@@ -21,6 +21,7 @@ from reelmart.session import for_each, own_session
 from reelmart.sources.files import Folder, fresh_name, writer
 
 _RELEASES = "_releases"
+_NOTES = "_notes"
 _SCHEMA = "_schema.json"
 
 
@@ -169,6 +170,14 @@ class Load:
         """A table as it will be once this load is published."""
         return self.warehouse.read_versions(self._versions(table))
 
+    def note(self) -> str | None:
+        """What was last noted by this load, or by a stopped one of the same source."""
+        return self.warehouse.folder.latest_note(_NOTES, self._name)[1]
+
+    def leave_note(self, text: str) -> None:
+        folder = self.warehouse.folder
+        folder.write_numbered_note(text, folder.latest_note(_NOTES, self._name)[0] + 1, _NOTES, self._name)
+
     def report_location(self, report: str) -> str:
         return self.warehouse.folder.path("reports", f"{self._release:09d}", report)
 

@@ -2,6 +2,7 @@ from reelmart.plans.etl.refresh import Refresh
 from reelmart.session import overridden
 from reelmart.sources.dataset import empty_warehouse, working_lake
 from tests.costs import costs_of, random_lake
+from tests.support import assert_same_rows
 
 RATINGS = 20_000
 
@@ -18,3 +19,14 @@ def test_a_resumed_refresh_writes_only_the_table_that_is_missing(spark, tmp_path
         run(["movies", "users"])
         costs = costs_of(spark, lambda: run(["ratings"]))
     assert 0 < costs.shuffled_bytes + costs.written_bytes < 8 * RATINGS
+
+
+def test_a_restart_does_not_shuffle_the_ratings_when_nothing_can_be_broadcast(spark, as_if_large, tmp_path):
+    lake, warehouse = working_lake(spark, random_lake(tmp_path, RATINGS)), empty_warehouse(spark)
+    stopped = Refresh(lake, warehouse)
+    stopped.check()
+    stopped.write(["movies", "users"])
+    restarted = Refresh(lake, warehouse)
+    assert costs_of(spark, lambda: (restarted.check(), restarted.write(["ratings"]))).shuffled_rows == 0
+    restarted.publish()
+    assert_same_rows(warehouse.table("ratings").select("id"), [(key,) for key in range(RATINGS)])
